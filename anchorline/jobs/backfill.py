@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anchorline.functions.days import period_of
-from anchorline.operators.features import attach, build_timeline, read_features
-from anchorline.operators.measures import STANDARD_FEATURES, Feature
+from anchorline.jobs.history_store import build_history, serve_features
+from anchorline.operators.measures import DAY_RANGES
 from anchorline.sources.store import TableStore
-from anchorline.sources.workspace import materialize
 
 TABLE = "features"
+_HISTORY = "history"
 
 
 def backfill(
     anchors: DataFrame,
     sessions: DataFrame,
     path: str,
-    features: Sequence[Feature] = STANDARD_FEATURES,
+    ranges: Sequence[int] = DAY_RANGES,
     *,
     period_days: int = 365,
     max_periods: int | None = None,
@@ -28,32 +28,31 @@ def backfill(
     Each period is one partition, `period_no`; anchors without a day form the null period. Its rows
     and the note that it is complete are committed together, so a half-written period is never seen
     and is simply done again. `max_periods` ends the run early, to be continued by the next.
+
+    The sessions are read once, into a history that is committed first. A restart goes on from that
+    history, so it gives what an unbroken run would have given. They are read again only if periods
+    turn up that did not exist when the history was built.
     """
-    if max_periods is not None and max_periods < 1:
-        raise ValueError(f"A run needs at least one period, not {max_periods}")
     store = TableStore(anchors.sparkSession, path)
-    if store.notes.get("period_days", period_days) != period_days:
-        raise ValueError(f"{path} was begun with periods of {store.notes['period_days']} days")
+    layout = {"ranges": list(ranges), "period_days": period_days}
+    if store.notes.get("layout", layout) != layout:
+        raise ValueError(f"{path} was begun with {store.notes['layout']}")
+
+    period_no = period_of(F.col("eventdate"), period_days).cast("int")
+    anchors = anchors.withColumn("period_no", period_no)
+    listed = anchors.select("period_no").distinct().orderBy(F.desc("period_no"))
+    periods = [period for (period,) in listed.collect()]
+    if _HISTORY not in store or not set(periods) <= set(store.notes["planned_periods"]):
+        with store.commit(layout=layout, planned_periods=periods) as changes:
+            changes.replace(_HISTORY, build_history(sessions))
+
+    history = store.read(_HISTORY)
     complete = store.notes.get("complete_periods", [])
-
-    period_no = F.col("period_no")
-    anchors = anchors.withColumn("period_no", period_of(F.col("eventdate"), period_days).cast("int"))
-    periods = anchors.select(period_no).distinct().orderBy(period_no.desc()).collect()
-    pending = [period for (period,) in periods if period not in complete][:max_periods]
-    if not pending and TABLE in store:
-        return store.read(TABLE)
-
-    # The sessions are reduced once for the whole run, not once per period.
-    is_pending = period_no.isin(pending) | (period_no.isNull() & F.lit(None in pending))
-    timeline = materialize(build_timeline(sessions, features, anchors.where(is_pending)), "timeline")
-
-    def features_of(chosen: DataFrame) -> DataFrame:
-        needed = timeline.join(chosen.select("cid").distinct(), "cid", "left_semi")
-        return attach(chosen, read_features(needed, chosen, features))
-
-    for period in pending:
+    for period in [period for period in periods if period not in complete][:max_periods]:
+        rows = serve_features(anchors.where(period_no.eqNullSafe(period)), history, ranges)
         complete = [*complete, period]
-        with store.commit(period_days=period_days, complete_periods=complete) as changes:
-            rows = features_of(anchors.where(period_no.eqNullSafe(period)))
+        with store.commit(complete_periods=complete) as changes:
             changes.replace_partitions(TABLE, rows, "period_no")
-    return store.read(TABLE) if pending else features_of(anchors)
+    if TABLE not in store:
+        return serve_features(anchors.limit(0), history, ranges)
+    return store.read(TABLE)

@@ -7,19 +7,21 @@ ids. The id lists, which are most of the raw data and most of the work, are not
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from anchorline.operators.features import attach, build_timeline, read_features
 from anchorline.operators.measures import DAY_RANGES, feature_grid
+from anchorline.operators.timeline import one_row_per_day
 from anchorline.sources.workspace import write_table
 
 
+def build_history(sessions: DataFrame) -> DataFrame:
+    """The history, sorted by customer and day within each partition so that it compresses well."""
+    return one_row_per_day(build_timeline(sessions)).sortWithinPartitions("cid", "day")
+
+
 def write_history(sessions: DataFrame, path: str) -> DataFrame:
-    """Write the history to a new Parquet folder, sorted by customer, and return its content."""
-    timeline = build_timeline(sessions)
-    amounts = [F.sum(name).alias(name) for name in timeline.drop("cid", "day").columns]
-    days = timeline.repartition("cid").groupBy("cid", "day").agg(*amounts)
-    return write_table(days.sortWithinPartitions("cid", "day"), path)
+    """Write the history to a new Parquet folder, and return its content."""
+    return write_table(build_history(sessions), path)
 
 
 def serve_features(

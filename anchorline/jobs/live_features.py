@@ -15,10 +15,10 @@ from anchorline.jobs.deliveries import LEDGER, unseen_deliveries
 from anchorline.operators.distinct_ids import first_sightings
 from anchorline.operators.features import daily_values, read_features, relevant_sessions
 from anchorline.operators.measures import DAY_RANGES, PAGES, ROWS, VIEWS, feature_grid, names_of
-from anchorline.operators.timeline import stack
+from anchorline.operators.timeline import distinct_anchors, stack
 from anchorline.schemas import ANCHOR_KEY
 from anchorline.sources.store import Changes, TableStore
-from anchorline.sources.workspace import materialize
+from anchorline.sources.workspace import temporary
 
 TABLE = "features"
 _FIRST_SEEN = "first_seen"
@@ -28,15 +28,23 @@ _PERIOD_DAYS = 365
 class LiveFeatureTable:
     """One row per distinct anchor. `updated` tells whether it has changed since it was created.
 
-    Every change is one commit: after a stop, readers find the old table or the new one.
+    Every change is one commit: after a stop, readers find the old table or the new one. Each
+    appends to the record of first sightings, which is merged once it has `compact_after` parts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ranges: Sequence[int] = DAY_RANGES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        ranges: Sequence[int] = DAY_RANGES,
+        compact_after: int = 32,
+    ):
         self.store = TableStore(spark, path)
         self._ranges = list(ranges)
         if self.store.notes.get("ranges", self._ranges) != self._ranges:
             raise ValueError(f"{path} was created for the ranges {self.store.notes['ranges']}")
         self._features = feature_grid(ranges)
+        self._compact_after = compact_after
 
     def exists(self) -> bool:
         return TABLE in self.store
@@ -44,17 +52,20 @@ class LiveFeatureTable:
     def read(self) -> DataFrame:
         return self.store.read(TABLE).drop("period_no")
 
-    def create(self, anchors: DataFrame, sessions: DataFrame, **notes) -> None:
-        """Store the anchors with their features over the sessions known so far."""
+    def create(self, anchors: DataFrame, sessions: DataFrame | None = None) -> None:
+        """Store the anchors with their features over the sessions known so far, if any."""
         if self.exists():
             raise FileExistsError(f"{self.store.path} already holds a feature table")
-        totals, sightings = self._reduce(sessions, anchors)
-        with self.store.commit(ranges=self._ranges, **notes) as changes:
-            moves = sightings.withColumn("former_day", F.lit(None).cast("long"))
-            timeline = stack([totals, _record_moves(changes, moves)])
-            rows = read_features(timeline, anchors, self._features).withColumns(
-                {"updated": F.lit(False), "period_no": _period()}
-            )
+        with self.store.commit(ranges=self._ranges) as changes:
+            if sessions is None:
+                zeros = [f"0D AS `{name}`" for name in names_of(self._features)]
+                rows = distinct_anchors(anchors).selectExpr("*", *zeros)
+            else:
+                totals, sightings = self._reduce(sessions, anchors)
+                timeline = stack([totals, self._count_new_ids(changes, sightings)])
+                rows = read_features(timeline, anchors, self._features)
+            period_no = period_of(F.col("eventdate"), _PERIOD_DAYS).cast("int")
+            rows = rows.withColumns({"updated": F.lit(False), "period_no": period_no})
             changes.replace_partitions(TABLE, rows, "period_no")
 
     def add_sessions(self, sessions: DataFrame, **notes) -> None:
@@ -72,40 +83,62 @@ class LiveFeatureTable:
             self._absorb(changes, unseen)
 
     def _reduce(self, sessions: DataFrame, anchors: DataFrame) -> tuple[DataFrame, DataFrame]:
-        parts = relevant_sessions(sessions, self._features, anchors)
+        """The daily totals and the first sightings of the sessions that reach an anchor."""
+        parts = [rows for rows, _ in relevant_sessions(sessions, self._features, anchors)]
         totals = stack(daily_values(rows, [PAGES, VIEWS, ROWS]) for rows in parts)
         return totals, stack(map(first_sightings, parts))
 
     def _absorb(self, changes: Changes, sessions: DataFrame) -> None:
-        stored = self.store.read(TABLE)
-        totals, sightings = self._reduce(sessions, stored)
-        moves = _earlier_than_known(materialize(sightings, "sightings"), self.store.read(_FIRST_SEEN))
-        timeline = stack([totals, _record_moves(changes, moves)])
-
-        earliest = sessions.groupBy("cid").agg(F.min("sessiondate").cast("long").alias("earliest"))
-        affected = stored.join(earliest, "cid").where(f"earliest - eventdate <= {max(self._ranges)}")
-        names = names_of(self._features)
-        gains = read_features(timeline, affected, self._features).select(
-            *ANCHOR_KEY, F.array(*names).alias("gains")
+        totals, sightings = self._reduce(sessions, self.store.read(TABLE))
+        with temporary(stack([totals, self._count_new_ids(changes, sightings)]), "gains") as gains:
+            self._add_timeline(changes, gains)
+
+    def _count_new_ids(self, changes: Changes, sightings: DataFrame) -> DataFrame:
+        """Record the first days that move, and return the effect on each day's `new_ids`."""
+        if _FIRST_SEEN in self.store:
+            known = self._first_seen(changes)
+            with temporary(sightings, "sightings") as stored_sightings:
+                moves = changes.append(_FIRST_SEEN, _earlier_than_known(stored_sightings, known))
+        else:
+            moves = changes.append(_FIRST_SEEN, _as_first_moves(sightings))
+        return (
+            moves.selectExpr("cid", "stack(2, day, 1, former_day, -1) AS (day, change)")
+            .where("day IS NOT NULL")
+            .groupBy("cid", "day")
+            .agg(F.sum("change").alias("new_ids"))
         )
 
-        # Only the periods that hold an affected anchor are rewritten.
+    def _first_seen(self, changes: Changes) -> DataFrame:
+        moves = self.store.read(_FIRST_SEEN)
+        if len(self.store.live_folders(_FIRST_SEEN)) < self._compact_after:
+            return moves
+        earliest = moves.groupBy("cid", "session_id").agg(F.min("day").alias("day"))
+        return changes.replace(_FIRST_SEEN, _as_first_moves(earliest))
+
+    def _add_timeline(self, changes: Changes, timeline: DataFrame) -> None:
+        """Add to the anchors that the timeline reaches, rewriting only the periods they are in."""
+        stored, names = self.store.read(TABLE), names_of(self._features)
+        earliest = timeline.groupBy("cid").agg(F.min("day").alias("day"))
+        affected = stored.join(earliest, "cid").where(f"day - eventdate <= {max(self._ranges)}")
         periods = [period for (period,) in affected.select("period_no").distinct().collect()]
+        if not periods:
+            return
+        gains = read_features(timeline, affected, self._features)
         merged = (
             stored.where(F.col("period_no").isin(periods))
-            .join(gains, ANCHOR_KEY, "left")
+            .join(gains.toDF(*ANCHOR_KEY, *[f"{name}_gain" for name in names]), ANCHOR_KEY, "left")
             .selectExpr(
                 *ANCHOR_KEY,
-                *[f"`{name}` + coalesce(gains[{i}], 0) AS `{name}`" for i, name in enumerate(names)],
-                "updated OR gains IS NOT NULL AS updated",
+                *[f"`{name}` + coalesce(`{name}_gain`, 0) AS `{name}`" for name in names],
+                f"updated OR `{names[0]}_gain` IS NOT NULL AS updated",
                 "period_no",
             )
         )
         changes.replace_partitions(TABLE, merged, "period_no")
 
 
-def _period():
-    return period_of(F.col("eventdate"), _PERIOD_DAYS).cast("int")
+def _as_first_moves(sightings: DataFrame) -> DataFrame:
+    return sightings.withColumn("former_day", F.lit(None).cast("long"))
 
 
 def _earlier_than_known(sightings: DataFrame, first_seen: DataFrame) -> DataFrame:
@@ -118,14 +151,3 @@ def _earlier_than_known(sightings: DataFrame, first_seen: DataFrame) -> DataFram
         .agg(F.min("day").alias("day"), F.min("former_day").alias("former_day"))
         .where("former_day IS NULL OR day < former_day")
     )
-
-
-def _record_moves(changes: Changes, moves: DataFrame) -> DataFrame:
-    """Remember the new first days, and return their effect on each day's `new_ids`."""
-    return (
-        changes.append(_FIRST_SEEN, moves)
-        .selectExpr("cid", "stack(2, day, 1, former_day, -1) AS (day, change)")
-        .where("day IS NOT NULL")
-        .groupBy("cid", "day")
-        .agg(F.sum("change").alias("new_ids"))
-    )

@@ -22,7 +22,7 @@ def create_rollup(sessions: DataFrame, path: str) -> DataFrame:
     if TABLE in store:
         raise FileExistsError(f"{path} already holds a daily table")
     with store.commit() as changes:
-        days = _daily_activity(sessions.withColumn("late", F.lit(False)))
+        days = _daily_activity(_marked(sessions, late=False))
         changes.replace_partitions(TABLE, days, "period_no")
     return store.read(TABLE).drop("period_no")
 
@@ -31,30 +31,30 @@ def merge_deliveries(deliveries: DataFrame, sessions: DataFrame, path: str) -> D
     """Merge the deliveries not seen before into the daily table, and return it. Safe to repeat.
 
     Distinct counts do not add up, so the days that are hit are computed anew, from the `sessions`
-    that the table was created from and all deliveries so far. Only their periods are read and
-    rewritten. `merge_action` tells whether a day is `kept`, `updated` or `inserted` by late data.
+    that the table was created from and all deliveries so far. Only their periods are rewritten.
+    `merge_action` tells whether a day is `kept`, `updated` or `inserted` by late data.
     """
     store = TableStore(sessions.sparkSession, path)
     stored = store.read(TABLE)
     unseen = unseen_deliveries(store, deliveries.select(schemas.DELIVERIES.names))
-    if unseen.isEmpty():
-        return stored.drop("period_no")
-
-    hit = materialize(unseen.select(_KEY).dropna().distinct(), "days-hit")
-    periods = [period for (period,) in hit.select(_period()).distinct().collect()]
-    with store.commit() as changes:
-        changes.append(LEDGER, unseen)
-        if periods:
-            late = unseen.unionByName(store.read(LEDGER)) if LEDGER in store else unseen
-            both = stack([sessions.selectExpr("*", "false AS late"), late.selectExpr("*", "true AS late")])
-            first_day, stop_day = min(periods) * _PERIOD_DAYS, (max(periods) + 1) * _PERIOD_DAYS
-            nearby = both.where(F.col("sessiondate").between(first_day, stop_day - 1))
-            redone = _daily_activity(materialize(nearby.join(hit, _KEY, "left_semi"), "rows-hit"))
+    if not unseen.isEmpty():
+        hit = materialize(unseen.select(_KEY).dropna().distinct(), "days-hit")
+        periods = [period for (period,) in hit.select(_period()).distinct().collect()]
+        late = unseen.unionByName(store.read(LEDGER)) if LEDGER in store else unseen
+        with store.commit() as changes:
+            changes.append(LEDGER, unseen)
+            both = stack([_marked(sessions, late=False), _marked(late, late=True)])
+            rows_hit = both.where(_period().isin(periods)).join(hit, _KEY, "left_semi")
+            redone = _daily_activity(materialize(rows_hit, "rows-hit"))
             kept = stored.where(F.col("period_no").isin(periods)).join(hit, _KEY, "left_anti")
             changes.replace_partitions(TABLE, kept.unionByName(redone), "period_no")
     return store.read(TABLE).drop("period_no")
 
 
+def _marked(sessions: DataFrame, late: bool) -> DataFrame:
+    return sessions.select(*schemas.SESSIONS.names, F.lit(late).alias("late"))
+
+
 def _period() -> Column:
     return period_of(F.col("sessiondate"), _PERIOD_DAYS).cast("int")
 
@@ -63,7 +63,7 @@ def _daily_activity(sessions: DataFrame) -> DataFrame:
     sessions = sessions.where("cid IS NOT NULL AND sessiondate IS NOT NULL")
     different_ids = [
         rows.selectExpr(*_KEY, "explode(sessionids)").distinct().selectExpr(*_KEY, "1 AS id")
-        for rows in split_by_weight(sessions)
+        for rows, _ in split_by_weight(sessions)
     ]
     action = "CASE WHEN every(late) THEN 'inserted' WHEN any(late) THEN 'updated' ELSE 'kept' END"
     return (

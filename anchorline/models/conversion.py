@@ -5,7 +5,7 @@ Models learn from the anchors up to `last_training_day`; later ones only serve t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anchorline.models.linear import LinearModel
@@ -56,8 +56,8 @@ def fit_and_score(
     if fits:
         fits[0].model.save(spark, model_path)
         probability = LinearModel.load(spark, model_path).probability()
-    in_training = F.col("split") == "train"
-    return examples.select("label_id", in_training.alias("in_training"), probability.alias("probability"))
+    in_training = F.expr("split = 'train' AS in_training")
+    return examples.select("label_id", in_training, probability.alias("probability"))
 
 
 def tune_and_score(
@@ -135,7 +135,8 @@ def select_ranges(
 
     outputs = {f"set_{i}": fit.model.output() for i, fit in enumerate(tried.values())}
     test_rows = examples.where("split = 'test'").withColumns(outputs)
-    test_auc = dict(auc(test_rows, list(outputs), "converted").select("feature_name", "auc").collect())
+    quality = auc(test_rows, list(outputs), "converted")
+    test_auc = {row.feature_name: row.auc for row in quality.collect()}
     rows = [
         (
             0 if chosen == ranges else len(chosen),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from anchorline.operators.statistics import moments
 from anchorline.sources.tables import small_table
 
-_STORED_SCHEMA = "feature_names array<string>, weights array<double>, intercept double, penalty double"
+_SCHEMA = "feature_names array<string>, weights array<double>, intercept double, penalty double"
 
 
 @dataclass(frozen=True)
@@ -30,11 +30,11 @@ class LinearModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         row = (list(self.weights), list(self.weights.values()), self.intercept, self.penalty)
-        small_table(spark, [row], _STORED_SCHEMA).write.parquet(path)
+        small_table(spark, [row], _SCHEMA).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
-        row = spark.read.schema(_STORED_SCHEMA).parquet(path).first()
+        row = spark.read.schema(_SCHEMA).parquet(path).first()
         return cls(dict(zip(row.feature_names, row.weights)), row.intercept, row.penalty)
 
 
@@ -49,6 +49,7 @@ def fit_ridge(
     if summary.count == 0:
         return None
     covariance = summary.covariance * (summary.count - 1) / summary.count
-    weights = np.linalg.solve(covariance[:-1, :-1] + penalty * np.eye(len(names)), covariance[:-1, -1])
+    among_features, with_target = covariance[:-1, :-1], covariance[:-1, -1]
+    weights = np.linalg.solve(among_features + penalty * np.eye(len(names)), with_target)
     intercept = summary.means[-1] - weights @ summary.means[:-1]
     return LinearModel(dict(zip(names, weights.tolist())), float(intercept), penalty)

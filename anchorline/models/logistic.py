@@ -21,8 +21,8 @@ from anchorline.models.linear import LinearModel
 _MAX_PASSES = 100
 _NO_FOLD = -1
 
-# Newton's method doubles the correct digits per step, so after a step this small none are missing.
-_FINAL_STEP = 1e-6
+# Each step squares the error, so after one this small the weights are right to about 1e-10.
+_FINAL_STEP = 1e-5
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def fit_logistic(
 
 
 class _Search:
-    """Newton's method for one candidate with one fold held out. The last weight is the intercept."""
+    """Newton's method for one candidate and held-out fold. The last weight is the intercept."""
 
     def __init__(self, candidate: Candidate, all_names: list[str], held_out: int):
         self.candidate = candidate
@@ -102,7 +102,8 @@ class _Search:
 
     def model(self) -> LinearModel:
         *weights, intercept = self.weights.tolist()
-        return LinearModel(dict(zip(self.candidate.names, weights)), intercept, self.candidate.penalty)
+        by_name = dict(zip(self.candidate.names, weights))
+        return LinearModel(by_name, intercept, self.candidate.penalty)
 
 
 def _run(points: DataFrame, searches: list[_Search]) -> None:

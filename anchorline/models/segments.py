@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from anchorline.operators.statistics import log_scale
@@ -39,16 +40,13 @@ def segment(
         centers = means = np.array(sorted(samples, key=sum))
     else:
         vectors = points.select(array_to_vector("point").alias("features"))
-        fitted = KMeans(k=segments, seed=seed, maxIter=30, tol=0.02).fit(vectors).clusterCenters()
+        fitted = KMeans(k=segments, seed=seed, tol=0.02).fit(vectors).clusterCenters()
         centers, means = _settle(points, np.array(fitted), segments)
 
     stored = [(i, *entry) for i, mean in enumerate(means.tolist()) for entry in zip(names, mean)]
     small_table(spark, stored, _MEANS_SCHEMA).write.parquet(means_path)
-    return (
-        _assign(points, centers)
-        .withColumn("distance", F.sqrt(_squared_distance(_matrix(means)[F.col("segment")])))
-        .drop("point", "error")
-    )
+    assigned = _assign(points, centers, means)
+    return assigned.withColumn("distance", F.sqrt("error")).drop("point", "error")
 
 
 def _settle(points: DataFrame, centers: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,26 +55,26 @@ def _settle(points: DataFrame, centers: np.ndarray, segments: int) -> tuple[np.n
     MLlib promises neither: it may return unused or too few centers, and stops while they still
     move. Usually this just confirms its result in two passes.
     """
-    settled = None
+    candidate, candidate_error = None, np.inf
     for _ in range(_MAX_STEPS):
         centers = centers[np.argsort(centers.sum(axis=1), kind="stable")]
         groups = _describe_groups(points, centers)
         error = sum(group.error for group in groups)
-        if settled is not None and settled[2] <= error * (1 + _SETTLED_GAIN):
-            return settled[0], settled[1]
+        if candidate_error <= error * (1 + _SETTLED_GAIN):
+            return candidate
         means = np.array([group.mean.toArray() for group in groups])
         if len(groups) == segments:
-            shifts = ((means - centers) ** 2).sum(axis=1)
-            settled = (centers, means, error - shifts @ [group.size for group in groups])
+            recentring_gain = ((means - centers) ** 2).sum(axis=1) @ [g.size for g in groups]
+            candidate, candidate_error = (centers, means), error - recentring_gain
             centers = means
         else:
-            settled = None
+            candidate, candidate_error = None, np.inf
             centers = np.vstack([means, max(group.farthest for group in groups).point])
     raise RuntimeError(f"The segments did not settle within {_MAX_STEPS} steps")
 
 
-def _describe_groups(points: DataFrame, centers: np.ndarray) -> list:
-    groups = _assign(points, centers).groupBy("segment")
+def _describe_groups(points: DataFrame, centers: np.ndarray) -> list[Row]:
+    groups = _assign(points, centers, centers).groupBy("segment")
     described = groups.agg(
         F.count("*").alias("size"),
         F.sum("error").alias("error"),
@@ -86,19 +84,14 @@ def _describe_groups(points: DataFrame, centers: np.ndarray) -> list:
     return sorted(described.collect(), key=lambda group: group.segment)
 
 
-def _assign(points: DataFrame, centers: np.ndarray) -> DataFrame:
-    """Add the `segment` of the nearest center, and the squared distance to it as `error`."""
-    options = F.transform(
-        _matrix(centers),
-        lambda center, i: F.struct(_squared_distance(center).alias("error"), i.alias("segment")),
-    )
-    return points.select("*", F.inline_outer(F.array(F.array_min(options))))
-
-
-def _squared_distance(center: Column) -> Column:
-    squares = F.zip_with("point", center, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+def _assign(points: DataFrame, centers: np.ndarray, targets: np.ndarray) -> DataFrame:
+    """Add the nearest center's `segment`, and the squared distance to its target as `error`."""
 
+    @F.arrow_udf("segment int, error double")
+    def nearest(batch: pa.Array) -> pa.Array:
+        coordinates = batch.flatten().to_numpy().reshape(len(batch), -1)
+        segments = np.argmin([((coordinates - center) ** 2).sum(axis=1) for center in centers], 0)
+        errors = ((coordinates - targets[segments]) ** 2).sum(axis=1)
+        return pa.StructArray.from_arrays([segments.astype(np.int32), errors], ["segment", "error"])
 
-def _matrix(rows: np.ndarray) -> Column:
-    return F.from_json(F.lit(str(rows.tolist())), "array<array<double>>")
+    return points.withColumn("nearest", nearest("point")).select(*points.columns, "nearest.*")

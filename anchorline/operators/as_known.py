@@ -44,7 +44,7 @@ def features_known_at(
     totals = (PAGES, VIEWS, ROWS)
 
     parts = []
-    for rows, heavy in zip(relevant_sessions(sessions, features, anchors), (False, True)):
+    for rows, heavy in relevant_sessions(sessions, features, anchors):
         rows = rows.withColumn("last_day", F.greatest("day", "arrivalday"))
         ids = id_spans(rows, heavy=heavy, known_day="last_day")
         sums = rows.groupBy("cid", F.col("day").alias("first_day"), "last_day").agg(
@@ -56,10 +56,10 @@ def features_known_at(
             rows.groupBy("cid", "day").agg(F.count("*").alias("happened")),
         ]
 
-    def known(amount: str, window: DayWindow):
+    def known(amount: str, window: DayWindow) -> str:
         return window_total(*edge_names(amount, window.width), window)
 
-    values = [known(f.measure.name, f.window).cast(f.data_type).alias(f.name) for f in features]
+    values = [f"double({known(f.measure.name, f.window)}) AS `{f.name}`" for f in features]
     widest = lookback(max(ranges))
-    missed = window_total("happened", "happened", widest) - known(ROWS.name, widest)
-    return read_at_anchors(stack(parts), anchors, [*values, missed.alias("missed_rows")])
+    missed = f"{window_total('happened', 'happened', widest)} - {known(ROWS.name, widest)}"
+    return read_at_anchors(stack(parts), anchors, [*values, f"{missed} AS missed_rows"])

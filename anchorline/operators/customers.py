@@ -13,7 +13,7 @@ def lifetime_totals(sessions: DataFrame) -> DataFrame:
     """Totals over all of each customer's rows, null days included. Null elements are one id."""
     id_counts = [
         rows.selectExpr("cid", "explode(sessionids)").distinct().groupBy("cid").count()
-        for rows in split_by_weight(sessions)
+        for rows, _ in split_by_weight(sessions)
     ]
     days = (
         sessions.where("cid IS NOT NULL")
@@ -58,7 +58,7 @@ def id_lifetimes(sessions: DataFrame) -> DataFrame:
             )
         )
 
-    return stack(map(summarize, split_by_weight(sessions)))
+    return stack(summarize(rows) for rows, _ in split_by_weight(sessions))
 
 
 def coverage(anchors: DataFrame, sessions: DataFrame, max_gap: int = max(DAY_RANGES)) -> DataFrame:

@@ -19,7 +19,7 @@ from anchorline.operators.measures import (
     Measure,
     names_of,
 )
-from anchorline.operators.skew import salted_join, split_by_weight
+from anchorline.operators.skew import Part, salted_join, split_by_weight
 from anchorline.operators.timeline import read_at_anchors, span_edges, stack
 from anchorline.schemas import ANCHOR_KEY
 
@@ -91,7 +91,7 @@ def build_timeline(
     bounded_widths = sorted(id_widths - {None})
 
     parts = []
-    for rows, heavy in zip(relevant_sessions(sessions, features, anchors), (False, True)):
+    for rows, heavy in relevant_sessions(sessions, features, anchors):
         if daily_measures:
             parts.append(daily_values(rows if count_repeats else rows.distinct(), daily_measures))
         if None in id_widths:
@@ -105,13 +105,14 @@ def read_features(
     timeline: DataFrame, anchors: DataFrame, features: Sequence[Feature] = STANDARD_FEATURES
 ) -> DataFrame:
     """One row of features per distinct anchor without nulls, from a timeline built for them."""
-    return read_at_anchors(timeline, anchors, [feature.column() for feature in features])
+    return read_at_anchors(timeline, anchors, [feature.sql for feature in features])
 
 
 def attach(anchors: DataFrame, values: DataFrame) -> DataFrame:
     """Give every anchor row its features from `values`, or zeros if it has none there."""
-    zeros = {name: 0 for name in values.columns if name not in ANCHOR_KEY}
-    return anchors.join(values, ANCHOR_KEY, "left").select(*anchors.columns, *zeros).fillna(zeros)
+    own = [f"`{name}`" for name in anchors.columns]
+    added = [f"coalesce(`{n}`, 0) AS `{n}`" for n in values.columns if n not in ANCHOR_KEY]
+    return anchors.join(values, ANCHOR_KEY, "left").selectExpr(*own, *added)
 
 
 def dated(sessions: DataFrame) -> DataFrame:
@@ -123,26 +124,26 @@ def dated(sessions: DataFrame) -> DataFrame:
 
 def relevant_sessions(
     sessions: DataFrame, features: Sequence[Feature], anchors: DataFrame | None
-) -> tuple[DataFrame, DataFrame]:
+) -> list[Part]:
     """The dated sessions within reach of the anchors, split into ordinary and heavy customers."""
     if anchors is None:
         return split_by_weight(dated(sessions))
     reach = anchors.groupBy("cid").agg(
-        F.min("eventdate").alias("first_anchor"), F.max("eventdate").alias("last_anchor")
+        F.expr("min(eventdate) AS first_anchor"), F.expr("max(eventdate) AS last_anchor")
     )
     in_reach = f"day - last_anchor <= {max(f.window.last for f in features)}"
     if not any(map(_needs_all_history, features)):
         in_reach += f" AND day - first_anchor >= {min(f.window.first for f in features)}"
-    ordinary, heavy = (
-        rows.where(in_reach).drop("first_anchor", "last_anchor")
-        for rows in split_by_weight(dated(sessions), reach)
-    )
-    return ordinary, heavy
+    return [
+        Part(rows.where(in_reach).drop("first_anchor", "last_anchor"), heavy)
+        for rows, heavy in split_by_weight(dated(sessions), reach)
+    ]
 
 
 def daily_values(sessions: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     """One row per `cid` and `day` of the dated sessions, with one column per measure."""
-    days = sessions.groupBy("cid", "day").agg(*[F.expr(m.per_day).alias(m.name) for m in measures])
+    values = [F.expr(f"{measure.per_day} AS `{measure.name}`") for measure in measures]
+    days = sessions.groupBy("cid", "day").agg(*values)
     for measure in filter(_is_derived, measures):
         active_days = Window.partitionBy("cid").orderBy("day")
         value = measure.derive(F.col(measure.name), F.col("day"), active_days)

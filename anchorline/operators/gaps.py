@@ -21,8 +21,7 @@ def pair_up(anchors: DataFrame, sessions: DataFrame) -> DataFrame:
 
     An anchor without sessions gives one row in which `cid2`, the session's customer, is null.
     """
-    partners = sessions.where("cid IS NOT NULL").withColumn("cid2", F.col("cid"))
-    return salted_join(partners, anchors, "right").select(
+    return salted_join(anchors, sessions.withColumn("cid2", F.col("cid")), "left").select(
         *anchors.columns,
         "cid2",
         *sessions.drop("cid").columns,
@@ -116,7 +115,10 @@ def profile_gaps(anchors: DataFrame, sessions: DataFrame, max_gap: int = 365) ->
         .withColumn("gap", day_gap("day", "eventdate"))
         .where(F.abs("gap") <= max_gap)
         .groupBy("gap", "cid")
-        .agg(F.count("*").alias("anchors"), *[F.sum(c).alias(c) for c in ("rows", "pages", "views")])
+        .agg(
+            F.count("*").alias("anchors"),
+            *[F.sum(amount).alias(amount) for amount in ("rows", "pages", "views")],
+        )
     )
     all_gaps = anchors.sparkSession.range(-max_gap, max_gap + 1, numPartitions=1).toDF("gap")
     return (
@@ -135,15 +137,17 @@ def profile_gaps(anchors: DataFrame, sessions: DataFrame, max_gap: int = 365) ->
 
 def nearest_activity(anchors: DataFrame, sessions: DataFrame) -> DataFrame:
     """For each distinct anchor, the last active day up to its own and the first one after it."""
-    days = daily_values(dated(sessions), [VIEWS, ROWS]).selectExpr("*", "int(day) AS active_day")
+    days = daily_values(dated(sessions), [VIEWS, ROWS])
+    active_day = "if(rows > 0, int(day), NULL)"
     # Both frames grow from the start of their order, which Spark evaluates in linear time.
     so_far = "OVER (PARTITION BY cid ORDER BY day)"
-    later = "OVER (PARTITION BY cid ORDER BY day DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    later = """OVER (PARTITION BY cid ORDER BY day DESC
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     neighbours = [
-        F.expr(f"max(active_day) {so_far} AS last_day"),
-        F.expr(f"max_by(rows, active_day) {so_far} AS last_day_rows"),
-        F.expr(f"max_by(views, active_day) {so_far} AS last_day_views"),
-        F.expr(f"min(active_day) {later} AS next_day"),
+        f"max({active_day}) {so_far} AS last_day",
+        f"max_by(rows, {active_day}) {so_far} AS last_day_rows",
+        f"max_by(views, {active_day}) {so_far} AS last_day_views",
+        f"min({active_day}) {later} AS next_day",
     ]
     return read_at_anchors(days, anchors, neighbours).select(
         "cid",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from anchorline.operators.ranking import running_totals
 from anchorline.operators.skew import split_by_weight
+from anchorline.operators.timeline import stack
 from anchorline.sources.workspace import materialize
 
 _FIELDS = ["sessiondate", "sessionids", "pagecount", "viewcount"]
@@ -19,8 +20,10 @@ def history_blocks(sessions: DataFrame, block_rows: int = 1000) -> DataFrame:
     """
     if block_rows < 1:
         raise ValueError(f"A block needs at least one row, not {block_rows}")
-    ordinary, heavy = split_by_weight(sessions.select("cid", *_FIELDS))
-    return _ordinary_blocks(ordinary, block_rows).unionByName(_heavy_blocks(heavy, block_rows))
+    return stack(
+        _heavy_blocks(rows, block_rows) if heavy else _ordinary_blocks(rows, block_rows)
+        for rows, heavy in split_by_weight(sessions.select("cid", *_FIELDS))
+    )
 
 
 def unpack_history(blocks: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from anchorline.operators.features import add_features
 from anchorline.operators.measures import STANDARD_FEATURES, Feature, names_of
 from anchorline.operators.skew import salted_join
-from anchorline.operators.timeline import distinct_anchors, stack
+from anchorline.operators.timeline import distinct_anchors
 from anchorline.sources.workspace import materialize
 
 PLACEHOLDER_ID = 0
@@ -85,7 +85,7 @@ def connected_groups(links: DataFrame, task_links: int = DEFAULT_TASK_LINKS) ->
 
 
 def _links(sessions: DataFrame) -> DataFrame:
-    """Edges from each holder of a shared id to its smallest holder: one per holder, not per pair."""
+    """An edge from each holder of a shared id to its smallest holder, instead of one per pair."""
     holders = (
         sessions.where("cid IS NOT NULL")
         .selectExpr("cid", "explode(sessionids) AS session_id")

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from anchorline.operators.timeline import (
@@ -27,7 +27,7 @@ class Total:
     def per_day(self) -> str:
         return f"sum({self.expression})"
 
-    def over(self, window: DayWindow) -> Column:
+    def over(self, window: DayWindow) -> str:
         return window_total(self.name, self.name, window)
 
 
@@ -37,7 +37,7 @@ class DistinctIds:
 
     name = "ids"
 
-    def over(self, window: DayWindow) -> Column:
+    def over(self, window: DayWindow) -> str:
         if window.width is None:
             return window_total("new_ids", "new_ids", window)
         return window_total(*edge_names(self.name, window.width), window)
@@ -49,18 +49,16 @@ class DailyMeasure:
 
     `per_day` is a SQL aggregate over the session rows of one customer and day. `derive` may refine
     its result: it is given the value, the day and the customer's active days in order (all of them,
-    also those before the window). `combine` is the aggregate over the days in the window.
+    also those before the window). `combine` names the aggregate over the days in the window.
     """
 
     name: str
     per_day: str
-    combine: Callable[[Column], Column] = F.sum
+    combine: str = "sum"
     derive: Callable[[Column, Column, WindowSpec], Column] | None = None
 
-    def over(self, window: DayWindow) -> Column:
-        first = Window.unboundedPreceding if window.first is None else window.first
-        days = Window.partitionBy("cid").orderBy("day").rangeBetween(first, window.last)
-        return F.coalesce(self.combine(F.col(self.name)).over(days), F.lit(0))
+    def over(self, window: DayWindow) -> str:
+        return f"coalesce({self.combine}(`{self.name}`) {window.over_clause}, 0)"
 
 
 Measure = Total | DistinctIds | DailyMeasure
@@ -75,10 +73,11 @@ class Feature:
     window: DayWindow
     data_type: str = "double"
 
-    def column(self) -> Column:
-        """The feature as a window expression over a timeline."""
-        value = F.lit(0) if self.window.is_empty else self.measure.over(self.window)
-        return value.cast(self.data_type).alias(self.name)
+    @property
+    def sql(self) -> str:
+        """The feature as a named window expression over a timeline."""
+        value = "0" if self.window.is_empty else self.measure.over(self.window)
+        return f"CAST({value} AS {self.data_type}) AS `{self.name}`"
 
 
 def _streak_so_far(_value: Column, day: Column, active_days: WindowSpec) -> Column:
@@ -91,7 +90,7 @@ PAGES = Total("pages", "pagecount")
 VIEWS = Total("views", "viewcount")
 ROWS = Total("rows", "1")
 ACTIVE_DAYS = DailyMeasure("active_days", "max(1)")
-LONGEST_STREAK = DailyMeasure("streak", "max(1)", combine=F.max, derive=_streak_so_far)
+LONGEST_STREAK = DailyMeasure("streak", "max(1)", combine="max", derive=_streak_so_far)
 
 # The standard day ranges, and the two halves of a feature name such as PRE_%_PAGE_COUNT.
 DAY_RANGES = (7, 28, 61, 92, 182, 365)

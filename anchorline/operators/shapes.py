@@ -9,7 +9,7 @@ from anchorline.schemas import ANCHOR_KEY
 
 
 def nest(table: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Pack each group of columns into a struct of the group's name. `select("name.*")` undoes it."""
+    """Pack each named group of columns into a struct, which `select("<name>.*")` expands."""
     structs = [F.struct(*columns).alias(name) for name, columns in groups.items()]
     packed = {column for columns in groups.values() for column in columns}
     return table.select(*[column for column in table.columns if column not in packed], *structs)
@@ -21,12 +21,6 @@ def as_map(table: DataFrame, names: Sequence[str], column: str = "result") -> Da
     return table.withColumn(column, entries).drop(*names)
 
 
-def as_rows(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per input row and named column, with `feature_name` and `feature_value`."""
-    others = [column for column in table.columns if column not in names]
-    return table.unpivot(others, list(names), "feature_name", "feature_value")
-
-
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str] = ANCHOR_KEY) -> DataFrame:
     """One row per cell in which two feature tables differ.
 

@@ -12,10 +12,13 @@ from anchorline.operators.features import relevant_sessions
 from anchorline.operators.measures import DAY_RANGES, feature_grid
 from anchorline.operators.timeline import distinct_anchors, stack
 from anchorline.schemas import ANCHOR_KEY
-from anchorline.sources.workspace import materialize
+from anchorline.sources.workspace import materialize, settings, write_table
 
-# HyperLogLog sketches with 2^14 registers: at most 16 KB, and a standard error of 0.8%.
-DEFAULT_PRECISION = 14
+# HyperLogLog sketches with 2^13 registers: at most 8 KB, and a standard error of 1.1%.
+DEFAULT_PRECISION = 13
+
+# A task starts sorting its input once it holds 128 sketches. Ten years of days fit in memory.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 
 def estimate_distinct_ids(
@@ -36,7 +39,7 @@ def estimate_distinct_ids(
         rows.selectExpr("cid", "day", "explode(sessionids) AS session_id")
         .groupBy("cid", "day")
         .agg(sketch)
-        for rows in relevant_sessions(sessions, features, anchors)
+        for rows, _ in relevant_sessions(sessions, features, anchors)
     ]
     ends = (
         distinct_anchors(anchors)
@@ -56,25 +59,28 @@ def estimate_distinct_ids(
         .selectExpr("cid", "last_day", "eventdates", f"hll_sketch_estimate({so_far}) AS estimate")
         .withColumn("eventdate", F.explode("eventdates"))
     )
-    return estimates.groupBy(*ANCHOR_KEY).agg(
-        *[
-            F.expr(f"double(max(if(last_day - eventdate = {f.window.last}, estimate, 0)))").alias(f.name)
-            for f in features
-        ]
-    )
+    columns = [
+        F.expr(f"double(max(if(last_day - eventdate = {r}, estimate, 0))) AS `{feature.name}`")
+        for r, feature in zip(ranges, features)
+    ]
+    return estimates.groupBy(*ANCHOR_KEY).agg(*columns)
 
 
-def daily_summaries(sessions: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
-    """One row of bounded size per `day`: its `rows`, and sketches of `customers` and `ids`."""
+def write_daily_summaries(
+    sessions: DataFrame, path: str, precision: int = DEFAULT_PRECISION
+) -> DataFrame:
+    """Store one small row per `day`: its `rows`, and sketches of its `customers` and `ids`."""
     unpacked = sessions.where("sessiondate IS NOT NULL").selectExpr(
         "sessiondate AS day", "cid", "posexplode_outer(sessionids) AS (position, session_id)"
     )
     once_per_row = "FILTER (WHERE coalesce(position, 0) = 0)"
-    return unpacked.groupBy("day").agg(
+    summaries = unpacked.groupBy("day").agg(
         F.expr(f"count(*) {once_per_row} AS rows"),
         F.expr(f"hll_sketch_agg(cid, {precision}) {once_per_row} AS customers"),
         F.expr(f"hll_sketch_agg(session_id, {precision}) AS ids"),
     )
+    with settings(sessions.sparkSession, _SKETCHES_IN_MEMORY):
+        return write_table(summaries, path)
 
 
 def trailing_reach(summaries: DataFrame, ranges: Sequence[int] = DAY_RANGES) -> DataFrame:

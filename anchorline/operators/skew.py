@@ -1,41 +1,38 @@
 """Keeping guest accounts and robots from ending up in a single task.
 
 Most customers are small, and work on them is cheapest when all their rows meet in one task. A few
-hold a large share of the table. The helpers here find those from the `cid` column alone and route
-them differently. Routing only decides where a row is processed, never whether.
+hold a large share of the table. The helpers here count rows per `cid` up front, in one narrow pass,
+and route the heavy customers differently. Routing decides where a row is processed, never whether.
 """
 
-from pyspark.sql import DataFrame
+import math
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from anchorline.sources.tables import small_table
 
 HEAVY_ROWS_SETTING = "spark.anchorline.heavyCustomerRows"
-DEFAULT_HEAVY_ROWS = 50_000
+DEFAULT_HEAVY_ROWS = 20_000
 
-# Bounds the broadcast to a few megabytes. A customer beyond this rank holds at most one
-# hundred-thousandth of the table and is processed like any ordinary one.
+# Bounds the list that is fetched and broadcast to a few megabytes. A customer beyond this rank
+# holds at most one hundred-thousandth of the rows and is processed like any ordinary one.
 MAX_HEAVY_CUSTOMERS = 100_000
 
+_CELLS_PER_PARTITION = 4
 
-def heavy_customers(rows: DataFrame) -> DataFrame:
-    """`cid` and `slices` of the customers with more rows than one task should take.
 
-    The result has at most `MAX_HEAVY_CUSTOMERS` rows, so it is safe to broadcast.
-    """
-    task_rows = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-    return (
-        rows.groupBy("cid")
-        .count()
-        .where(f"cid IS NOT NULL AND count > {task_rows}")
-        .orderBy(F.desc("count"), "cid")
-        .limit(MAX_HEAVY_CUSTOMERS)
-        .selectExpr("cid", f"int(ceil(count / {task_rows})) AS slices")
-    )
+class Part(NamedTuple):
+    """The rows of either all ordinary or all heavy customers."""
+
+    rows: DataFrame
+    heavy: bool
 
 
-def split_by_weight(
-    rows: DataFrame, customers: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Split the rows that have a `cid` into those of ordinary and those of heavy customers.
+def split_by_weight(rows: DataFrame, customers: DataFrame | None = None) -> list[Part]:
+    """Split the rows that have a `cid` into an ordinary part and, if there is one, a heavy part.
 
     The ordinary part is partitioned by customer, so grouping it by `cid` and anything else needs
     no further shuffle. The heavy part stays where it was read; group it by finer keys only.
@@ -44,30 +41,88 @@ def split_by_weight(
     other columns to their rows.
     """
     rows = rows.where("cid IS NOT NULL")
-    heavy = heavy_customers(rows).select("cid")
-    ordinary_rows = rows.join(F.broadcast(heavy), "cid", "left_anti")
-    if customers is not None:
-        ordinary_rows = ordinary_rows.join(customers, "cid")
-        heavy = customers.join(F.broadcast(heavy), "cid", "left_semi")
-    return ordinary_rows.repartition("cid"), rows.join(F.broadcast(heavy), "cid")
+    heaviest = _heaviest(rows.groupBy("cid").agg(F.expr("count(*) AS load")))
 
+    def ordinary(light_rows: DataFrame) -> Part:
+        wanted = light_rows if customers is None else light_rows.join(customers, "cid")
+        return Part(wanted.repartition("cid"), heavy=False)
 
-def salted_join(skewed: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on `cid`, spreading each heavy customer of `skewed` over as many tasks as it needs.
+    if not heaviest:
+        return [ordinary(rows)]
+    heavy = F.broadcast(small_table(rows.sparkSession, [(c.cid,) for c in heaviest], "cid bigint"))
+    wanted = heavy if customers is None else F.broadcast(customers.join(heavy, "cid", "left_semi"))
+    return [
+        ordinary(rows.join(heavy, "cid", "left_anti")),
+        Part(rows.join(wanted, "cid"), heavy=True),
+    ]
 
-    `how` is "inner", "left" or "right". Only the heavy customers' rows of `other` are replicated.
+
+def salted_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner or left join on `cid` that spreads each heavy customer over many tasks.
+
+    A customer is heavy if the join gives it many rows, whichever side that is due to. Its rows
+    are laid out on a grid: a left row picks one line and is copied along it, a right row likewise
+    picks one column, and so every pair meets in exactly one cell.
     """
-    if how not in ("inner", "left", "right"):
-        raise ValueError(f"Unsupported join type {how!r}")
-    heavy = F.broadcast(heavy_customers(skewed))
-    # Unlike a random number, the input partition is the same when a task is retried; unlike a
-    # hash of the content, it also spreads identical rows. Rows without a customer can go anywhere.
-    origin = F.spark_partition_id()
-    salt = F.when(F.isnull("cid"), origin).otherwise(origin % F.expr("coalesce(slices, 1)"))
-    salted = skewed.join(heavy, "cid", "left").withColumn("salt", salt).drop("slices")
-    replicated = other.join(heavy, "cid", "left").withColumn(
-        "salt", F.expr("explode(sequence(0, coalesce(slices, 1) - 1))")
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    right = right.where("cid IS NOT NULL")
+    sides = left.selectExpr("cid", "true AS is_left").union(right.selectExpr("cid", "false"))
+    sizes = sides.groupBy("cid").agg(
+        F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")
+    )
+    heaviest = _heaviest(
+        sizes.selectExpr("*", "double(greatest(left_rows, 1)) * greatest(right_rows, 1) AS load")
+    )
+    if not heaviest:
+        return left.join(right, "cid", how)
+
+    grids = _grids(left.sparkSession, heaviest)
+    placed_left = _place(left, grids, picks="line", spans="column")
+    placed_right = _place(right, grids, picks="column", spans="line").drop("has_partners")
+    keys = ["cid", "line", "column"]
+    joined = placed_left.join(placed_right.withColumn("matched", F.lit(True)), keys, how)
+    # A copy that met an empty cell is not an unmatched row if its customer has partners elsewhere.
+    kept = joined.where("matched OR has_partners IS NOT TRUE")
+    return kept.drop("line", "column", "matched", "has_partners")
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+
+
+def _heaviest(loads: DataFrame) -> list[Row]:
+    heavy = loads.where(f"load > {_task_rows(loads.sparkSession)}")
+    return heavy.orderBy(F.expr("-load")).take(MAX_HEAVY_CUSTOMERS)
+
+
+def _grids(spark: SparkSession, customers: list[Row]) -> DataFrame:
+    """Each customer's grid, shaped like its two sides so that the fewest rows are copied."""
+    task_rows = _task_rows(spark)
+    most_cells = _CELLS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grids = []
+    for cid, left_rows, right_rows, load in customers:
+        cells = min(math.ceil(load / task_rows), most_cells)
+        lines = min(math.ceil(math.sqrt(cells * max(left_rows, 1) / max(right_rows, 1))), cells)
+        grids.append((cid, lines, math.ceil(cells / lines), right_rows > 0))
+    schema = "grid_cid bigint, line_count int, column_count int, has_partners boolean"
+    return F.broadcast(small_table(spark, grids, schema))
+
+
+def _place(rows: DataFrame, grids: DataFrame, picks: str, spans: str) -> DataFrame:
+    return (
+        rows.join(grids, F.expr("cid <=> grid_cid"), "left")
+        .withColumn(picks, salt(rows, F.expr(f"coalesce({picks}_count, 1)")))
+        .withColumn(spans, F.expr(f"explode(sequence(0, coalesce({spans}_count, 1) - 1))"))
+        .drop("grid_cid", "line_count", "column_count")
     )
-    joined = salted.withColumn("matched", F.lit(True)).join(replicated, ["cid", "salt"], how)
-    # A heavy customer always has partners, so a copy that met an empty slice is not unmatched.
-    return joined.where("matched OR slices IS NULL").drop("salt", "slices", "matched")
+
+
+def salt(rows: DataFrame, salts: Column) -> Column:
+    """A number below `salts` for each row.
+
+    Unlike a random number it is the same when a task is retried, and since it depends on the
+    input partition, it also spreads rows that are all alike.
+    """
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    return F.pmod(F.hash(F.spark_partition_id(), *numbers), salts)

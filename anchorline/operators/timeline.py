@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anchorline.schemas import ANCHOR_KEY
@@ -36,6 +36,13 @@ class DayWindow:
     def is_empty(self) -> bool:
         return self.first is not None and self.first > self.last
 
+    @property
+    def over_clause(self) -> str:
+        """SQL for this window around the current row of a timeline."""
+        start = "UNBOUNDED PRECEDING" if self.first is None else f"{self.first} FOLLOWING"
+        frame = f"RANGE BETWEEN {start} AND {self.last} FOLLOWING"
+        return f"OVER (PARTITION BY cid ORDER BY day {frame})"
+
 
 def through(day_range: int) -> DayWindow:
     """All history up to `day_range` days after the anchor."""
@@ -62,24 +69,35 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def read_at_anchors(timeline: DataFrame, anchors: DataFrame, values: Sequence[Column]) -> DataFrame:
-    """Evaluate window expressions over the timeline, giving one row per distinct anchor."""
-    probes = distinct_anchors(anchors).selectExpr("*", "bigint(eventdate) AS day")
-    return stack([timeline, probes]).select(*ANCHOR_KEY, *values).where("eventdate IS NOT NULL")
+def one_row_per_day(timeline: DataFrame) -> DataFrame:
+    """The timeline with each day's amounts added up, partitioned by customer."""
+    amounts = [name for name in timeline.columns if name not in ("cid", "day")]
+    days = timeline.repartition("cid").groupBy("cid", "day")
+    return days.agg(*[F.expr(f"sum(`{name}`) AS `{name}`") for name in amounts])
+
+
+def read_at_anchors(timeline: DataFrame, anchors: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Evaluate SQL window expressions over the timeline, giving one row per distinct anchor."""
+    marks = distinct_anchors(anchors).selectExpr("cid", "bigint(eventdate) AS day", "1 AS anchors")
+    return (
+        one_row_per_day(stack([timeline, marks]))
+        .selectExpr("anchors", "cid", "int(day) AS eventdate", *values)
+        .where("anchors > 0")
+        .drop("anchors")
+    )
 
 
 def running_sum(amount: str, offset: int) -> str:
     """SQL for the sum of a timeline column up to `offset` days after the current row."""
-    frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {offset} FOLLOWING"
-    return f"coalesce(sum(`{amount}`) OVER (PARTITION BY cid ORDER BY day {frame}), 0)"
+    return f"coalesce(sum(`{amount}`) {through(offset).over_clause}, 0)"
 
 
-def window_total(entering: str, leaving: str, window: DayWindow) -> Column:
-    """What has entered by the window's last day, less what has left before its first."""
+def window_total(entering: str, leaving: str, window: DayWindow) -> str:
+    """SQL for what has entered by the window's last day, less what has left before its first."""
     total = running_sum(entering, window.last)
     if window.first is not None:
         total += f" - {running_sum(leaving, window.first - 1)}"
-    return F.expr(total)
+    return f"({total})"
 
 
 def edge_names(amount: str, width: int) -> tuple[str, str]:

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of tables, each a function of `(spark, data_dir)`.
 
-The folder holds `<name>.parquet` for the tables in `sources.tables.TABLE_SCHEMAS`. A plan that stores
-something does so in a new folder under `spark.checkpoint.dir`; call the job behind it to choose the
-place. Where SQL can state a plan's result, it stands beside the plan.
+The folder holds `<name>.parquet` for the tables in `sources.tables.TABLE_SCHEMAS`. A plan that
+stores something does so in a new folder under `spark.checkpoint.dir`; call the job behind it to
+choose the place. Where SQL can state a plan's result, it stands beside the plan.
 """

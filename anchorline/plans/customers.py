@@ -56,7 +56,8 @@ SESSION_HISTORY_SQL = """
                                       viewcount NULLS FIRST, ids_nulls_first NULLS FIRST) AS row_no
         FROM sortable)
     SELECT cid, ((row_no - 1) // 1000)::INTEGER AS block_no,
-           list(struct_pack(sessiondate, sessionids, pagecount, viewcount) ORDER BY row_no) AS combined
+           list(struct_pack(sessiondate, sessionids, pagecount, viewcount) ORDER BY row_no)
+               AS combined
     FROM numbered GROUP BY ALL"""
 
 
@@ -131,7 +132,8 @@ def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINKED_CUSTOMERS_SQL = """
-    WITH RECURSIVE holders AS (SELECT DISTINCT cid, unnest(sessionids) AS id FROM customer_sessions),
+    WITH RECURSIVE
+    holders AS (SELECT DISTINCT cid, unnest(sessionids) AS id FROM customer_sessions),
     links AS (
         SELECT DISTINCT x.cid AS a, y.cid AS b FROM holders x JOIN holders y USING (id)
         WHERE id <> 0 AND x.cid <> y.cid),

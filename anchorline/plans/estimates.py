@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from anchorline.operators import sketches
 from anchorline.plans.inputs import anchors_and_sessions, sessions_in
-from anchorline.sources.workspace import new_folder, write_table
+from anchorline.sources.workspace import new_folder
 
 
 def estimated_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,9 +13,10 @@ def estimated_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct customers and session ids per day and trailing range, from stored daily summaries."""
-    summaries = sketches.daily_summaries(sessions_in(spark, data_dir))
-    return sketches.trailing_reach(write_table(summaries, new_folder(spark, "daily-summaries")))
+    """Distinct customers and session ids per day and trailing range, from stored summaries."""
+    path = new_folder(spark, "daily-summaries")
+    summaries = sketches.write_daily_summaries(sessions_in(spark, data_dir), path)
+    return sketches.trailing_reach(summaries)
 
 
 def frequent_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:

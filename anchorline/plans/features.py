@@ -116,7 +116,8 @@ _HABITS = ", ".join(
 HABIT_FEATURES_SQL = f"""
     WITH days AS (SELECT DISTINCT cid, sessiondate::BIGINT AS day FROM customer_sessions),
     runs AS (SELECT *, day - row_number() OVER (PARTITION BY cid ORDER BY day) AS run FROM days),
-    streaks AS (SELECT *, row_number() OVER (PARTITION BY cid, run ORDER BY day) AS streak FROM runs),
+    streaks AS (
+        SELECT *, row_number() OVER (PARTITION BY cid, run ORDER BY day) AS streak FROM runs),
     pairs AS (
         SELECT a.*, streak, day - eventdate AS gap
         FROM (SELECT *, row_number() OVER () AS row_no FROM anchor_events) a

@@ -29,7 +29,8 @@ def event_line_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the raw event lines, and also flag the customers who occur more than once."""
     lines = read_table(spark, data_dir, "event_lines")
     intake = ingest_lines(lines, EVENT_LINES, new_folder(spark, "event-intake"))
-    return flag_repeated_customers(intake.verdicts.select("line_id", "status", *schemas.EVENTS.names))
+    verdicts = intake.verdicts.select("line_id", "status", *schemas.EVENTS.names)
+    return flag_repeated_customers(verdicts)
 
 
 def exported_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +79,13 @@ def generated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A load-test input with as many events as the real table, written as JSON lines."""
     rows = read_table(spark, data_dir, "anchor_events").count()
     ranges = schemas.ValueRanges(cids=(1, max(1, math.ceil(rows * _CUSTOMERS_PER_EVENT))))
-    return generate_events(spark, rows, ranges, output_path=new_folder(spark, "generated-events"))
+    path = new_folder(spark, "generated-events")
+    return generate_events(spark, rows, ranges, seed=1, output_path=path)
 
 
 def generated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A load-test input with as many sessions as the real table, written as JSON lines."""
     rows = sessions_in(spark, data_dir).count()
     ranges = schemas.ValueRanges(cids=(1, max(1, math.ceil(rows / _SESSIONS_PER_CUSTOMER))))
-    return generate_sessions(spark, rows, ranges, output_path=new_folder(spark, "generated-sessions"))
+    path = new_folder(spark, "generated-sessions")
+    return generate_sessions(spark, rows, ranges, seed=1, output_path=path)

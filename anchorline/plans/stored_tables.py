@@ -66,7 +66,8 @@ def extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature table after three runs: for the early anchors, for all, and for all once more."""
     anchors, sessions = anchors_and_sessions(spark, data_dir)
     path = new_folder(spark, "growing-features")
-    append_new_anchors(anchors.where(F.col("eventdate") <= LAST_EARLY_DAY), sessions, path, run_no=1)
+    early_anchors = anchors.where(F.col("eventdate") <= LAST_EARLY_DAY)
+    append_new_anchors(early_anchors, sessions, path, run_no=1)
     append_new_anchors(anchors, sessions, path, run_no=2)
     return append_new_anchors(anchors, sessions, path, run_no=3)
 
@@ -104,7 +105,8 @@ def merged_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGED_ROLLUP_SQL = f"""
     WITH id_counts AS (
         SELECT cid, sessiondate, {COUNT_IDS} AS ids
-        FROM (SELECT cid, sessiondate, unnest(sessionids) AS id FROM {WITH_DELIVERIES}) GROUP BY ALL)
+        FROM (SELECT cid, sessiondate, unnest(sessionids) AS id FROM {WITH_DELIVERIES})
+        GROUP BY ALL)
     SELECT cid, sessiondate, coalesce(ids, 0) AS distinct_ids,
            coalesce(sum(pagecount), 0)::BIGINT AS page_count,
            coalesce(sum(viewcount), 0)::BIGINT AS view_count, count(*) AS row_count,

@@ -2,18 +2,19 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def require_present(spark: SparkSession, *paths: str) -> None:
     """Raise `FileNotFoundError` unless every path, which may be a glob, matches something."""
     for path in paths:
-        file_system, location = _locate(spark, path)
+        file_system, location = locate(spark, path)
         if not file_system.globStatus(location):
             raise FileNotFoundError(f"Input path does not exist: {path}")
 
@@ -27,7 +28,7 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's direct entries; none if the folder is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -35,7 +36,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -45,7 +46,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that readers see all of it or nothing. The path must be free."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
@@ -56,12 +57,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another writer has created {path}")
 
 
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a folder that this run created removed when the application ends."""
-    file_system, location = _locate(spark, own_folder)
-    file_system.deleteOnExit(location)
-
-
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` and `Path` objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -46,7 +46,8 @@ def judge_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     # Filters are not pushed through a generator, so filtering on the status parses no line twice.
     record = F.explode_outer(F.array(parse_record(line, line_format.schema)))
     fields = [F.col("record")[name].alias(name) for name in line_format.schema.names]
-    return lines.withColumn("record", record).select(*lines.columns, status.alias("status"), *fields)
+    parsed = lines.withColumn("record", record)
+    return parsed.select(*lines.columns, status.alias("status"), *fields)
 
 
 def discover_fields(lines: DataFrame) -> DataFrame:

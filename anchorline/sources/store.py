@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from anchorline.sources import files
+from anchorline.sources.tables import small_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -114,7 +115,7 @@ class Changes:
 
 def _read(store: TableStore, name: str, schema: StructType, folders: list[str]) -> DataFrame:
     if not folders:
-        return store.spark.createDataFrame([], schema).limit(0)
+        return small_table(store.spark, [], schema)
     root = f"{store.path}/{name}"
     reader = store.spark.read.schema(schema).option("basePath", root)
     return reader.parquet(*[f"{root}/{folder}" for folder in folders]).select(schema.names)

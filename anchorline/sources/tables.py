@@ -34,16 +34,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def as_table(spark: SparkSession, source: TableSource, schema: StructType) -> DataFrame:
-    """A table with the given schema, from a Parquet path, a DataFrame or a collection of rows."""
+    """A table with the given schema, from a Parquet path, a DataFrame or tuples in its order."""
     if isinstance(source, str):
         return spark.read.schema(schema).parquet(source)
     if isinstance(source, DataFrame):
         return source.select(schema.names).to(schema)
-    return spark.createDataFrame(list(source), schema)
+    return small_table(spark, source, schema)
 
 
-def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A few computed rows, such as model weights, as a table that needs no Python worker to read."""
-    struct = StructType.fromDDL(schema)
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """Rows held in memory as a table whose size Spark knows and that needs no Python to be read."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -26,10 +26,23 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
     """
     folder = new_folder(table.sparkSession, purpose)
     written = write_table(table, folder)
-    files.remove_at_exit(table.sparkSession, folder)
+    file_system, own_folder = files.locate(table.sparkSession, folder)
+    file_system.deleteOnExit(own_folder)
     return written
 
 
+@contextmanager
+def temporary(table: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize` for the duration of a block, for applications that never end."""
+    folder = new_folder(table.sparkSession, purpose)
+    file_system, own_folder = files.locate(table.sparkSession, folder)
+    written = write_table(table, folder)
+    try:
+        yield written
+    finally:
+        file_system.delete(own_folder, True)
+
+
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet folder and return its content. Fails if the path is taken."""
     table.write.mode("errorifexists").parquet(path)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from anchorline.functions.days import day_gap, period_of
+from anchorline.operators.skew import salt
 from anchorline.operators.timeline import stack
 from anchorline.sources.store import TableStore
+from anchorline.streaming.deduplication import first_of_each
 from anchorline.streaming.sinks import append_to_parquet, commit_each_batch
 
 WEEKS_TABLE = "weeks"
@@ -20,12 +22,13 @@ def track_weekly_totals(
     A customer counts when first seen in a week. That state is spread by week and customer, and a
     week's own state is four numbers, so no week ever holds a set of its customers.
     """
+    week_start = period_of(F.col("sessiondate"), 7) * 7
     rows = sessions.where("sessiondate IS NOT NULL").select(
-        (period_of(F.col("sessiondate"), 7) * 7).alias("week_start"), "cid", "pagecount", "viewcount"
+        week_start.alias("week_start"), "cid", "pagecount", "viewcount"
     )
-    first_visits = rows.select("week_start", "cid").where("cid IS NOT NULL").dropDuplicates()
+    visits = rows.select("week_start", "cid").where("cid IS NOT NULL")
     weeks = (
-        stack([first_visits, rows.drop("cid")])
+        stack([first_of_each(visits, visits.columns), rows.drop("cid")])
         .groupBy("week_start")
         .agg(
             F.count("cid").alias("customers"),
@@ -69,12 +72,13 @@ def match_sessions_to_anchors(
         .select("cid", "eventdate", F.explode(stretches).alias("stretch"))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    values = ["sessiondate", "pagecount", "viewcount"]
     keyed_sessions = sessions.where("cid IS NOT NULL AND sessiondate IS NOT NULL").select(
         "cid",
-        *values,
+        "sessiondate",
+        "pagecount",
+        "viewcount",
         period_of(F.col("sessiondate"), stretch_days).alias("stretch"),
-        F.pmod(F.hash(*values), F.lit(salts)).alias("salt"),
+        salt(sessions, F.lit(salts)).alias("salt"),
     )
     gap = day_gap("sessiondate", "eventdate")
     pairs = (

@@ -23,14 +23,9 @@ def update_from_sessions(
 ) -> StreamingQuery:
     """Keep a `LiveFeatureTable` of fixed anchors current with a stream of sessions."""
     table = LiveFeatureTable(anchors.sparkSession, output_path, ranges)
-
-    def absorb(batch: DataFrame, **notes) -> None:
-        if table.exists():
-            table.add_sessions(batch, **notes)
-        else:
-            table.create(anchors, batch, **notes)
-
-    return commit_each_batch(sessions, table.store, absorb, interval)
+    if not table.exists():
+        table.create(anchors)
+    return commit_each_batch(sessions, table.store, table.add_sessions, interval)
 
 
 def serve_arriving_anchors(

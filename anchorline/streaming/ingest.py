@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from anchorline.functions.days import day_gap
 from anchorline.jobs.ingest import SHELF, Intake, shelve
 from anchorline.sources.json_lines import SESSION_LINES, LineFormat, read_lines
+from anchorline.streaming.deduplication import first_of_each
 from anchorline.streaming.sinks import append_to_parquet
 
 
@@ -35,6 +36,6 @@ def keep_each_delivery_once(
     deliveries: DataFrame, output_path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the first copy of every `delivery_id`, with the `delay_days` it took to arrive."""
-    first_copies = deliveries.dropDuplicates(["delivery_id"])
+    first_copies = first_of_each(deliveries, ["delivery_id"])
     timed = first_copies.withColumn("delay_days", day_gap("arrivalday", "sessiondate"))
     return append_to_parquet(timed, output_path, interval)
