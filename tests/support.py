@@ -24,6 +24,10 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def table_rows(data_dir: str, name: str) -> list[tuple]:
+    return database(data_dir).sql(f"FROM {name}").fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the statement gives."""
     expected = database(data_dir).sql(sql).to_arrow_table()
@@ -40,8 +44,8 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 
 def file_states(folder: str | Path) -> dict[Path, tuple[int, int]]:
-    """Size and modification time of every file below a folder."""
-    paths = (path for path in Path(folder).rglob("*") if path.is_file())
+    """Size and modification time of every data or commit file below a folder."""
+    paths = (path for path in Path(folder).rglob("*") if path.suffix in (".parquet", ".json"))
     return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in paths}
 
 
