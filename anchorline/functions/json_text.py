@@ -44,9 +44,9 @@ def parse_fields(line: Column) -> Column:
     """
     # Read as text, 5 and "5" would look alike, so all string literals get a mark first.
     marked = F.regexp_replace(line, _STRING_LITERAL, f"$1{_TEXT_MARK}$2")
-    entries = F.map_entries(_parse_sealed(marked, MapType(StringType(), StringType())))
+    values = let(marked, lambda text: _parse_sealed(text, MapType(StringType(), StringType())))
     return F.transform(
-        entries,
+        F.map_entries(values),
         lambda entry: F.struct(
             F.substr(entry["key"], F.lit(2)).alias("name"), _kind_of(entry["value"]).alias("kind")
         ),

@@ -44,7 +44,7 @@ def merge_deliveries(deliveries: DataFrame, sessions: DataFrame, path: str) -> D
         with store.commit() as changes:
             changes.append(LEDGER, unseen)
             both = stack([_marked(sessions, late=False), _marked(late, late=True)])
-            rows_hit = both.where(_period().isin(periods)).join(hit, _KEY, "left_semi")
+            rows_hit = both.where(_days_of(periods)).join(hit, _KEY, "left_semi")
             redone = _daily_activity(materialize(rows_hit, "rows-hit"))
             kept = stored.where(F.col("period_no").isin(periods)).join(hit, _KEY, "left_anti")
             changes.replace_partitions(TABLE, kept.unionByName(redone), "period_no")
@@ -59,18 +59,25 @@ def _period() -> Column:
     return period_of(F.col("sessiondate"), _PERIOD_DAYS).cast("int")
 
 
+def _days_of(periods: list[int]) -> str:
+    """A filter on plain day ranges, by which Parquet can skip whole files."""
+    starts = [period * _PERIOD_DAYS for period in periods]
+    ranges = [f"sessiondate BETWEEN {start} AND {start + _PERIOD_DAYS - 1}" for start in starts]
+    return " OR ".join(ranges) or "false"
+
+
 def _daily_activity(sessions: DataFrame) -> DataFrame:
     sessions = sessions.where("cid IS NOT NULL AND sessiondate IS NOT NULL")
-    different_ids = [
-        rows.selectExpr(*_KEY, "explode(sessionids)").distinct().selectExpr(*_KEY, "1 AS id")
+    id_counts = [
+        rows.selectExpr(*_KEY, "explode(sessionids)").distinct().groupBy(_KEY).count()
         for rows, _ in split_by_weight(sessions)
     ]
     action = "CASE WHEN every(late) THEN 'inserted' WHEN any(late) THEN 'updated' ELSE 'kept' END"
     return (
-        stack([sessions.select(*_KEY, "pagecount", "viewcount", "late"), *different_ids])
+        stack([sessions.select(*_KEY, "pagecount", "viewcount", "late"), *id_counts])
         .groupBy(_KEY)
         .agg(
-            F.count("id").alias("distinct_ids"),
+            F.expr("coalesce(sum(count), 0) AS distinct_ids"),
             F.expr("coalesce(sum(pagecount), 0) AS page_count"),
             F.expr("coalesce(sum(viewcount), 0) AS view_count"),
             F.count("late").alias("row_count"),

@@ -17,6 +17,7 @@ from anchorline.sources.workspace import materialize
 
 # Segments are final once moving points to their nearest mean gains less than this share.
 _SETTLED_GAIN = 0.005
+_NEGLIGIBLE_ERROR = 1e-24
 _MAX_STEPS = 100
 
 _MEANS_SCHEMA = "segment int, feature_name string, mean double"
@@ -35,10 +36,8 @@ def segment(
     scaled = log_scale(table, names).withColumn("point", F.array(*names)).drop(*names)
     points = materialize(scaled, "points")
 
-    samples = [row.point for row in points.select("point").distinct().take(segments + 1)]
-    if len(samples) <= segments:
-        centers = means = np.array(sorted(samples, key=sum))
-    else:
+    centers = means = np.empty((0, len(names)))
+    if not points.isEmpty():
         vectors = points.select(array_to_vector("point").alias("features"))
         fitted = KMeans(k=segments, seed=seed, tol=0.02).fit(vectors).clusterCenters()
         centers, means = _settle(points, np.array(fitted), segments)
@@ -60,16 +59,17 @@ def _settle(points: DataFrame, centers: np.ndarray, segments: int) -> tuple[np.n
         centers = centers[np.argsort(centers.sum(axis=1), kind="stable")]
         groups = _describe_groups(points, centers)
         error = sum(group.error for group in groups)
-        if candidate_error <= error * (1 + _SETTLED_GAIN):
+        if candidate_error <= error * (1 + _SETTLED_GAIN) + _NEGLIGIBLE_ERROR:
             return candidate
         means = np.array([group.mean.toArray() for group in groups])
-        if len(groups) == segments:
+        divisible = [group for group in groups if group.is_mixed]
+        if len(groups) == segments or not divisible:
             recentring_gain = ((means - centers) ** 2).sum(axis=1) @ [g.size for g in groups]
             candidate, candidate_error = (centers, means), error - recentring_gain
             centers = means
         else:
             candidate, candidate_error = None, np.inf
-            centers = np.vstack([means, max(group.farthest for group in groups).point])
+            centers = np.vstack([means, max(group.farthest for group in divisible).point])
     raise RuntimeError(f"The segments did not settle within {_MAX_STEPS} steps")
 
 
@@ -80,6 +80,7 @@ def _describe_groups(points: DataFrame, centers: np.ndarray) -> list[Row]:
         F.sum("error").alias("error"),
         Summarizer.mean(array_to_vector("point")).alias("mean"),
         F.max(F.struct("error", "point")).alias("farthest"),
+        (F.min("point") < F.max("point")).alias("is_mixed"),
     )
     return sorted(described.collect(), key=lambda group: group.segment)
 

@@ -34,24 +34,24 @@ def new_ids_by_grouping(sessions: DataFrame) -> DataFrame:
 def new_ids_by_fold(sessions: DataFrame) -> DataFrame:
     """`new_ids` per customer and day, by a fold over each history. For ordinary customers only.
 
-    `array_distinct` keeps ids in the order of their first sighting, so a day's new ids are the
-    next ones in that order. Each step compares the day's list with an equally long slice, which
-    keeps the fold from rebuilding the set of all ids seen so far.
+    `array_distinct` keeps ids in the order of their first sighting, so a session's new ids are the
+    next ones in that order. Each step compares the session's list with an equally long slice,
+    which keeps the fold from rebuilding the set of all ids seen so far.
     """
 
     def running_totals(in_order: Column) -> Column:
-        def add_day(totals: Column, ids: Column) -> Column:
+        def add_session(totals: Column, ids: Column) -> Column:
             seen = F.element_at(totals, -1)
             upcoming = F.slice(in_order, seen + 1, F.size(ids))
             return F.array_append(totals, seen + F.size(F.array_intersect(upcoming, ids)))
 
-        return F.aggregate("lists", F.array(F.lit(0)), add_day)
+        return F.aggregate("lists", F.array(F.lit(0)), add_session)
+
+    def increases(totals: Column) -> Column:
+        return F.transform("day", lambda _, i: totals[i + 1] - totals[i])
 
     totals = let(F.array_distinct(F.flatten("lists")), running_totals)
-    histories = _histories(sessions).withColumn("totals", totals)
-    return histories.selectExpr("cid", "totals", "posexplode(days) AS (i, day)").selectExpr(
-        "cid", "day", "bigint(totals[i + 1] - totals[i]) AS new_ids"
-    )
+    return _count_along_histories(sessions, let(totals, increases))
 
 
 def new_ids_by_arrow(sessions: DataFrame) -> DataFrame:
@@ -60,18 +60,15 @@ def new_ids_by_arrow(sessions: DataFrame) -> DataFrame:
     @F.arrow_udf("array<bigint>")
     def count_new(histories: pa.Array) -> pa.Array:
         lists = histories.flatten()
-        days_per_customer = pc.list_value_length(histories).to_numpy()
-        customer_of_list = np.repeat(np.arange(len(histories)), days_per_customer)
+        lists_per_customer = pc.list_value_length(histories).to_numpy()
+        customer_of_list = np.repeat(np.arange(len(histories)), lists_per_customer)
         list_of_id = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
         codes = lists.flatten().dictionary_encode(null_encoding="encode").indices.to_numpy()
         _, first = np.unique(customer_of_list[list_of_id] * len(codes) + codes, return_index=True)
-        offsets = np.concatenate([[0], np.cumsum(days_per_customer)])
-        return pa.ListArray.from_arrays(offsets, np.bincount(list_of_id[first], None, len(lists)))
+        new_ids = np.bincount(list_of_id[first], minlength=len(lists))
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(lists_per_customer)), new_ids)
 
-    counted = _histories(sessions).selectExpr("cid", "days AS day", "lists")
-    return counted.withColumn("new_ids", count_new("lists")).selectExpr(
-        "cid", "inline(arrays_zip(day, new_ids))"
-    )
+    return _count_along_histories(sessions, count_new("lists"))
 
 
 STRATEGIES = {
@@ -106,12 +103,16 @@ def id_spans(sessions: DataFrame, *, heavy: bool, known_day: str = "day") -> Dat
     )
 
 
-def _histories(sessions: DataFrame) -> DataFrame:
-    """One row per customer: its active `days` in order, and the `lists` of ids seen on each."""
+def _count_along_histories(sessions: DataFrame, new_ids: Column) -> DataFrame:
+    """Gather each customer's id `lists` in `day` order, of which `new_ids` makes one count each."""
+    history = F.sort_array(F.collect_list(F.struct("day", "sessionids")))
     return (
-        sessions.groupBy("cid", "day")
-        .agg(F.flatten(F.collect_list("sessionids")).alias("ids"))
+        sessions.where("sessionids IS NOT NULL")
         .groupBy("cid")
-        .agg(F.sort_array(F.collect_list(F.struct("day", "ids"))).alias("history"))
-        .selectExpr("cid", "history.day AS days", "history.ids AS lists")
+        .agg(history.alias("history"))
+        .selectExpr("cid", "history.day AS day", "history.sessionids AS lists")
+        .withColumn("new_ids", new_ids)
+        .selectExpr("cid", "inline(arrays_zip(day, new_ids))")
+        .groupBy("cid", "day")
+        .agg(F.sum("new_ids").alias("new_ids"))
     )

@@ -29,13 +29,9 @@ def evaluate_specs(
     widest = usable.groupBy("measure_kind").agg(F.max("day_range")).dropna().collect()
     needed = [Feature(kind, MEASURE_BY_KIND[kind], through(days)) for kind, days in widest]
     timeline = build_timeline(sessions, needed, anchors) if needed else None
-
-    results = []
-    for page in _pages(specs, specs_per_pass):
-        if needed and not results and len(page) == specs_per_pass:
-            timeline = materialize(timeline, "timeline")
-        results.append(_evaluate_page(anchors, timeline, page))
-    return stack(results)
+    if needed and specs.count() > specs_per_pass:
+        timeline = materialize(timeline, "timeline")
+    return stack(_evaluate_page(anchors, timeline, page) for page in _pages(specs, specs_per_pass))
 
 
 def _pages(specs: DataFrame, size: int) -> Iterator[list[Row]]:
