@@ -1,6 +1,7 @@
 """Filling a feature table period by period, so that a stopped run loses little."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +22,15 @@ def backfill(
     ranges: Sequence[int] = DAY_RANGES,
     *,
     period_days: int = 365,
+    periods_per_commit: int = 1,
     max_periods: int | None = None,
 ) -> DataFrame:
     """Write the periods that are not complete yet, newest first, and return the stored table.
 
     Each period is one partition, `period_no`; anchors without a day form the null period. Its rows
     and the note that it is complete are committed together, so a half-written period is never seen
-    and is simply done again. `max_periods` ends the run early, to be continued by the next.
+    and is simply done again. Small periods are cheaper with a higher `periods_per_commit`.
+    `max_periods` ends the run early, to be continued by the next.
 
     The sessions are read once, into a history that is committed first. A restart goes on from that
     history, so it gives what an unbroken run would have given. They are read again only if periods
@@ -48,9 +51,11 @@ def backfill(
 
     history = store.read(_HISTORY)
     complete = store.notes.get("complete_periods", [])
-    for period in [period for period in periods if period not in complete][:max_periods]:
-        rows = serve_features(anchors.where(period_no.eqNullSafe(period)), history, ranges)
-        complete = [*complete, period]
+    pending = [period for period in periods if period not in complete]
+    for chosen in batched(pending[:max_periods], periods_per_commit):
+        is_chosen = period_no.isin(*chosen) | (period_no.isNull() & F.lit(None in chosen))
+        rows = serve_features(anchors.where(is_chosen), history, ranges)
+        complete = [*complete, *chosen]
         with store.commit(complete_periods=complete) as changes:
             changes.replace_partitions(TABLE, rows, "period_no")
     if TABLE not in store:

@@ -20,7 +20,7 @@ from anchorline.operators.measures import (
     names_of,
 )
 from anchorline.operators.skew import Part, salted_join, split_by_weight
-from anchorline.operators.timeline import read_at_anchors, span_edges, stack
+from anchorline.operators.timeline import ANCHOR_MARK, read_at_anchors, span_edges, stack
 from anchorline.schemas import ANCHOR_KEY
 
 
@@ -163,7 +163,10 @@ def _check_features(features: Sequence[Feature]) -> None:
     if not features:
         raise ValueError("At least one feature is needed")
     measure_names = [measure.name for measure in {feature.measure for feature in features}]
-    for kind, names in (("Feature", names_of(features)), ("Measure", measure_names)):
+    for kind, names in (
+        ("Feature", [*names_of(features), *ANCHOR_KEY, ANCHOR_MARK]),
+        ("Measure", [*measure_names, "cid", "day", "new_ids", ANCHOR_MARK]),
+    ):
         repeated = [name for name, uses in Counter(names).items() if uses > 1]
         if repeated:
-            raise ValueError(f"{kind} names must differ, but these repeat: {repeated}")
+            raise ValueError(f"{kind} names are repeated or reserved: {repeated}")

@@ -5,6 +5,7 @@ hold a large share of the table. The helpers here count rows per `cid` up front,
 and route the heavy customers differently. Routing decides where a row is processed, never whether.
 """
 
+import logging
 import math
 from typing import NamedTuple
 
@@ -21,8 +22,11 @@ DEFAULT_HEAVY_ROWS = 20_000
 # holds at most one hundred-thousandth of the rows and is processed like any ordinary one.
 MAX_HEAVY_CUSTOMERS = 100_000
 
+# A grid needs enough cells to hash evenly over the shuffle partitions; more only copy more rows.
 _CELLS_PER_PARTITION = 4
 
+_log = logging.getLogger(__name__)
+
 
 class Part(NamedTuple):
     """The rows of either all ordinary or all heavy customers."""
@@ -87,13 +91,26 @@ def salted_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFr
     return kept.drop("line", "column", "matched", "has_partners")
 
 
+def salt(rows: DataFrame, salts: Column) -> Column:
+    """A number below `salts` for each row.
+
+    Unlike a random number it is the same when a task is retried, and since it depends on the
+    input partition, it also spreads rows that are all alike.
+    """
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    return F.pmod(F.hash(F.spark_partition_id(), *numbers), salts)
+
+
 def _task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
 
 def _heaviest(loads: DataFrame) -> list[Row]:
     heavy = loads.where(f"load > {_task_rows(loads.sparkSession)}")
-    return heavy.orderBy(F.expr("-load")).take(MAX_HEAVY_CUSTOMERS)
+    customers = heavy.orderBy(F.desc("load")).take(MAX_HEAVY_CUSTOMERS)
+    if customers:
+        _log.info("Spreading %d heavy customers, led by %s", len(customers), customers[0])
+    return customers
 
 
 def _grids(spark: SparkSession, customers: list[Row]) -> DataFrame:
@@ -116,13 +133,3 @@ def _place(rows: DataFrame, grids: DataFrame, picks: str, spans: str) -> DataFra
         .withColumn(spans, F.expr(f"explode(sequence(0, coalesce({spans}_count, 1) - 1))"))
         .drop("grid_cid", "line_count", "column_count")
     )
-
-
-def salt(rows: DataFrame, salts: Column) -> Column:
-    """A number below `salts` for each row.
-
-    Unlike a random number it is the same when a task is retried, and since it depends on the
-    input partition, it also spreads rows that are all alike.
-    """
-    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    return F.pmod(F.hash(F.spark_partition_id(), *numbers), salts)

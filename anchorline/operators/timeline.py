@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from anchorline.schemas import ANCHOR_KEY
 
+ANCHOR_MARK = "has_anchor"
+
 
 @dataclass(frozen=True)
 class DayWindow:
@@ -78,12 +80,14 @@ def one_row_per_day(timeline: DataFrame) -> DataFrame:
 
 def read_at_anchors(timeline: DataFrame, anchors: DataFrame, values: Sequence[str]) -> DataFrame:
     """Evaluate SQL window expressions over the timeline, giving one row per distinct anchor."""
-    marks = distinct_anchors(anchors).selectExpr("cid", "bigint(eventdate) AS day", "1 AS anchors")
+    marks = distinct_anchors(anchors).selectExpr(
+        "cid", "bigint(eventdate) AS day", f"1 AS {ANCHOR_MARK}"
+    )
     return (
         one_row_per_day(stack([timeline, marks]))
-        .selectExpr("anchors", "cid", "int(day) AS eventdate", *values)
-        .where("anchors > 0")
-        .drop("anchors")
+        .selectExpr(ANCHOR_MARK, "cid", "int(day) AS eventdate", *values)
+        .where(f"{ANCHOR_MARK} = 1")
+        .drop(ANCHOR_MARK)
     )
 
 

@@ -54,7 +54,7 @@ def backfilled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     anchors, sessions = anchors_and_sessions(spark, data_dir)
     path = new_folder(spark, "backfill")
     backfill(anchors, sessions, path, max_periods=1)
-    return backfill(anchors, sessions, path)
+    return backfill(anchors, sessions, path, periods_per_commit=4)
 
 
 BACKFILLED_FEATURES_SQL = features_sql(

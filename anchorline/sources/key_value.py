@@ -10,7 +10,7 @@ from anchorline.sources import files, parquet_folders
 from anchorline.sources.tables import TableSource, as_table
 from anchorline.sources.workspace import write_table
 
-DEFAULT_FILE_BYTES = 256 * 1024 * 1024
+DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 
 def append_records(spark: SparkSession, records: TableSource, path: str) -> DataFrame:
@@ -47,7 +47,8 @@ def compact(
     files.require_absent(spark, output_path, quarantine_path)
     sizes = parquet_folders.list_data_files(spark, source_path).agg(F.sum("bytes"))
     file_count = max(1, math.ceil((sizes.first()[0] or 0) / file_bytes))
-    records = read_with_binary_ids(spark, source_path).coalesce(file_count)
+    records = read_with_binary_ids(spark, source_path)
     decodable = F.expr("id IS NULL OR is_valid_utf8(string(id))")
-    write_table(records.where(~decodable), quarantine_path)
-    return write_table(records.where(decodable).selectExpr("string(id) AS id", "data"), output_path)
+    write_table(records.where(~decodable).hint("rebalance"), quarantine_path)
+    decoded = records.where(decodable).selectExpr("string(id) AS id", "data")
+    return write_table(decoded.coalesce(file_count), output_path)

@@ -12,6 +12,7 @@ writer at a time.
 
 import copy
 import json
+import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -24,6 +25,8 @@ from anchorline.sources.tables import small_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_log = logging.getLogger(__name__)
+
 
 class TableStore:
     """The tables under `path`, as of the last commit that this object has seen or made."""
@@ -69,6 +72,7 @@ class TableStore:
         commit_file = f"{self.path}/_commits/{state['version']:08d}.json"
         files.publish_text(self.spark, commit_file, json.dumps(state))
         self._state = state
+        _log.info("Committed version %d of %s with notes %s", self.version, self.path, notes)
 
 
 class Changes:

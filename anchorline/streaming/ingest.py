@@ -16,10 +16,12 @@ def ingest_arriving_files(
     output_path: str,
     line_format: LineFormat = SESSION_LINES,
     interval: str | None = None,
+    files_per_batch: int = 10_000,
 ) -> StreamingQuery:
     """Sort the lines of each JSON-lines file that lands into a typed table and a quarantine."""
     # By default Spark skips files that are a week older than the newest it has seen.
-    lines = read_lines(spark.readStream.option("maxFileAge", "36500d"), input_path)
+    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+    lines = read_lines(reader, input_path)
     return append_to_parquet(shelve(lines, line_format), output_path, interval, SHELF)
 
 
