@@ -8,7 +8,7 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from anchorline.jobs import feature_job
-from anchorline.operators.distinct_ids import STRATEGIES
+from anchorline.operators.distinct_ids import DEFAULT_STRATEGY, STRATEGIES
 from anchorline.operators.measures import DAY_RANGES, standard_templates
 from anchorline.schemas import ValueRanges
 from anchorline.sources import generate, key_value, parquet_folders
@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--format", choices=["json", "parquet"], default="json")
     features.add_argument("--ranges", type=int, nargs="+", default=DAY_RANGES, metavar="DAYS")
     features.add_argument("--features", nargs="+", default=standard_templates(), metavar="TEMPLATE")
-    features.add_argument("--strategy", choices=list(STRATEGIES), default="grouping")
+    features.add_argument("--strategy", choices=list(STRATEGIES), default=DEFAULT_STRATEGY)
     features.add_argument("--quarantine", help="folder for unreadable JSON lines")
     features.set_defaults(run=_features)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline import schemas
+from anchorline.operators.distinct_ids import DEFAULT_STRATEGY
 from anchorline.operators.features import add_features
 from anchorline.operators.measures import DAY_RANGES, feature_grid, standard_templates
 from anchorline.sources import files
@@ -29,7 +30,7 @@ def run_on_tables(
     ranges: Sequence[int] = DAY_RANGES,
     templates: Sequence[str] = standard_templates(),
     *,
-    strategy: str = "grouping",
+    strategy: str = DEFAULT_STRATEGY,
 ) -> DataFrame:
     """Compute the features of every event, from Parquet paths, DataFrames or the caller's rows.
 
@@ -60,7 +61,7 @@ def run_on_files(
     ranges: Sequence[int] = DAY_RANGES,
     templates: Sequence[str] = standard_templates(),
     *,
-    strategy: str = "grouping",
+    strategy: str = DEFAULT_STRATEGY,
     quarantine_path: str | None = None,
 ) -> DataFrame:
     """`run_on_tables` for JSON-lines files.

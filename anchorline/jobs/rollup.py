@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from anchorline import schemas
 from anchorline.functions.days import period_of
 from anchorline.jobs.deliveries import LEDGER, unseen_deliveries
-from anchorline.operators.skew import split_by_weight
+from anchorline.operators.distinct_ids import count_ids
 from anchorline.operators.timeline import stack
 from anchorline.sources.store import TableStore
 from anchorline.sources.workspace import materialize
@@ -68,16 +68,12 @@ def _days_of(periods: list[int]) -> str:
 
 def _daily_activity(sessions: DataFrame) -> DataFrame:
     sessions = sessions.where("cid IS NOT NULL AND sessiondate IS NOT NULL")
-    id_counts = [
-        rows.selectExpr(*_KEY, "explode(sessionids)").distinct().groupBy(_KEY).count()
-        for rows, _ in split_by_weight(sessions)
-    ]
     action = "CASE WHEN every(late) THEN 'inserted' WHEN any(late) THEN 'updated' ELSE 'kept' END"
     return (
-        stack([sessions.select(*_KEY, "pagecount", "viewcount", "late"), *id_counts])
+        stack([sessions.select(*_KEY, "pagecount", "viewcount", "late"), count_ids(sessions, _KEY)])
         .groupBy(_KEY)
         .agg(
-            F.expr("coalesce(sum(count), 0) AS distinct_ids"),
+            F.expr("coalesce(sum(ids), 0) AS distinct_ids"),
             F.expr("coalesce(sum(pagecount), 0) AS page_count"),
             F.expr("coalesce(sum(viewcount), 0) AS view_count"),
             F.count("late").alias("row_count"),

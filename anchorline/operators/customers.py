@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from anchorline.operators.distinct_ids import count_ids
 from anchorline.operators.gaps import rows_per_day
 from anchorline.operators.measures import DAY_RANGES
 from anchorline.operators.skew import split_by_weight
@@ -11,10 +12,6 @@ from anchorline.operators.timeline import stack
 
 def lifetime_totals(sessions: DataFrame) -> DataFrame:
     """Totals over all of each customer's rows, null days included. Null elements are one id."""
-    id_counts = [
-        rows.selectExpr("cid", "explode(sessionids)").distinct().groupBy("cid").count()
-        for rows, _ in split_by_weight(sessions)
-    ]
     days = (
         sessions.where("cid IS NOT NULL")
         .groupBy("cid", "sessiondate")
@@ -25,10 +22,10 @@ def lifetime_totals(sessions: DataFrame) -> DataFrame:
         )
     )
     return (
-        stack([days, *id_counts])
+        stack([days, count_ids(sessions, ["cid"])])
         .groupBy("cid")
         .agg(
-            F.sum("count").alias("distinct_ids"),
+            F.sum("ids").alias("distinct_ids"),
             F.sum("pages").alias("page_count"),
             F.sum("views").alias("view_count"),
             F.sum("rows").alias("row_count"),

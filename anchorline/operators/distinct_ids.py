@@ -4,17 +4,29 @@
   how many ids are new on each day.
 * For windows with a start, each sighting counts 1 and each step from one sighting of an id to the
   next counts -1. A window that holds k sightings of an id holds k - 1 steps, so the id counts once.
-
-All functions take session rows with the columns `cid`, `day` and `sessionids`.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from anchorline.functions.binding import let
+from anchorline.operators import id_lists
+from anchorline.operators.skew import split_by_weight
+from anchorline.operators.timeline import stack
+
+
+def count_ids(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of different `ids` per value of `keys`, which must include `cid`."""
+
+    def by_grouping(rows: DataFrame) -> DataFrame:
+        different = rows.selectExpr(*keys, "explode(sessionids)").distinct()
+        return different.groupBy(*keys).agg(F.expr("count(*) AS ids"))
+
+    return stack(
+        by_grouping(rows) if heavy else id_lists.count_distinct(rows, keys)
+        for rows, heavy in split_by_weight(sessions.select(*keys, "sessionids"))
+    )
 
 
 def first_sightings(sessions: DataFrame) -> DataFrame:
@@ -31,51 +43,14 @@ def new_ids_by_grouping(sessions: DataFrame) -> DataFrame:
     return first_sightings(sessions).groupBy("cid", "day").agg(F.count("*").alias("new_ids"))
 
 
-def new_ids_by_fold(sessions: DataFrame) -> DataFrame:
-    """`new_ids` per customer and day, by a fold over each history. For ordinary customers only.
-
-    `array_distinct` keeps ids in the order of their first sighting, so a session's new ids are the
-    next ones in that order. Each step compares the session's list with an equally long slice,
-    which keeps the fold from rebuilding the set of all ids seen so far.
-    """
-
-    def running_totals(in_order: Column) -> Column:
-        def add_session(totals: Column, ids: Column) -> Column:
-            seen = F.element_at(totals, -1)
-            upcoming = F.slice(in_order, seen + 1, F.size(ids))
-            return F.array_append(totals, seen + F.size(F.array_intersect(upcoming, ids)))
-
-        return F.aggregate("lists", F.array(F.lit(0)), add_session)
-
-    def increases(totals: Column) -> Column:
-        return F.transform("day", lambda _, i: totals[i + 1] - totals[i])
-
-    totals = let(F.array_distinct(F.flatten("lists")), running_totals)
-    return _count_along_histories(sessions, let(totals, increases))
-
-
-def new_ids_by_arrow(sessions: DataFrame) -> DataFrame:
-    """`new_ids` per customer and day, by a vectorized UDF. For ordinary customers only."""
-
-    @F.arrow_udf("array<bigint>")
-    def count_new(histories: pa.Array) -> pa.Array:
-        lists = histories.flatten()
-        lists_per_customer = pc.list_value_length(histories).to_numpy()
-        customer_of_list = np.repeat(np.arange(len(histories)), lists_per_customer)
-        list_of_id = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-        codes = lists.flatten().dictionary_encode(null_encoding="encode").indices.to_numpy()
-        _, first = np.unique(customer_of_list[list_of_id] * len(codes) + codes, return_index=True)
-        new_ids = np.bincount(list_of_id[first], minlength=len(lists))
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(lists_per_customer)), new_ids)
-
-    return _count_along_histories(sessions, count_new("lists"))
-
-
+# Ways to count ordinary customers' new ids. Those of heavy customers are always grouped.
 STRATEGIES = {
+    "marks": id_lists.new_ids_by_marks,
+    "fold": id_lists.new_ids_by_fold,
+    "arrow": id_lists.new_ids_by_arrow,
     "grouping": new_ids_by_grouping,
-    "fold": new_ids_by_fold,
-    "arrow": new_ids_by_arrow,
 }
+DEFAULT_STRATEGY = "marks"
 
 
 def id_spans(sessions: DataFrame, *, heavy: bool, known_day: str = "day") -> DataFrame:
@@ -101,18 +76,3 @@ def id_spans(sessions: DataFrame, *, heavy: bool, known_day: str = "day") -> Dat
         .selectExpr("cid", "last_day", "stack(2, day, count, previous, -count) AS (first_day, ids)")
         .where("first_day IS NOT NULL")
     )
-
-
-def _count_along_histories(sessions: DataFrame, new_ids: Column) -> DataFrame:
-    """Gather each customer's id `lists` in `day` order, of which `new_ids` makes one count each."""
-    history = F.sort_array(F.collect_list(F.struct("day", "sessionids")))
-    return (
-        sessions.where("sessionids IS NOT NULL")
-        .groupBy("cid")
-        .agg(history.alias("history"))
-        .selectExpr("cid", "history.day AS day", "history.sessionids AS lists")
-        .withColumn("new_ids", new_ids)
-        .selectExpr("cid", "inline(arrays_zip(day, new_ids))")
-        .groupBy("cid", "day")
-        .agg(F.sum("new_ids").alias("new_ids"))
-    )

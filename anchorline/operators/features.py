@@ -10,7 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from anchorline.operators.distinct_ids import STRATEGIES, id_spans, new_ids_by_grouping
+from anchorline.operators.distinct_ids import (
+    DEFAULT_STRATEGY,
+    STRATEGIES,
+    id_spans,
+    new_ids_by_grouping,
+)
 from anchorline.operators.measures import (
     SESSION_IDS,
     STANDARD_FEATURES,
@@ -30,7 +35,7 @@ def add_features(
     features: Sequence[Feature] = STANDARD_FEATURES,
     *,
     how: str = "left",
-    strategy: str = "grouping",
+    strategy: str = DEFAULT_STRATEGY,
 ) -> DataFrame:
     """The anchors, repeats and nulls included, with one more column per feature.
 
@@ -50,7 +55,7 @@ def features_at(
     sessions: DataFrame,
     features: Sequence[Feature] = STANDARD_FEATURES,
     *,
-    strategy: str = "grouping",
+    strategy: str = DEFAULT_STRATEGY,
     count_repeats: bool = True,
 ) -> DataFrame:
     """One row of features per distinct anchor without nulls. See `build_timeline` for options."""
@@ -73,7 +78,7 @@ def build_timeline(
     features: Sequence[Feature] = STANDARD_FEATURES,
     anchors: DataFrame | None = None,
     *,
-    strategy: str = "grouping",
+    strategy: str = DEFAULT_STRATEGY,
     count_repeats: bool = True,
 ) -> DataFrame:
     """Reduce sessions to the daily amounts from which `read_features` answers the features.

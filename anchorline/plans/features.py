@@ -34,6 +34,11 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on_tables(spark, anchors, sessions, new_folder(spark, "features"))
 
 
+def features_by_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard features, with all session ids unpacked and counted by aggregations alone."""
+    return add_features(*anchors_and_sessions(spark, data_dir), strategy="grouping")
+
+
 def features_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard features, with session ids counted by an array fold over each history."""
     return add_features(*anchors_and_sessions(spark, data_dir), strategy="fold")

@@ -23,7 +23,7 @@ from anchorline.operators.specs import evaluate_specs
 from anchorline.plans.features import SPECIFIED_FEATURES_SQL
 from anchorline.sources.tables import as_table, read_table, small_table
 from tests import brute_force
-from tests.odd_tables import ANCHORS, INT_MAX, SESSIONS
+from tests.odd_tables import ANCHORS, INT_MAX, INT_MIN, LONG_MIN, SESSIONS
 from tests.support import assert_matches_sql, assert_same_rows
 
 # A worked example, small enough to check by hand.
@@ -106,6 +106,16 @@ def test_sessions_without_any_id(spark, strategy):
     assert_same_rows(result, [(1, 5, 0, 4, 6, 2)])
 
 
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_the_lowest_ids_on_the_most_extreme_days(spark, strategy):
+    days = (INT_MIN, -1, 0, INT_MAX)
+    ids = [LONG_MIN + offset for offset in (0, 2**31 - 1, 2**31, 2**32 - 1, 2**32)]
+    sessions = [(cid, day, [low, None, day], 1, 1) for cid, low in enumerate(ids) for day in days]
+    events = [row[:2] for row in sessions]
+    result = add_features(*tables(spark, events, sessions), feature_grid([0]), strategy=strategy)
+    assert_same_rows(result, brute_force.features(events, sessions, ranges=[0]))
+
+
 def test_any_mix_of_windows(anchors, sessions, skewed, no_broadcasts):
     bounds = [(0, 0), (-28, 7), (-365, -6), (8, 28), (5, 4), (9, 2), (-INT_MAX, INT_MAX)]
     features = [

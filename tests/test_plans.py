@@ -7,6 +7,7 @@ from tests.support import assert_matches_sql, sample_dir
 
 STATED_PLANS = [
     (features.stored_features, features.STANDARD_FEATURES_SQL),
+    (features.features_by_grouping, features.STANDARD_FEATURES_SQL),
     (features.features_by_fold, features.STANDARD_FEATURES_SQL),
     (features.features_by_arrow, features.STANDARD_FEATURES_SQL),
     (features.known_customer_features, features.KNOWN_CUSTOMER_FEATURES_SQL),

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from anchorline import LOOKBACK_FEATURES, STANDARD_FEATURES, feature_grid, features_at
-from anchorline.operators import skew
+from anchorline.operators import id_lists, skew
+from anchorline.operators.distinct_ids import count_ids
 from anchorline.operators.history import history_blocks, unpack_history
 from anchorline.sources.workspace import settings
 from tests import brute_force
@@ -39,6 +40,20 @@ def test_heavy_customers_beyond_the_list_stay_exact(anchors, sessions, skewed, m
     assert_same_rows(features_at(anchors, sessions), expected)
 
 
+@pytest.mark.parametrize("strategy", ["marks", "fold", "arrow"])
+def test_histories_too_long_to_gather_stay_exact(anchors, sessions, monkeypatch, strategy):
+    monkeypatch.setattr(id_lists, "MAX_GATHERED_IDS", 15)
+    expected = brute_force.features(brute_force.distinct(ANCHORS), SESSIONS)
+    assert_same_rows(features_at(anchors, sessions, strategy=strategy), expected)
+
+
+def test_ids_too_many_to_gather_are_counted_exactly(sessions, monkeypatch):
+    monkeypatch.setattr(id_lists, "MAX_GATHERED_IDS", 15)
+    pairs = {(row[0], id_) for row in SESSIONS if row[0] is not None for id_ in row[2] or []}
+    counts = count_ids(sessions, ["cid"]).where("ids > 0")
+    assert_same_rows(counts, Counter(cid for cid, _ in pairs).items())
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_the_plain_join(anchors, sessions, skewed, no_broadcasts, how):
     without_guest = anchors.where("NOT cid <=> 1")
@@ -84,7 +99,13 @@ def test_only_the_needed_columns_are_read(anchors, sessions, capsys):
 
 def test_the_standard_features_stay_in_the_jvm(anchors, sessions, skewed, capsys):
     plan = plan_of(features_at(anchors, sessions), capsys)
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition|collect_list", plan)
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_a_history_is_deduplicated_once_and_not_copied_to_its_days(anchors, sessions, capsys):
+    plan = plan_of(features_at(anchors, sessions), capsys)
+    assert len(re.findall(r"array_distinct\(flatten\(.*?\) AS items", plan)) == 1
+    assert re.search(r"Arguments: inline\(transform\(array_distinct\(day\).*\), \[cid\], ", plan)
 
 
 @pytest.mark.parametrize("block_rows", [1, 7])
