@@ -38,7 +38,8 @@ def as_table(spark: SparkSession, source: TableSource, schema: StructType) -> Da
     if isinstance(source, str):
         return spark.read.schema(schema).parquet(source)
     if isinstance(source, DataFrame):
-        return source.select(schema.names).to(schema)
+        # Casts that change nothing are optimized away, whereas `DataFrame.to` rebuilds every list.
+        return source.select([source[f.name].cast(f.dataType).alias(f.name) for f in schema])
     return small_table(spark, source, schema)
 
 

@@ -2,9 +2,9 @@ from pathlib import Path
 
 import pytest
 
-from anchorline import cli
+from anchorline import cli, schemas
 from anchorline.jobs.feature_job import run_on_files, run_on_tables
-from anchorline.sources.tables import table_path
+from anchorline.sources.tables import as_table, table_path
 from tests import brute_force
 from tests.brute_force import EVENT_FIELDS, SESSION_FIELDS
 from tests.odd_tables import ANCHORS, SESSIONS, TABLES, TEXT_RECORDS
@@ -60,6 +60,13 @@ def test_own_rows_mix_with_stored_tables(spark, odd_dir, out):
     assert_same_rows(result, brute_force.features(ANCHORS, SESSIONS, ranges=[3, -2]))
 
 
+def test_a_frame_is_converted_only_if_it_differs(spark, sessions, capsys):
+    inferred = spark.createDataFrame([(5, "extra", 1)], "eventdate long, note string, cid int")
+    assert as_table(spark, inferred, schemas.EVENTS).schema == schemas.EVENTS
+    as_table(spark, sessions, schemas.SESSIONS).explain()
+    assert "Project" not in capsys.readouterr().out
+
+
 def test_without_an_output_path_a_preview_is_printed(spark, inputs, tmp_path, capsys):
     cli.main(["features", *inputs, "--ranges", "14", "--features", "BACK_%_ROW_COUNT"])
     shown = capsys.readouterr().out
