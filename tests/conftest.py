@@ -8,9 +8,6 @@ from anchorline.sources.workspace import CHECKPOINT_SETTING, settings
 from tests import odd_tables
 from tests.support import sample_dir
 
-# On tiny tables the optimizing JIT compiler costs more time than it saves.
-QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +16,6 @@ def spark(tmp_path_factory):
             ("spark.sql.shuffle.partitions", "8"),
             ("spark.sql.codegen.cache.maxEntries", "2000"),
             ("spark.driver.memory", "4g"),
-            ("spark.driver.extraJavaOptions", QUICK_JIT),
             ("spark.ui.enabled", "false"),
             ("spark.ui.showConsoleProgress", "false"),
         ]
