@@ -2,8 +2,8 @@
 
 import re
 import tempfile
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -43,6 +43,13 @@ def temporary(table: DataFrame, purpose: str) -> Iterator[DataFrame]:
         file_system.delete(own_folder, True)
 
 
+@contextmanager
+def scratch(purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores any number of tables as `temporary` does, until the block ends."""
+    with ExitStack() as tables:
+        yield lambda table: tables.enter_context(temporary(table, purpose))
+
+
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet folder and return its content. Fails if the path is taken."""
     table.write.mode("errorifexists").parquet(path)
