@@ -1,9 +1,9 @@
 """Joins and group totals for keys of any popularity.
 
-The rows of a key are dealt onto lanes by the hash of something that tells them apart, and are joined
-on key and lane. What is known about the key is copied only to the lanes that its rows use, so a rare
-key costs what it would in a plain join, and no list of popular keys is needed. Both sides of such a
-join come straight from a shuffle, which lets adaptive execution split a lane that is still too large.
+The rows of a key are dealt onto lanes by the hash of something that tells them apart, and are
+joined on key and lane. What is known about the key is copied only to the lanes that its rows use,
+so a rare key is not copied at all, and no list of popular keys is needed. Both sides of such a join
+come straight from a shuffle, which lets adaptive execution split a lane that is still too large.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS_SETTING = "spark.anchorline.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES_SETTING = "spark.anchorline.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# The lanes that a key uses are the bits of one long, which keeps the aggregation a hash aggregation.
+# What a row takes in a hash table besides its values.
+_ROW_BYTES = 32
+
+# A key's lanes are the bits of one long, so that a hash aggregation can gather them.
 _LANES = 64
 
 
@@ -54,9 +57,10 @@ def look_up(
     spread_by: Column | str,
     how: str = "inner",
 ) -> DataFrame:
-    """`spread_join` with a stored table of short rows, which is broadcast if it counts few enough."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if table.count() <= limit:
+    """`spread_join` with a stored table, which is measured and broadcast if it is small enough."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    (size,) = table.selectExpr(f"sum(octet_length(string(struct(*))) + {_ROW_BYTES})").first()
+    if (size or 0) <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
     return spread_join(rows, table, keys, spread_by, how)
 
