@@ -17,6 +17,8 @@ _OPTIONS = {
     "allowSingleQuotes": "true",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
+    # By default, the parser rejects valid lines for their long numbers, long strings or depth.
+    **dict.fromkeys(["maxNumLen", "maxStringLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
 # A string literal in either kind of quotes: the opening quote, then the rest.

@@ -118,6 +118,8 @@ ODD_LINES = [
     "{'cid': 1, 'sessiondate': 5, 'sessionids': 1}",
     "{'cid': 1, 'sessiondate': 5, 'pagecount': 2.5}",
     f"{{'huge': {10**60}, 'tiny': 1e-400, 'flag': false, 'unset': null, '': [], 'a.b': '[1]'}}",
+    f"{{'cid': 1, 'eventdate': 2, 'sessiondate': 2, 'x1': -{'7' * 1200}, 'x2': 0.{'7' * 1200}}}",
+    f"{{'cid': {'7' * 1200}, 'listed': [{'7' * 1200}]}}",
     "{'twice': 1, 'twice': null, 'vast': 1e400, 'text': 'true'}",
 ]
 
