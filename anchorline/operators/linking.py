@@ -1,34 +1,33 @@
 """Customers who share session ids, directly or through chains of any length."""
 
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anchorline.operators.components import connected_components
 from anchorline.operators.features import add_features
+from anchorline.operators.lanes import with_group_totals
 from anchorline.operators.measures import STANDARD_FEATURES, Feature, names_of
 from anchorline.operators.skew import salted_join
 from anchorline.operators.timeline import distinct_anchors
-from anchorline.sources.workspace import materialize
+from anchorline.sources.workspace import materialize, temporary
 
 PLACEHOLDER_ID = 0
-DEFAULT_TASK_LINKS = 200_000
 
 
-def linked_groups(sessions: DataFrame, task_links: int = DEFAULT_TASK_LINKS) -> DataFrame:
+def linked_groups(sessions: DataFrame) -> DataFrame:
     """`group_id`, the smallest cid, and `group_size` for each customer who is linked to another.
 
     Null ids and the placeholder id link nobody.
     """
-    return connected_groups(_links(sessions), task_links)
+    return connected_groups(_links(sessions))
 
 
-def customer_groups(sessions: DataFrame, task_links: int = DEFAULT_TASK_LINKS) -> DataFrame:
+def customer_groups(sessions: DataFrame) -> DataFrame:
     """`linked_groups` for all customers. One without links is a group of their own."""
     customers = sessions.select("cid").where("cid IS NOT NULL").distinct()
-    return customers.join(linked_groups(sessions, task_links), "cid", "left").selectExpr(
+    return customers.join(linked_groups(sessions), "cid", "left").selectExpr(
         "cid", "coalesce(group_id, cid) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
 
@@ -37,14 +36,16 @@ def group_features(
     anchors: DataFrame, sessions: DataFrame, features: Sequence[Feature] = STANDARD_FEATURES
 ) -> DataFrame:
     """Each distinct anchor's features over the sessions of its customer's whole group."""
-    groups = materialize(linked_groups(sessions).select("cid", "group_id"), "groups")
+    with temporary(linked_groups(sessions).select("cid", "group_id"), "groups") as groups:
 
-    def by_group(rows: DataFrame) -> DataFrame:
-        joined = salted_join(rows.where("cid IS NOT NULL"), groups, "left")
-        return joined.withColumns({"member": F.col("cid"), "cid": F.coalesce("group_id", "cid")})
+        def regrouped(rows: DataFrame) -> DataFrame:
+            joined = salted_join(rows.where("cid IS NOT NULL"), groups, "left")
+            by_group = joined.withColumn("cid", F.coalesce("group_id", "cid")).drop("group_id")
+            return materialize(by_group, "regrouped")
 
-    members = materialize(by_group(distinct_anchors(anchors)), "group-anchors")
-    return add_features(members, by_group(sessions), features).select(
+        members = regrouped(distinct_anchors(anchors).withColumn("member", F.col("cid")))
+        group_sessions = regrouped(sessions)
+    return add_features(members, group_sessions, features).select(
         F.col("member").alias("cid"),
         "eventdate",
         F.col("cid").alias("group_id"),
@@ -52,82 +53,21 @@ def group_features(
     )
 
 
-def connected_groups(links: DataFrame, task_links: int = DEFAULT_TASK_LINKS) -> DataFrame:
-    """The connected groups of the graph with edges from `a` to `b`, as in `linked_groups`.
-
-    While there are more than `task_links` edges, every node merges into the neighbour with the
-    smallest hash, which shrinks the graph by a constant factor per pass even along long chains
-    (randomised contraction: Boegeholz, Brand and Todor, 2020). What is left after that is small
-    enough for a union-find in one task.
-    """
-    merges = []
-    for seed in count():
-        links = materialize(
-            links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(),
-            "links",
-        )
-        if links.count() <= task_links:
-            break
-        merges.append(materialize(_pick_representatives(links, seed), "merges"))
-        for end in ("a", "b"):
-            links = _relabel(links, end, merges[-1])
-
-    labels = materialize(_union_find(links), "labels")
-    for merge in reversed(merges):
-        labels = materialize(_relabel(merge, "label", labels), "labels")
-
-    sizes = labels.groupBy("label").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return labels.join(materialize(sizes, "group-sizes"), "label").selectExpr(
-        "node AS cid", "group_id", "group_size"
-    )
+def connected_groups(links: DataFrame) -> DataFrame:
+    """The connected groups of the graph with edges from `a` to `b`, as in `linked_groups`."""
+    totals = [F.min("node").alias("group_id"), F.count("*").alias("group_size")]
+    members = with_group_totals(connected_components(links), ["label"], "node", totals)
+    return members.selectExpr("node AS cid", "group_id", "group_size")
 
 
 def _links(sessions: DataFrame) -> DataFrame:
     """An edge from each holder of a shared id to its smallest holder, instead of one per pair."""
     holders = (
         sessions.where("cid IS NOT NULL")
-        .selectExpr("cid", "explode(sessionids) AS session_id")
+        .selectExpr("explode(sessionids) AS session_id", "cid")
         .where(F.col("session_id") != PLACEHOLDER_ID)
+        .distinct()
     )
-    shared = materialize(
-        holders.groupBy("session_id")
-        .agg(F.min("cid").alias("smallest"), F.max("cid").alias("largest"))
-        .where("smallest < largest")
-        .drop("largest"),
-        "shared-ids",
-    )
-    return holders.join(shared, "session_id").selectExpr("cid AS a", "smallest AS b")
-
-
-def _pick_representatives(links: DataFrame, seed: int) -> DataFrame:
-    candidates = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, label)")
-    return candidates.groupBy("node").agg(
-        F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label")
-    )
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace a column's nodes by their labels, keeping those that have none."""
-    joined = rows.join(labels.selectExpr(f"node AS {column}", "label AS target"), column, "left")
-    return joined.withColumn(column, F.coalesce("target", column)).drop("target")
-
-
-def _union_find(links: DataFrame) -> DataFrame:
-    def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        if parent:
-            yield pa.record_batch({"node": list(parent), "label": [root(n) for n in parent]})
-
-    return links.coalesce(1).mapInArrow(label_nodes, "node bigint, label bigint")
+    totals = [F.min("cid").alias("smallest"), F.count("*").alias("holders")]
+    shared = with_group_totals(holders, ["session_id"], "cid", totals, having="holders > 1")
+    return shared.selectExpr("cid AS a", "smallest AS b")

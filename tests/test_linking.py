@@ -3,8 +3,10 @@ import random
 import pytest
 
 from anchorline import schemas
-from anchorline.operators.linking import DEFAULT_TASK_LINKS, connected_groups, customer_groups
+from anchorline.operators.lanes import BROADCAST_BYTES_SETTING
+from anchorline.operators.linking import connected_groups, customer_groups
 from anchorline.sources.tables import as_table, small_table
+from anchorline.sources.workspace import settings
 from tests.support import assert_same_rows
 
 
@@ -15,8 +17,8 @@ def test_only_real_ids_of_real_customers_link(spark):
     assert_same_rows(groups, [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1)])
 
 
-@pytest.mark.parametrize("task_links", [0, 150, DEFAULT_TASK_LINKS])
-def test_chains_stars_and_rings(spark, task_links):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_chains_stars_and_rings(spark, no_broadcasts, broadcast_bytes):
     chain = random.Random(1).sample(range(-200, 200), 400)
     star, ring, pairs = range(1000, 1300), range(2000, 2030), range(3000, 3040, 2)
     links = [
@@ -27,5 +29,6 @@ def test_chains_stars_and_rings(spark, task_links):
     ]
     groups = [chain, star, ring, *[(node, node + 1) for node in pairs]]
     expected = [(node, min(group), len(group)) for group in groups for node in group]
-    found = connected_groups(small_table(spark, links, "a long, b long"), task_links)
+    with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        found = connected_groups(small_table(spark, links, "a long, b long"))
     assert_same_rows(found, expected)
