@@ -23,8 +23,9 @@ def count_ids(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
         different = rows.selectExpr(*keys, "explode(sessionids)").distinct()
         return different.groupBy(*keys).agg(F.expr("count(*) AS ids"))
 
+    in_lists = F.expr(f"{id_lists.COUNT_IN_LISTS} AS ids")
     return stack(
-        by_grouping(rows) if heavy else id_lists.count_distinct(rows, keys)
+        by_grouping(rows) if heavy else rows.groupBy(*keys).agg(in_lists)
         for rows, heavy in split_by_weight(sessions.select(*keys, "sessionids"))
     )
 
@@ -44,12 +45,12 @@ def new_ids_by_grouping(sessions: DataFrame) -> DataFrame:
 
 
 # Ways to count ordinary customers' new ids. Those of heavy customers are always grouped.
-STRATEGIES = {
+LIST_STRATEGIES = {
     "marks": id_lists.new_ids_by_marks,
     "fold": id_lists.new_ids_by_fold,
     "arrow": id_lists.new_ids_by_arrow,
-    "grouping": new_ids_by_grouping,
 }
+STRATEGIES = (*LIST_STRATEGIES, "grouping")
 DEFAULT_STRATEGY = "marks"
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from anchorline.operators.distinct_ids import (
     DEFAULT_STRATEGY,
+    LIST_STRATEGIES,
     STRATEGIES,
     id_spans,
     new_ids_by_grouping,
@@ -28,6 +29,8 @@ from anchorline.operators.skew import Part, salted_join, split_by_weight
 from anchorline.operators.timeline import ANCHOR_MARK, read_at_anchors, span_edges, stack
 from anchorline.schemas import ANCHOR_KEY
 
+_IDS_OF_DAY = DailyMeasure(SESSION_IDS.name, "flatten(collect_list(sessionids))")
+
 
 def add_features(
     anchors: DataFrame,
@@ -97,10 +100,15 @@ def build_timeline(
 
     parts = []
     for rows, heavy in relevant_sessions(sessions, features, anchors):
-        if daily_measures:
-            parts.append(daily_values(rows if count_repeats else rows.distinct(), daily_measures))
-        if None in id_widths:
-            parts.append(new_ids_by_grouping(rows) if heavy else STRATEGIES[strategy](rows))
+        counted = rows if count_repeats else rows.distinct()
+        if None in id_widths and not heavy and strategy in LIST_STRATEGIES:
+            days = daily_values(counted, [*daily_measures, _IDS_OF_DAY])
+            parts.append(LIST_STRATEGIES[strategy](days))
+        else:
+            if daily_measures:
+                parts.append(daily_values(counted, daily_measures))
+            if None in id_widths:
+                parts.append(new_ids_by_grouping(rows))
         if bounded_widths:
             parts.append(span_edges(id_spans(rows, heavy=heavy), ["ids"], bounded_widths))
     return stack(parts)
@@ -131,8 +139,9 @@ def relevant_sessions(
     sessions: DataFrame, features: Sequence[Feature], anchors: DataFrame | None
 ) -> list[Part]:
     """The dated sessions within reach of the anchors, split into ordinary and heavy customers."""
+    weigh_ids = any(feature.measure == SESSION_IDS for feature in features)
     if anchors is None:
-        return split_by_weight(dated(sessions))
+        return split_by_weight(dated(sessions), weigh_ids=weigh_ids)
     reach = anchors.groupBy("cid").agg(
         F.expr("min(eventdate) AS first_anchor"), F.expr("max(eventdate) AS last_anchor")
     )
@@ -141,7 +150,7 @@ def relevant_sessions(
         in_reach += f" AND day - first_anchor >= {min(f.window.first for f in features)}"
     return [
         Part(rows.where(in_reach).drop("first_anchor", "last_anchor"), heavy)
-        for rows, heavy in split_by_weight(dated(sessions), reach)
+        for rows, heavy in split_by_weight(dated(sessions), reach, weigh_ids)
     ]
 
 

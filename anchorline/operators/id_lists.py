@@ -2,10 +2,11 @@
 
 Grouping unpacked ids fills one hash table per task, far larger than any processor cache. Working
 through one customer's lists at a time is several times cheaper. The functions here do so for the
-ordinary part of `skew.split_by_weight`, whose rows have `cid`, `day` and `sessionids`.
-"""
+ordinary part of `skew.split_by_weight`, where a customer has at most two million ids by default.
 
-from collections.abc import Sequence
+The `new_ids_by` functions take one row per `cid` and `day`, with the day's `ids` and any amounts.
+They return these rows with the number of `new_ids` in place of the list.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -13,112 +14,87 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anchorline.functions.binding import let
-
-# The most ids that are gathered into one row: 16 MB.
-MAX_GATHERED_IDS = 2_000_000
+# An aggregate: the number of different ids in a group of session rows.
+COUNT_IN_LISTS = "bigint(size(array_distinct(flatten(collect_list(sessionids)))))"
 
 # The lowest 2^32 bigints stand for the 2^32 days, so that days can be marked within an id list.
 _MARK_OF_DAY_ZERO = -(2**63) + 2**31
 _HIGHEST_MARK = -(2**63) + 2**32 - 1
 
 
-def count_distinct(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The number of different `ids` per value of `keys`, which must include `cid`."""
-    return (
-        _in_lanes(sessions)
-        .groupBy(*keys, "lane")
-        .agg(F.expr("size(array_distinct(flatten(collect_list(ids)))) AS ids"))
-        .groupBy(*keys)
-        .agg(F.expr("sum(ids) AS ids"))
-    )
-
-
-def new_ids_by_marks(sessions: DataFrame) -> DataFrame:
-    """A timeline of `new_ids`, from a single `array_distinct` over each history.
+def new_ids_by_marks(days: DataFrame) -> DataFrame:
+    """Count by a single `array_distinct` over each history.
 
     Each list is headed by a mark for its day, and the lists are joined in day order. Removing all
-    repeats then leaves exactly a day's new ids between its mark and the next.
+    repeats then leaves exactly a day's new ids between its mark and the next. A history with an id
+    that could be taken for a mark is folded instead.
     """
-    marked = f"concat(array({_MARK_OF_DAY_ZERO}L + day), ids)"
+    histories = _histories(
+        days,
+        f"concat(array({_MARK_OF_DAY_ZERO}L + day), ids)",
+        F.expr(f"min(array_min(ids)) <= {_HIGHEST_MARK}L AS ambiguous"),
+    )
     is_boundary = f"i -> i = size(items) OR items[i] <= {_HIGHEST_MARK}L"
-    day_count = "(d, i) -> struct(d AS day, boundaries[i + 1] - boundaries[i] - 1 AS new_ids)"
-    return (
-        _histories(sessions, marked)
-        .selectExpr("cid", "day", "array_distinct(flatten(lists)) AS items")
-        .selectExpr("cid", "day", f"filter(sequence(0, size(items)), {is_boundary}) AS boundaries")
-        .selectExpr("cid", f"inline(transform(array_distinct(day), {day_count}))")
+    boundaries = f"filter(sequence(0, size(items)), {is_boundary})"
+    marked_totals = f"transform({boundaries}, (place, marks) -> place - marks)"
+    folded_totals = _fold("transform(lists, marked -> slice(marked, 2, size(marked)))")
+    deduplicated = histories.selectExpr(
+        "cid", "days", "array_distinct(flatten(lists)) AS items", "if(ambiguous, lists, NULL) lists"
     )
+    return _by_day(deduplicated, F.expr(f"nvl2(lists, {folded_totals}, {marked_totals})"))
 
 
-def new_ids_by_fold(sessions: DataFrame) -> DataFrame:
-    """A timeline of `new_ids`, by a fold over each history.
-
-    `array_distinct` keeps ids in the order of their first sighting, so a session's new ids are the
-    next ones in that order. Each step compares the session's list with an equally long slice,
-    which keeps the fold from rebuilding the set of all ids seen so far.
-    """
+def new_ids_by_fold(days: DataFrame) -> DataFrame:
+    """Count by a fold over each history."""
+    return _by_day(_histories(days), F.expr(_fold("lists")))
 
-    def running_totals(in_order: Column) -> Column:
-        def add_session(totals: Column, ids: Column) -> Column:
-            seen = F.element_at(totals, -1)
-            upcoming = F.slice(in_order, seen + 1, F.size(ids))
-            return F.array_append(totals, seen + F.size(F.array_intersect(upcoming, ids)))
 
-        return F.aggregate("lists", F.array(F.lit(0)), add_session)
-
-    def increases(totals: Column) -> Column:
-        return F.transform("day", lambda _, i: totals[i + 1] - totals[i])
-
-    totals = let(F.array_distinct(F.flatten("lists")), running_totals)
-    return _count_per_list(sessions, let(totals, increases))
-
-
-def new_ids_by_arrow(sessions: DataFrame) -> DataFrame:
-    """A timeline of `new_ids`, by a vectorized UDF over each history."""
+def new_ids_by_arrow(days: DataFrame) -> DataFrame:
+    """Count by a vectorized UDF over each history."""
 
     @F.arrow_udf("array<bigint>")
-    def count_new(histories: pa.Array) -> pa.Array:
+    def count_seen(histories: pa.Array) -> pa.Array:
         lists = histories.flatten()
         lists_per_history = pc.list_value_length(histories).to_numpy()
         history_of_list = np.repeat(np.arange(len(histories)), lists_per_history)
         list_of_id = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
         codes = lists.flatten().dictionary_encode(null_encoding="encode").indices.to_numpy()
         _, first = np.unique(history_of_list[list_of_id] * len(codes) + codes, return_index=True)
-        new_ids = np.bincount(list_of_id[first], minlength=len(lists))
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(lists_per_history)), new_ids)
+        # Each history has one entry before those of its lists.
+        entries = list_of_id[first] + history_of_list[list_of_id[first]] + 1
+        totals = np.cumsum(np.bincount(entries, minlength=len(lists) + len(histories)))
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(lists_per_history + 1)), totals)
 
-    return _count_per_list(sessions, count_new("lists"))
+    return _by_day(_histories(days), count_seen("lists"))
 
 
-def _in_lanes(sessions: DataFrame) -> DataFrame:
-    """Put the `ids` into lanes that are safe to gather, and whose distinct counts add up.
+def _fold(lists: str) -> str:
+    """SQL for the number of different ids before the first of these lists, and after each.
 
-    A customer normally has one `lane`. One with too many ids, or with an id that could be taken
-    for a mark, gets a lane per id instead, in which 0 stands in for that id.
+    `array_distinct` keeps ids in the order of their first sighting, so a list's new ids are the
+    next ones in that order. Each step compares the list with an equally long slice, which keeps
+    the fold from rebuilding the set of all ids seen so far.
     """
-    customer = "OVER (PARTITION BY cid)"
-    fits = f"""sum(size(sessionids)) {customer} <= {MAX_GATHERED_IDS}
-               AND min(array_min(sessionids)) {customer} > {_HIGHEST_MARK}L"""
-    whole = "array(struct(0L AS lane, sessionids AS ids))"
-    per_id = "transform(array_distinct(sessionids), id -> struct(id AS lane, array(0L) AS ids))"
-    return (
-        sessions.where("sessionids IS NOT NULL")
-        .selectExpr("*", f"{fits} AS fits")
-        .selectExpr("*", f"inline(if(fits, {whole}, {per_id}))")
-    )
+    seen = "element_at(counts, -1)"
+    new = f"size(array_intersect(slice(in_order, {seen} + 1, size(ids)), ids))"
+    fold = f"aggregate({lists}, array(0), (counts, ids) -> array_append(counts, {seen} + {new}))"
+    return f"transform(array(array_distinct(flatten({lists}))), in_order -> {fold})[0]"
 
 
-def _histories(sessions: DataFrame, ids: str = "ids") -> DataFrame:
-    """One row per customer and lane, with its id `lists` in order and the `day` of each."""
-    return (
-        _in_lanes(sessions.select("cid", "day", "sessionids"))
-        .groupBy("cid", "lane")
-        .agg(F.expr(f"sort_array(collect_list(struct(day, {ids} AS ids))) AS history"))
-        .selectExpr("cid", "lane", "history.day AS day", "history.ids AS lists")
-    )
+def _histories(days: DataFrame, ids: str = "ids", *totals: Column) -> DataFrame:
+    """One row per customer, with its `days` and their amounts in order, and their id `lists`."""
+    amounts = [f"`{name}`" for name in days.columns if name not in ("cid", "day", "ids")]
+    entry = f"struct(struct({', '.join(['day', *amounts])}) AS day, {ids} AS ids)"
+    history = F.expr(f"sort_array(collect_list({entry})) AS history")
+    histories = days.groupBy("cid").agg(history, *totals)
+    return histories.selectExpr("* EXCEPT (history)", "history.day AS days", "history.ids AS lists")
 
 
-def _count_per_list(sessions: DataFrame, new_ids: Column) -> DataFrame:
-    counted = _histories(sessions).withColumn("new_ids", new_ids)
-    return counted.selectExpr("cid", "inline(arrays_zip(day, new_ids))")
+def _by_day(histories: DataFrame, totals: Column) -> DataFrame:
+    """Unpack the days, given a running count of ids before the first and after each."""
+    with_new_ids = "(d, i) -> struct(d AS amounts, totals[i + 1] - totals[i] AS new_ids)"
+    return (
+        histories.select("cid", "days", totals.alias("totals"))
+        .selectExpr("cid", f"inline(transform(days, {with_new_ids}))")
+        .select("cid", "amounts.*", "new_ids")
+    )

@@ -1,8 +1,8 @@
 """Keeping guest accounts and robots from ending up in a single task.
 
 Most customers are small, and work on them is cheapest when all their rows meet in one task. A few
-hold a large share of the table. The helpers here count rows per `cid` up front, in one narrow pass,
-and route the heavy customers differently. Routing decides where a row is processed, never whether.
+hold a large share of the table. The helpers here weigh each `cid` up front, in one pass, and
+route the heavy customers differently. Routing decides where a row is processed, never whether.
 """
 
 import logging
@@ -18,9 +18,12 @@ from anchorline.sources.tables import small_table
 HEAVY_ROWS_SETTING = "spark.anchorline.heavyCustomerRows"
 DEFAULT_HEAVY_ROWS = 20_000
 
-# Bounds the list that is fetched and broadcast to a few megabytes. A customer beyond this rank
-# holds at most one hundred-thousandth of the rows and is processed like any ordinary one.
-MAX_HEAVY_CUSTOMERS = 100_000
+# So many session ids weigh as much as a row.
+IDS_PER_ROW = 100
+
+# A customer with less than this share of the whole load cannot hold a job up. Fewer than a million
+# can have more, which bounds the list that is fetched and broadcast.
+SMALLEST_HEAVY_SHARE = 1e-6
 
 # A grid needs enough cells to hash evenly over the shuffle partitions; more only copy more rows.
 _CELLS_PER_PARTITION = 4
@@ -35,17 +38,27 @@ class Part(NamedTuple):
     heavy: bool
 
 
-def split_by_weight(rows: DataFrame, customers: DataFrame | None = None) -> list[Part]:
+def heavy_customers(rows: DataFrame) -> list[Row]:
+    """`cid` and `load` of each customer with many rows, or many ids in any `sessionids`."""
+    load = "count(*)"
+    if "sessionids" in rows.columns:
+        load = f"greatest({load}, sum(array_size(sessionids)) / {IDS_PER_ROW})"
+    return _heaviest(rows.where("cid IS NOT NULL").groupBy("cid").agg(F.expr(f"{load} AS load")))
+
+
+def split_by_weight(
+    rows: DataFrame, customers: DataFrame | None = None, weigh_ids: bool = True
+) -> list[Part]:
     """Split the rows that have a `cid` into an ordinary part and, if there is one, a heavy part.
 
     The ordinary part is partitioned by customer, so grouping it by `cid` and anything else needs
     no further shuffle. The heavy part stays where it was read; group it by finer keys only.
 
     `customers`, with one row per `cid`, restricts both parts to these customers and adds its
-    other columns to their rows.
+    other columns to their rows. Work that leaves the id lists alone need not `weigh_ids`.
     """
     rows = rows.where("cid IS NOT NULL")
-    heaviest = _heaviest(rows.groupBy("cid").agg(F.expr("count(*) AS load")))
+    heaviest = heavy_customers(rows if weigh_ids else rows.select("cid"))
 
     def ordinary(light_rows: DataFrame) -> Part:
         wanted = light_rows if customers is None else light_rows.join(customers, "cid")
@@ -54,7 +67,7 @@ def split_by_weight(rows: DataFrame, customers: DataFrame | None = None) -> list
     if not heaviest:
         return [ordinary(rows)]
     heavy = F.broadcast(small_table(rows.sparkSession, [(c.cid,) for c in heaviest], "cid bigint"))
-    wanted = heavy if customers is None else F.broadcast(customers.join(heavy, "cid", "left_semi"))
+    wanted = heavy if customers is None else F.broadcast(customers.join(heavy, "cid"))
     return [
         ordinary(rows.join(heavy, "cid", "left_anti")),
         Part(rows.join(wanted, "cid"), heavy=True),
@@ -106,8 +119,9 @@ def _task_rows(spark: SparkSession) -> int:
 
 
 def _heaviest(loads: DataFrame) -> list[Row]:
-    heavy = loads.where(f"load > {_task_rows(loads.sparkSession)}")
-    customers = heavy.orderBy(F.desc("load")).take(MAX_HEAVY_CUSTOMERS)
+    by_share = loads.agg(F.sum("load") * SMALLEST_HEAVY_SHARE).scalar()
+    heavy = loads.where(F.col("load") > F.greatest(F.lit(_task_rows(loads.sparkSession)), by_share))
+    customers = sorted(heavy.collect(), key=lambda customer: -customer.load)
     if customers:
         _log.info("Spreading %d heavy customers, led by %s", len(customers), customers[0])
     return customers

@@ -7,10 +7,13 @@ from itertools import batched
 import pytest
 from pyspark.sql import functions as F
 
-from anchorline import LOOKBACK_FEATURES, STANDARD_FEATURES, feature_grid, features_at
-from anchorline.operators import id_lists, skew
-from anchorline.operators.distinct_ids import count_ids
+from anchorline import LOOKBACK_FEATURES, STANDARD_FEATURES, feature_grid, features_at, schemas
+from anchorline.operators import skew
+from anchorline.operators.distinct_ids import count_ids, first_sightings
+from anchorline.operators.features import dated
 from anchorline.operators.history import history_blocks, unpack_history
+from anchorline.operators.linking import group_features
+from anchorline.sources.tables import as_table
 from anchorline.sources.workspace import settings
 from tests import brute_force
 from tests.odd_tables import ANCHORS, SESSIONS
@@ -34,21 +37,32 @@ def test_the_parts_hold_every_row_once(sessions, skewed):
     assert_same_rows(ordinary.rows, [row for row in SESSIONS if row[0] not in (1, 2, None)])
 
 
-def test_heavy_customers_beyond_the_list_stay_exact(anchors, sessions, skewed, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HEAVY_CUSTOMERS", 1)
+def test_the_heavy_list_is_bounded_by_share_and_not_by_rank(anchors, sessions, skewed, monkeypatch):
+    monkeypatch.setattr(skew, "SMALLEST_HEAVY_SHARE", 0.2)
+    assert [customer.cid for customer in skew.heavy_customers(sessions)] == [1]
     expected = brute_force.features(brute_force.distinct(ANCHORS), SESSIONS)
     assert_same_rows(features_at(anchors, sessions), expected)
 
 
-@pytest.mark.parametrize("strategy", ["marks", "fold", "arrow"])
-def test_histories_too_long_to_gather_stay_exact(anchors, sessions, monkeypatch, strategy):
-    monkeypatch.setattr(id_lists, "MAX_GATHERED_IDS", 15)
-    expected = brute_force.features(brute_force.distinct(ANCHORS), SESSIONS)
-    assert_same_rows(features_at(anchors, sessions, strategy=strategy), expected)
+def test_few_rows_with_millions_of_ids_are_spread_over_tasks(spark):
+    sessions = spark.range(3000).selectExpr(
+        "7L AS cid",
+        "int(id % 2) AS sessiondate",
+        "sequence(id * 900, id * 900 + 999) AS sessionids",
+        "1 AS pagecount",
+        "1 AS viewcount",
+    )
+    ordinary, heavy = skew.split_by_weight(dated(sessions))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = first_sightings(heavy.rows).groupBy(F.spark_partition_id()).count().collect()
+    assert ordinary.rows.isEmpty() and max(ids for _, ids in tasks) < 2_700_100 / 7
 
+    anchors = as_table(spark, [(7, 0)], schemas.EVENTS)
+    found = features_at(anchors, sessions, feature_grid([0, 1], ["PRE_%_sessions"]))
+    assert_same_rows(found, [(7, 0, 1_500_000, 2_700_100)])
 
-def test_ids_too_many_to_gather_are_counted_exactly(sessions, monkeypatch):
-    monkeypatch.setattr(id_lists, "MAX_GATHERED_IDS", 15)
+
+def test_ids_are_counted_exactly_in_both_parts(sessions, skewed):
     pairs = {(row[0], id_) for row in SESSIONS if row[0] is not None for id_ in row[2] or []}
     counts = count_ids(sessions, ["cid"]).where("ids > 0")
     assert_same_rows(counts, Counter(cid for cid, _ in pairs).items())
@@ -91,6 +105,17 @@ def test_heavy_customers_are_spread_by_id(anchors, sessions, capsys, features):
     assert keys_of_unpacked and all("session_id" in keys for keys in keys_of_unpacked)
 
 
+def test_ordinary_sessions_are_scanned_and_shuffled_once(anchors, sessions, no_broadcasts, capsys):
+    plan = plan_of(features_at(anchors, sessions), capsys)
+    assert len(re.findall("ReadSchema: .*sessiondate", plan)) == 1
+    assert sum(bool({"sessionids", "pagecount"} & {*columns}) for columns, _ in shuffles(plan)) == 1
+
+
+def test_linked_sessions_are_regrouped_once(anchors, sessions, skewed, capsys):
+    plan = plan_of(group_features(anchors, sessions), capsys)
+    assert "customer_sessions" not in plan and "regrouped" in plan
+
+
 def test_only_the_needed_columns_are_read(anchors, sessions, capsys):
     plan = plan_of(features_at(anchors, sessions, feature_grid([7], ["PRE_%_PAGE_COUNT"])), capsys)
     assert "IsNotNull(sessiondate)" in plan
@@ -105,7 +130,7 @@ def test_the_standard_features_stay_in_the_jvm(anchors, sessions, skewed, capsys
 def test_a_history_is_deduplicated_once_and_not_copied_to_its_days(anchors, sessions, capsys):
     plan = plan_of(features_at(anchors, sessions), capsys)
     assert len(re.findall(r"array_distinct\(flatten\(.*?\) AS items", plan)) == 1
-    assert re.search(r"Arguments: inline\(transform\(array_distinct\(day\).*\), \[cid\], ", plan)
+    assert re.search(r"Arguments: inline\(transform\(days.*\), \[cid\], ", plan)
 
 
 @pytest.mark.parametrize("block_rows", [1, 7])
