@@ -21,10 +21,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = (spark, args.events, args.sessions, args.output, args.ranges, args.features)
+    options = {name: getattr(args, name) for name in ("matched_only", "sum_type", "strategy")}
     if args.format == "json":
-        feature_job.run_on_files(*inputs, strategy=args.strategy, quarantine_path=args.quarantine)
+        feature_job.run_on_files(*inputs, **options, quarantine_path=args.quarantine)
     else:
-        feature_job.run_on_tables(*inputs, strategy=args.strategy)
+        feature_job.run_on_tables(*inputs, **options)
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -61,6 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--format", choices=["json", "parquet"], default="json")
     features.add_argument("--ranges", type=int, nargs="+", default=DAY_RANGES, metavar="DAYS")
     features.add_argument("--features", nargs="+", default=standard_templates(), metavar="TEMPLATE")
+    features.add_argument("--matched-only", action="store_true", help="known customers only")
+    features.add_argument("--sum-type", choices=["double", "bigint"], default="double")
     features.add_argument("--strategy", choices=list(STRATEGIES), default=DEFAULT_STRATEGY)
     features.add_argument("--quarantine", help="folder for unreadable JSON lines")
     features.set_defaults(run=_features)

@@ -1,6 +1,6 @@
 """The main job: events and sessions in, one wide feature table out."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from anchorline import schemas
 from anchorline.operators.distinct_ids import DEFAULT_STRATEGY
 from anchorline.operators.features import add_features
-from anchorline.operators.measures import DAY_RANGES, feature_grid, standard_templates
+from anchorline.operators.measures import (
+    DAY_RANGES,
+    MEASURE_BY_SUFFIX,
+    Measure,
+    feature_grid,
+    standard_templates,
+)
 from anchorline.sources import files
 from anchorline.sources.json_lines import (
     EVENT_LINES,
@@ -30,10 +36,17 @@ def run_on_tables(
     ranges: Sequence[int] = DAY_RANGES,
     templates: Sequence[str] = standard_templates(),
     *,
+    measures: Mapping[str, Measure] = MEASURE_BY_SUFFIX,
+    matched_only: bool = False,
+    sum_type: str = "double",
     strategy: str = DEFAULT_STRATEGY,
 ) -> DataFrame:
     """Compute the features of every event, from Parquet paths, DataFrames or the caller's rows.
 
+    `templates` may end in the names of the caller's own `measures` as well as in the standard ones;
+    see `feature_grid`, also for `sum_type`. With `matched_only`, events whose customer occurs in no
+    session are left out.
+
     The result is written to `output_path`, which must not exist yet, and returned from there.
     Without a path, its plan, schema and first rows are printed instead.
     """
@@ -42,7 +55,8 @@ def run_on_tables(
     result = add_features(
         as_table(spark, events, schemas.EVENTS),
         as_table(spark, sessions, schemas.SESSIONS),
-        feature_grid(ranges, templates),
+        feature_grid(ranges, templates, {**MEASURE_BY_SUFFIX, **measures}, sum_type),
+        how="inner" if matched_only else "left",
         strategy=strategy,
     )
     if output_path is None:
@@ -61,6 +75,9 @@ def run_on_files(
     ranges: Sequence[int] = DAY_RANGES,
     templates: Sequence[str] = standard_templates(),
     *,
+    measures: Mapping[str, Measure] = MEASURE_BY_SUFFIX,
+    matched_only: bool = False,
+    sum_type: str = "double",
     strategy: str = DEFAULT_STRATEGY,
     quarantine_path: str | None = None,
 ) -> DataFrame:
@@ -81,7 +98,18 @@ def run_on_files(
         unreadable.write.parquet(f"{quarantine_path}/run={uuid4()}")
 
     events, sessions = (rows.where("status IN ('ok', 'incomplete')") for rows in (events, sessions))
-    return run_on_tables(spark, events, sessions, output_path, ranges, templates, strategy=strategy)
+    return run_on_tables(
+        spark,
+        events,
+        sessions,
+        output_path,
+        ranges,
+        templates,
+        measures=measures,
+        matched_only=matched_only,
+        sum_type=sum_type,
+        strategy=strategy,
+    )
 
 
 def _parse_once(spark: SparkSession, path: str, line_format: LineFormat) -> DataFrame:

@@ -117,12 +117,14 @@ def feature_grid(
     ranges: Iterable[int] = DAY_RANGES,
     templates: Sequence[str] = standard_templates(),
     measures: Mapping[str, Measure] = MEASURE_BY_SUFFIX,
+    sum_type: str = "double",
 ) -> tuple[Feature, ...]:
     """One feature per range and name template, in that order.
 
     A template reads `<prefix>_%_<suffix>`. The prefix picks the window: PRE is all history up to
     r days *after* the anchor, BACK the r days before it and POST the r days after it. The suffix
-    is looked up in `measures`, where callers can put measures of their own.
+    is looked up in `measures`, where callers can put measures of their own. All but the distinct
+    ids have the SQL type `sum_type`; `bigint` keeps sums exact however large they are.
     """
     parsed = []
     for template in templates:
@@ -132,11 +134,12 @@ def feature_grid(
                 f"Unknown feature {template!r}: expected <prefix>_%_<suffix> with a prefix in "
                 f"{list(WINDOW_BY_PREFIX)} and a suffix in {list(measures)}"
             )
-        parsed.append((template, measures[suffix], WINDOW_BY_PREFIX[prefix]))
+        data_type = "double" if measures[suffix] == SESSION_IDS else sum_type
+        parsed.append((template, measures[suffix], WINDOW_BY_PREFIX[prefix], data_type))
     return tuple(
-        Feature(feature_name(template, day_range), measure, window_of(day_range))
+        Feature(feature_name(template, day_range), measure, window_of(day_range), data_type)
         for day_range in ranges
-        for template, measure, window_of in parsed
+        for template, measure, window_of, data_type in parsed
     )
 
 

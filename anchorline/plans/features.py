@@ -1,7 +1,5 @@
 """Feature tables, in their various windows and shapes."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from anchorline.jobs.feature_job import run_on_tables
@@ -54,11 +52,8 @@ STANDARD_FEATURES_SQL = features_sql()
 
 def known_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids, pages and views for the anchors of customers with sessions. Sums are whole numbers."""
-    features = [
-        feature if feature.measure == measures.SESSION_IDS else replace(feature, data_type="bigint")
-        for feature in measures.STANDARD_FEATURES
-        if feature.measure != measures.ROWS
-    ]
+    templates = ["PRE_%_sessions", "PRE_%_PAGE_COUNT", "PRE_%_VIEW_COUNT"]
+    features = feature_grid(templates=templates, sum_type="bigint")
     return add_features(*anchors_and_sessions(spark, data_dir), features, how="inner")
 
 

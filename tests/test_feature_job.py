@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from anchorline import cli, schemas
+from anchorline import DailyMeasure, cli, schemas
 from anchorline.jobs.feature_job import run_on_files, run_on_tables
 from anchorline.sources.tables import as_table, table_path
 from tests import brute_force
@@ -39,6 +39,34 @@ def test_files_give_features_and_a_quarantine(spark, inputs, out):
     assert_same_rows(spark.read.parquet(f"{out}.quarantine").drop("run"), unreadable)
 
 
+def known_events_and_sessions() -> tuple[list, list]:
+    sessions = brute_force.records(SESSION_TEXTS, SESSION_FIELDS)
+    known = {row[0] for row in sessions} - {None}
+    return [e for e in brute_force.records(EVENT_TEXTS, EVENT_FIELDS) if e[0] in known], sessions
+
+
+def test_the_file_job_takes_the_callers_measures(spark, inputs, out):
+    measures = {"MAX_VIEWS": DailyMeasure("most_views", "max(viewcount)", combine="max")}
+    templates = ["PRE_%_sessions", "PRE_%_MAX_VIEWS"]
+    options = {"measures": measures, "matched_only": True, "sum_type": "bigint"}
+    result = run_on_files(spark, *inputs, out, [7], templates, **options)
+
+    events, sessions = known_events_and_sessions()
+    expected = []
+    for event in events:
+        rows = brute_force.rows_of(event, sessions, lambda gap: gap <= 7)
+        most = max({row[4] for row in rows} - {None}, default=0)
+        expected.append((*event, brute_force.measures(rows)[0], most))
+    assert result.dtypes[2:] == [("PRE_7_sessions", "double"), ("PRE_7_MAX_VIEWS", "bigint")]
+    assert_same_rows(spark.read.parquet(out), expected)
+
+
+def test_the_command_line_runs_the_matched_only_job(spark, inputs, out):
+    cli.main(["features", *inputs, "--output", out, "--matched-only", "--sum-type", "bigint"])
+    assert dict(spark.read.parquet(out).dtypes)["PRE_7_PAGE_COUNT"] == "bigint"
+    assert_same_rows(spark.read.parquet(out), brute_force.features(*known_events_and_sessions()))
+
+
 def test_a_missing_input_fails_before_anything_is_written(spark, inputs, tmp_path, out):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         run_on_files(spark, inputs[0], str(tmp_path / "nowhere"), out)
