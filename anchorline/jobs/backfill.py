@@ -1,18 +1,26 @@
 """Filling a feature table period by period, so that a stopped run loses little."""
 
+import math
 from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anchorline import schemas
 from anchorline.functions.days import period_of
-from anchorline.jobs.history_store import build_history, serve_features
-from anchorline.operators.measures import DAY_RANGES
-from anchorline.sources.store import TableStore
-
-TABLE = "features"
-_HISTORY = "history"
+from anchorline.jobs.history_store import (
+    HISTORY,
+    SHARDS,
+    build_history,
+    serve_features,
+    shard_of_customer,
+)
+from anchorline.operators.measures import DAY_RANGES, feature_grid, names_of
+from anchorline.operators.timeline import distinct_anchors
+from anchorline.sources import files
+from anchorline.sources.partitions import PartitionedTable
+from anchorline.sources.tables import as_table
 
 
 def backfill(
@@ -23,41 +31,52 @@ def backfill(
     *,
     period_days: int = 365,
     periods_per_commit: int = 1,
-    max_periods: int | None = None,
+    history_steps: int = 4,
+    back_to_day: int | None = None,
 ) -> DataFrame:
     """Write the periods that are not complete yet, newest first, and return the stored table.
 
-    Each period is one partition, `period_no`; anchors without a day form the null period. Its rows
-    and the note that it is complete are committed together, so a half-written period is never seen
-    and is simply done again. Small periods are cheaper with a higher `periods_per_commit`.
-    `max_periods` ends the run early, to be continued by the next.
+    The table is plain Parquet, partitioned by `period_no`; anchors without a day form the null
+    period. A period is marked complete once it is in place, and one without the mark is replaced.
+    Small periods are cheaper with a higher `periods_per_commit`. `back_to_day` ends the run after
+    the period of that day, to be continued by the next.
 
-    The sessions are read once, into a history that is committed first. A restart goes on from that
-    history, so it gives what an unbroken run would have given. They are read again only if periods
-    turn up that did not exist when the history was built.
+    The costly work on the sessions comes first, in `history_steps` that each cover a share of the
+    customers, scan the sessions, and are kept when done. A restart goes on from there, so it gives
+    what an unbroken run would have given. The history is built anew only for other anchors.
     """
-    store = TableStore(anchors.sparkSession, path)
+    spark = anchors.sparkSession
     layout = {"ranges": list(ranges), "period_days": period_days}
-    if store.notes.get("layout", layout) != layout:
-        raise ValueError(f"{path} was begun with {store.notes['layout']}")
-
+    files.pin_settings(spark, f"{path}/_layout.json", layout)
+    table = PartitionedTable(spark, path, "period_no")
     period_no = period_of(F.col("eventdate"), period_days).cast("int")
     anchors = anchors.withColumn("period_no", period_no)
-    listed = anchors.select("period_no").distinct().orderBy(F.desc("period_no"))
-    periods = [period for (period,) in listed.collect()]
-    if _HISTORY not in store or not set(periods) <= set(store.notes["planned_periods"]):
-        with store.commit(layout=layout, planned_periods=periods) as changes:
-            changes.replace(_HISTORY, build_history(sessions))
-
-    history = store.read(_HISTORY)
-    complete = store.notes.get("complete_periods", [])
-    pending = [period for period in periods if period not in complete]
-    for chosen in batched(pending[:max_periods], periods_per_commit):
-        is_chosen = period_no.isin(*chosen) | (period_no.isNull() & F.lit(None in chosen))
-        rows = serve_features(anchors.where(is_chosen), history, ranges)
-        complete = [*complete, *chosen]
-        with store.commit(complete_periods=complete) as changes:
-            changes.replace_partitions(TABLE, rows, "period_no")
-    if TABLE not in store:
-        return serve_features(anchors.limit(0), history, ranges)
-    return store.read(TABLE)
+    listed = anchors.select("period_no").distinct()
+    if back_to_day is not None:
+        listed = listed.where(listed.period_no >= back_to_day // period_days)
+    periods = [period for (period,) in listed.orderBy(F.desc("period_no")).collect()]
+
+    if pending := table.pending(periods):
+        history = _history(anchors, sessions, f"{path}/_history", ranges, history_steps)
+        for chosen in batched(pending, periods_per_commit):
+            is_chosen = period_no.isin(*chosen) | (period_no.isNull() & F.lit(None in chosen))
+            rows = serve_features(anchors.where(is_chosen), history, ranges)
+            table.replace(rows.hint("rebalance", "period_no"), chosen)
+            table.mark_complete(chosen)
+    zeros = dict.fromkeys(names_of(feature_grid(ranges)), F.lit(0.0))
+    return table.read(anchors.withColumns(zeros).schema)
+
+
+def _history(
+    anchors: DataFrame, sessions: DataFrame, folder: str, ranges: Sequence[int], steps: int
+) -> DataFrame:
+    """The history of the anchored customers, in a subfolder that is named after the anchors."""
+    spark = anchors.sparkSession
+    count, digest = distinct_anchors(anchors).selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+    history = PartitionedTable(spark, f"{folder}/anchors-{count}-{digest}", "shard")
+    sessions = as_table(spark, sessions, schemas.SESSIONS)
+    for shards in batched(history.pending(range(SHARDS)), math.ceil(SHARDS / steps)):
+        own_sessions = sessions.where(shard_of_customer().isin(*shards))
+        history.replace(build_history(own_sessions, anchors, ranges), shards)
+        history.mark_complete(shards)
+    return history.read(HISTORY)

@@ -1,16 +1,24 @@
 """The ledger that keeps a delivery of the slow feed from being applied twice."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from anchorline.sources.store import TableStore
-from anchorline.sources.workspace import materialize
+from pyspark.sql import DataFrame
 
-LEDGER = "deliveries"
+from anchorline import schemas
+from anchorline.sources.keyed import KeyedTable
+from anchorline.sources.store import Changes, TableStore
+from anchorline.sources.tables import as_table
+from anchorline.sources.workspace import temporary
 
 
-def unseen_deliveries(store: TableStore, deliveries: DataFrame) -> DataFrame:
-    """One row per `delivery_id` that is not in the store's ledger."""
-    unseen = deliveries.dropDuplicates(["delivery_id"])
-    if LEDGER in store:
-        unseen = unseen.join(store.read(LEDGER).select("delivery_id"), "delivery_id", "left_anti")
-    return materialize(unseen, "unseen-deliveries")
+def apply_once(
+    store: TableStore, deliveries: DataFrame, apply: Callable[[Changes, DataFrame], None]
+) -> None:
+    """Call `apply` with one row per unseen `delivery_id`, and commit their ids with its changes."""
+    ledger = KeyedTable(store, "deliveries", ["delivery_id"])
+    unknown = ledger.unknown(as_table(store.spark, deliveries, schemas.DELIVERIES))
+    with temporary(unknown.dropDuplicates(["delivery_id"]), "unseen-deliveries") as unseen:
+        if not unseen.isEmpty():
+            with store.commit() as changes:
+                ledger.upsert(changes, unseen.select("delivery_id"))
+                apply(changes, unseen)

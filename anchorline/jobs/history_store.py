@@ -2,31 +2,62 @@
 
 It has one row per customer and active day, with the day's totals and its number of new session
 ids. The id lists, which are most of the raw data and most of the work, are not part of it.
+
+Customers are hashed to a `bucket`. Runs of buckets form the folders `shard=<n>`, in which the rows
+are sorted by bucket, so a few anchors need only a few folders and a few row groups in those.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from anchorline import schemas
 from anchorline.operators.features import attach, build_timeline, read_features
 from anchorline.operators.measures import DAY_RANGES, feature_grid
 from anchorline.operators.timeline import one_row_per_day
-from anchorline.sources.workspace import write_table
+from anchorline.sources.keyed import BUCKETS, among, bucket_of, in_buckets, rows_near
+from anchorline.sources.tables import as_table
+
+SHARDS = 16
+HISTORY = StructType(
+    [StructField(name, LongType()) for name in ("cid", "day", "pages", "views", "rows", "new_ids")]
+    + [StructField(name, IntegerType()) for name in ("bucket", "shard")]
+)
 
 
-def build_history(sessions: DataFrame) -> DataFrame:
-    """The history, sorted by customer and day within each partition so that it compresses well."""
-    return one_row_per_day(build_timeline(sessions)).sortWithinPartitions("cid", "day")
+def shard_of_customer() -> Column:
+    return F.floor(bucket_of(["cid"]) / (BUCKETS // SHARDS)).cast("int")
+
+
+def build_history(
+    sessions: DataFrame, anchors: DataFrame | None = None, ranges: Sequence[int] = DAY_RANGES
+) -> DataFrame:
+    """The history in its stored order. With `anchors`, it serves only those, for these ranges."""
+    sessions = as_table(sessions.sparkSession, sessions, schemas.SESSIONS)
+    days = one_row_per_day(build_timeline(sessions, feature_grid(ranges), anchors))
+    placed = in_buckets(days, ["cid"]).withColumn("shard", shard_of_customer())
+    return placed.sortWithinPartitions("shard", "bucket", "cid", "day")
 
 
 def write_history(sessions: DataFrame, path: str) -> DataFrame:
     """Write the history to a new Parquet folder, and return its content."""
-    return write_table(build_history(sessions), path)
+    build_history(sessions).write.mode("errorifexists").parquet(path, partitionBy="shard")
+    return as_table(sessions.sparkSession, path, HISTORY)
 
 
 def serve_features(
     anchors: DataFrame, history: DataFrame, ranges: Sequence[int] = DAY_RANGES
 ) -> DataFrame:
     """The anchors, repeats and nulls included, with their PRE features from a stored history."""
-    wanted = history.join(anchors.select("cid").distinct(), "cid", "left_semi")
+    wanted = history_for(anchors, history, max(ranges))
     return attach(anchors, read_features(wanted, anchors, feature_grid(ranges)))
+
+
+def history_for(anchors: DataFrame, history: DataFrame, days_after: int) -> DataFrame:
+    """The part of the history that these anchors can reach, read without a shuffle."""
+    keys = as_table(anchors.sparkSession, anchors, schemas.EVENTS).dropna()
+    shards, last_day = keys.agg(F.collect_set(shard_of_customer()), F.max("eventdate")).first()
+    reached = f"{among('shard', shards)} AND day <= {(last_day or 0) + days_after}"
+    return rows_near(history.where(reached), keys, ["cid"]).drop("shard", "bucket")

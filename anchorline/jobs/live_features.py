@@ -10,26 +10,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anchorline.functions.days import period_of
-from anchorline.jobs.deliveries import LEDGER, unseen_deliveries
+from anchorline import schemas
+from anchorline.jobs.deliveries import apply_once
 from anchorline.operators.distinct_ids import first_sightings
 from anchorline.operators.features import daily_values, read_features, relevant_sessions
 from anchorline.operators.measures import DAY_RANGES, PAGES, ROWS, VIEWS, feature_grid, names_of
 from anchorline.operators.timeline import distinct_anchors, stack
 from anchorline.schemas import ANCHOR_KEY
+from anchorline.sources.keyed import KeyedTable
 from anchorline.sources.store import Changes, TableStore
-from anchorline.sources.workspace import temporary
-
-TABLE = "features"
-_FIRST_SEEN = "first_seen"
-_PERIOD_DAYS = 365
+from anchorline.sources.tables import as_table
+from anchorline.sources.workspace import scratch
 
 
 class LiveFeatureTable:
     """One row per distinct anchor. `updated` tells whether it has changed since it was created.
 
-    Every change is one commit: after a stop, readers find the old table or the new one. Each
-    appends to the record of first sightings, which is merged once it has `compact_after` parts.
+    Every change is one commit: after a stop, readers find the old table or the new one. It writes
+    only the anchors and the first sightings that it affects; see `KeyedTable` for `compact_after`.
     """
 
     def __init__(
@@ -44,43 +42,39 @@ class LiveFeatureTable:
         if self.store.notes.get("ranges", self._ranges) != self._ranges:
             raise ValueError(f"{path} was created for the ranges {self.store.notes['ranges']}")
         self._features = feature_grid(ranges)
-        self._compact_after = compact_after
+        self._table = KeyedTable(self.store, "features", ANCHOR_KEY, ["cid"], compact_after)
+        self._first_seen = KeyedTable(
+            self.store, "first_seen", ["cid", "session_id"], compact_after=compact_after
+        )
 
     def exists(self) -> bool:
-        return TABLE in self.store
+        return self._table.exists()
 
     def read(self) -> DataFrame:
-        return self.store.read(TABLE).drop("period_no")
+        return self._table.read()
 
     def create(self, anchors: DataFrame, sessions: DataFrame | None = None) -> None:
         """Store the anchors with their features over the sessions known so far, if any."""
         if self.exists():
             raise FileExistsError(f"{self.store.path} already holds a feature table")
+        spark = self.store.spark
+        anchors = distinct_anchors(as_table(spark, anchors, schemas.EVENTS))
+        sessions = as_table(spark, [] if sessions is None else sessions, schemas.SESSIONS)
+        totals, sightings = self._reduce(sessions, anchors)
         with self.store.commit(ranges=self._ranges) as changes:
-            if sessions is None:
-                zeros = [f"0D AS `{name}`" for name in names_of(self._features)]
-                rows = distinct_anchors(anchors).selectExpr("*", *zeros)
-            else:
-                totals, sightings = self._reduce(sessions, anchors)
-                timeline = stack([totals, self._count_new_ids(changes, sightings)])
-                rows = read_features(timeline, anchors, self._features)
-            period_no = period_of(F.col("eventdate"), _PERIOD_DAYS).cast("int")
-            rows = rows.withColumns({"updated": F.lit(False), "period_no": period_no})
-            changes.replace_partitions(TABLE, rows, "period_no")
+            sightings = self._first_seen.upsert(changes, sightings)
+            new_ids = sightings.groupBy("cid", "day").agg(F.count("*").alias("new_ids"))
+            rows = read_features(stack([totals, new_ids]), anchors, self._features)
+            self._table.upsert(changes, rows.withColumn("updated", F.lit(False)))
 
     def add_sessions(self, sessions: DataFrame, **notes) -> None:
         """Count further session rows. `notes` are committed with them, to record progress."""
         with self.store.commit(**notes) as changes:
-            self._absorb(changes, sessions)
+            self._absorb(changes, as_table(self.store.spark, sessions, schemas.SESSIONS))
 
     def add_deliveries(self, deliveries: DataFrame) -> None:
         """Count each `delivery_id` that has not been counted before. Safe to repeat."""
-        unseen = unseen_deliveries(self.store, deliveries)
-        if unseen.isEmpty():
-            return
-        with self.store.commit() as changes:
-            changes.append(LEDGER, unseen.select("delivery_id"))
-            self._absorb(changes, unseen)
+        apply_once(self.store, deliveries, self._absorb)
 
     def _reduce(self, sessions: DataFrame, anchors: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The daily totals and the first sightings of the sessions that reach an anchor."""
@@ -89,65 +83,38 @@ class LiveFeatureTable:
         return totals, stack(map(first_sightings, parts))
 
     def _absorb(self, changes: Changes, sessions: DataFrame) -> None:
-        totals, sightings = self._reduce(sessions, self.store.read(TABLE))
-        with temporary(stack([totals, self._count_new_ids(changes, sightings)]), "gains") as gains:
-            self._add_timeline(changes, gains)
-
-    def _count_new_ids(self, changes: Changes, sightings: DataFrame) -> DataFrame:
-        """Record the first days that move, and return the effect on each day's `new_ids`."""
-        if _FIRST_SEEN in self.store:
-            known = self._first_seen(changes)
-            with temporary(sightings, "sightings") as stored_sightings:
-                moves = changes.append(_FIRST_SEEN, _earlier_than_known(stored_sightings, known))
-        else:
-            moves = changes.append(_FIRST_SEEN, _as_first_moves(sightings))
-        return (
-            moves.selectExpr("cid", "stack(2, day, 1, former_day, -1) AS (day, change)")
-            .where("day IS NOT NULL")
-            .groupBy("cid", "day")
-            .agg(F.sum("change").alias("new_ids"))
-        )
-
-    def _first_seen(self, changes: Changes) -> DataFrame:
-        moves = self.store.read(_FIRST_SEEN)
-        if len(self.store.live_folders(_FIRST_SEEN)) < self._compact_after:
-            return moves
-        earliest = moves.groupBy("cid", "session_id").agg(F.min("day").alias("day"))
-        return changes.replace(_FIRST_SEEN, _as_first_moves(earliest))
-
-    def _add_timeline(self, changes: Changes, timeline: DataFrame) -> None:
-        """Add to the anchors that the timeline reaches, rewriting only the periods they are in."""
-        stored, names = self.store.read(TABLE), names_of(self._features)
-        earliest = timeline.groupBy("cid").agg(F.min("day").alias("day"))
-        affected = stored.join(earliest, "cid").where(f"day - eventdate <= {max(self._ranges)}")
-        periods = [period for (period,) in affected.select("period_no").distinct().collect()]
-        if not periods:
-            return
-        gains = read_features(timeline, affected, self._features)
-        merged = (
-            stored.where(F.col("period_no").isin(periods))
-            .join(gains.toDF(*ANCHOR_KEY, *[f"{name}_gain" for name in names]), ANCHOR_KEY, "left")
-            .selectExpr(
-                *ANCHOR_KEY,
-                *[f"`{name}` + coalesce(`{name}_gain`, 0) AS `{name}`" for name in names],
-                f"updated OR `{names[0]}_gain` IS NOT NULL AS updated",
-                "period_no",
-            )
-        )
-        changes.replace_partitions(TABLE, merged, "period_no")
-
-
-def _as_first_moves(sightings: DataFrame) -> DataFrame:
-    return sightings.withColumn("former_day", F.lit(None).cast("long"))
-
-
-def _earlier_than_known(sightings: DataFrame, first_seen: DataFrame) -> DataFrame:
+        with scratch("feature-update") as stored:
+            anchors = stored(self._table.find(sessions))
+            totals, sightings = self._reduce(sessions, anchors)
+            sightings = stored(sightings)
+            moves = stored(_earlier_than_known(sightings, self._first_seen.find(sightings)))
+            self._first_seen.upsert(changes, moves.drop("former_day"))
+            self._table.upsert(changes, self._raised(anchors, stack([totals, _id_changes(moves)])))
+
+    def _raised(self, anchors: DataFrame, timeline: DataFrame) -> DataFrame:
+        """The stored rows that the timeline reaches, with its amounts added."""
+        gains = read_features(timeline, anchors, self._features)
+        gains = gains.where(f"`PRE_{max(self._ranges)}_ROW_COUNT` > 0")
+        sums = [f"old.`{name}` + gain.`{name}` AS `{name}`" for name in names_of(self._features)]
+        both = anchors.alias("old").join(gains.alias("gain"), ANCHOR_KEY)
+        return both.selectExpr(*ANCHOR_KEY, *sums, "true AS updated")
+
+
+def _earlier_than_known(sightings: DataFrame, known: DataFrame) -> DataFrame:
     """The sightings of unknown ids, and those that precede an id's `former_day`."""
-    wanted = sightings.selectExpr("cid AS wanted_cid", "session_id AS wanted_id")
-    known = first_seen.join(wanted, F.expr("cid = wanted_cid AND session_id <=> wanted_id"), "semi")
     return (
-        stack([sightings, known.selectExpr("cid", "session_id", "day AS former_day")])
+        stack([sightings, known.withColumnRenamed("day", "former_day")])
         .groupBy("cid", "session_id")
         .agg(F.min("day").alias("day"), F.min("former_day").alias("former_day"))
         .where("former_day IS NULL OR day < former_day")
     )
+
+
+def _id_changes(moves: DataFrame) -> DataFrame:
+    """What these moves of first sightings do to each day's `new_ids`."""
+    return (
+        moves.selectExpr("cid", "stack(2, day, 1, former_day, -1) AS (day, change)")
+        .where("day IS NOT NULL")
+        .groupBy("cid", "day")
+        .agg(F.sum("change").alias("new_ids"))
+    )

@@ -28,11 +28,11 @@ def append_new_anchors(
     """
     spark = anchors.sparkSession
     missing = distinct_anchors(anchors)
-    is_first_run = not files.exists(spark, path)
-    if not is_first_run:
+    if files.exists(spark, path):
         stored = as_table(spark, path, schemas.EVENTS)
         missing = materialize(missing.join(stored, schemas.ANCHOR_KEY, "left_anti"), "new-anchors")
+        if missing.isEmpty() and stored.inputFiles():
+            return spark.read.parquet(path)
     rows = features_at(missing, sessions, features).withColumn("run_no", F.lit(run_no))
-    if is_first_run or not missing.isEmpty():
-        parquet_folders.append(rows, path)
+    parquet_folders.append(rows, path)
     return as_table(spark, path, rows.schema)

@@ -1,83 +1,76 @@
-"""A stored table of activity per customer and day, into which late sessions are merged."""
+"""A stored table of activity per customer and day, into which late sessions are merged.
 
-from pyspark.sql import Column, DataFrame
+Sums simply add up. Distinct counts do not, so the store also keeps which ids each day has had, and
+a late id counts only if it is not among them. The sessions are never read again.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline import schemas
-from anchorline.functions.days import period_of
-from anchorline.jobs.deliveries import LEDGER, unseen_deliveries
-from anchorline.operators.distinct_ids import count_ids
+from anchorline.jobs.deliveries import apply_once
 from anchorline.operators.timeline import stack
-from anchorline.sources.store import TableStore
-from anchorline.sources.workspace import materialize
+from anchorline.sources.keyed import KeyedTable
+from anchorline.sources.store import Changes, TableStore
+from anchorline.sources.tables import as_table
 
-TABLE = "daily"
 _KEY = ["cid", "sessiondate"]
-_PERIOD_DAYS = 91
+_AMOUNTS = ["distinct_ids", "page_count", "view_count", "row_count"]
 
 
 def create_rollup(sessions: DataFrame, path: str) -> DataFrame:
     """Store the daily table of `sessions` under a new path, and return it."""
     store = TableStore(sessions.sparkSession, path)
-    if TABLE in store:
+    days, ids = _tables(store)
+    if days.exists():
         raise FileExistsError(f"{path} already holds a daily table")
+    sessions = as_table(store.spark, sessions, schemas.SESSIONS).dropna(subset=_KEY)
     with store.commit() as changes:
-        days = _daily_activity(_marked(sessions, late=False))
-        changes.replace_partitions(TABLE, days, "period_no")
-    return store.read(TABLE).drop("period_no")
+        amounts = _daily_amounts(sessions, ids.upsert(changes, _daily_ids(sessions)))
+        days.upsert(changes, amounts.withColumn("merge_action", F.lit("kept")))
+    return days.read()
 
 
-def merge_deliveries(deliveries: DataFrame, sessions: DataFrame, path: str) -> DataFrame:
+def merge_deliveries(deliveries: DataFrame, path: str) -> DataFrame:
     """Merge the deliveries not seen before into the daily table, and return it. Safe to repeat.
 
-    Distinct counts do not add up, so the days that are hit are computed anew, from the `sessions`
-    that the table was created from and all deliveries so far. Only their periods are rewritten.
-    `merge_action` tells whether a day is `kept`, `updated` or `inserted` by late data.
+    Only the days that they fall on are written. `merge_action` tells whether a day is `kept`,
+    `updated` or `inserted` by late data.
     """
-    store = TableStore(sessions.sparkSession, path)
-    stored = store.read(TABLE)
-    unseen = unseen_deliveries(store, deliveries.select(schemas.DELIVERIES.names))
-    if not unseen.isEmpty():
-        hit = materialize(unseen.select(_KEY).dropna().distinct(), "days-hit")
-        periods = [period for (period,) in hit.select(_period()).distinct().collect()]
-        late = unseen.unionByName(store.read(LEDGER)) if LEDGER in store else unseen
-        with store.commit() as changes:
-            changes.append(LEDGER, unseen)
-            both = stack([_marked(sessions, late=False), _marked(late, late=True)])
-            rows_hit = both.where(_days_of(periods)).join(hit, _KEY, "left_semi")
-            redone = _daily_activity(materialize(rows_hit, "rows-hit"))
-            kept = stored.where(F.col("period_no").isin(periods)).join(hit, _KEY, "left_anti")
-            changes.replace_partitions(TABLE, kept.unionByName(redone), "period_no")
-    return store.read(TABLE).drop("period_no")
-
-
-def _marked(sessions: DataFrame, late: bool) -> DataFrame:
-    return sessions.select(*schemas.SESSIONS.names, F.lit(late).alias("late"))
-
-
-def _period() -> Column:
-    return period_of(F.col("sessiondate"), _PERIOD_DAYS).cast("int")
-
-
-def _days_of(periods: list[int]) -> str:
-    """A filter on plain day ranges, by which Parquet can skip whole files."""
-    starts = [period * _PERIOD_DAYS for period in periods]
-    ranges = [f"sessiondate BETWEEN {start} AND {start + _PERIOD_DAYS - 1}" for start in starts]
-    return " OR ".join(ranges) or "false"
-
-
-def _daily_activity(sessions: DataFrame) -> DataFrame:
-    sessions = sessions.where("cid IS NOT NULL AND sessiondate IS NOT NULL")
-    action = "CASE WHEN every(late) THEN 'inserted' WHEN any(late) THEN 'updated' ELSE 'kept' END"
-    return (
-        stack([sessions.select(*_KEY, "pagecount", "viewcount", "late"), count_ids(sessions, _KEY)])
-        .groupBy(_KEY)
-        .agg(
-            F.expr("coalesce(sum(ids), 0) AS distinct_ids"),
-            F.expr("coalesce(sum(pagecount), 0) AS page_count"),
-            F.expr("coalesce(sum(viewcount), 0) AS view_count"),
-            F.count("late").alias("row_count"),
-            F.expr(f"{action} AS merge_action"),
+    store = TableStore(deliveries.sparkSession, path)
+    days, ids = _tables(store)
+    if not days.exists():
+        raise FileNotFoundError(f"{path} holds no daily table")
+
+    def merge(changes: Changes, unseen: DataFrame) -> None:
+        late = unseen.dropna(subset=_KEY)
+        gains = _daily_amounts(late, ids.upsert(changes, ids.unknown(_daily_ids(late))))
+        both = gains.alias("gain").join(days.find(late).alias("old"), _KEY, "left")
+        merged = both.selectExpr(
+            *_KEY,
+            *[f"gain.{name} + coalesce(old.{name}, 0) AS {name}" for name in _AMOUNTS],
+            "if(merge_action != 'inserted', 'updated', 'inserted') AS merge_action",
         )
-        .withColumn("period_no", _period())
-    )
+        days.upsert(changes, merged)
+
+    apply_once(store, deliveries, merge)
+    return days.read()
+
+
+def read_rollup(spark: SparkSession, path: str) -> DataFrame:
+    days, _ = _tables(TableStore(spark, path))
+    return days.read()
+
+
+def _tables(store: TableStore) -> tuple[KeyedTable, KeyedTable]:
+    return KeyedTable(store, "daily", _KEY), KeyedTable(store, "daily_ids", [*_KEY, "session_id"])
+
+
+def _daily_ids(sessions: DataFrame) -> DataFrame:
+    return sessions.selectExpr(*_KEY, "explode(sessionids) AS session_id").distinct()
+
+
+def _daily_amounts(sessions: DataFrame, ids: DataFrame) -> DataFrame:
+    counters = ["pagecount AS page_count", "viewcount AS view_count", "1 AS row_count"]
+    rows = stack([sessions.selectExpr(*_KEY, *counters), ids.selectExpr(*_KEY, "1 distinct_ids")])
+    return rows.groupBy(_KEY).agg(*[F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in _AMOUNTS])

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from anchorline.operators.features import dated, features_at
 from anchorline.operators.measures import DAY_RANGES, feature_grid, standard_templates
-from anchorline.sources.store import TableStore
-
-TABLE = "snapshots"
+from anchorline.sources.partitions import PartitionedTable
 
 
 def write_snapshots(
     sessions: DataFrame, days: Sequence[int], path: str, ranges: Sequence[int] = DAY_RANGES
 ) -> DataFrame:
-    """Write one partition per `snapshot_day`, and return the whole stored table.
+    """Write one Parquet partition per `snapshot_day`, and return the whole stored table.
 
     A day has a row for each customer with a session in its widest window. All days share one pass
     over the sessions they can reach. A day that is already stored is replaced, even by no rows,
@@ -37,7 +35,6 @@ def write_snapshots(
         .where(F.col(f"BACK_{widest}_ROW_COUNT") > 0)
         .withColumnRenamed("eventdate", "snapshot_day")
     )
-    store = TableStore(sessions.sparkSession, path)
-    with store.commit() as changes:
-        changes.replace_partitions(TABLE, snapshots, "snapshot_day", also=days)
-    return store.read(TABLE)
+    table = PartitionedTable(sessions.sparkSession, path, "snapshot_day")
+    table.replace(snapshots.hint("rebalance", "snapshot_day"), days)
+    return table.read(snapshots.schema)

@@ -50,11 +50,12 @@ SNAPSHOTS_SQL = f"""
 
 
 def backfilled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table by yearly periods: a run that stops after one, and one that resumes."""
+    """The feature table by yearly periods: a run that stops halfway, and one that resumes."""
     anchors, sessions = anchors_and_sessions(spark, data_dir)
     path = new_folder(spark, "backfill")
-    backfill(anchors, sessions, path, max_periods=1)
-    return backfill(anchors, sessions, path, periods_per_commit=4)
+    options = {"periods_per_commit": 8, "history_steps": 2}
+    backfill(anchors, sessions, path, back_to_day=LAST_EARLY_DAY, **options)
+    return backfill(anchors, sessions, path, **options)
 
 
 BACKFILLED_FEATURES_SQL = features_sql(
@@ -98,8 +99,8 @@ def merged_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions, path = sessions_in(spark, data_dir), new_folder(spark, "rollup")
     create_rollup(sessions, path)
     deliveries = read_table(spark, data_dir, "late_sessions")
-    merge_deliveries(deliveries, sessions, path)
-    return merge_deliveries(deliveries, sessions, path)
+    merge_deliveries(deliveries, path)
+    return merge_deliveries(deliveries, path)
 
 
 MERGED_ROLLUP_SQL = f"""

@@ -1,5 +1,6 @@
 """Small file operations on whatever storage Spark is configured for, through Hadoop's API."""
 
+import json
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -57,6 +58,23 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another writer has created {path}")
 
 
+def pin_settings(spark: SparkSession, path: str, settings: dict) -> None:
+    """Record a job's settings at its first run, and raise `ValueError` if a later one differs."""
+    if not exists(spark, path):
+        publish_text(spark, path, json.dumps(settings))
+    elif (begun := json.loads(read_text(spark, path))) != settings:
+        raise ValueError(f"The job behind {path} was begun with {begun}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another name, which must be free."""
+    require_absent(spark, target)
+    file_system, location = locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's `FileSystem` and `Path` objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

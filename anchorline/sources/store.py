@@ -3,7 +3,7 @@
 Overwriting a Parquet folder in place leaves it broken if the job stops halfway. Here, every change
 goes to a new folder, and takes effect when a small JSON file that lists the live folders appears:
 
-    <path>/<table>/write=<id>/[<column>=<value>/]part-*.parquet
+    <path>/<table>/write=<id>/part-*.parquet
     <path>/_commits/00000001.json
 
 Nothing is overwritten or removed, so a running reader keeps a consistent view. A store takes one
@@ -13,7 +13,7 @@ writer at a time.
 import copy
 import json
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -23,8 +23,6 @@ from pyspark.sql.types import StructType
 from anchorline.sources import files
 from anchorline.sources.tables import small_table
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 _log = logging.getLogger(__name__)
 
 
@@ -88,24 +86,15 @@ class Changes:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         return self._record(name, rows, [], [self._write(name, rows)])
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, column: str, also: Iterable[int | None] = ()
-    ) -> DataFrame:
-        """Replace the partitions, by an integer column, that occur in `rows` or in `also`."""
-        folder = self._write(name, rows.hint("rebalance", column), column)
-        entries = files.list_names(self._store.spark, f"{self._store.path}/{name}/{folder}")
-        written = [entry for entry in entries if entry.startswith(f"{column}=")]
-        emptied = (f"{column}={_NULL_PARTITION if value is None else value}" for value in also)
-        replaced = {*written, *emptied}
-        kept = [part for part in self._live(name) if part.split("/")[-1] not in replaced]
-        return self._record(name, rows, kept, [f"{folder}/{entry}" for entry in written])
+    def drop(self, name: str) -> None:
+        self.tables.pop(name, None)
 
     def _live(self, name: str) -> list[str]:
         return self.tables[name]["folders"] if name in self.tables else []
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"write=v{self._store.version + 1}-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self._store.path}/{name}/{folder}", partitionBy=partition_by)
+        rows.write.parquet(f"{self._store.path}/{name}/{folder}")
         return folder
 
     def _record(self, name: str, rows: DataFrame, kept: list[str], added: list[str]) -> DataFrame:
@@ -120,6 +109,5 @@ class Changes:
 def _read(store: TableStore, name: str, schema: StructType, folders: list[str]) -> DataFrame:
     if not folders:
         return small_table(store.spark, [], schema)
-    root = f"{store.path}/{name}"
-    reader = store.spark.read.schema(schema).option("basePath", root)
-    return reader.parquet(*[f"{root}/{folder}" for folder in folders]).select(schema.names)
+    paths = [f"{store.path}/{name}/{folder}" for folder in folders]
+    return store.spark.read.schema(schema).parquet(*paths)

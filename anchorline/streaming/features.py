@@ -1,6 +1,7 @@
 """Features while either of the two inputs streams in."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,10 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from anchorline.jobs.history_store import serve_features
 from anchorline.jobs.live_features import LiveFeatureTable
 from anchorline.operators.measures import DAY_RANGES
-from anchorline.sources.store import TableStore
-from anchorline.streaming.sinks import commit_each_batch
-
-SERVED_TABLE = "features"
+from anchorline.streaming.sinks import commit_each_batch, write_each_batch
 
 
 def update_from_sessions(
@@ -35,11 +33,9 @@ def serve_arriving_anchors(
     ranges: Sequence[int] = DAY_RANGES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each arriving anchor with its features from a stored history to a `TableStore`."""
-    store = TableStore(anchors.sparkSession, output_path)
-
-    def serve(batch: DataFrame, **notes) -> None:
-        with store.commit(**notes) as changes:
-            changes.append(SERVED_TABLE, serve_features(batch, history, ranges))
+    """Append each arriving anchor with its features from a stored history to a Parquet table.
 
-    return commit_each_batch(anchors, store, serve, interval)
+    The table is partitioned by `batch_id`. A batch reads only its customers' part of the history.
+    """
+    serve = partial(serve_features, history=history, ranges=ranges)
+    return write_each_batch(anchors, serve, output_path, interval)

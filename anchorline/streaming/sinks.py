@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from anchorline.sources.partitions import PartitionedTable
 from anchorline.sources.store import TableStore
 from anchorline.sources.workspace import settings
 
@@ -30,6 +31,24 @@ def append_to_parquet(
     return _start(rows, writer, path, interval)
 
 
+def write_each_batch(
+    rows: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    path: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Write `transform(batch)` as the partition `batch_id` of a plain Parquet table.
+
+    A batch that Spark repeats after a stop has the same id, and so cannot add its rows twice.
+    """
+    table = PartitionedTable(rows.sparkSession, path, "batch_id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.replace_one(transform(batch), batch_id)
+
+    return _start(rows, rows.writeStream.foreachBatch(write), path, interval)
+
+
 def commit_each_batch(
     rows: DataFrame,
     store: TableStore,

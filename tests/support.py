@@ -1,18 +1,25 @@
-"""Comparing tables, and access to the sample data."""
+"""Comparing tables, stopping jobs, and access to the sample data."""
 
 import math
 import os
+import re
 from collections.abc import Iterable
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from anchorline.sources import files
 from anchorline.sources.tables import TABLE_SCHEMAS, table_path
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the samples in {scale}")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -49,6 +56,20 @@ def file_states(folder: str | Path) -> dict[Path, tuple[int, int]]:
     return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in paths}
 
 
+@contextmanager
+def stopped_before_commit(marker: str = ""):
+    """Lets a job write its data, and stops it just before it records that in a matching file."""
+    publish = files.publish_text
+
+    def publish_or_stop(spark, path: str, text: str) -> None:
+        if re.search(marker, path):
+            raise InterruptedError
+        publish(spark, path, text)
+
+    with mock.patch.object(files, "publish_text", publish_or_stop), pytest.raises(InterruptedError):
+        yield
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(_plain, rows), key=_sort_key)

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -5,9 +6,11 @@ from urllib.parse import urlsplit
 import pytest
 
 from anchorline.sources import workspace
+from anchorline.sources.keyed import KeyedTable
+from anchorline.sources.partitions import PartitionedTable
 from anchorline.sources.store import TableStore
 from anchorline.sources.tables import small_table
-from tests.support import assert_same_rows, file_states
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -16,15 +19,49 @@ def table(spark):
 
 
 def test_partitions_are_replaced_one_by_one(spark, table, out):
+    stored = PartitionedTable(spark, out, "part")
+    stored.replace(table((1, "a"), (-1, "b"), (11, "c"), (None, "d")), [1, -1, 11, None])
+    with pytest.raises(Exception, match="stopped"):
+        stored.replace(table((1, "x")).selectExpr("part", "string(raise_error('stopped'))"), [1])
+    stored.replace(table((1, "new")), [1, None])
+    assert_same_rows(spark.read.parquet(out), [("new", 1), ("b", -1), ("c", 11)])
+
+
+def test_a_running_reader_keeps_its_view(spark, table, out):
     store = TableStore(spark, out)
     with store.commit() as changes:
-        changes.replace_partitions("t", table((1, "a"), (-1, "b"), (11, "c"), (None, "d")), "part")
-    earlier_reader, before = store.read("t"), file_states(out)
+        earlier_reader = changes.replace("t", table((1, "a")))
+    with store.commit() as changes:
+        changes.replace("t", table((1, "new")))
+    assert_same_rows(TableStore(spark, out).read("t"), [(1, "new")])
+    assert_same_rows(earlier_reader, [(1, "a")])
+
+
+def test_upserts_hide_older_rows_and_are_merged_in_time(spark, table, out):
+    store, expected, bases = TableStore(spark, out), {}, set()
+    keyed = KeyedTable(store, "t", ["part"], compact_after=2)
+    for step, keys in enumerate([[None, 1, 2, 3], [None], [1], [1, 4], [5, 6], [None], [2]]):
+        rows = dict.fromkeys(keys, f"step {step}")
+        with store.commit() as changes:
+            keyed.upsert(changes, table(*rows.items()))
+        expected |= rows
+        bases.update(store.live_folders("t"))
+        assert_same_rows(keyed.read(), expected.items())
+    assert len(bases) == 2 and len(store.live_folders("t_updates")) <= 2
+    wanted = table((None, ""), (3, ""), (9, ""))
+    assert_same_rows(keyed.find(wanted), [(None, "step 5"), (3, "step 0")])
+    assert_same_rows(keyed.unknown(wanted), [(9, "")])
+
+
+def test_finding_keys_does_not_shuffle_the_stored_rows(spark, table, out, no_broadcasts, capsys):
+    store = TableStore(spark, out)
+    keyed = KeyedTable(store, "t", ["part"])
     with store.commit() as changes:
-        changes.replace_partitions("t", table((1, "new")), "part", also=[None])
-    assert_same_rows(TableStore(spark, out).read("t"), [(1, "new"), (-1, "b"), (11, "c")])
-    assert_same_rows(earlier_reader, [(1, "a"), (-1, "b"), (11, "c"), (None, "d")])
-    assert before.items() < file_states(out).items()
+        keyed.upsert(changes, table((1, "a"), (2, "b")))
+    keyed.find(table((1, ""), (3, ""))).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["wanted_slot"]
+    assert "PushedFilters: [In(bucket" in plan
 
 
 def test_a_failed_commit_changes_no_table(spark, table, out):

@@ -1,13 +1,14 @@
-"""Jobs that maintain a table can be stopped and repeated without harm."""
+"""Jobs that maintain a table can be stopped and repeated without harm, and write what changed."""
 
-from contextlib import contextmanager
-from unittest import mock
+from collections import defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from anchorline import schemas
 from anchorline.jobs import backfill, rollup, snapshots
-from anchorline.jobs.history_store import serve_features, write_history
+from anchorline.jobs.history_store import history_for, serve_features, write_history
 from anchorline.jobs.live_features import LiveFeatureTable
 from anchorline.jobs.new_anchors import append_new_anchors
 from anchorline.plans.stored_tables import MERGED_ROLLUP_SQL, UPDATED_FEATURES_SQL
@@ -15,16 +16,16 @@ from anchorline.sources import files
 from anchorline.sources.store import TableStore
 from anchorline.sources.tables import as_table
 from tests import brute_force
-from tests.odd_tables import ANCHORS, SESSIONS
-from tests.support import assert_matches_sql, assert_same_rows, file_states
+from tests.odd_tables import ANCHORS, DELIVERIES, SESSIONS
+from tests.support import assert_matches_sql, assert_same_rows, file_states, stopped_before_commit
 
 
-@contextmanager
-def stopped_before_commit():
-    """Lets a job write all its data, and stops it just before the commit."""
-    with mock.patch.object(files, "publish_text", side_effect=InterruptedError):
-        with pytest.raises(InterruptedError):
-            yield
+def assert_plain_table(result, path: str) -> None:
+    """Any Parquet reader finds in the folder just what the job returned."""
+    plain = result.sparkSession.read.parquet(path)
+    assert sorted(plain.columns) == sorted(result.columns)
+    assert_same_rows(plain.select(result.columns), result)
+    assert pq.read_table(path, partitioning=None).num_rows == result.count()
 
 
 def test_one_history_serves_any_ranges(spark, anchors, sessions, out):
@@ -33,31 +34,50 @@ def test_one_history_serves_any_ranges(spark, anchors, sessions, out):
     assert_same_rows(served, brute_force.features(ANCHORS, SESSIONS, ranges=[-8, 1000]))
 
 
+def test_a_small_batch_reads_only_its_part_of_the_history(spark, sessions, out, capsys):
+    history, rows = write_history(sessions, out), [(1, 19_700)]
+    own = f"shard={history.where('cid = 1').first().shard}"
+    others = [path for path in Path(out).rglob("*.parquet") if path.parent.name != own]
+    for path in others:
+        path.write_text("deliberately corrupted for the test")
+    batch = as_table(spark, rows, schemas.EVENTS)
+    assert others
+    assert_same_rows(serve_features(batch, history), brute_force.features(rows, SESSIONS))
+    history_for(batch, history, 7).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "LessThanOrEqual(day,19707)" in plan and "EqualTo(bucket," in plan
+
+
 def test_a_repeated_snapshot_day_replaces_only_itself(spark, sessions, out):
     first = snapshots.write_snapshots(sessions, [19_600, 19_700, 19_800], out, [28]).collect()
-    before = TableStore(spark, out).live_folders(snapshots.TABLE)
+    before = file_states(f"{out}/snapshot_day=19600")
     corrected = as_table(spark, [(7, 19_699, [1, 2], 3, 4)], schemas.SESSIONS)
     second = snapshots.write_snapshots(corrected, [19_700, 19_800], out, [28])
 
     untouched = [row for row in first if row.snapshot_day == 19_600]
-    assert len(before) == 3
+    assert len({row.snapshot_day for row in first}) == 3
     assert_same_rows(second, [*untouched, (7, 19_700, 2, 3, 4, 1)])
-    assert TableStore(spark, out).live_folders(snapshots.TABLE)[0] == before[0]
+    assert_plain_table(second, out)
+    assert file_states(f"{out}/snapshot_day=19600") == before
+    kept = pq.read_table(f"{out}/_earlier", partitioning=None)
+    assert kept.num_rows == len(first) - len(untouched)
 
 
 def test_a_backfill_resumes_after_a_half_written_period(spark, sessions, out):
     rows = [(1, 19_700), (1, 19_700), (1, -1), (1, None)]
     anchors = as_table(spark, rows, schemas.EVENTS)
-    assert backfill.backfill(anchors, sessions, out, [7], max_periods=1).count() == 2
-    complete = TableStore(spark, out).live_folders(backfill.TABLE)
+    begun = backfill.backfill(anchors, sessions, out, [7], history_steps=1, back_to_day=0)
+    assert begun.count() == 2
+    complete = file_states(f"{out}/period_no=53")
     with stopped_before_commit():
         backfill.backfill(anchors, sessions, out, [7])
-    assert TableStore(spark, out).notes["complete_periods"] == [53]
+    assert files.list_names(spark, f"{out}/_complete") == ["period_no=53"]
 
     result = backfill.backfill(anchors, sessions.limit(0), out, [7])
     assert_same_rows(result.drop("period_no"), brute_force.features(rows, SESSIONS, ranges=[7]))
     assert_same_rows(result.select("period_no"), [(53,), (53,), (-1,), (None,)])
-    assert TableStore(spark, out).live_folders(backfill.TABLE)[:1] == complete
+    assert_plain_table(result, out)
+    assert file_states(f"{out}/period_no=53") == complete
 
     finished = file_states(out)
     backfill.backfill(anchors, sessions, out, [7])
@@ -66,6 +86,20 @@ def test_a_backfill_resumes_after_a_half_written_period(spark, sessions, out):
         backfill.backfill(anchors, sessions, out, [7], period_days=30)
 
 
+def test_a_backfill_keeps_the_finished_part_of_its_history(spark, anchors, sessions, out):
+    options = {"history_steps": 2, "periods_per_commit": 20}
+    with stopped_before_commit("shard=8"):
+        backfill.backfill(anchors, sessions, out, [7], **options)
+    (history,) = Path(out, "_history").iterdir()
+    finished = {n: file_states(history / f"shard={n}") for n in range(8)}
+
+    result = backfill.backfill(anchors, sessions, out, [7], **options)
+    assert_same_rows(result.drop("period_no"), brute_force.features(ANCHORS, SESSIONS, ranges=[7]))
+    assert any(finished.values())
+    assert {n: file_states(history / f"shard={n}") for n in range(8)} == finished
+    assert set(pq.read_table(history)["cid"].to_pylist()) <= {cid for cid, _ in ANCHORS}
+
+
 def test_appending_anchors_keeps_earlier_results(spark, sessions, out):
     early, both = (as_table(spark, rows, schemas.EVENTS) for rows in ([(1, 19_700)], ANCHORS))
     first = append_new_anchors(early, sessions, out, 1).collect()
@@ -74,7 +108,8 @@ def test_appending_anchors_keeps_earlier_results(spark, sessions, out):
     assert_same_rows(second.where("run_no = 1"), first)
     assert_same_rows(second.select(schemas.ANCHOR_KEY), brute_force.distinct(ANCHORS))
     extended = file_states(out)
-    append_new_anchors(both, sessions, out, 3)
+    unreadable = sessions.where("assert_true(cid IS NULL) IS NULL")
+    assert_same_rows(append_new_anchors(both, unreadable, out, 3), second)
     assert before.items() < extended.items() and file_states(out) == extended
 
 
@@ -82,7 +117,7 @@ def test_deliveries_count_once_across_stops_and_repeats(
     spark, odd_dir, anchors, sessions, deliveries, out
 ):
     def table():
-        return LiveFeatureTable(spark, out, compact_after=2)
+        return LiveFeatureTable(spark, out, compact_after=1)
 
     table().create(anchors, sessions)
     table().add_deliveries(deliveries.where("delivery_id < 60"))
@@ -100,26 +135,48 @@ def test_deliveries_count_once_across_stops_and_repeats(
         table().create(anchors, sessions)
 
 
-def test_a_late_session_rewrites_only_the_periods_it_reaches(spark, out):
+def test_late_sessions_in_every_year_write_only_the_anchors_they_reach(spark, out):
+    anchors = [(cid, day) for cid in range(50) for day in (0, 500, 1000)]
+    known = [(cid, 900, [5, 6], 1, 1) for cid in range(50)]
+    late = [(1, 507, [5], 2, 3), (2, 7, [7], 1, 1), (3, 1007, [6], 1, 1), (4, 1008, [8], 1, 1)]
     table = LiveFeatureTable(spark, out, [7])
-    anchors = as_table(spark, [(1, 0), (1, 500), (1, 1000)], schemas.EVENTS)
-    table.create(anchors, as_table(spark, [(1, 900, [5], 1, 1)], schemas.SESSIONS))
-    before = table.store.live_folders("features")
-    table.add_sessions(as_table(spark, [(1, 507, [5], 2, 3)], schemas.SESSIONS))
-    expected = [(1, 0, 0, 0, 0, 0, False), (1, 500, 1, 2, 3, 1, True), (1, 1000, 1, 3, 4, 2, True)]
-    assert_same_rows(table.read(), expected)
-    assert set(before) & set(table.store.live_folders("features")) == {before[0]}
+    table.create(as_table(spark, anchors, schemas.EVENTS), as_table(spark, known, schemas.SESSIONS))
+    before = file_states(out)
+    table.add_sessions(as_table(spark, late, schemas.SESSIONS))
+
+    expected = brute_force.features(anchors, known + late, ranges=[7])
+    assert_same_rows(table.read().drop("updated"), expected)
+    reached = [(1, 500), (1, 1000), (2, 0), (2, 500), (2, 1000), (3, 1000)]
+    assert_same_rows(table.read().where("updated").select(schemas.ANCHOR_KEY), reached)
+    added = [path for path in file_states(out).keys() - before if path.suffix == ".parquet"]
+    moved_sightings = 2
+    assert sum(pq.read_metadata(path).num_rows for path in added) == len(reached) + moved_sightings
 
 
 def test_rollup_merges_equal_a_rebuild(spark, odd_dir, sessions, deliveries, out):
     rollup.create_rollup(sessions, out)
-    halfway = rollup.merge_deliveries(deliveries.where("delivery_id < 60"), sessions, out).collect()
+    halfway = rollup.merge_deliveries(deliveries.where("delivery_id < 60"), out).collect()
     with stopped_before_commit():
-        rollup.merge_deliveries(deliveries, sessions, out)
-    assert_same_rows(TableStore(spark, out).read(rollup.TABLE).drop("period_no"), halfway)
+        rollup.merge_deliveries(deliveries, out)
+    assert_same_rows(rollup.read_rollup(spark, out), halfway)
 
-    table = rollup.merge_deliveries(deliveries, sessions, out)
+    table = rollup.merge_deliveries(deliveries, out)
     assert_matches_sql(table, MERGED_ROLLUP_SQL, odd_dir)
+    days = defaultdict(list)
+    for row in [*SESSIONS, *{row[0]: row[2:] for row in DELIVERIES}.values()]:
+        days[row[:2]].append(row)
+    rebuilt = [(*key, *brute_force.measures(rows)) for key, rows in days.items() if None not in key]
+    assert_same_rows(table.drop("merge_action"), rebuilt)
     merged = file_states(out)
-    rollup.merge_deliveries(deliveries, sessions, out)
+    rollup.merge_deliveries(deliveries, out)
     assert file_states(out) == merged
+
+
+def test_a_rollup_merge_writes_only_the_days_that_change(spark, out):
+    known = [(1, 10, [5, None], 1, 2), (1, 11, [6], 1, 1), (2, 10, [6], 1, 1)]
+    late = [(1, 99, 1, 10, [5, 6, None], 10, None), (2, 99, 1, 12, None, None, 3)] * 2
+    rollup.create_rollup(as_table(spark, known, schemas.SESSIONS), out)
+    table = rollup.merge_deliveries(as_table(spark, late, schemas.DELIVERIES), out)
+    changed = [(1, 10, 3, 11, 2, 2, "updated"), (1, 12, 0, 0, 3, 1, "inserted")]
+    assert_same_rows(table, [*changed, (1, 11, 1, 1, 1, 1, "kept"), (2, 10, 1, 1, 1, 1, "kept")])
+    assert_same_rows(TableStore(spark, out).read("daily_updates").select(table.columns), changed)
