@@ -1,18 +1,29 @@
 """Live views of session activity."""
 
+import json
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from anchorline.functions.days import day_gap, period_of
-from anchorline.operators.skew import salt
+from anchorline.jobs.spells import SpellTable
+from anchorline.operators.skew import heavy_customers, salt
 from anchorline.operators.timeline import stack
+from anchorline.sources import files
 from anchorline.sources.store import TableStore
+from anchorline.sources.tables import small_table
 from anchorline.streaming.deduplication import first_of_each
 from anchorline.streaming.sinks import append_to_parquet, commit_each_batch
 
 WEEKS_TABLE = "weeks"
 
+# A heavy customer gets enough salts to stay balanced at so many times its usual share of traffic,
+# but no more than it takes to reach nearly every state partition.
+_BURST_FACTOR = 32
+_MOST_SALTS_PER_PARTITION = 4
+
 
 def track_weekly_totals(
     sessions: DataFrame, output_path: str, interval: str | None = None
@@ -46,22 +57,36 @@ def track_weekly_totals(
     return commit_each_batch(weeks, store, publish, interval, output_mode="complete")
 
 
+def track_spells(
+    sessions: DataFrame, output_path: str, max_pause: int = 28, interval: str | None = None
+) -> StreamingQuery:
+    """Keep a `SpellTable` current with a stream of sessions."""
+    table = SpellTable(sessions.sparkSession, output_path, max_pause)
+    return commit_each_batch(sessions, table.store, table.add_sessions, interval)
+
+
 def match_sessions_to_anchors(
     anchors: DataFrame,
     sessions: DataFrame,
+    past_sessions: DataFrame,
     output_path: str,
     max_gap: int = 15,
     near_gap: int = 5,
-    salts: int = 4,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append a row for each session on an anchor's day or up to `max_gap` days after it.
 
     Both inputs are streams, and either side of a pair may come first. The join key is the customer,
-    a stretch of days and a salt, so a row is compared only with its neighbours in time, and a heavy
-    customer's current traffic goes to `salts` tasks. Each anchor is kept once per salt. `max_gap`
-    and `salts` shape the state, so they cannot change once the folder has a checkpoint.
+    a stretch of days and a salt, so a row is compared only with its neighbours in time.
+
+    A customer who is heavy in the table `past_sessions` gets salts in proportion to its share there
+    and to the state partitions, and its anchors are kept once per salt. Everyone else has one salt.
+    The salts and `max_gap` shape the state, so both are fixed at the first start.
     """
+    salts = F.broadcast(_salt_counts(past_sessions, f"{output_path}/_salts.json"))
+    anchors, sessions = (
+        rows.join(salts, "cid", "left").fillna({"salts": 1}) for rows in (anchors, sessions)
+    )
     stretch_days = 4 * (max_gap + 1)
     eventdate = F.col("eventdate").cast("long")
     stretches = F.sequence(
@@ -69,8 +94,8 @@ def match_sessions_to_anchors(
     )
     keyed_anchors = (
         anchors.where("cid IS NOT NULL AND eventdate IS NOT NULL")
-        .select("cid", "eventdate", F.explode(stretches).alias("stretch"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+        .select("cid", "eventdate", F.explode(stretches).alias("stretch"), "salt")
     )
     keyed_sessions = sessions.where("cid IS NOT NULL AND sessiondate IS NOT NULL").select(
         "cid",
@@ -78,7 +103,7 @@ def match_sessions_to_anchors(
         "pagecount",
         "viewcount",
         period_of(F.col("sessiondate"), stretch_days).alias("stretch"),
-        salt(sessions, F.lit(salts)).alias("salt"),
+        salt(sessions, F.col("salts")).alias("salt"),
     )
     gap = day_gap("sessiondate", "eventdate")
     pairs = (
@@ -95,3 +120,18 @@ def match_sessions_to_anchors(
         )
     )
     return append_to_parquet(pairs, output_path, interval)
+
+
+def _salt_counts(past_sessions: DataFrame, path: str) -> DataFrame:
+    """`cid` and `salts` of the heavy customers, worked out once and then kept in `path`."""
+    spark = past_sessions.sparkSession
+    if not files.exists(spark, path):
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = past_sessions.count()
+        per_partition = {
+            cid: min(_BURST_FACTOR * load / rows, _MOST_SALTS_PER_PARTITION)
+            for cid, load in heavy_customers(past_sessions.select("cid"))
+        }
+        counts = [(cid, math.ceil(salts * partitions)) for cid, salts in per_partition.items()]
+        files.publish_text(spark, path, json.dumps(counts))
+    return small_table(spark, json.loads(files.read_text(spark, path)), "cid bigint, salts int")

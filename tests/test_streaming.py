@@ -7,8 +7,10 @@ import pytest
 
 from anchorline.jobs.history_store import write_history
 from anchorline.jobs.live_features import LiveFeatureTable
+from anchorline.jobs.spells import SpellTable
 from anchorline.sources.store import TableStore
 from anchorline.sources.tables import TABLE_SCHEMAS
+from anchorline.sources.workspace import settings
 from anchorline.streaming import activity, features, ingest
 from tests import brute_force
 from tests.brute_force import SESSION_FIELDS
@@ -87,7 +89,7 @@ def test_anchors_have_zeros_before_any_session_arrives(spark, inbox, anchors, ou
 def test_arriving_anchors_are_served(spark, inbox, sessions, tmp_path, out):
     feed, history = inbox("anchor_events"), write_history(sessions, str(tmp_path / "history"))
     run_with_a_crash(lambda: features.serve_arriving_anchors(feed.stream, history, out), out, feed)
-    served = TableStore(spark, out).read(features.SERVED_TABLE)
+    served = spark.read.parquet(out).drop("batch_id")
     assert_same_rows(served, brute_force.features(ANCHORS, SESSIONS))
 
 
@@ -105,10 +107,14 @@ def test_weekly_totals_take_in_late_rows(spark, inbox, out):
     assert_same_rows(TableStore(spark, out).read(activity.WEEKS_TABLE), expected)
 
 
-def test_pairs_form_whichever_side_comes_first(spark, inbox, out):
+def test_pairs_form_whichever_side_comes_first(spark, inbox, sessions, skewed, out):
     feeds = inbox("anchor_events"), inbox("customer_sessions")
     streams = [feed.stream for feed in feeds]
-    run_with_a_crash(lambda: activity.match_sessions_to_anchors(*streams, out), out, *feeds)
+    # Only the first start knows who is heavy, so the restarts must keep to its salts.
+    pasts = iter([sessions, sessions.limit(0), sessions.limit(0)])
+    run_with_a_crash(
+        lambda: activity.match_sessions_to_anchors(*streams, next(pasts), out), out, *feeds
+    )
     expected = [
         (*anchor, day, day - anchor[1], day - anchor[1] <= 5, pages, views)
         for anchor in ANCHORS
@@ -117,6 +123,43 @@ def test_pairs_form_whichever_side_comes_first(spark, inbox, out):
     assert_same_rows(spark.read.parquet(out), expected)
 
 
+@pytest.mark.parametrize("partitions", [3, 12])
+def test_a_burst_spreads_with_the_partitions(spark, inbox, sessions, skewed, out, partitions):
+    anchors, burst = inbox("anchor_events"), inbox("customer_sessions")
+    rows = [(1, 19_700, None, pages, 1) for pages in range(1200)]
+    write_rows(burst.table, rows, burst.folder / "burst")
+    write_rows(anchors.table, [(cid, 19_690) for cid in (1, 10, 11, 12)], anchors.folder / "all")
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        query = activity.match_sessions_to_anchors(anchors.stream, burst.stream, sessions, out)
+        query.awaitTermination()
+
+    per_task = spark.read.parquet(out).groupBy("_metadata.file_name").count().collect()
+    assert sum(pairs for _, pairs in per_task) == len(rows)
+    assert max(pairs for _, pairs in per_task) < 2.5 * len(rows) / partitions
+    stored_anchors = query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] - len(rows)
+    assert stored_anchors == 4 * partitions + 3
+
+
+def test_late_rows_start_extend_and_join_spells(spark, inbox, out):
+    feed = inbox("customer_sessions")
+    assert SpellTable(spark, out, 9).read().collect() == []
+    run_with_a_crash(lambda: activity.track_spells(feed.stream, out, max_pause=9), out, feed)
+    spells = []
+    for row in sorted((row for row in SESSIONS if None not in row[:2]), key=lambda row: row[:2]):
+        last = spells[-1][1][-1] if spells else (None, None)
+        away = row[1] - last[1] if row[0] == last[0] else None
+        if away is None or away > 9:
+            spells.append((away, []))
+        spells[-1][1].append(row)
+    expected = []
+    for away, rows in spells:
+        days, (_, pages, views, count) = {row[1] for row in rows}, brute_force.measures(rows)
+        expected.append((rows[0][0], min(days), max(days), len(days), count, pages, views, away))
+    assert_same_rows(SpellTable(spark, out, 9).read(), expected)
+    with pytest.raises(ValueError, match="max_pause=9"):
+        SpellTable(spark, out)
+
+
 def test_with_an_interval_a_job_keeps_running(spark, inbox, out):
     feed = inbox("late_sessions")
     query = ingest.keep_each_delivery_once(feed.stream, out, interval="100 milliseconds")
