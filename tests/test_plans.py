@@ -2,7 +2,7 @@
 
 import pytest
 
-from anchorline.plans import customers, features, formats, gaps, statistics, stored_tables
+from anchorline.plans import customers, effects, features, formats, gaps, statistics, stored_tables
 from tests.support import assert_matches_sql, sample_dir
 
 STATED_PLANS = [
@@ -29,6 +29,8 @@ STATED_PLANS = [
     (gaps.gap_profile, gaps.GAP_PROFILE_SQL),
     (gaps.anchor_recency, gaps.ANCHOR_RECENCY_SQL),
     (gaps.leakage_audit, gaps.LEAKAGE_AUDIT_SQL),
+    (effects.session_attribution, effects.SESSION_ATTRIBUTION_SQL),
+    (effects.effect_against_controls, effects.EFFECT_AGAINST_CONTROLS_SQL),
     (customers.customer_totals, customers.CUSTOMER_TOTALS_SQL),
     (customers.session_id_spans, customers.SESSION_ID_SPANS_SQL),
     (customers.session_history, customers.SESSION_HISTORY_SQL),
