@@ -50,11 +50,7 @@ def fit_logistic(
     if the others have both outcomes. `examples` is read once per pass, so it should be stored.
     """
     names = list(dict.fromkeys(name for candidate in candidates for name in candidate.names))
-    points = examples.where(F.col(label).isin(0, 1)).select(
-        F.col(label).cast("double").alias("outcome"),
-        (F.lit(0) if fold is None else fold).alias("fold"),
-        *names,
-    )
+    points = _points(examples, label, F.lit(0) if fold is None else fold, names)
     present = points.select("fold", "outcome").distinct().collect()
     held_out = [
         number
@@ -64,15 +60,39 @@ def fit_logistic(
     if not held_out:
         return None
 
-    searches = [[_Search(c, names, number) for number in held_out] for c in candidates]
+    searches = [[_Search(c, names, [number]) for number in held_out] for c in candidates]
     _run(points, [search for group in searches for search in group])
     return [Fit(whole.model(), _validation_loss(folds)) for whole, *folds in searches]
 
 
+def fit_up_to(
+    examples: DataFrame, label: str, candidate: Candidate, column: str, limits: Sequence[int]
+) -> list[LinearModel]:
+    """For each of the ascending `limits`, a model of the rows whose `column` is at most that.
+
+    The rows up to each limit must have both outcomes. All models share their passes.
+    """
+    if not limits:
+        return []
+    exceeded = F.size(F.filter(F.lit(list(limits)), lambda limit: limit < F.col(column)))
+    names = list(candidate.names)
+    points = _points(examples.where(F.col(column) <= limits[-1]), label, exceeded, names)
+    folds = list(range(len(limits)))
+    searches = [_Search(candidate, names, folds[fold + 1 :]) for fold in folds]
+    _run(points, searches)
+    return [search.model() for search in searches]
+
+
+def _points(examples: DataFrame, label: str, fold: Column, names: list[str]) -> DataFrame:
+    return examples.where(F.col(label).isin(0, 1)).select(
+        F.col(label).cast("double").alias("outcome"), fold.alias("fold"), *names
+    )
+
+
 class _Search:
-    """Newton's method for one candidate and held-out fold. The last weight is the intercept."""
+    """Newton's method for a candidate without some folds. The last weight is the intercept."""
 
-    def __init__(self, candidate: Candidate, all_names: list[str], held_out: int):
+    def __init__(self, candidate: Candidate, all_names: list[str], held_out: list[int]):
         self.candidate = candidate
         self.held_out = held_out
         self.columns = [*map(all_names.index, candidate.names), len(all_names)]
@@ -133,7 +153,7 @@ def _sum_derivatives(points: DataFrame, searches: list[_Search]) -> list[np.ndar
             inputs = np.column_stack([*values, np.ones(len(outcome))])
             parts = []
             for columns, weights, held_out in states:
-                x, trains = inputs[:, columns], fold != held_out
+                x, trains = inputs[:, columns], ~np.isin(fold, held_out)
                 output = x @ weights
                 loss = np.logaddexp(0, output) - outcome * output
                 chance = np.exp(-np.logaddexp(0, -output))

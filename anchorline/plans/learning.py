@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from anchorline.models import conversion
+from anchorline.models.backtest import backtest
 from anchorline.models.segments import segment
 from anchorline.models.views import forecast_views
 from anchorline.operators.features import features_at
@@ -14,6 +15,9 @@ from anchorline.plans.inputs import (
 )
 from anchorline.sources.workspace import new_folder
 
+QUARTER_DAYS = 92
+RETRAINING_DAYS = tuple(range(19_264, 19_909, QUARTER_DAYS))
+
 
 def conversion_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's chance of conversion, by a stored logistic model of the earlier anchors."""
@@ -27,6 +31,11 @@ def tuned_conversion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.tune_and_score(*labels_and_sessions(spark, data_dir), folder, LAST_EARLY_DAY)
 
 
+def conversion_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter by quarter, whether a retrained model would have beaten the plain conversion rate."""
+    return backtest(*labels_and_sessions(spark, data_dir), RETRAINING_DAYS, QUARTER_DAYS)
+
+
 def range_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search for a few day ranges that predict conversion about as well as many."""
     return conversion.select_ranges(*labels_and_sessions(spark, data_dir), LAST_EARLY_DAY)
