@@ -27,6 +27,7 @@ _BUCKETS = 1 << _BUCKET_BITS
 _LENGTH_CLASSES = _BUCKET_BITS + 2
 _COSINE_STEPS = 100
 _FEWEST_TEXTS_PER_FLOOR = 20
+_FEWEST_TEXTS_PER_CENTROID = 10
 _KMEANS_PASSES = 10
 
 
@@ -204,9 +205,9 @@ def _spherical_kmeans(vectors: _Vectors, clusters: int) -> np.ndarray:
 def _calibrate(
     model: LanguageModel, labelled: DataFrame, outlier_share: float, slack: float
 ) -> LanguageModel:
-    """Set the floors, and drop centroids that mostly attract other languages' texts.
+    """Set the floors, and drop centroids that attract hardly more of their own texts than others.
 
-    Such a centroid is a cluster of wrongly labelled texts. A language's best one always stays.
+    Such a centroid is a cluster of odd or wrongly labelled texts. A language's best one stays.
     """
 
     def place(texts: pa.Array) -> dict:
@@ -222,7 +223,7 @@ def _calibrate(
 
     wrong, right = counts
     lead = (right - wrong).sum(axis=(1, 2))
-    kept, floors = lead >= 0, model.floors.copy()
+    kept, floors = lead >= _FEWEST_TEXTS_PER_CENTROID, model.floors.copy()
     for language in set(model.languages):
         own = np.flatnonzero(model.languages == language)
         kept[own[lead[own].argmax()]] = True
@@ -231,12 +232,17 @@ def _calibrate(
 
 
 def _low_cosines(histograms: np.ndarray, share: float) -> np.ndarray:
-    """A quantile per length class. A thin class adds shorter texts, whose cosines are lower."""
-    quantiles = np.zeros(len(histograms))
-    for length in range(len(histograms)):
+    """A quantile per length class. A thin class adds shorter texts, whose cosines are lower.
+
+    Where even those are too few, half the n-grams are taken to cost a factor of the root of two.
+    """
+    enough = np.clip(histograms.sum(), 1, _FEWEST_TEXTS_PER_FLOOR)
+    quantiles = np.zeros(len(histograms) + 1)
+    for length in reversed(range(len(histograms))):
+        quantiles[length] = quantiles[length + 1] / np.sqrt(2)
         for pooled in np.cumsum(histograms[length::-1], axis=0):
-            if pooled.sum() >= _FEWEST_TEXTS_PER_FLOOR:
+            if pooled.sum() >= enough:
                 step = np.searchsorted(np.cumsum(pooled), share * pooled.sum(), "right")
                 quantiles[length] = step / _COSINE_STEPS
                 break
-    return quantiles
+    return quantiles[:-1]
