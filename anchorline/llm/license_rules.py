@@ -74,6 +74,7 @@ _BY = r"\b(?:cc by|creative commons (?:attribution|by))"
 _NC = r" (?:nc|non ?commercial)"
 _SA = r" (?:sa|share ?alike)"
 _ND = r" (?:nd|no ?deriv\w*)"
+_NOT_QUALIFIED = r"(?<!affero |lesser |library )"
 _CC_VERSIONS = "4.0 3.0 2.5 2.0"
 
 # Licences that are granted by name: SPDX family, category, versions, and how the name is written.
@@ -81,7 +82,7 @@ _CC_VERSIONS = "4.0 3.0 2.5 2.0"
 FAMILIES = (
     ("AGPL", "copyleft", "3.0", r"\b(?:affero general public license|agpl)"),
     ("LGPL", "weak-copyleft", "3.0 2.1 2.0", r"\b(?:(?:lesser|library) general public|lgpl)"),
-    ("GPL", "copyleft", "3.0 2.0", r"(?<!affero |lesser |library )\b(?:general public license|gpl)"),
+    ("GPL", "copyleft", "3.0 2.0", _NOT_QUALIFIED + r"\b(?:general public license|gpl)"),
     ("GFDL", "copyleft", "1.3 1.2", r"\b(?:free documentation license|gfdl)"),
     ("MPL", "weak-copyleft", "2.0 1.1", r"\b(?:mozilla public license|mpl)"),
     ("EPL", "weak-copyleft", "2.0 1.0", r"\b(?:eclipse public license|epl)"),

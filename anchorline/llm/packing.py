@@ -114,7 +114,7 @@ def pack_pieces(
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Per sequence: its `ids`, and its pieces' `lengths` for masking attention across them."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
-    sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces"))
+    sequences = placed.dropna(subset="offset").groupBy("sequence_id").agg(pieces.alias("pieces"))
     return sequences.select(
         "sequence_id",
         F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
