@@ -36,6 +36,7 @@ MISSING_URL = "about:invalid"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _VISIBLE_ASCII = "".join(map(chr, range(0x21, 0x7F)))
 _BLANK_LINE = b"\r\n\r\n"
+_STORED_BYTES_PER_TASK = 32 << 20
 _RECORD_FIELDS = (
     "page_id long, url string, date string, record_type string, payload binary,"
     " payload_bytes long, payload_digest string, refers_to long"
@@ -112,7 +113,8 @@ def read_records(entries: DataFrame, path: str) -> DataFrame:
     a null `payload`, and the `page_id` of its response in `refers_to`. A response that does not
     match its digest fails the read.
     """
-    folder = full_uri(entries.sparkSession, f"{path}/warc")
+    spark = entries.sparkSession
+    folder = full_uri(spark, f"{path}/warc")
     schema = StructType.fromDDL(_RECORD_FIELDS)
     arrow_schema = to_arrow_schema(schema)
 
@@ -127,8 +129,12 @@ def read_records(entries: DataFrame, path: str) -> DataFrame:
             for rows in slices(batch["length"].to_numpy(), SLICE_BYTES):
                 yield pa.RecordBatch.from_pylist(list(fetch(batch[rows].to_pylist())), arrow_schema)
 
-    places = entries.select("filename", "offset", "length").repartitionByRange("filename", "offset")
-    return places.sortWithinPartitions("filename", "offset").mapInArrow(read, schema)
+    # Spark would size the tasks by the entries, which are tiny beside the records they stand for.
+    places = entries.select("filename", "offset", "length")
+    stored_bytes = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(stored_bytes // _STORED_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    stretches = places.repartitionByRange(tasks, "filename", "offset")
+    return stretches.sortWithinPartitions("filename", "offset").mapInArrow(read, schema)
 
 
 def _capture(id_col: str, url_col: str, time_col: str | None) -> Column:
