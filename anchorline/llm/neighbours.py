@@ -84,10 +84,11 @@ def build_forest(
         cells = {name: [array.tobytes()] for name, array in arrays.items()}
         return pa.table({"shard": members["shard"][:1], **cells})
 
-    schema = ", ".join(["shard long", *(f"`{name}` binary" for name in _Shard._fields)])
+    schema = ", ".join(["shard int", *(f"`{name}` binary" for name in _Shard._fields)])
     shards = (
         _one_per_id(usable, dimensions)
-        .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shard_count)))
+        .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shard_count)).cast("int"))
+        .repartitionById(shard_count, "shard")
         .groupBy("shard")
         .applyInArrow(build_shard, schema)
     )
@@ -203,7 +204,7 @@ def _visit_shards(
         F.collect_list(F.struct("id", "vector")).alias("queries")
     )
     visits = forest.shards.selectExpr("*", f"explode(sequence(0L, {block_count - 1})) block").join(
-        blocks.selectExpr("*", f"explode(sequence(0L, {forest.shard_count - 1})) shard"),
+        blocks.selectExpr("*", f"explode(sequence(0, {forest.shard_count - 1})) shard"),
         ["shard", "block"],
     )
 
