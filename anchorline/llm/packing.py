@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from anchorline.llm.columns import unpack_row, whole_row
 from anchorline.llm.tokenizer import ID_TYPE, Encoding, encode_documents
@@ -54,11 +53,10 @@ def cut_documents(
     the end of a document always comes with a full context. A null text is the end id alone, and
     every row is a document, whether its id is null or repeated. An empty table gives no pieces.
     """
-    rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
     width = ID_TYPE.itemsize
     stops = f"sequence((total - 1) % {capacity} + 1, total, {capacity})"
     pieces = (
-        encode_documents(rows, encoding)
+        encode_documents(docs, encoding, id_col, text_col)
         .selectExpr("key", "ids", f"length(ids) DIV {width} AS total")
         .selectExpr("key", "ids", f"posexplode({stops}) AS (piece, stop)")
     )
@@ -91,24 +89,22 @@ def pack_pieces(
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumn("tokens", F.sum("length").over(whole_group))
 
-    def place_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def place(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current, packer = None, None
         for batch in batches:
             places = []
-            for group, tokens, size in zip(*batch.drop_columns("row").to_pydict().values()):
+            for group, tokens, size in zip(*(column.to_pylist() for column in batch)):
                 if group != current:
                     current, packer = group, SumOfSquares(capacity, tokens or 0, group << 32)
                 places.append(packer.place(size) if size else (None, None))
-            ids, offsets = (pa.array(column, pa.int64()) for column in zip(*places))
-            yield pa.record_batch({"row": batch["row"], "sequence_id": ids, "offset": offsets})
-
-    schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    placed = (
-        rows.sortWithinPartitions("group", F.desc("length"), "key")
-        .select("row", "group", "tokens", "length")
-        .mapInArrow(place_pieces, schema)
+            yield pa.array(places, pa.struct(dict.fromkeys(["sequence_id", "offset"], pa.int64())))
+
+    # Only the lengths go to Python. A place depends on the rows before, so the sort has to stay.
+    placed = rows.sortWithinPartitions("group", F.desc("length"), "key").select(
+        "row", place.asNondeterministic()("group", "tokens", "length").alias("place")
     )
-    return unpack_row(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    return unpack_row(placed, sequence_id=F.col("place.sequence_id"), offset=F.col("place.offset"))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Token ids of whole texts, by a tokenizer file of the `tokenizers` library."""
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from types import SimpleNamespace
 
@@ -8,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from anchorline.llm.columns import add_text_columns, text_slices
+from anchorline.llm.columns import slices, text_slices, whole_text
 
 ID_TYPE = np.dtype("<u4")
 ENCODING_BYTES = 8 << 20
@@ -87,17 +90,24 @@ class Encoder:
         return ids.take(places)
 
 
-def encode_documents(docs: DataFrame, encoding: Encoding, text_col: str = "text") -> DataFrame:
-    """Add `ids`: each whole text's ids as little-endian unsigned 32-bit integers.
+def encode_documents(
+    docs: DataFrame, encoding: Encoding, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Each row's id as `key`, and its whole text's `ids` as little-endian unsigned 32-bit integers.
 
     A null text counts as empty, and so is the end id alone.
     """
     encoder = Encoder(docs.sparkSession, encoding)
 
-    def encode(texts: pa.Array) -> dict:
-        return {"ids": id_bytes(*encoder.encode(texts))}
+    # Ids take more room than their text, so they are handed on portion by portion.
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(pc.binary_length(batch["text"]).to_numpy(), ENCODING_BYTES):
+                ids = id_bytes(*encoder.encode(batch["text"][rows]))
+                yield pa.record_batch({"key": batch["key"][rows], "ids": ids})
 
-    return add_text_columns(docs, text_col, encode, "ids binary", ENCODING_BYTES)
+    texts = docs.select(F.col(id_col).alias("key"), whole_text(text_col).alias("text"))
+    return texts.mapInArrow(encode, StructType([texts.schema["key"]]).add("ids", "binary"))
 
 
 def id_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
