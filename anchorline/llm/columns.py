@@ -5,11 +5,13 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
@@ -21,6 +23,15 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Send Python a few megabytes of rows at a time, unless the session names a size itself.
+
+    Spark's default suits short rows. A batch of long texts is held several times outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of rows whose sizes add up to at most `limit`. A larger row stands alone."""
     before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -42,6 +53,7 @@ def add_text_columns(
     docs: DataFrame, text_col: str, kernel: TextKernel, schema: str, max_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Add the columns of `schema`, which `kernel` computes by name from a portion of texts."""
+    keep_batches_small(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_struct = to_arrow_type(struct)
 

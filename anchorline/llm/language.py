@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anchorline.llm.columns import add_text_columns, text_slices, whole_text
+from anchorline.llm.columns import add_text_columns, keep_batches_small, text_slices, whole_text
 from anchorline.llm.sampling import sample_per_class
 from anchorline.llm.words import SPACE, fold_letters
 
@@ -156,6 +156,7 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(totals)
         yield pa.record_batch({"bucket": seen, "texts": totals[seen]})
 
+    keep_batches_small(labelled.sparkSession)
     by_task = labelled.select("text").mapInArrow(count_texts, "bucket long, texts long")
     found = by_task.groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow()
     texts = np.zeros(_BUCKETS + 1)

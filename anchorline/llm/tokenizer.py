@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from anchorline.llm.columns import slices, text_slices, whole_text
+from anchorline.llm.columns import keep_batches_small, slices, text_slices, whole_text
 
 ID_TYPE = np.dtype("<u4")
-ENCODING_BYTES = 8 << 20
+ENCODING_BYTES = 6 << 20
 
 _ID_LISTS = pa.list_(pa.uint32())
+_KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": _ID_LISTS})
 _MEMO_BYTES = 48 << 20
 # First bytes of the characters that are surely no white space. C2 and E1 to E3 begin the UTF-8 of
 # U+0085, U+00A0, U+1680, U+2000 to U+205F and U+3000.
@@ -45,6 +46,7 @@ class Encoder:
     """An `Encoding` that is ready for use in tasks. Only its creator reads the tokenizer file."""
 
     def __init__(self, spark: SparkSession, encoding: Encoding):
+        keep_batches_small(spark)
         tokenizer = Tokenizer.from_file(encoding.tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -56,8 +58,7 @@ class Encoder:
         self.encoding = encoding
         self.largest_id = max(encoding.end_id, *tokenizer.get_vocab().values())
         # A Python worker keeps a broadcast value between tasks, and with it the words it has seen.
-        nothing_known = pa.array([], pa.string()), pa.array([], _ID_LISTS)
-        memo = SimpleNamespace(tokenizer=tokenizer, known=nothing_known)
+        memo = SimpleNamespace(tokenizer=tokenizer, known=_KNOWN_WORDS.empty_table())
         self._memo = spark.sparkContext.broadcast(memo)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,17 +78,17 @@ class Encoder:
 
     def _encode_distinct(self, words: pa.Array) -> pa.Array:
         memo = self._memo.value
-        known_words, known_ids = memo.known
-        places = np.full(len(words), -1)
-        matches = pc.index_in(known_words, words)
-        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
-        new = places < 0
-        places[new] = len(known_words) + np.arange(new.sum())
-        new_words = words.filter(new)
-        ids = pa.concat_arrays([known_ids, _encode(memo.tokenizer, new_words)])
-        if known_words.nbytes + known_ids.nbytes < _MEMO_BYTES:
-            memo.known = pa.concat_arrays([known_words, new_words]), ids
-        return ids.take(places)
+        matches = pc.index_in(memo.known["word"], words)
+        remembered = matches.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), remembered)
+        new_words = words.take(new)
+        learnt = pa.table({"word": new_words, "ids": _encode(memo.tokenizer, new_words)})
+        ids = memo.known["ids"].filter(matches.is_valid()).chunks + learnt["ids"].chunks
+        if len(new) and memo.known.get_total_buffer_size() < _MEMO_BYTES:
+            memo.known = pa.concat_tables([memo.known, learnt])
+        places = np.empty(len(words), np.intp)
+        places[np.concatenate([remembered, new])] = np.arange(len(words))
+        return pa.chunked_array(ids, _ID_LISTS).combine_chunks().take(places)
 
 
 def encode_documents(

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anchorline.llm.columns import add_text_columns, text_slices, whole_text
+from anchorline.llm.columns import add_text_columns, keep_batches_small, text_slices, whole_text
 from anchorline.llm.sampling import sample_per_class
 from anchorline.llm.words import SPACE, Words, fold_letters, split_words
 from anchorline.operators.lanes import spread_join
@@ -239,6 +239,7 @@ def _term_counts(examples: DataFrame) -> DataFrame:
                     cells = pa.repeat(cell, len(uses))
                     yield pa.record_batch({"word": vocabulary, "cell": cells, "uses": uses})
 
+    keep_batches_small(examples.sparkSession)
     names = [f"{label}_{fold}" for fold in _FOLDS for label in ("clean", "toxic")]
     by_word = (
         examples.selectExpr("text", "2 * fold + toxic AS cell")

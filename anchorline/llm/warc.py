@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from anchorline.llm.capture_index import ENTRY_FIELDS, merge_runs, read_index, write_runs
-from anchorline.llm.columns import SLICE_BYTES, slices
+from anchorline.llm.columns import SLICE_BYTES, keep_batches_small, slices
 from anchorline.llm.storage import create_file, create_folder, full_uri, open_file
 from anchorline.operators.lanes import look_up
 from anchorline.sources.files import require_absent
@@ -64,6 +64,7 @@ def write_archive(
     they are not visible ASCII. An empty table gives an archive without files.
     """
     spark = pages.sparkSession
+    keep_batches_small(spark)
     require_absent(spark, path)
     folder = create_folder(spark, f"{path}/warc")
     entry_schema = StructType.fromDDL(f"timestamp string, {ENTRY_FIELDS}")
