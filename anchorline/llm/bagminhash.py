@@ -16,7 +16,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+from anchorline.llm.columns import add_text_columns
 from anchorline.llm.words import count_up, scramble, split_words, window_hashes, word_hashes
 
 # A point descends at most this many steps of the hierarchy, which rounds counts above 131,072.
@@ -45,6 +47,16 @@ class Banding(NamedTuple):
         return cls(math.ceil(math.log(miss_chance, band_misses)), rows)
 
 
+def add_bands(docs: DataFrame, banding: Banding, shingle_words: int, seed: int) -> DataFrame:
+    """Add `bands`: a key for each band of the signature of the whole `text`."""
+
+    def sign(texts: pa.Array) -> dict:
+        keys = band_keys(shingle_bags(texts, shingle_words), banding, seed)
+        return {"bands": pa.FixedSizeListArray.from_arrays(keys.reshape(-1), banding.bands)}
+
+    return add_text_columns(docs, "text", sign, "bands array<long>")
+
+
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """Shingles of `width` lower-case words. A shorter text is one shingle, padded with blanks."""
     words = split_words(pc.utf8_lower(texts))

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from anchorline.llm.bagminhash import Banding, band_keys, occurrence_sets, shingle_bags
+from anchorline.llm.bagminhash import Banding, add_bands, occurrence_sets, shingle_bags
 from anchorline.llm.columns import add_text_columns, unpack_row, whole_row, whole_text
 from anchorline.operators.components import connected_components
 from anchorline.operators.lanes import look_up, spread_join, with_group_totals
@@ -97,13 +97,8 @@ def _with_classes(docs: DataFrame, similarity: Similarity, id_col: str, text_col
 def _variants(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per distinct text, numbered as `node`. Texts are signed where they are read."""
     banding = Banding.for_threshold(similarity.threshold, similarity.miss_chance)
-
-    def sign(portion: pa.Array) -> dict:
-        keys = band_keys(shingle_bags(portion, similarity.shingle_words), banding, similarity.seed)
-        return {"bands": pa.FixedSizeListArray.from_arrays(keys.reshape(-1), banding.bands)}
-
     return (
-        add_text_columns(texts, "text", sign, "bands array<long>")
+        add_bands(texts, banding, similarity.shingle_words, similarity.seed)
         .groupBy("fingerprint", "bands")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())

@@ -20,16 +20,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from anchorline.llm.bagminhash import Banding, add_bands
 from anchorline.llm.columns import add_text_columns, keep_batches_small, text_slices, whole_text
 from anchorline.llm.sampling import sample_per_class
 from anchorline.llm.words import SPACE, Words, fold_letters, split_words
 from anchorline.operators.lanes import spread_join
-from anchorline.sources.workspace import temporary
+from anchorline.sources.workspace import scratch
 
 # A word also counts for its first letters, so that unseen forms of a toxic word are recognised.
 STEM_LENGTHS = (4, 5, 6, 7, 9)
 
 _FOLDS = (0, 1)
+# Texts that share a band of this short signature are one family: nine in ten at similarity 0.5.
+_FAMILY_BANDING = Banding(bands=8, rows=2)
 _COUNTING_BYTES = 4 << 20
 # Exact log-odds decay at rate 1. That value weighs as much as this many observed segments.
 _THEORY_WEIGHT = 10
@@ -89,10 +92,10 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents whose id `labels` marks 0 or 1; if it says both, 1 holds.
 
-    Words are counted in at most `examples_per_class` documents of each label, copies once. The
-    lexicon keeps the `max_terms` most significant terms of at least `min_log_odds`. The law and the
-    curve are fitted on all labelled documents, each scanned with a lexicon that has not seen it.
-    Without toxic examples, every text scores below one half.
+    Words are counted in at most `examples_per_class` documents of each label, and in only one of
+    a family of exact or near copies. The lexicon keeps the `max_terms` most significant terms of at
+    least `min_log_odds`. The law and the curve are fitted on all labelled documents, each scanned
+    with a lexicon that has not seen it. Without toxic examples, every text scores below one half.
     """
     marks = (
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
@@ -101,11 +104,14 @@ def fit_toxicity_model(
         .agg(F.max("toxic").alias("toxic"))
     )
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
-    texts = texts.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(len(_FOLDS))))
+    texts = texts.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+    texts = texts.withColumn("fold", F.pmod("draw", F.lit(len(_FOLDS))))
 
     chosen = F.broadcast(sample_per_class(marks, "toxic", examples_per_class, seed))
-    examples = texts.join(chosen, "id").select("text", "toxic", "fold").distinct()
-    with temporary(_term_counts(examples), "term-counts") as counts:
+    with scratch("toxic-terms") as stored:
+        heads = F.broadcast(stored(_family_heads(texts.join(chosen, "id"), seed)))
+        examples = texts.join(heads, "draw").select("text", "toxic", "fold").distinct()
+        counts = stored(_term_counts(examples))
 
         def lexicon_of(folds: Iterable[int]) -> Lexicon:
             return _select_terms(counts, list(folds), prior_count, min_log_odds, max_terms)
@@ -117,10 +123,8 @@ def fit_toxicity_model(
         ]
 
     scanned = reduce(DataFrame.union, scans).select("id", "n_words", "passages")
-    with (
-        temporary(scanned, "segments") as segments,
-        temporary(spread_join(segments, marks, ["id"], "n_words"), "segments") as labelled,
-    ):
+    with scratch("segments") as stored:
+        labelled = stored(spread_join(stored(scanned), marks, ["id"], "n_words"))
         law = _fit_law(labelled.where("toxic = 0"), min_log_odds)
         return ToxicityModel(lexicon, law, *_fit_curve(labelled, law))
 
@@ -221,6 +225,23 @@ def _segments(scores: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[
     ]
 
 
+def _family_heads(examples: DataFrame, seed: int) -> DataFrame:
+    """`draw` and `toxic` of the examples that come first in each of their bands.
+
+    If all near copies of a toxic text were counted, its harmless words would look toxic too.
+    """
+    return (
+        add_bands(examples, _FAMILY_BANDING, shingle_words=5, seed=seed)
+        .select("draw", "toxic", F.explode("bands").alias("band"))
+        .groupBy("band", "toxic")
+        .agg(F.min("draw").alias("draw"))
+        .groupBy("draw", "toxic")
+        .count()
+        .where(F.col("count") == _FAMILY_BANDING.bands)
+        .drop("count")
+    )
+
+
 def _term_counts(examples: DataFrame) -> DataFrame:
     """Per word or stem, its toxic and clean uses in each fold. A text uses each word once.
 

@@ -26,8 +26,10 @@ def example(number: int) -> tuple[int, str]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = documents(spark, [*map(example, range(400)), *ODD_ROWS])
-    labels = [(n, int(n % 5 == 0)) for n in range(400)]
+    """A third of the examples are near copies of one toxic text."""
+    copies = [(n, f"{example(50)[1]} {prose(n, 3)}") for n in range(400, 600)]
+    docs = documents(spark, [*map(example, range(400)), *copies, *ODD_ROWS])
+    labels = [(n, int(n % 5 == 0 or n >= 400)) for n in range(600)]
     labels += [(0, 1), (5, 0), (None, 1), (1, None), (2, 7), (9000, 0), (9001, 0), (777, 1)]
     return fit_toxicity_model(with_clashes(docs), with_clashes(small_table(spark, labels, LABELS)))
 
