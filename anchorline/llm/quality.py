@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from anchorline.llm.columns import add_text_columns
 from anchorline.llm.isolation import IsolationForest
+from anchorline.llm.sampling import sample_rows
 from anchorline.llm.words import Words, code_points, scramble, split_words, window_hashes
 from anchorline.operators.lanes import spread_join
 from anchorline.sources.workspace import temporary
@@ -110,7 +111,7 @@ def fit_quality_model(
     )
     with temporary(spread_join(rows, marks, ["id"], "rates"), "marked-rates") as marked:
         usual = rows if marked.where("good = 1").isEmpty() else marked.where("good = 1")
-        sample = usual.orderBy(F.xxhash64(F.lit(seed), "id", "rates")).limit(examples)
+        sample = sample_rows(usual.select("id", "rates"), examples, seed)
         forest = IsolationForest.grow(_matrix(sample.toArrow()["rates"]), trees, tree_size, seed)
         step = F.ceil(_anomaly_score(forest, F.col("rates")) * _SCORE_STEPS)
         cells = marked.groupBy("good", step).count().collect()

@@ -6,6 +6,17 @@ from pyspark.sql import functions as F
 _DRAWS = 1 << 53
 
 
+def sample_rows(rows: DataFrame, limit: int, seed: int) -> DataFrame:
+    """At most `limit` distinct rows in random order, chosen by a hash of their content.
+
+    The rows are thinned to about twice the limit where they are read. A bare top-k would send the
+    limit from every partition through one task.
+    """
+    draw = F.xxhash64(F.lit(seed), *rows.columns)
+    share = 2 * limit / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).distinct().orderBy(draw).limit(limit)
+
+
 def sample_per_class(rows: DataFrame, class_col: str, limit: int, seed: int) -> DataFrame:
     """At most `limit` distinct rows of each class, chosen by a hash of their content.
 
