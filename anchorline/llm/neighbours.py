@@ -5,8 +5,10 @@ array of these labels: the vectors that share a prefix are one stretch of it. A
 tree to its longest matching prefix. Then all trees ascend in step, one bit at a time, until enough
 candidates have come into view, and those are ranked by their exact Euclidean distance.
 
-The vectors are dealt at random into shards of bounded size, each with a forest of its own, and
-queries visit the shards in blocks. No group of equal or similar vectors can overload a task.
+All trees put the same digit before their bits: the number of the vector's cell. The forest is
+stored by that digit, and a query visits only the cells nearest to it. A large cell is dealt at
+random into shards of bounded size, which the queries visit in blocks, so no group of equal or
+similar vectors or queries can overload a task.
 """
 
 import math
@@ -17,17 +19,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from anchorline.llm.cells import fit_centres, home_cells, nearest_cells
+from anchorline.llm.sampling import sample_rows
 from anchorline.llm.words import count_up
+from anchorline.operators.lanes import look_up
+from anchorline.sources.keyed import among
+from anchorline.sources.tables import small_table
 from anchorline.sources.workspace import materialize
 
 LABEL_BITS = 32
 
 _QUERIES_PER_BLOCK = 8192
 _ROWS_PER_PRODUCT = 512
+# Finding a query's place in a shard takes about as long as ranking this many candidates.
+_VISIT_COST = 2000
 _ANSWER = "query_id long, neighbour_id long, distance double"
 # For each prefix length from all bits down to none, the bits that it leaves free.
 _FREE_BITS = (np.uint64(1) << np.arange(LABEL_BITS + 1, dtype=np.uint64)) - np.uint64(1)
@@ -35,13 +44,24 @@ _FREE_BITS = (np.uint64(1) << np.arange(LABEL_BITS + 1, dtype=np.uint64)) - np.u
 
 @dataclass(frozen=True)
 class Forest:
-    """`shards` is a stored table with one row per shard. `planes` has a column per label bit."""
+    """`shards` is a stored table with one row per shard. `planes` has a column per label bit.
+
+    `centres` and `sizes` go by cell.
+    """
 
     shards: DataFrame
-    shard_count: int
+    centres: np.ndarray
+    sizes: np.ndarray
     planes: np.ndarray
 
 
+class Effort(NamedTuple):
+    """A query visits its nearest `cells`, and ranks `candidates` vectors of each shard there."""
+
+    cells: int
+    candidates: int
+
+
 class _Shard(NamedTuple):
     """`labels` has one sorted row per tree, and `order` says whose labels they are."""
 
@@ -59,10 +79,15 @@ def build_forest(
     vector_col: str = "embedding",
     trees: int = 128,
     shard_size: int = 16_384,
+    max_cells: int = 1024,
+    examples_per_cell: int = 50,
     seed: int = 0,
 ) -> Forest:
     """Index every usable vector under its integer id.
 
+    There is a cell for every `shard_size` vectors. Beyond `max_cells`, the cells get more shards.
+    Only their centres come from a sample, of at most `examples_per_cell` vectors for each.
+
     A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite
     component, or has another length than most. Of the vectors under one id, the smallest counts.
     An empty table gives a forest in which nothing is found.
@@ -70,8 +95,17 @@ def build_forest(
     usable = _usable(vectors, id_col, vector_col)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    usable = usable.where(F.size("vector") == dimensions)
     planes = np.random.default_rng(seed).standard_normal((dimensions, trees * LABEL_BITS))
-    shard_count = max(math.ceil(count / shard_size), 1)
+
+    cell_count = min(math.ceil(count / shard_size), max_cells)
+    sample = sample_rows(usable, cell_count * examples_per_cell, seed).toArrow()["vector"]
+    examples = _matrix(sample, dimensions) if len(sample) else np.zeros((1, dimensions))
+    centres = fit_centres(examples, max(cell_count, 1))
+    cell = _home_cell(centres).alias("cell")
+    spans = _by_cell(usable.groupBy(cell).count(), len(centres)) // shard_size + 1
+    listed = zip(range(len(spans)), np.cumsum(spans) - spans, spans)
+    cells = small_table(vectors.sparkSession, listed, "cell int, first_shard int, shards int")
 
     def build_shard(members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
@@ -81,33 +115,39 @@ def build_forest(
         order = np.argsort(labels, axis=1).astype(np.uint32)
         ids, labels = members["id"].to_numpy(), np.take_along_axis(labels, order, axis=1)
         arrays = _Shard(ids, points, centre, labels, order)._asdict()
-        cells = {name: [array.tobytes()] for name, array in arrays.items()}
-        return pa.table({"shard": members["shard"][:1], **cells})
+        packed = {name: [array.tobytes()] for name, array in arrays.items()}
+        keys = {name: members[name][:1] for name in ("cell", "shard")}
+        return pa.table({**keys, "size": [len(ids)], **packed})
 
-    schema = ", ".join(["shard int", *(f"`{name}` binary" for name in _Shard._fields)])
+    arrays = ", ".join(f"`{name}` binary" for name in _Shard._fields)
+    # An inner join would compute the cells a second time, to test them for nulls.
     shards = (
         _one_per_id(usable, dimensions)
-        .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shard_count)).cast("int"))
-        .repartitionById(shard_count, "shard")
+        .select("*", cell)
+        .join(F.broadcast(cells), "cell", "left")
+        .selectExpr("id", "vector", "cell", "int(first_shard + pmod(xxhash64(id), shards)) shard")
+        .repartitionById(int(spans.sum()), "shard")
         .groupBy("shard")
-        .applyInArrow(build_shard, schema)
+        .applyInArrow(build_shard, f"cell int, shard int, size long, {arrays}")
     )
-    return Forest(materialize(shards, "forest"), shard_count, planes)
+    shards = materialize(shards, "forest")
+    sizes = _by_cell(shards.groupBy("cell").sum("size"), len(centres))
+    return Forest(shards, centres, sizes, planes)
 
 
 def nearest_neighbours(
     forest: Forest,
     queries: DataFrame,
     k: int,
-    candidates: int,
+    effort: Effort,
     *,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """`query_id`, `rank` (from 1), `neighbour_id` and `distance` of the `k` nearest found.
 
-    Each shard yields at least `candidates` vectors to rank, or all it has; `tune_candidates` finds
-    the number for a wanted recall. A query never finds its own id, and ties go to the smaller id.
+    `tune_effort` finds the `effort` for a wanted recall. A query goes beyond it where it would find
+    fewer than `k` vectors. It never finds its own id, and ties go to the smaller id.
     Queries are held to the rules of `build_forest`, and an unusable one has no rows.
     """
 
@@ -117,12 +157,13 @@ def nearest_neighbours(
 
         def answer(query_id: int, vector: np.ndarray, labels: np.ndarray) -> tuple:
             others = shard.ids != query_id
-            reached = _ascend(keys, shard.order, trees | labels, others, max(candidates, k))
+            reached = _ascend(keys, shard.order, trees | labels, others, max(effort.candidates, k))
             return _closest(shard, np.flatnonzero(reached), vector, k)
 
         return answer
 
-    return _visit_shards(forest, _usable(queries, id_col, vector_col), k, search, _ANSWER)
+    visits = _visits(forest, _usable(queries, id_col, vector_col), effort.cells, k)
+    return _best_answers(visits, forest.planes, k, search, _ANSWER).drop("cells")
 
 
 def exact_neighbours(
@@ -133,7 +174,7 @@ def exact_neighbours(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
-    """`nearest_neighbours` by brute force. `needed` is the least `candidates` to find the row."""
+    """`nearest_neighbours` by brute force, with the `candidates` and `cells` each row needs."""
 
     def search(shard: _Shard) -> Callable:
         unsorted = np.empty_like(shard.labels)
@@ -148,11 +189,11 @@ def exact_neighbours(
 
         return answer
 
-    usable = _usable(queries, id_col, vector_col)
-    return _visit_shards(forest, usable, k, search, f"{_ANSWER}, needed long")
+    visits = _visits(forest, _usable(queries, id_col, vector_col), len(forest.centres), k)
+    return _best_answers(visits, forest.planes, k, search, f"{_ANSWER}, candidates long")
 
 
-def tune_candidates(
+def tune_effort(
     forest: Forest,
     queries: DataFrame,
     k: int,
@@ -161,13 +202,21 @@ def tune_candidates(
     probes: int = 200,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-) -> int:
-    """The fewest candidates that reach `recall` against brute force on up to `probes` queries."""
+    seed: int = 1,
+) -> Effort:
+    """The least effort that reaches `recall` against brute force on up to `probes` queries."""
+    if not 0 < recall <= 1:
+        raise ValueError("The recall must lie in (0, 1]")
     usable = _one_per_id(_usable(queries, id_col, vector_col), len(forest.planes))
-    sample = usable.orderBy(F.xxhash64("id")).limit(probes)
-    exact = exact_neighbours(forest, sample, k, id_col="id", vector_col="vector")
-    enough = exact.selectExpr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY needed)")
-    return int(enough.first()[0] or k)
+    sample = sample_rows(usable, probes, seed)
+    exact = exact_neighbours(forest, sample, k, id_col="id", vector_col="vector").toArrow()
+    cells, candidates = (exact[name].to_numpy() for name in Effort._fields)
+    hits = math.ceil(recall * len(exact))
+    enough = [
+        Effort(int(count), int(np.sort(candidates[cells <= count])[hits - 1]))
+        for count in np.unique(np.sort(cells)[hits - 1 :])
+    ]
+    return min(enough, key=lambda e: e.cells * (e.candidates + _VISIT_COST), default=Effort(1, k))
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -193,31 +242,65 @@ def _one_per_id(usable: DataFrame, dimensions: int) -> DataFrame:
     return fitting.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _visit_shards(
-    forest: Forest, queries: DataFrame, k: int, search: Callable[[_Shard], Callable], schema: str
-) -> DataFrame:
-    """Let every block of queries search every shard, and keep each query's `k` best answers."""
-    planes, names = forest.planes, StructType.fromDDL(schema).names
-    queries = materialize(_one_per_id(queries, len(planes)), "queries")
-    block_count = max(math.ceil(queries.count() / _QUERIES_PER_BLOCK), 1)
-    blocks = queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(block_count)).alias("block")).agg(
-        F.collect_list(F.struct("id", "vector")).alias("queries")
+def _home_cell(centres: np.ndarray) -> Column:
+    @F.arrow_udf("int")
+    def home_cell(vectors: pa.Array) -> pa.Array:
+        return pa.array(home_cells(_matrix(vectors, centres.shape[1]), centres), pa.int32())
+
+    return home_cell("vector")
+
+
+def _by_cell(counts: DataFrame, cell_count: int) -> np.ndarray:
+    """Rows of a cell and a number, as an array that has 0 for the other cells."""
+    found = dict(counts.collect())
+    return np.array([found.get(cell, 0) for cell in range(cell_count)])
+
+
+def _visits(forest: Forest, queries: DataFrame, cells: int, k: int) -> DataFrame:
+    """Each shard with each block of the `queries` that call at its cell. No other shard is read."""
+    centres, sizes, dimensions = forest.centres, forest.sizes, len(forest.planes)
+
+    @F.arrow_udf("array<int>")
+    def route(vectors: pa.Array) -> pa.Array:
+        routes = nearest_cells(_matrix(vectors, dimensions), centres, sizes, cells, k + 1)
+        return pa.array([own.astype(np.int32) for own in routes], pa.list_(pa.int32()))
+
+    routed = _one_per_id(queries, dimensions).withColumn("route", route("vector"))
+    calls = materialize(routed, "queries").selectExpr("*", "posexplode(route) AS (stop, cell)")
+    demand = _by_cell(calls.groupBy("cell").count(), len(centres))
+    visited = np.flatnonzero(demand)
+    listed = [(cell, math.ceil(demand[cell] / _QUERIES_PER_BLOCK)) for cell in visited]
+    counts = small_table(queries.sparkSession, listed, "cell int, blocks long")
+    blocks = (
+        calls.join(F.broadcast(counts), "cell")
+        .groupBy("cell", F.expr("pmod(xxhash64(id), blocks) AS block"))
+        .agg(F.collect_list(F.struct("id", "vector", "stop")).alias("queries"))
     )
-    visits = forest.shards.selectExpr("*", f"explode(sequence(0L, {block_count - 1})) block").join(
-        blocks.selectExpr("*", f"explode(sequence(0, {forest.shard_count - 1})) shard"),
-        ["shard", "block"],
+    hosts = (
+        forest.shards.where(among("cell", visited.tolist()))
+        .join(F.broadcast(counts), "cell")
+        .withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
     )
+    return look_up(hosts, materialize(blocks, "query-blocks"), ["cell", "block"], "shard")
+
+
+def _best_answers(
+    visits: DataFrame, planes: np.ndarray, k: int, search: Callable[[_Shard], Callable], schema: str
+) -> DataFrame:
+    """Each query's `k` best answers of all visits, and after how many `cells` it met them."""
+    schema = StructType.fromDDL(f"{schema}, cells int")
+    names = schema.names
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
             shard = _load_shard(row)
-            ids, vectors = row["queries"].values.flatten()
+            ids, vectors, stops = row["queries"].values.flatten()
             ids, vectors = ids.to_numpy(), _matrix(vectors, len(planes))
             answers = map(search(shard), ids, vectors, _labels(vectors - shard.centre, planes))
             places, *measures = zip(*answers)
-            asked = np.repeat(ids, [len(own) for own in places])
-            found = shard.ids[np.concatenate(places)]
-            yield pa.record_batch([asked, found, *map(np.concatenate, measures)], names)
+            askers = np.repeat(np.arange(len(ids)), [len(own) for own in places])
+            found = [shard.ids[np.concatenate(places)], *map(np.concatenate, measures)]
+            yield pa.record_batch([ids[askers], *found, stops.to_numpy()[askers] + 1], names)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbour_id"))
     ranked = visits.mapInArrow(visit, schema).select("query_id", rank.alias("rank"), *names[1:])

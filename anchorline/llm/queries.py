@@ -97,8 +97,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_columns(spark, data_dir, "embeddings", "vec_id", "embedding")
     asked = vectors.where("vec_id % 100 = 0")
     forest = neighbours.build_forest(vectors)
-    candidates = neighbours.tune_candidates(forest, asked, NEIGHBOURS)
-    found = neighbours.nearest_neighbours(forest, asked, NEIGHBOURS, candidates)
+    effort = neighbours.tune_effort(forest, asked, NEIGHBOURS)
+    found = neighbours.nearest_neighbours(forest, asked, NEIGHBOURS, effort)
     return found.withColumnsRenamed({"neighbour_id": "vec_id", "distance": "score"})
 
 

@@ -3,12 +3,14 @@ import math
 import numpy as np
 import pytest
 
+from anchorline.llm import neighbours
 from anchorline.llm.neighbours import (
+    Effort,
     build_forest,
     exact_neighbours,
     measure_recall,
     nearest_neighbours,
-    tune_candidates,
+    tune_effort,
 )
 from anchorline.sources.tables import small_table
 from tests.llm.corpus import with_clashes
@@ -38,23 +40,46 @@ def clustered(spark):
 def test_exact_search_equals_brute_force(clustered):
     vectors, queries, forest = clustered
     expected = by_brute_force(vectors, list(range(0, 3000, 50)), 10)
-    assert_same_rows(exact_neighbours(forest, queries, 10).drop("needed"), expected)
+    assert_same_rows(exact_neighbours(forest, queries, 10).drop(*Effort._fields), expected)
 
 
 def test_a_tuned_search_reaches_its_recall_with_few_candidates(clustered):
     _, queries, forest = clustered
-    candidates = tune_candidates(forest, queries, 10, probes=30)
-    found = nearest_neighbours(forest, queries, 10, candidates)
-    assert candidates < 75 and measure_recall(found, exact_neighbours(forest, queries, 10)) >= 0.9
+    effort = tune_effort(forest, queries, 10, probes=30)
+    found = nearest_neighbours(forest, queries, 10, effort)
+    assert effort.candidates < 75
+    assert measure_recall(found, exact_neighbours(forest, queries, 10)) >= 0.9
 
 
 def test_the_ascent_stops_at_the_first_prefix_length_that_shows_enough(clustered):
     _, queries, forest = clustered
     exact = exact_neighbours(forest, queries, 10).collect()
-    found = nearest_neighbours(forest, queries, 10, candidates=12).collect()
+    found = nearest_neighbours(forest, queries, 10, Effort(cells=2, candidates=12)).collect()
     found = {(row.query_id, row.neighbour_id) for row in found}
-    assert {row.needed <= 12 for row in exact} == {True, False}
-    assert all(((row.query_id, row.neighbour_id) in found) == (row.needed <= 12) for row in exact)
+    assert {row.candidates <= 12 for row in exact} == {True, False}
+    for row in exact:
+        assert ((row.query_id, row.neighbour_id) in found) == (row.candidates <= 12)
+
+
+def test_clustered_queries_need_few_cells(spark, clustered):
+    vectors, queries, _ = clustered
+    forest = build_forest(small_table(spark, vectors.items(), SCHEMA), trees=8, shard_size=100)
+    effort = tune_effort(forest, queries, 10, probes=30)
+    assert effort.cells <= len(forest.centres) / 10
+    found = nearest_neighbours(forest, queries, 10, effort).collect()
+    exact = {(q, n) for q, _, n, _ in by_brute_force(vectors, list(range(0, 3000, 50)), 10)}
+    assert len(exact & {(row.query_id, row.neighbour_id) for row in found}) >= 0.9 * len(exact)
+
+
+def test_a_crowded_cell_is_split_into_shards_and_its_queries_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_QUERIES_PER_BLOCK", 40)
+    vectors = {n: [1.0, 1.0] if n < 300 else [float(n), -5.0] for n in range(400)}
+    table = small_table(spark, vectors.items(), SCHEMA)
+    forest = build_forest(table, trees=2, shard_size=50, max_cells=3)
+    sizes = [row.size for row in forest.shards.select("size").collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 70
+    found = nearest_neighbours(forest, table, 3, Effort(cells=2, candidates=70))
+    assert_same_rows(found, by_brute_force(vectors, list(vectors), 3))
 
 
 def test_odd_rows_and_ties(spark, as_if_large):
@@ -63,8 +88,9 @@ def test_odd_rows_and_ties(spark, as_if_large):
     rows = [*usable.items(), *enumerate(unusable, 50), (None, [1.0, 2.0])]
     table = with_clashes(small_table(spark, [*rows, (3, [1.0, 2.0]), (4, [9.0, 9.0])], SCHEMA))
     forest = build_forest(table, trees=4, shard_size=12)
-    for k in (3, 100):
-        found = nearest_neighbours(forest, table, k, candidates=30)
+    # No cell holds 100 vectors, so those queries have to go on to all others.
+    for k, cells in [(3, 3), (100, 1)]:
+        found = nearest_neighbours(forest, table, k, Effort(cells, candidates=30))
         assert_same_rows(found, by_brute_force(usable, list(usable), k))
 
 
@@ -72,4 +98,4 @@ def test_odd_rows_and_ties(spark, as_if_large):
 def test_nothing_to_find(spark, rows):
     table = small_table(spark, rows, SCHEMA)
     forest = build_forest(table)
-    assert nearest_neighbours(forest, table, 5, tune_candidates(forest, table, 5)).collect() == []
+    assert nearest_neighbours(forest, table, 5, tune_effort(forest, table, 5)).collect() == []
