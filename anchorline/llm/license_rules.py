@@ -4,6 +4,7 @@ Patterns apply to normalised sentences: lower case, "license" in one spelling, a
 place of all punctuation but the dots inside numbers and a plus after one.
 """
 
+import re
 from typing import NamedTuple
 
 
@@ -16,7 +17,10 @@ class Sentence(NamedTuple):
 
 
 class Rule(NamedTuple):
-    """`sentences` lists identifiers that follow each other. One that ends in `?` may be missing."""
+    """`sentences` lists identifiers that follow each other.
+
+    One that ends in `?` may be missing, and `...` stands for the body of a long licence.
+    """
 
     license: str
     category: str
@@ -36,6 +40,7 @@ KEYWORDS = (
     "advertising",
     "misrepresented",
     "notice",
+    "end of terms",
 )
 
 # An unknown sentence that matches this might change the terms, and so interrupts a rule.
@@ -70,6 +75,34 @@ CLAUSES = (
     Sentence("RIGHTS_RESERVED", r"\ball rights reserved\b"),
 )
 
+# How the long licences open and close, and the frame of the sample notice in a GNU appendix.
+FRAMES = (
+    Sentence("APACHE_TITLE", r"\bapache license version 2\.0 january 2004"),
+    Sentence("APACHE_END", r"accepting any such warranty or additional liability"),
+    Sentence("ARTISTIC_INTENT", r"state the conditions under which a package may be copied"),
+    Sentence("BOOST_GRANT", r"permission is hereby granted free of charge to any person or organi"),
+    Sentence("PSF_PARTIES", r"this license agreement is between the python software foundation"),
+    Sentence("PSF_END", r"licensee agrees to be bound by the terms and conditions of this"),
+    Sentence("END_OF_TERMS", r"\bend of terms and conditions\b"),
+    Sentence("LGPL_PROXY", r"a proxy can decide whether future versions of the gnu lesser general"),
+    Sentence("GFDL_VERSIONS", r"if the document does not specify a version number of this license"),
+    Sentence("SAMPLE_START", r"attach the following notices to|license notices just after the"),
+    Sentence("SAMPLE_END", r"should have received a copy of the gnu|license is included in the sec"),
+)
+
+# The full GNU texts: SPDX name, category, title after "GNU", and the sentence that ends the terms.
+GNU_TEXTS = (
+    ("AGPL-3.0", "copyleft", "affero general public license version 3 19 nov", "END_OF_TERMS"),
+    ("LGPL-3.0", "weak-copyleft", "lesser general public license version 3 29 june", "LGPL_PROXY"),
+    ("LGPL-2.1", "weak-copyleft", "lesser general public license version 2.1 feb", "END_OF_TERMS"),
+    ("LGPL-2.0", "weak-copyleft", "library general public license version 2 june", "END_OF_TERMS"),
+    ("GPL-3.0", "copyleft", "general public license version 3 29 june", "END_OF_TERMS"),
+    ("GPL-2.0", "copyleft", "general public license version 2 june", "END_OF_TERMS"),
+    ("GPL-1.0", "copyleft", "general public license version 1 feb", "END_OF_TERMS"),
+    ("GFDL-1.3", "copyleft", "free documentation license version 1.3 3 nov", "GFDL_VERSIONS"),
+    ("GFDL-1.2", "copyleft", "free documentation license version 1.2 nov", "GFDL_VERSIONS"),
+)
+
 _BY = r"\b(?:cc by|creative commons (?:attribution|by))"
 _NC = r" (?:nc|non ?commercial)"
 _SA = r" (?:sa|share ?alike)"
@@ -106,8 +139,13 @@ FAMILIES = (
 # These families say whether later versions may be used as well.
 _GNU_FAMILIES = ("AGPL", "LGPL", "GPL", "GFDL")
 
+_APPENDIX = "... SAMPLE_START ... SAMPLE_END"
 _BSD_START = "RIGHTS_RESERVED? BSD_GRANT BSD_SOURCE BSD_BINARY"
 _FULL_TEXTS = (
+    Rule("Apache-2.0", "permissive", "APACHE_TITLE ... APACHE_END"),
+    Rule("Artistic-1.0", "weak-copyleft", "ARTISTIC_INTENT ... BSD_ENDORSE NO_WARRANTY"),
+    Rule("PSF-2.0", "permissive", "PSF_PARTIES ... PSF_END"),
+    Rule("BSL-1.0", "permissive", "BOOST_GRANT"),
     Rule("BSD-4-Clause", "permissive", f"{_BSD_START} BSD_ADVERTS BSD_ENDORSE NO_WARRANTY"),
     Rule("BSD-3-Clause", "permissive", f"{_BSD_START} BSD_ENDORSE NO_WARRANTY"),
     Rule("BSD-2-Clause", "permissive", f"{_BSD_START} NO_WARRANTY"),
@@ -152,6 +190,17 @@ def _by_name() -> tuple[list[Sentence], list[Rule]]:
     return sentences, rules
 
 
+def _by_gnu_title() -> tuple[list[Sentence], list[Rule]]:
+    """A full text uses up the other licences that it mentions, and its appendix's sample notice."""
+    sentences, rules = [], []
+    for name, category, title, end in GNU_TEXTS:
+        sentences.append(Sentence(f"{name}_TITLE", r"(?<!the )\bgnu " + re.escape(title)))
+        rules.append(Rule(f"{name}-only", category, f"{name}_TITLE ... {end} {_APPENDIX}"))
+        rules.append(Rule(f"{name}-only", category, f"{name}_TITLE ... {end}"))
+    return sentences, rules
+
+
 _NAMES, _NAME_RULES = _by_name()
-SENTENCES = (*CLAUSES, *_NAMES)
-RULES = (*_FULL_TEXTS, *_NAME_RULES, *_BARE_STATEMENTS)
+_TITLES, _TITLE_RULES = _by_gnu_title()
+SENTENCES = (*CLAUSES, *_NAMES, *FRAMES, *_TITLES)
+RULES = (*_TITLE_RULES, *_FULL_TEXTS, *_NAME_RULES, *_BARE_STATEMENTS)

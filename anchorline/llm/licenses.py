@@ -30,6 +30,8 @@ UNKNOWN = "UNKNOWN"
 # After a full stop, except that of "v. 2.0", and at a line that is blank but for comment marks.
 _SENTENCE_BREAK = r"[.!?](?<!\bv\.)[\"')]?\s+|\n[ \t\r/*#;-]*+\n"
 _PUNCTUATION = r"[^\p{L}\p{N}.+]+|(?<!\d)[.+]|\.(?!\d)"
+# More identifiers than the longest licence has. It keeps a title without an end from costing much.
+_LONGEST_BODY = 400
 
 
 def scan_licenses(
@@ -107,12 +109,13 @@ def _ids(sentence: Column, known: Sequence[Sentence]) -> Column:
 
 def _matching_rules(ids: Column, rules: Sequence[Rule]) -> Column:
     """Apply the rules in order to the identifiers, spelt as one string such as `<A><B>`."""
+    titles = sorted({rule.sentences.split()[0] for rule in rules if "..." in rule.sentences})
     table = F.array(
         *[
             F.struct(
                 F.lit(rule.license).alias("license"),
                 F.lit(rule.category).alias("category"),
-                F.lit(_sequence_pattern(rule)).alias("pattern"),
+                F.lit(_sequence_pattern(rule, titles)).alias("pattern"),
             )
             for rule in rules
         ]
@@ -130,6 +133,12 @@ def _matching_rules(ids: Column, rules: Sequence[Rule]) -> Column:
     return F.aggregate(table, start, apply).found
 
 
-def _sequence_pattern(rule: Rule) -> str:
-    steps = ((step.rstrip("?"), step.endswith("?")) for step in rule.sentences.split())
-    return "".join(f"(?:<{re.escape(name)}>){'?' * optional}" for name, optional in steps)
+def _sequence_pattern(rule: Rule, titles: Sequence[str]) -> str:
+    """A body is as short as it can be, and never runs past one of the long licences' `titles`."""
+    body = f"(?:<(?!(?:{'|'.join(map(re.escape, titles))})>)[^>]++>){{0,{_LONGEST_BODY}}}?"
+
+    def step_pattern(step: str) -> str:
+        optional = "?" if step.endswith("?") else ""
+        return body if step == "..." else f"(?:<{re.escape(step.rstrip('?'))}>){optional}"
+
+    return "".join(map(step_pattern, rule.sentences.split()))

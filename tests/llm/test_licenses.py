@@ -25,6 +25,22 @@ GPL_HEADER = """This program is free software; you can redistribute it and/or mo
 under the terms of the GNU {}General Public License as published by the Free Software
 Foundation; either version {} of the License, or (at your option) any later version."""
 
+# Long licences, cut down for the test to their frame and a made-up body.
+BODY = "Each licensee is addressed as you. " * 150
+GPL_TERMS = f"""      GNU GENERAL PUBLIC LICENSE
+   Version 3, 29 June 2007
+
+{BODY}You may combine it with a work licensed under the GNU Affero General Public License.
+
+END OF TERMS AND CONDITIONS
+
+"""
+GPL_APPENDIX = f"""To do so, attach the following notices to the program. {GPL_HEADER.format("", 3)}
+You should have received a copy of the GNU General Public License along with this program.
+"""
+APACHE_TITLE = "  Apache License\n  Version 2.0, January 2004\n\n"
+APACHE_TERMS = f"{APACHE_TITLE}{BODY}Pay for accepting any such warranty or additional liability."
+
 RESERVED = "LicenseRef-all-rights-reserved"
 CASES = {
     "Released under the MIT License.": ["MIT"],
@@ -45,6 +61,14 @@ CASES = {
     AS_IS + "\n" + BSD_START: [RESERVED],
     MIT_GRANT + MIT_NOTICE + AS_IS: ["MIT"],
     MIT_GRANT + AS_IS: ["MIT-0"],
+    GPL_TERMS: ["GPL-3.0-only"],
+    GPL_TERMS + GPL_APPENDIX: ["GPL-3.0-only"],
+    GPL_HEADER.format("", 3) + "\n\n" + GPL_TERMS: ["GPL-3.0-only", "GPL-3.0-or-later"],
+    f"{GPL_TERMS}{MIT_GRANT}{MIT_NOTICE}\n\n{GPL_TERMS}{GPL_APPENDIX}": ["GPL-3.0-only", "MIT"],
+    APACHE_TERMS: ["Apache-2.0"],
+    f"{APACHE_TERMS}\n\n{MIT_GRANT}{MIT_NOTICE}\n\n{APACHE_TERMS}": ["Apache-2.0", "MIT"],
+    f"{APACHE_TITLE}{MIT_GRANT}{MIT_NOTICE}\n\n{APACHE_TERMS}": ["Apache-2.0", "MIT"],
+    APACHE_TITLE * 3000: [],
     "This is not licensed under the MIT License.": [],
     "She studied at MIT and wrote about the Apache license.": [],
     LONG_TEXT + ". Distributed under the ISC license.": ["ISC"],
