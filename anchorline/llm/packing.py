@@ -5,7 +5,8 @@ that they have left, and puts a piece where the sum of the squared counts become
 keeps gaps of all sizes in stock, so later pieces tend to fit exactly.
 
 Pieces are dealt at random into groups, which are packed in parallel. Every group sees the corpus's
-mix of lengths, so little is lost by packing it alone.
+mix of lengths, so little is lost by packing it alone. The rows of a much-repeated id are dealt one
+by one, even if they are all equal.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,10 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from anchorline.llm.columns import unpack_row, whole_row
+from anchorline.llm.repeats import number_copies, split_by_repeats
 from anchorline.llm.tokenizer import ID_TYPE, Encoding, encode_documents
 
 DOCUMENTS_PER_GROUP = 10_000
 
+# Up to this many rows of one id may meet in a group without overloading it.
+_ROWS_PER_ID = 100
+
 
 def pack_documents(
     docs: DataFrame,
@@ -28,10 +33,23 @@ def pack_documents(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
+    keep_ids: bool = True,
 ) -> DataFrame:
-    """The pieces of `cut_documents`, with their places from `pack_pieces`."""
-    pieces = cut_documents(docs, encoding, capacity, id_col=id_col, text_col=text_col)
-    return pack_pieces(pieces, capacity, group_count(docs), keys=(id_col, "piece"))
+    """The pieces of `cut_documents` with `ids_crc32`, and their places from `pack_pieces`.
+
+    Without `keep_ids`, the checksum alone stands for a piece's ids, which are then never shuffled.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    ordinary, crowded = split_by_repeats(texts, "id", "text", _ROWS_PER_ID)
+    keyed = ordinary.selectExpr("struct(id, bigint(NULL) AS salt) AS key", "text").union(
+        number_copies(crowded).selectExpr("struct(id, xxhash64(text, copy) AS salt) AS key", "text")
+    )
+    pieces = cut_documents(keyed, encoding, capacity, id_col="key")
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    if not keep_ids:
+        pieces = pieces.drop("ids")
+    placed = pack_pieces(pieces, capacity, group_count(docs), keys=("key", "piece"))
+    return placed.withColumn("key", F.col("key.id")).withColumnRenamed("key", id_col)
 
 
 def group_count(docs: DataFrame) -> int:
@@ -75,8 +93,8 @@ def pack_pieces(
     """Add `sequence_id` and `offset`, the place in that sequence, to pieces that have a `length`.
 
     A group's pieces are placed longest first, ties by `keys`, so the result does not depend on how
-    the input is partitioned. Repeated rows each get a place. A piece whose length is null or not
-    from 1 to `capacity` gets none.
+    the input is partitioned. Repeated rows each get a place, in one group unless `keys` tell them
+    apart. A piece whose length is null or not from 1 to `capacity` gets none.
     """
     length = F.col("length").cast("long")
     rows = pieces.select(

@@ -72,10 +72,8 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
-    docs = _texts(spark, data_dir)
-    pieces = packing.cut_documents(docs, sequence_encoding(tokenizer_dir), SEQUENCE_LENGTH)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(pieces, SEQUENCE_LENGTH, packing.group_count(docs))
+    docs, encoding = _texts(spark, data_dir), sequence_encoding(tokenizer_dir)
+    return packing.pack_documents(docs, encoding, SEQUENCE_LENGTH, keep_ids=False)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

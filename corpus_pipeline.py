@@ -40,11 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every row, repeats too, with its token ids and its place in a sequence."""
-    placed = packing.pack_documents(docs, queries.sequence_encoding(), queries.SEQUENCE_LENGTH)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return placed.select(
-        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
-    )
+    return packing.pack_documents(docs, queries.sequence_encoding(), queries.SEQUENCE_LENGTH)
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from anchorline.llm import packing
 from anchorline.llm.packing import SumOfSquares, assemble_sequences, pack_documents, pack_pieces
 from anchorline.llm.tokenizer import Encoding
 from anchorline.sources.tables import small_table
@@ -86,6 +87,22 @@ def test_packing_is_tight_and_does_not_depend_on_partitions(spark):
     assert len(gapless_sequences(first, 2048)) <= 1.005 * fewest
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_equal_rows_of_one_id_are_spread_over_the_groups(spark, encoding, monkeypatch, doc_id):
+    monkeypatch.setattr(packing, "DOCUMENTS_PER_GROUP", 300)
+    rows = [(n, " a" * (n % 60)) for n in range(10, 2010)] + [(doc_id, " a" * 20)] * 1000
+    docs = documents(spark, rows)
+    first, second = (
+        pack_documents(docs.repartition(n), encoding, 64, keep_ids=False).collect() for n in (1, 5)
+    )
+    assert set(first) == set(second) and "ids" not in first[0]
+    assert Counter(row.doc_id for row in first) == Counter(row[0] for row in rows)
+    assert max(Counter(row.sequence_id >> 32 for row in first).values()) < 360
+    numbered = documents(spark, enumerate(text for _, text in rows))
+    usual = pack_documents(numbered, encoding, 64).collect()
+    assert len(gapless_sequences(first, 64)) <= 1.01 * len(gapless_sequences(usual, 64))
+
+
 def test_pieces_that_cannot_fit_get_no_place(spark):
     pieces = small_table(spark, [(1, 0, None), (2, 0, 0), (3, 0, 11), (None, None, 10)], PIECES)
     placed = pack_pieces(with_clashes(pieces), 10, groups=1)
