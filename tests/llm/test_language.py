@@ -1,7 +1,8 @@
 import pytest
 
-from anchorline.llm.language import fit_language_model, identify_language
+from anchorline.llm.language import LanguageModel, fit_language_model, identify_language
 from anchorline.llm.sampling import sample_per_class
+from anchorline.llm.saved_models import load_model, save_model
 from anchorline.sources.tables import small_table
 from tests.llm.corpus import ODD_ROWS, assert_only_replaced, documents, prose, with_clashes
 
@@ -64,3 +65,10 @@ def test_samples_are_bounded_and_do_not_depend_on_partitions(spark):
     first, second = (sample_per_class(rows.repartition(n), "rare", 50, 1).collect() for n in (2, 7))
     assert set(first) == set(second)
     assert sum(row.rare for row in first) == 10 and 40 <= len(first) <= 60
+
+
+def test_a_saved_model_judges_alike(spark, model, out):
+    save_model(spark, model, out)
+    docs = documents(spark, [(1, prose(1, 30)), (2, prose(2, 30, "ру")), (3, "σκυλί"), (4, None)])
+    loaded = load_model(spark, LanguageModel, out)
+    assert identify_language(docs, loaded).collect() == identify_language(docs, model).collect()

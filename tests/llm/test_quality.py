@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 from anchorline.llm.isolation import IsolationForest
-from anchorline.llm.quality import fit_quality_model, judge_quality, rule_statistics
+from anchorline.llm.quality import QualityModel, fit_quality_model, judge_quality, rule_statistics
+from anchorline.llm.saved_models import load_model, save_model
 from anchorline.sources.tables import small_table
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -85,3 +86,10 @@ def test_without_examples_only_the_base_rules_apply(spark, model):
     blank = fit_quality_model(nothing, small_table(spark, [], LABELS))
     judged = judge_quality(rule_statistics(documents(spark, [example(0), (1, "short")])), blank)
     assert_same_rows(judged.select("doc_id", "kept"), [(0, True), (1, False)])
+
+
+def test_a_saved_model_judges_alike(spark, model, out):
+    save_model(spark, model, out)
+    statistics = rule_statistics(documents(spark, map(example, range(1000, 1020))))
+    loaded = load_model(spark, QualityModel, out)
+    assert judge_quality(statistics, loaded).collect() == judge_quality(statistics, model).collect()

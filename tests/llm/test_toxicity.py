@@ -3,7 +3,13 @@ from itertools import accumulate
 
 import pytest
 
-from anchorline.llm.toxicity import fit_toxicity_model, maximal_segments, score_toxicity
+from anchorline.llm.saved_models import load_model, save_model
+from anchorline.llm.toxicity import (
+    ToxicityModel,
+    fit_toxicity_model,
+    maximal_segments,
+    score_toxicity,
+)
 from anchorline.sources.tables import small_table
 from tests.llm.corpus import (
     INSULTS,
@@ -85,3 +91,10 @@ def test_empty_tables(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
     blank = fit_toxicity_model(documents(spark, []), small_table(spark, [], LABELS))
     assert score_toxicity(documents(spark, [example(0)]), blank).first().predicted == 0
+
+
+def test_a_saved_model_judges_alike(spark, model, out):
+    save_model(spark, model, out)
+    docs = documents(spark, map(example, range(1000, 1020)))
+    loaded = load_model(spark, ToxicityModel, out)
+    assert score_toxicity(docs, loaded).collect() == score_toxicity(docs, model).collect()
