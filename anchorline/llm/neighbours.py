@@ -13,7 +13,8 @@ similar vectors or queries can overload a task.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,22 +25,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from anchorline.llm.cells import fit_centres, home_cells, nearest_cells
+from anchorline.llm.prefix_trees import LABEL_BITS, Shard, hash_labels
+from anchorline.llm.repeats import split_by_repeats
 from anchorline.llm.sampling import sample_rows
-from anchorline.llm.words import count_up
 from anchorline.operators.lanes import look_up
 from anchorline.sources.keyed import among
 from anchorline.sources.tables import small_table
 from anchorline.sources.workspace import materialize
 
-LABEL_BITS = 32
-
 _QUERIES_PER_BLOCK = 8192
-_ROWS_PER_PRODUCT = 512
 # Finding a query's place in a shard takes about as long as ranking this many candidates.
 _VISIT_COST = 2000
 _ANSWER = "query_id long, neighbour_id long, distance double"
-# For each prefix length from all bits down to none, the bits that it leaves free.
-_FREE_BITS = (np.uint64(1) << np.arange(LABEL_BITS + 1, dtype=np.uint64)) - np.uint64(1)
+# NaN is the largest number here, and `array_contains` is null if it finds nothing beside a null.
+_USABLE = (
+    "id IS NOT NULL AND (array_max(vector) > 0 OR array_min(vector) < 0)"
+    " AND array_max(vector) < float('inf') AND NOT array_contains(vector, float('-inf'))"
+)
 
 
 @dataclass(frozen=True)
@@ -62,16 +64,6 @@ class Effort(NamedTuple):
     candidates: int
 
 
-class _Shard(NamedTuple):
-    """`labels` has one sorted row per tree, and `order` says whose labels they are."""
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    centre: np.ndarray
-    labels: np.ndarray
-    order: np.ndarray
-
-
 def build_forest(
     vectors: DataFrame,
     *,
@@ -92,16 +84,16 @@ def build_forest(
     component, or has another length than most. Of the vectors under one id, the smallest counts.
     An empty table gives a forest in which nothing is found.
     """
-    usable = _usable(vectors, id_col, vector_col)
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
+    rows = _ids_and_vectors(vectors, id_col, vector_col)
+    lengths = rows.where(_USABLE).groupBy(F.size("vector").alias("length")).count()
     dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = usable.where(F.size("vector") == dimensions)
+    usable = _usable(rows, dimensions)
     planes = np.random.default_rng(seed).standard_normal((dimensions, trees * LABEL_BITS))
 
     cell_count = min(math.ceil(count / shard_size), max_cells)
     sample = sample_rows(usable, cell_count * examples_per_cell, seed).toArrow()["vector"]
     examples = _matrix(sample, dimensions) if len(sample) else np.zeros((1, dimensions))
-    centres = fit_centres(examples, max(cell_count, 1))
+    centres = fit_centres(examples.astype(np.float64), max(cell_count, 1))
     cell = _home_cell(centres).alias("cell")
     spans = _by_cell(usable.groupBy(cell).count(), len(centres)) // shard_size + 1
     listed = zip(range(len(spans)), np.cumsum(spans) - spans, spans)
@@ -109,21 +101,18 @@ def build_forest(
 
     def build_shard(members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
-        points = _matrix(members["vector"], dimensions)
-        centre = np.median(points, axis=0)
-        labels = np.ascontiguousarray(_labels(points - centre, planes).T)
-        order = np.argsort(labels, axis=1).astype(np.uint32)
-        ids, labels = members["id"].to_numpy(), np.take_along_axis(labels, order, axis=1)
-        arrays = _Shard(ids, points, centre, labels, order)._asdict()
-        packed = {name: [array.tobytes()] for name, array in arrays.items()}
+        shard = Shard.grow(members["id"].to_numpy(), _matrix(members["vector"], dimensions), planes)
+        packed = {name: [array] for name, array in shard.pack().items()}
         keys = {name: members[name][:1] for name in ("cell", "shard")}
-        return pa.table({**keys, "size": [len(ids)], **packed})
+        return pa.table({**keys, "size": [len(members)], **packed})
 
-    arrays = ", ".join(f"`{name}` binary" for name in _Shard._fields)
+    # Only the vectors of repeated ids are shuffled to pick one; the rest go straight to a shard.
+    alone, repeated = split_by_repeats(rows, "id", "vector")
+    indexed = _usable(alone, dimensions).union(_one_per_id(_usable(repeated, dimensions)))
+    arrays = ", ".join(f"`{field.name}` binary" for field in fields(Shard))
     # An inner join would compute the cells a second time, to test them for nulls.
     shards = (
-        _one_per_id(usable, dimensions)
-        .select("*", cell)
+        indexed.select("*", cell)
         .join(F.broadcast(cells), "cell", "left")
         .selectExpr("id", "vector", "cell", "int(first_shard + pmod(xxhash64(id), shards)) shard")
         .repartitionById(int(spans.sum()), "shard")
@@ -151,19 +140,12 @@ def nearest_neighbours(
     Queries are held to the rules of `build_forest`, and an unusable one has no rows.
     """
 
-    def search(shard: _Shard) -> Callable:
-        trees = np.arange(len(shard.labels), dtype=np.uint64) << np.uint64(LABEL_BITS)
-        keys = (trees[:, None] | shard.labels).reshape(-1)
-
-        def answer(query_id: int, vector: np.ndarray, labels: np.ndarray) -> tuple:
-            others = shard.ids != query_id
-            reached = _ascend(keys, shard.order, trees | labels, others, max(effort.candidates, k))
-            return _closest(shard, np.flatnonzero(reached), vector, k)
-
-        return answer
+    def answer(shard: Shard, query_id: int, vector: np.ndarray, labels: np.ndarray) -> tuple:
+        reached = shard.candidates(labels, shard.ids != query_id, max(effort.candidates, k))
+        return shard.closest(reached, vector, k)
 
-    visits = _visits(forest, _usable(queries, id_col, vector_col), effort.cells, k)
-    return _best_answers(visits, forest.planes, k, search, _ANSWER).drop("cells")
+    visits = _visits(forest, _ids_and_vectors(queries, id_col, vector_col), effort.cells, k)
+    return _best_answers(visits, forest.planes, k, answer, _ANSWER).drop("cells")
 
 
 def exact_neighbours(
@@ -176,21 +158,13 @@ def exact_neighbours(
 ) -> DataFrame:
     """`nearest_neighbours` by brute force, with the `candidates` and `cells` each row needs."""
 
-    def search(shard: _Shard) -> Callable:
-        unsorted = np.empty_like(shard.labels)
-        np.put_along_axis(unsorted, shard.order, shard.labels, axis=1)
+    def answer(shard: Shard, query_id: int, vector: np.ndarray, labels: np.ndarray) -> tuple:
+        others = shard.ids != query_id
+        places, distances = shard.closest(np.flatnonzero(others), vector, k)
+        return places, distances, shard.candidates_needed(labels, others, places)
 
-        def answer(query_id: int, vector: np.ndarray, labels: np.ndarray) -> tuple:
-            others = np.flatnonzero(shard.ids != query_id)
-            places, distances = _closest(shard, others, vector, k)
-            _, steps_up = np.frexp((unsorted ^ labels[:, None]).min(axis=0))
-            earlier = np.searchsorted(np.sort(steps_up[others]), steps_up[places])
-            return places, distances, earlier + 1
-
-        return answer
-
-    visits = _visits(forest, _usable(queries, id_col, vector_col), len(forest.centres), k)
-    return _best_answers(visits, forest.planes, k, search, f"{_ANSWER}, candidates long")
+    visits = _visits(forest, _ids_and_vectors(queries, id_col, vector_col), len(forest.centres), k)
+    return _best_answers(visits, forest.planes, k, answer, f"{_ANSWER}, candidates long")
 
 
 def tune_effort(
@@ -207,8 +181,8 @@ def tune_effort(
     """The least effort that reaches `recall` against brute force on up to `probes` queries."""
     if not 0 < recall <= 1:
         raise ValueError("The recall must lie in (0, 1]")
-    usable = _one_per_id(_usable(queries, id_col, vector_col), len(forest.planes))
-    sample = sample_rows(usable, probes, seed)
+    usable = _usable(_ids_and_vectors(queries, id_col, vector_col), len(forest.planes))
+    sample = sample_rows(_one_per_id(usable), probes, seed)
     exact = exact_neighbours(forest, sample, k, id_col="id", vector_col="vector").toArrow()
     cells, candidates = (exact[name].to_numpy() for name in Effort._fields)
     hits = math.ceil(recall * len(exact))
@@ -227,19 +201,20 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     return hits / wanted if wanted else 1.0
 
 
-def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    return vectors.select(
-        F.col(id_col).cast("long").alias("id"),
-        F.col(vector_col).cast("array<double>").alias("vector"),
-    ).where(
-        "id IS NOT NULL AND exists(vector, x -> x != 0)"
-        " AND forall(vector, x -> abs(x) < double('infinity'))"
-    )
+def _ids_and_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """Vectors in single precision stay so, which halves what is shuffled and stored."""
+    rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    if dict(rows.dtypes)["vector"] == "array<float>":
+        return rows
+    return rows.withColumn("vector", rows.vector.cast("array<double>"))
+
+
+def _usable(rows: DataFrame, dimensions: int) -> DataFrame:
+    return rows.where(F.size("vector") == dimensions).where(_USABLE)
 
 
-def _one_per_id(usable: DataFrame, dimensions: int) -> DataFrame:
-    fitting = usable.where(F.size("vector") == dimensions)
-    return fitting.groupBy("id").agg(F.min("vector").alias("vector"))
+def _one_per_id(usable: DataFrame) -> DataFrame:
+    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _home_cell(centres: np.ndarray) -> Column:
@@ -265,7 +240,7 @@ def _visits(forest: Forest, queries: DataFrame, cells: int, k: int) -> DataFrame
         routes = nearest_cells(_matrix(vectors, dimensions), centres, sizes, cells, k + 1)
         return pa.array([own.astype(np.int32) for own in routes], pa.list_(pa.int32()))
 
-    routed = _one_per_id(queries, dimensions).withColumn("route", route("vector"))
+    routed = _one_per_id(_usable(queries, dimensions)).withColumn("route", route("vector"))
     calls = materialize(routed, "queries").selectExpr("*", "posexplode(route) AS (stop, cell)")
     demand = _by_cell(calls.groupBy("cell").count(), len(centres))
     visited = np.flatnonzero(demand)
@@ -285,7 +260,7 @@ def _visits(forest: Forest, queries: DataFrame, cells: int, k: int) -> DataFrame
 
 
 def _best_answers(
-    visits: DataFrame, planes: np.ndarray, k: int, search: Callable[[_Shard], Callable], schema: str
+    visits: DataFrame, planes: np.ndarray, k: int, answer: Callable[..., tuple], schema: str
 ) -> DataFrame:
     """Each query's `k` best answers of all visits, and after how many `cells` it met them."""
     schema = StructType.fromDDL(f"{schema}, cells int")
@@ -293,11 +268,11 @@ def _best_answers(
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
-            shard = _load_shard(row)
+            shard = Shard.unpack(row)
             ids, vectors, stops = row["queries"].values.flatten()
             ids, vectors = ids.to_numpy(), _matrix(vectors, len(planes))
-            answers = map(search(shard), ids, vectors, _labels(vectors - shard.centre, planes))
-            places, *measures = zip(*answers)
+            labels = hash_labels(vectors - shard.centre, planes)
+            places, *measures = zip(*map(partial(answer, shard), ids, vectors, labels))
             askers = np.repeat(np.arange(len(ids)), [len(own) for own in places])
             found = [shard.ids[np.concatenate(places)], *map(np.concatenate, measures)]
             yield pa.record_batch([ids[askers], *found, stops.to_numpy()[askers] + 1], names)
@@ -307,63 +282,5 @@ def _best_answers(
     return ranked.where(ranked["rank"] <= k)
 
 
-def _load_shard(row: pa.StructScalar) -> _Shard:
-    def array(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(row[name].as_buffer(), kind)
-
-    ids = array("ids", np.int64)
-    return _Shard(
-        ids,
-        array("vectors", np.float64).reshape(len(ids), -1),
-        array("centre", np.float64),
-        array("labels", np.uint32).reshape(-1, len(ids)),
-        array("order", np.uint32).reshape(-1, len(ids)),
-    )
-
-
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(-1, dimensions)
-
-
-def _labels(points: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """One row per point, with its label in each tree."""
-    parts = np.split(points, range(_ROWS_PER_PRODUCT, len(points), _ROWS_PER_PRODUCT))
-    bits = np.concatenate([np.packbits(part @ planes > 0, axis=1) for part in parts])
-    return bits.view(">u4").astype(np.uint32)
-
-
-def _ascend(
-    keys: np.ndarray, order: np.ndarray, own_keys: np.ndarray, allowed: np.ndarray, wanted: int
-) -> np.ndarray:
-    """Mark the vectors under the longest prefix at which all trees together show `wanted` of them.
-
-    A key is a tree's number followed by a label, so all trees are searched as one sorted array.
-    """
-    lows = np.searchsorted(keys, own_keys[:, None] & ~_FREE_BITS, "left").T
-    highs = np.searchsorted(keys, own_keys[:, None] | _FREE_BITS, "right").T
-    longest_match = np.argmax((highs > lows).any(axis=1))
-    reached = np.zeros(len(allowed), bool)
-    seen_low = seen_high = lows[longest_match]
-    for low, high in zip(lows[longest_match:], highs[longest_match:]):
-        starts = np.concatenate([low, seen_high])
-        lengths = np.concatenate([seen_low - low, high - seen_high])
-        reached[order.reshape(-1)[np.repeat(starts, lengths) + count_up(lengths)]] = True
-        reached &= allowed
-        if np.count_nonzero(reached) >= wanted:
-            break
-        seen_low, seen_high = low, high
-    return reached
-
-
-def _closest(
-    shard: _Shard, places: np.ndarray, vector: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The `k` nearest of these ascending places, and their distances."""
-    differences = shard.vectors[places]
-    differences -= vector
-    distances = np.sqrt(np.square(differences, out=differences).sum(axis=1))
-    if len(places) > k:
-        within = distances <= np.partition(distances, k - 1)[k - 1]
-        places, distances = places[within], distances[within]
-    best = np.argsort(distances, kind="stable")[:k]
-    return places[best], distances[best]

@@ -6,12 +6,14 @@ import pytest
 from anchorline.llm import neighbours
 from anchorline.llm.neighbours import (
     Effort,
+    Forest,
     build_forest,
     exact_neighbours,
     measure_recall,
     nearest_neighbours,
     tune_effort,
 )
+from anchorline.llm.saved_models import load_model, save_model
 from anchorline.sources.tables import small_table
 from tests.llm.corpus import with_clashes
 from tests.support import assert_same_rows
@@ -99,3 +101,20 @@ def test_nothing_to_find(spark, rows):
     table = small_table(spark, rows, SCHEMA)
     forest = build_forest(table)
     assert nearest_neighbours(forest, table, 5, tune_effort(forest, table, 5)).collect() == []
+
+
+def test_vectors_in_double_precision_keep_it(spark):
+    vectors = {n: [1.0 + n * n * 2.0**-40, 1.0] for n in range(20)}
+    table = small_table(spark, vectors.items(), "vec_id long, embedding array<double>")
+    found = nearest_neighbours(build_forest(table, trees=2), table, 3, Effort(1, candidates=20))
+    assert sorted(map(tuple, found.collect())) == by_brute_force(vectors, list(vectors), 3)
+
+
+def test_a_saved_forest_finds_the_same(spark, clustered, out):
+    _, queries, forest = clustered
+    save_model(spark, forest, out)
+    first, second = (
+        nearest_neighbours(own, queries, 5, Effort(cells=1, candidates=20)).collect()
+        for own in (forest, load_model(spark, Forest, out))
+    )
+    assert len(first) == 300 and sorted(first) == sorted(second)
