@@ -17,14 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from anchorline.llm.columns import unpack_row, whole_row
-from anchorline.llm.repeats import number_copies, split_by_repeats
+from anchorline.llm.repeats import with_salt
 from anchorline.llm.tokenizer import ID_TYPE, Encoding, encode_documents
 
 DOCUMENTS_PER_GROUP = 10_000
 
-# Up to this many rows of one id may meet in a group without overloading it.
-_ROWS_PER_ID = 100
-
 
 def pack_documents(
     docs: DataFrame,
@@ -40,10 +37,7 @@ def pack_documents(
     Without `keep_ids`, the checksum alone stands for a piece's ids, which are then never shuffled.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    ordinary, crowded = split_by_repeats(texts, "id", "text", _ROWS_PER_ID)
-    keyed = ordinary.selectExpr("struct(id, bigint(NULL) AS salt) AS key", "text").union(
-        number_copies(crowded).selectExpr("struct(id, xxhash64(text, copy) AS salt) AS key", "text")
-    )
+    keyed = with_salt(texts, "id", "text").selectExpr("struct(id, salt) AS key", "text")
     pieces = cut_documents(keyed, encoding, capacity, id_col="key")
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
     if not keep_ids:

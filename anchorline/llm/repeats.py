@@ -7,6 +7,19 @@ from anchorline.operators.lanes import look_up
 from anchorline.sources.workspace import materialize
 
 _COPIES_PER_RUN = 1000
+# Up to this many rows of one id may meet in a task without overloading it.
+_ROWS_PER_ID = 100
+
+
+def with_salt(rows: DataFrame, id_col: str, content_col: str) -> DataFrame:
+    """Add `salt`, which spreads the rows of one id even if very many of them are equal.
+
+    Unlike a random number or a row's position, it is the same when a task runs again and does not
+    depend on how the rows are partitioned.
+    """
+    ordinary, crowded = split_by_repeats(rows, id_col, content_col, _ROWS_PER_ID)
+    numbered = ordinary.withColumn("copy", F.lit(0)).union(number_copies(crowded))
+    return numbered.select(*rows.columns, F.xxhash64(content_col, "copy").alias("salt"))
 
 
 def split_by_repeats(

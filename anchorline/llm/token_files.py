@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.llm.columns import slices, text_slices, whole_text
+from anchorline.llm.repeats import with_salt
 from anchorline.llm.storage import create_file, create_folder, full_uri, open_file
 from anchorline.llm.tokenizer import ENCODING_BYTES, Encoder, Encoding, id_bytes
 from anchorline.sources.files import publish_text, read_text
@@ -42,7 +43,8 @@ def write_token_files(
 
     There are up to `shards` shards, by default as many as a shuffle has partitions. A null text is
     the end id alone. Every row is written: null ids come first, and rows with equal ids in an order
-    that their texts fix. An empty table gives a manifest without shards. The path must be free.
+    that their texts fix, over several shards if they are many. An empty table gives a manifest
+    without shards. The path must be free.
     """
     spark = docs.sparkSession
     encoder = Encoder(spark, encoding)
@@ -57,7 +59,7 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([{"number": number, **sizes}])
 
     rows = docs.select(F.col(id_col).alias("key"), whole_text(text_col).alias("text"))
-    order = ["key", F.xxhash64("text")]
+    rows, order = with_salt(rows, "key", "text"), ["key", "salt"]
     ranges = rows.repartitionByRange(shards, *order) if shards else rows.repartitionByRange(*order)
     written = sorted(
         ranges.sortWithinPartitions(*order)

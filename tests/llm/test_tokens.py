@@ -93,3 +93,13 @@ def test_a_failed_attempt_leaves_the_finished_file_alone(tmp_path):
         second.write(b"ha")
         raise InterruptedError
     assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"whole"]
+
+
+def test_equal_rows_of_one_id_fill_several_shards(spark, out):
+    rows = [(n, "one two") for n in range(1200)] + [(600, "three")] * 1200
+    encoding = Encoding(tokenizer_file("word_bpe_49k.json"), 2)
+    manifest = write_token_files(documents(spark, rows), out, encoding, shards=8)
+    assert max(shard["documents"] for shard in manifest["shards"]) < 450
+    stored = read_token_files(spark, out).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == sorted(doc_id for doc_id, _ in rows)
+    assert stored[-1].start + stored[-1].n_tokens == 1200 * 3 + 1200 * 2
