@@ -5,14 +5,12 @@
     <path>/index/                       all runs merged; see `capture_index`
 
 A payload is stored once. Other captures of it become revisit records that point to the first.
+`index_files` builds the same index over the files of any crawler.
 """
 
-import base64
-import hashlib
-import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -25,17 +23,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from anchorline.llm.capture_index import ENTRY_FIELDS, merge_runs, read_index, write_runs
-from anchorline.llm.columns import SLICE_BYTES, keep_batches_small, slices
+from anchorline.llm.columns import SLICE_BYTES, SLICE_ROWS, keep_batches_small, slices
 from anchorline.llm.storage import create_file, create_folder, full_uri, open_file
+from anchorline.llm.warc_records import append_record, parse_member, scan_entries
 from anchorline.operators.lanes import look_up
-from anchorline.sources.files import require_absent
+from anchorline.sources import files
 from anchorline.sources.workspace import temporary
 
 MISSING_URL = "about:invalid"
 
-_REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_VISIBLE_ASCII = "".join(map(chr, range(0x21, 0x7F)))
-_BLANK_LINE = b"\r\n\r\n"
+# Names the folder of the archive files, if they lie elsewhere than their index.
+_LOCATION = "_location.txt"
+_ENTRY_SCHEMA = f"timestamp string, {ENTRY_FIELDS}"
 _STORED_BYTES_PER_TASK = 32 << 20
 _RECORD_FIELDS = (
     "page_id long, url string, date string, record_type string, payload binary,"
@@ -65,9 +64,9 @@ def write_archive(
     """
     spark = pages.sparkSession
     keep_batches_small(spark)
-    require_absent(spark, path)
+    files.require_absent(spark, path)
     folder = create_folder(spark, f"{path}/warc")
-    entry_schema = StructType.fromDDL(f"timestamp string, {ENTRY_FIELDS}")
+    entry_schema = StructType.fromDDL(_ENTRY_SCHEMA)
     arrow_schema = to_arrow_schema(entry_schema)
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +77,7 @@ def write_archive(
             for batch in chain([first], batches):
                 for rows in slices(pc.binary_length(batch["payload"]).to_numpy(), SLICE_BYTES):
                     entries = [
-                        _append_record(out, row, compression_level) | {"filename": name}
+                        append_record(out, row, compression_level) | {"filename": name}
                         for row in batch[rows].to_pylist()
                     ]
                     yield pa.RecordBatch.from_pylist(entries, arrow_schema)
@@ -102,6 +101,42 @@ def write_archive(
     merge_runs(spark, [f"{path}/runs"], f"{path}/index")
 
 
+def index_files(spark: SparkSession, folder: str, path: str) -> None:
+    """Index the `.warc.gz` files in and below a folder at a free path, for `read_archive`.
+
+    The files stay where they are, and each is streamed by one task. Only responses and revisits
+    are captures. A damaged file, or one that is not compressed record by record, fails the job
+    with its name. A folder without such files gives an empty index.
+    """
+    files.require_absent(spark, path)
+    uri = full_uri(spark, folder)
+    schema = StructType.fromDDL(_ENTRY_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
+
+    def scan_file(name: str) -> Iterator[dict]:
+        with open_file(f"{uri}/{name}") as archive:
+            try:
+                for entry in scan_entries(pa.BufferedInputStream(archive, 8 << 20)):
+                    yield entry | {"filename": name}
+            except (ValueError, zlib.error) as error:
+                raise ValueError(f"{name} cannot be read: {error}") from error
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            for entries in batched(scan_file(quote(name)), SLICE_ROWS):
+                yield pa.RecordBatch.from_pylist(list(entries), arrow_schema)
+
+    file_system, location = files.locate(spark, folder)
+    inside = len(file_system.makeQualified(location).toString().rstrip("/")) + 2
+    found = spark.read.load(
+        folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+    )
+    names = found.selectExpr(f"substring(path, {inside}) AS name")
+    write_runs(names.mapInArrow(scan, schema), f"{path}/runs")
+    files.publish_text(spark, f"{path}/{_LOCATION}", uri)
+    merge_runs(spark, [f"{path}/runs"], f"{path}/index")
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """`read_records` for every entry in the archive's index."""
     return read_records(read_index(spark, f"{path}/index"), path)
@@ -112,10 +147,13 @@ def read_records(entries: DataFrame, path: str) -> DataFrame:
 
     `payload_bytes` and `payload_digest` (base32 SHA-1) are those of the full payload. A revisit has
     a null `payload`, and the `page_id` of its response in `refers_to`. A response that does not
-    match its digest fails the read.
+    match its digest fails the read. A crawler's records have no page ids, and their payloads come
+    as stored, with any transfer or content encoding.
     """
     spark = entries.sparkSession
     folder = full_uri(spark, f"{path}/warc")
+    if files.exists(spark, f"{path}/{_LOCATION}"):
+        folder = files.read_text(spark, f"{path}/{_LOCATION}")
     schema = StructType.fromDDL(_RECORD_FIELDS)
     arrow_schema = to_arrow_schema(schema)
 
@@ -123,7 +161,7 @@ def read_records(entries: DataFrame, path: str) -> DataFrame:
         for name, own in groupby(places, itemgetter("filename")):
             with open_file(f"{folder}/{name}") as archive:
                 for place in own:
-                    yield _parse_record(archive.read_at(place["length"], place["offset"]))
+                    yield parse_member(archive.read_at(place["length"], place["offset"]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,76 +197,3 @@ def _repeated_payloads(captures: DataFrame, min_bytes: int) -> DataFrame:
         .where("captures > 1")
         .drop("captures")
     )
-
-
-def _append_record(out: pa.NativeFile, row: dict, compression_level: int) -> dict:
-    """Write a row's record, and return its index entry."""
-    capture, original = row["capture"], row["original"]
-    digest = base64.b32encode(row["digest"]).decode()
-    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": row["payload_bytes"]}
-    block = _head("HTTP/1.1 200 OK", http) + row["payload"]
-    fields = {
-        "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(capture, digest),
-        "WARC-Date": capture["date"],
-        "WARC-Target-URI": quote(capture["url"], _VISIBLE_ASCII),
-        "WARC-Payload-Digest": f"sha1:{digest}",
-        "WARC-Page-ID": capture["page_id"],
-    }
-    if original:
-        fields |= {
-            "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original, digest),
-            "WARC-Refers-To-Date": original["date"],
-            "WARC-Refers-To-Target-URI": quote(original["url"], _VISIBLE_ASCII),
-            "WARC-Refers-To-Page-ID": original["page_id"],
-        }
-    fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
-    record = _head("WARC/1.1", fields) + block + _BLANK_LINE
-    offset = out.tell()
-    return {
-        "timestamp": "".join(filter(str.isdigit, capture["date"])),
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "digest": digest,
-        "offset": offset,
-        "length": out.write(zlib.compress(record, compression_level, wbits=31)),
-    }
-
-
-def _record_id(capture: dict, digest: str) -> str:
-    name = f"{capture['page_id']} {capture['date']} {digest} {capture['url']}"
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
-
-
-def _head(first_line: str, fields: dict) -> bytes:
-    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
-    return "\r\n".join([first_line, *lines]).encode() + _BLANK_LINE
-
-
-def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, rest = message.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
-
-
-def _parse_record(member: bytes) -> dict:
-    fields, rest = _split_head(zlib.decompress(member, wbits=31))
-    http, payload = _split_head(rest[: int(fields["Content-Length"])])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    stored = fields["WARC-Type"] == "response"
-    if stored and hashlib.sha1(payload).digest() != base64.b32decode(digest):
-        raise ValueError(f"The payload of {fields['WARC-Record-ID']} does not match its digest")
-    page_id, refers_to = (
-        int(fields[name]) if name in fields else None
-        for name in ("WARC-Page-ID", "WARC-Refers-To-Page-ID")
-    )
-    return {
-        "page_id": page_id,
-        "url": fields["WARC-Target-URI"],
-        "date": fields["WARC-Date"],
-        "record_type": fields["WARC-Type"],
-        "payload": payload if stored else None,
-        "payload_bytes": len(payload) if stored else int(http["Content-Length"]),
-        "payload_digest": digest,
-        "refers_to": refers_to,
-    }

@@ -6,6 +6,7 @@ import random
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from anchorline.llm.capture_index import (
@@ -15,7 +16,8 @@ from anchorline.llm.capture_index import (
     read_index,
     url_key,
 )
-from anchorline.llm.warc import MISSING_URL, read_archive, read_records, write_archive
+from anchorline.llm.warc import MISSING_URL, index_files, read_archive, read_records, write_archive
+from anchorline.llm.warc_records import scan_entries
 from anchorline.sources.tables import small_table
 from anchorline.sources.workspace import settings
 from tests.llm.corpus import LONG_TEXT, with_clashes
@@ -121,3 +123,61 @@ def test_an_empty_table_and_a_taken_path(spark, out):
     assert read_archive(spark, out).collect() == read_index(spark, f"{out}/index").collect() == []
     with pytest.raises(FileExistsError):
         write_archive(small_table(spark, [], SCHEMA), out)
+
+
+def crawled(kind: str, block: bytes, *fields: str) -> bytes:
+    """A record in the loose style of older crawlers, made up for the test."""
+    head = "\r\n".join(["WARC/1.0", f"warc-type:{kind}", *fields, f"Content-length: {len(block)}"])
+    return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_the_files_of_a_crawler_are_indexed_where_they_lie(spark, tmp_path, out):
+    large = random.Random(1).randbytes(300_000)
+    digest = base64.b32encode(hashlib.sha1(large).digest()).decode()
+    url = "WARC-Target-URI:\r\n <http://example.com/a b>"
+    stated = f"WARC-Payload-Digest: sha1:{digest}"
+    contents = {
+        "part 1/é%20.warc.gz": [
+            crawled("warcinfo", b"software: none"),
+            crawled("request", b"GET / HTTP/1.0\r\n\r\n", url, "WARC-Date: 2021-01-01T00:00:00Z"),
+            crawled("revisit", b"", url, stated, "WARC-Date: 2021-01-01T00:00:00.25Z"),
+        ],
+        "b.warc.gz": [
+            crawled("response", b"HTTP/1.0 200\nX: \xff\n\n" + large, url, "WARC-Date: 2020-05-06"),
+            crawled("response", b"A 192.0.2.1", "WARC-Target-URI: dns:example.com"),
+        ],
+        "empty.warc.gz": [],
+        "notes.txt": [b"no archive"],
+    }
+    for name, records in contents.items():
+        file = tmp_path / "a crawl" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(b"".join(map(gzip.compress, records)))
+
+    index_files(spark, str(tmp_path / "a crawl"), out)
+    history = capture_history(spark, f"{out}/index", "http://example.com/a%20b")
+    assert history.select("timestamp", "record_type", "digest").collect() == [
+        ("20200506000000", "response", digest),
+        ("20210101000000", "revisit", digest),
+    ]
+    found = read_archive(spark, out).select("payload", "payload_bytes")
+    assert_same_rows(found, [(large, len(large)), (None, None), (b"A 192.0.2.1", 11)])
+
+
+def test_a_folder_without_archive_files(spark, tmp_path_factory, out):
+    index_files(spark, str(tmp_path_factory.mktemp("crawl")), out)
+    assert read_archive(spark, out).collect() == []
+
+
+def test_damaged_files_are_not_passed_over():
+    """The damage is made up for the test."""
+    sound = crawled("response", b"HTTP/1.1 200 OK\r\n\r\npage")
+    forged = crawled("response", b"page", f"WARC-Payload-Digest: sha1:{'A' * 32}")
+    for content, complaint in [
+        (gzip.compress(sound) + gzip.compress(sound)[:-3], "cut off"),
+        (gzip.compress(sound + sound), "exactly one record"),
+        (gzip.compress(sound[:-7]), "exactly one record"),
+        (gzip.compress(forged), "does not match"),
+    ]:
+        with pytest.raises(ValueError, match=complaint):
+            list(scan_entries(pa.BufferReader(content)))
