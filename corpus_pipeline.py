@@ -3,13 +3,21 @@
 A stage takes the session, the documents that its predecessor kept, and the folder of tables. All
 but the last return rows of `documents`. Each result is stored as Parquet before the next stage
 reads it, so a lost executor costs part of one stage at most.
+
+    spark-submit corpus_pipeline.py /data/tables /data/corpus
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.llm import language, mixing, near_duplicates, packing, queries, toxicity
 from anchorline.llm.columns import unpack_row, whole_row
+from anchorline.sources import files
 from anchorline.sources.workspace import materialize
 
 
@@ -52,9 +60,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table of the folder. An empty table gives no pieces."""
+def run(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` table of the folder. An empty table gives no pieces.
+
+    With a `path`, each result is kept in a folder named after its stage, and a repeated run does
+    only the stages that are missing there. Other or changed tables need another path.
+    """
     docs = queries.read_columns(spark, sf_dir, "documents", "*")
+    if path:
+        files.pin_settings(spark, f"{path}/_input.json", {"tables": sf_dir, "rows": docs.count()})
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        compute = partial(stage, spark, docs, sf_dir)
+        docs = _stored_once(spark, path, name, compute) if path else materialize(compute(), name)
     return docs
+
+
+def _stored_once(
+    spark: SparkSession, path: str, name: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """A result is written aside and moved in, so that a folder under the stage's name is whole."""
+    if not files.exists(spark, f"{path}/{name}"):
+        draft = f"{path}/_staging/{uuid4().hex}"
+        compute().write.parquet(draft)
+        files.move(spark, draft, f"{path}/{name}")
+    return spark.read.parquet(f"{path}/{name}")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="gets one folder per stage; give it again to resume")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    run(spark, args.tables, args.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{args.output}/{name}").count(), sep="\t")
+
+
+if __name__ == "__main__":
+    main()

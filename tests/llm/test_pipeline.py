@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from anchorline.sources.tables import small_table, table_path
 from anchorline.sources.workspace import materialize
@@ -43,3 +45,27 @@ def test_empty_tables(spark, out):
     small_table(spark, [], DOCUMENTS).write.parquet(table_path(out, "documents"))
     small_table(spark, [], LABELS).write.parquet(table_path(out, "labels"))
     assert corpus_pipeline.run(spark, out).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
+    tables, others, output = (str(tmp_path / name) for name in ("tables", "others", "output"))
+    for folder in (tables, others):
+        spark.range(100).toDF("doc_id").write.parquet(table_path(folder, "documents"))
+    calls = []
+
+    def keeping(condition: str):
+        return lambda spark, docs, sf_dir: calls.append(condition) or docs.where(condition)
+
+    stages = [("even", keeping("doc_id % 2 = 0"))]
+    failing = keeping("if(doc_id = 98, raise_error('stopped'), true)")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages, ("small", failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, tables, output)
+
+    calls.clear()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages, ("small", keeping("doc_id < 10"))])
+    corpus_pipeline.main([tables, output])
+    assert capsys.readouterr().out.endswith("even\t50\nsmall\t5\n")
+    assert corpus_pipeline.run(spark, tables, output).count() == 5 and calls == ["doc_id < 10"]
+    with pytest.raises(ValueError, match="was begun with"):
+        corpus_pipeline.run(spark, others, output)
