@@ -87,7 +87,7 @@ FRAMES = (
     Sentence("LGPL_PROXY", r"a proxy can decide whether future versions of the gnu lesser general"),
     Sentence("GFDL_VERSIONS", r"if the document does not specify a version number of this license"),
     Sentence("SAMPLE_START", r"attach the following notices to|license notices just after the"),
-    Sentence("SAMPLE_END", r"should have received a copy of the gnu|license is included in the sec"),
+    Sentence("SAMPLE_END", r"have received a copy of the gnu|license is included in the section"),
 )
 
 # The full GNU texts: SPDX name, category, title after "GNU", and the sentence that ends the terms.

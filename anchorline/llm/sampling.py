@@ -1,9 +1,26 @@
-"""Bounded, repeatable samples for fitting models."""
+"""Picking the rows to fit a model on: those that have labels, and bounded, repeatable samples."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _DRAWS = 1 << 53
+# The filter has 64 bits in each of this many rows, however many keys it stands for.
+_FILTER_WORDS = 1 << 18
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs in `wanted`, and by chance some others, without a shuffle.
+
+    This is a blocked Bloom filter. About 2% of the others pass it for a million wanted keys, and
+    more as it fills up. The key must have one type in both tables.
+    """
+    if rows.schema[key].dataType != wanted.schema[key].dataType:
+        raise TypeError(f"{key} must have one type in both tables")
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS)).alias("__word")
+    bits = F.expr(f"shiftleft(1L, hash(`{key}`)) | shiftleft(1L, hash(`{key}`, 1))")
+    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("__bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "__word")
+    return probed.where(F.col("__bits").bitwiseAND(bits) == bits).drop("__word", "__bits")
 
 
 def sample_rows(rows: DataFrame, limit: int, seed: int) -> DataFrame:

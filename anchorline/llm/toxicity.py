@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from anchorline.llm.bagminhash import Banding, add_bands
 from anchorline.llm.columns import add_text_columns, keep_batches_small, text_slices, whole_text
-from anchorline.llm.sampling import sample_per_class
+from anchorline.llm.sampling import possibly_among, sample_per_class
 from anchorline.llm.words import SPACE, Words, fold_letters, split_words
 from anchorline.operators.lanes import spread_join
 from anchorline.sources.workspace import scratch
@@ -96,19 +96,23 @@ def fit_toxicity_model(
     a family of exact or near copies. The lexicon keeps the `max_terms` most significant terms of at
     least `min_log_odds`. The law and the curve are fitted on all labelled documents, each scanned
     with a lexicon that has not seen it. Without toxic examples, every text scores below one half.
+
+    The documents are read once; all further work is on the labelled ones.
     """
+    texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
+    marked_id = F.col(id_col).try_cast(texts.schema["id"].dataType)
     marks = (
-        labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
+        labels.select(marked_id.alias("id"), F.col(label_col).cast("int").alias("toxic"))
         .where("id IS NOT NULL AND toxic IN (0, 1)")
         .groupBy("id")
         .agg(F.max("toxic").alias("toxic"))
     )
-    texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
-    texts = texts.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    texts = texts.withColumn("fold", F.pmod("draw", F.lit(len(_FOLDS))))
+    with scratch("toxicity") as stored:
+        texts = stored(possibly_among(texts, marks, "id"))
+        texts = texts.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+        texts = texts.withColumn("fold", F.pmod("draw", F.lit(len(_FOLDS))))
 
-    chosen = F.broadcast(sample_per_class(marks, "toxic", examples_per_class, seed))
-    with scratch("toxic-terms") as stored:
+        chosen = F.broadcast(sample_per_class(marks, "toxic", examples_per_class, seed))
         heads = F.broadcast(stored(_family_heads(texts.join(chosen, "id"), seed)))
         examples = texts.join(heads, "draw").select("text", "toxic", "fold").distinct()
         counts = stored(_term_counts(examples))
@@ -116,17 +120,14 @@ def fit_toxicity_model(
         def lexicon_of(folds: Iterable[int]) -> Lexicon:
             return _select_terms(counts, list(folds), prior_count, min_log_odds, max_terms)
 
-        lexicon = lexicon_of(_FOLDS)
         scans = [
             _scan(texts.where(texts.fold == fold), "text", lexicon_of(set(_FOLDS) - {fold}))
             for fold in _FOLDS
         ]
-
-    scanned = reduce(DataFrame.union, scans).select("id", "n_words", "passages")
-    with scratch("segments") as stored:
-        labelled = stored(spread_join(stored(scanned), marks, ["id"], "n_words"))
+        scanned = stored(reduce(DataFrame.union, scans).select("id", "n_words", "passages"))
+        labelled = stored(spread_join(scanned, marks, ["id"], "n_words"))
         law = _fit_law(labelled.where("toxic = 0"), min_log_odds)
-        return ToxicityModel(lexicon, law, *_fit_curve(labelled, law))
+        return ToxicityModel(lexicon_of(_FOLDS), law, *_fit_curve(labelled, law))
 
 
 def score_toxicity(

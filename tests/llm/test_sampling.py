@@ -1,4 +1,4 @@
-from anchorline.llm.sampling import sample_rows
+from anchorline.llm.sampling import possibly_among, sample_rows
 
 
 def test_a_sample_has_its_size_whatever_the_partitions(spark):
@@ -11,3 +11,9 @@ def test_a_small_table_gives_each_distinct_row_once(spark):
     rows = spark.range(60).selectExpr("nullif(id % 3, 2) AS kind")
     assert sorted(str(row.kind) for row in sample_rows(rows, 50, 1).collect()) == ["0", "1", "None"]
     assert sample_rows(rows.limit(0), 50, 1).collect() == []
+
+
+def test_the_filter_keeps_every_wanted_row_and_few_others(spark):
+    rows, wanted = spark.range(4_000_000), spark.range(0, 4_000_000, 4)
+    passed = dict(possibly_among(rows, wanted, "id").groupBy(rows.id % 4 == 0).count().collect())
+    assert passed[True] == 1_000_000 and passed[False] < 0.02 * 3_000_000
