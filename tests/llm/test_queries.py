@@ -1,7 +1,8 @@
-"""The learned operators on the sample tables, judged on rows whose labels they have not seen."""
+"""The learned operators on the sample tables, judged on unseen labels or against brute force."""
 
 import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -48,3 +49,21 @@ def test_held_out_toxicity(spark, misleading_dir):
     judged = [(truth[r.doc_id], r.predicted) for r in found if r.held_out and r.doc_id in truth]
     hits, misses, false_alarms = map(judged.count, [(1, 1), (1, 0), (0, 1)])
     assert 2 * hits / (2 * hits + misses + false_alarms) >= 0.8
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_neighbour_recall(spark, size, record_property):
+    table = pq.read_table(table_path(sample_dir(size), "embeddings")).sort_by("vec_id")
+    ids, vectors = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())
+    exact = {}
+    for place in np.flatnonzero(ids % 100 == 0):
+        distances = np.linalg.norm(vectors - vectors[place], axis=1)
+        distances[place] = np.inf
+        nearest = np.argsort(distances, kind="stable")[:10]
+        exact |= {(ids[place], ids[other]): distances[other] for other in nearest}
+
+    found = queries.embedding_neighbours(spark, sample_dir(size)).collect()
+    hits = [row for row in found if (row.query_id, row.vec_id) in exact]
+    record_property("recall", len(hits) / len(exact))
+    assert len(found) == len(exact) and len(hits) >= 0.9 * len(exact)
+    assert all(row.score == pytest.approx(exact[row.query_id, row.vec_id], 1e-12) for row in hits)
