@@ -48,7 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every row, repeats too, with its token ids and its place in a sequence."""
-    return packing.pack_documents(docs, queries.sequence_encoding(), queries.SEQUENCE_LENGTH)
+    placed = packing.pack_documents(docs, queries.sequence_encoding(), queries.SEQUENCE_LENGTH)
+    return placed.selectExpr("* EXCEPT (ids)", "ids")
 
 
 STAGES = [
