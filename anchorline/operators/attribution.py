@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from anchorline.operators.id_lists import COUNT_IN_LISTS
 from anchorline.operators.lanes import look_up
 from anchorline.operators.skew import split_by_weight
+from anchorline.operators.tasks import deal
 from anchorline.operators.timeline import distinct_anchors, stack
 from anchorline.schemas import ANCHOR_KEY
 from anchorline.sources.workspace import materialize
@@ -23,7 +24,8 @@ def attribute_sessions(anchors: DataFrame, sessions: DataFrame, max_gap: int = 3
     marks = distinct_anchors(anchors).selectExpr("*", "eventdate AS sessiondate")
     anonymous = sessions.where("cid IS NULL").withColumn("eventdate", F.lit(None).cast("int"))
     parts = [marks.select(ANCHOR_KEY), _totals_by_id(anonymous)]
-    for rows, heavy in split_by_weight(sessions):
+    split = split_by_weight(sessions)
+    for rows, heavy in split:
         if heavy:
             days = _credit(rows.select(_DAY_KEY).distinct(), marks, max_gap)
             spread = F.struct("sessionids", "pagecount", "viewcount")
@@ -31,7 +33,7 @@ def attribute_sessions(anchors: DataFrame, sessions: DataFrame, max_gap: int = 3
             parts.append(_totals_by_id(credited))
         else:
             sums = [F.expr(f"sum({amount}) AS {name}") for name, amount in _SUMS.items()]
-            credited = _credit(rows, marks.repartition("cid"), max_gap).groupBy(ANCHOR_KEY)
+            credited = _credit(rows, deal(marks, split.tasks, "cid"), max_gap).groupBy(ANCHOR_KEY)
             parts.append(credited.agg(F.expr(f"{COUNT_IN_LISTS} AS distinct_ids"), *sums))
     totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ["distinct_ids", *_SUMS]]
     return stack(parts).groupBy(ANCHOR_KEY).agg(*totals)

@@ -25,7 +25,7 @@ from anchorline.operators.measures import (
     Measure,
     names_of,
 )
-from anchorline.operators.skew import Part, salted_join, split_by_weight
+from anchorline.operators.skew import Part, Split, salted_join, split_by_weight
 from anchorline.operators.timeline import ANCHOR_MARK, read_at_anchors, span_edges, stack
 from anchorline.schemas import ANCHOR_KEY
 
@@ -62,10 +62,8 @@ def features_at(
     count_repeats: bool = True,
 ) -> DataFrame:
     """One row of features per distinct anchor without nulls. See `build_timeline` for options."""
-    timeline = build_timeline(
-        sessions, features, anchors, strategy=strategy, count_repeats=count_repeats
-    )
-    return read_features(timeline, anchors, features)
+    timeline, tasks = _sized_timeline(sessions, features, anchors, strategy, count_repeats)
+    return read_features(timeline, anchors, features, tasks)
 
 
 def features_on_active_days(
@@ -73,7 +71,8 @@ def features_on_active_days(
 ) -> DataFrame:
     """One row of features per customer and active day, with that day as the `eventdate`."""
     active_days = sessions.selectExpr("cid", "sessiondate AS eventdate")
-    return read_features(build_timeline(sessions, features), active_days, features)
+    timeline, tasks = _sized_timeline(sessions, features)
+    return read_features(timeline, active_days, features, tasks)
 
 
 def build_timeline(
@@ -91,6 +90,18 @@ def build_timeline(
     `distinct_ids.STRATEGIES`); all give the same result. Without `count_repeats`, session rows that
     are equal in all columns count once.
     """
+    timeline, _ = _sized_timeline(sessions, features, anchors, strategy, count_repeats)
+    return timeline
+
+
+def _sized_timeline(
+    sessions: DataFrame,
+    features: Sequence[Feature],
+    anchors: DataFrame | None = None,
+    strategy: str = DEFAULT_STRATEGY,
+    count_repeats: bool = True,
+) -> tuple[DataFrame, int]:
+    """The timeline, and the number of tasks that can hold it."""
     _check_features(features)
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {list(STRATEGIES)}, not {strategy!r}")
@@ -98,8 +109,8 @@ def build_timeline(
     id_widths = {f.window.width for f in features if f.measure == SESSION_IDS}
     bounded_widths = sorted(id_widths - {None})
 
-    parts = []
-    for rows, heavy in relevant_sessions(sessions, features, anchors):
+    split, parts = relevant_sessions(sessions, features, anchors), []
+    for rows, heavy in split:
         counted = rows if count_repeats else rows.distinct()
         if None in id_widths and not heavy and strategy in LIST_STRATEGIES:
             days = daily_values(counted, [*daily_measures, _IDS_OF_DAY])
@@ -111,14 +122,17 @@ def build_timeline(
                 parts.append(new_ids_by_grouping(rows))
         if bounded_widths:
             parts.append(span_edges(id_spans(rows, heavy=heavy), ["ids"], bounded_widths))
-    return stack(parts)
+    return stack(parts), split.tasks
 
 
 def read_features(
-    timeline: DataFrame, anchors: DataFrame, features: Sequence[Feature] = STANDARD_FEATURES
+    timeline: DataFrame,
+    anchors: DataFrame,
+    features: Sequence[Feature] = STANDARD_FEATURES,
+    tasks: int = 1,
 ) -> DataFrame:
     """One row of features per distinct anchor without nulls, from a timeline built for them."""
-    return read_at_anchors(timeline, anchors, [feature.sql for feature in features])
+    return read_at_anchors(timeline, anchors, [feature.sql for feature in features], tasks)
 
 
 def attach(anchors: DataFrame, values: DataFrame) -> DataFrame:
@@ -137,7 +151,7 @@ def dated(sessions: DataFrame) -> DataFrame:
 
 def relevant_sessions(
     sessions: DataFrame, features: Sequence[Feature], anchors: DataFrame | None
-) -> list[Part]:
+) -> Split:
     """The dated sessions within reach of the anchors, split into ordinary and heavy customers."""
     weigh_ids = any(feature.measure == SESSION_IDS for feature in features)
     if anchors is None:
@@ -148,10 +162,12 @@ def relevant_sessions(
     in_reach = f"day - last_anchor <= {max(f.window.last for f in features)}"
     if not any(map(_needs_all_history, features)):
         in_reach += f" AND day - first_anchor >= {min(f.window.first for f in features)}"
-    return [
+    split = split_by_weight(dated(sessions), reach, weigh_ids)
+    parts = [
         Part(rows.where(in_reach).drop("first_anchor", "last_anchor"), heavy)
-        for rows, heavy in split_by_weight(dated(sessions), reach, weigh_ids)
+        for rows, heavy in split
     ]
+    return Split(parts, split.tasks)
 
 
 def daily_values(sessions: DataFrame, measures: Sequence[Measure]) -> DataFrame:

@@ -58,13 +58,18 @@ def look_up(
     how: str = "inner",
 ) -> DataFrame:
     """`spread_join` with a stored table, which is measured and broadcast if it is small enough."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    (size,) = table.selectExpr(f"sum(octet_length(string(struct(*))) + {_ROW_BYTES})").first()
-    if (size or 0) <= limit:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return spread_join(rows, table, keys, spread_by, how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure the table, and tell whether it is small enough to be broadcast."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    (size,) = table.selectExpr(f"sum(octet_length(string(struct(*))) + {_ROW_BYTES})").first()
+    return (size or 0) <= limit
+
+
 def _with_lane(rows: DataFrame, spread_by: Column | str) -> DataFrame:
     return rows.withColumn("__lane", F.pmod(F.hash(spread_by), F.lit(_LANES)))
 

@@ -7,12 +7,16 @@ route the heavy customers differently. Routing decides where a row is processed,
 
 import logging
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from anchorline.operators.lanes import fits_broadcast
+from anchorline.operators.tasks import deal, needs_more_tasks, task_count
 from anchorline.sources.tables import small_table
 
 HEAVY_ROWS_SETTING = "spark.anchorline.heavyCustomerRows"
@@ -38,40 +42,46 @@ class Part(NamedTuple):
     heavy: bool
 
 
+@dataclass(frozen=True)
+class Split:
+    """The parts of a table, to iterate over, and the number of `tasks` that can hold it all."""
+
+    parts: list[Part]
+    tasks: int
+
+    def __iter__(self) -> Iterator[Part]:
+        return iter(self.parts)
+
+
 def heavy_customers(rows: DataFrame) -> list[Row]:
     """`cid` and `load` of each customer with many rows, or many ids in any `sessionids`."""
-    load = "count(*)"
-    if "sessionids" in rows.columns:
-        load = f"greatest({load}, sum(array_size(sessionids)) / {IDS_PER_ROW})"
-    return _heaviest(rows.where("cid IS NOT NULL").groupBy("cid").agg(F.expr(f"{load} AS load")))
+    return _heaviest(_loads(rows).select("cid", "load"))
 
 
 def split_by_weight(
     rows: DataFrame, customers: DataFrame | None = None, weigh_ids: bool = True
-) -> list[Part]:
+) -> Split:
     """Split the rows that have a `cid` into an ordinary part and, if there is one, a heavy part.
 
     The ordinary part is partitioned by customer, so grouping it by `cid` and anything else needs
-    no further shuffle. The heavy part stays where it was read; group it by finer keys only.
+    no further shuffle. It gets more partitions as it grows, not larger ones. The heavy part stays
+    where it was read; group it by finer keys only.
 
     `customers`, with one row per `cid`, restricts both parts to these customers and adds its
     other columns to their rows. Work that leaves the id lists alone need not `weigh_ids`.
     """
     rows = rows.where("cid IS NOT NULL")
-    heaviest = heavy_customers(rows if weigh_ids else rows.select("cid"))
+    heaviest, tasks = _weigh(rows if weigh_ids else rows.select("cid"))
 
     def ordinary(light_rows: DataFrame) -> Part:
-        wanted = light_rows if customers is None else light_rows.join(customers, "cid")
-        return Part(wanted.repartition("cid"), heavy=False)
+        return Part(_by_customer(light_rows, customers, tasks), heavy=False)
 
     if not heaviest:
-        return [ordinary(rows)]
+        return Split([ordinary(rows)], tasks)
     heavy = F.broadcast(small_table(rows.sparkSession, [(c.cid,) for c in heaviest], "cid bigint"))
     wanted = heavy if customers is None else F.broadcast(customers.join(heavy, "cid"))
-    return [
-        ordinary(rows.join(heavy, "cid", "left_anti")),
-        Part(rows.join(wanted, "cid"), heavy=True),
-    ]
+    heavy_part = Part(rows.join(wanted, "cid"), heavy=True)
+    return Split([ordinary(rows.join(heavy, "cid", "left_anti")), heavy_part], tasks)
 
 
 def salted_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -118,15 +128,53 @@ def _task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
 
+def _loads(rows: DataFrame) -> DataFrame:
+    ids = "sum(array_size(sessionids))" if "sessionids" in rows.columns else "0L"
+    return (
+        rows.where("cid IS NOT NULL")
+        .groupBy("cid")
+        .agg(F.expr("count(*) AS rows"), F.expr(f"{ids} AS ids"))
+        .withColumn("load", F.expr(f"greatest(rows, ceil(ids / {IDS_PER_ROW}))"))
+    )
+
+
+def _weigh(rows: DataFrame) -> tuple[list[Row], int]:
+    """The heavy customers and the number of tasks for all the rows, from one scan."""
+    loads = _loads(rows)
+    whole = loads.selectExpr("NULL", "sum(rows)", "sum(ids)", "NULL")
+    found = _heavy_only(loads).union(whole).collect()
+    (total,) = (row for row in found if row.cid is None)
+    tasks = task_count(rows.sparkSession, total.rows or 0, total.ids or 0)
+    return _ranked([row for row in found if row.cid is not None]), tasks
+
+
 def _heaviest(loads: DataFrame) -> list[Row]:
+    return _ranked(_heavy_only(loads).collect())
+
+
+def _heavy_only(loads: DataFrame) -> DataFrame:
     by_share = loads.agg(F.sum("load") * SMALLEST_HEAVY_SHARE).scalar()
-    heavy = loads.where(F.col("load") > F.greatest(F.lit(_task_rows(loads.sparkSession)), by_share))
-    customers = sorted(heavy.collect(), key=lambda customer: -customer.load)
+    return loads.where(F.col("load") > F.greatest(F.lit(_task_rows(loads.sparkSession)), by_share))
+
+
+def _ranked(heavy: list[Row]) -> list[Row]:
+    customers = sorted(heavy, key=lambda customer: -customer.load)
     if customers:
         _log.info("Spreading %d heavy customers, led by %s", len(customers), customers[0])
     return customers
 
 
+def _by_customer(rows: DataFrame, customers: DataFrame | None, tasks: int) -> DataFrame:
+    """The rows, joined with any `customers`, after a single shuffle by `cid`."""
+    if customers is None:
+        return deal(rows, tasks, "cid")
+    if not needs_more_tasks(rows.sparkSession, tasks):
+        return rows.join(customers, "cid").repartition("cid")
+    if fits_broadcast(customers):
+        return deal(rows.join(F.broadcast(customers), "cid"), tasks, "cid")
+    return deal(rows, tasks, "cid").join(deal(customers, tasks, "cid"), "cid")
+
+
 def _grids(spark: SparkSession, customers: list[Row]) -> DataFrame:
     """Each customer's grid, shaped like its two sides so that the fewest rows are copied."""
     task_rows = _task_rows(spark)

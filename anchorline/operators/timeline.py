@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anchorline.operators.tasks import deal
 from anchorline.schemas import ANCHOR_KEY
 
 ANCHOR_MARK = "has_anchor"
@@ -71,20 +72,22 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def one_row_per_day(timeline: DataFrame) -> DataFrame:
-    """The timeline with each day's amounts added up, partitioned by customer."""
+def one_row_per_day(timeline: DataFrame, tasks: int = 1) -> DataFrame:
+    """The timeline with each day's amounts added up, dealt by customer to the `tasks` it needs."""
     amounts = [name for name in timeline.columns if name not in ("cid", "day")]
-    days = timeline.repartition("cid").groupBy("cid", "day")
+    days = deal(timeline, tasks, "cid").groupBy("cid", "day")
     return days.agg(*[F.expr(f"sum(`{name}`) AS `{name}`") for name in amounts])
 
 
-def read_at_anchors(timeline: DataFrame, anchors: DataFrame, values: Sequence[str]) -> DataFrame:
+def read_at_anchors(
+    timeline: DataFrame, anchors: DataFrame, values: Sequence[str], tasks: int = 1
+) -> DataFrame:
     """Evaluate SQL window expressions over the timeline, giving one row per distinct anchor."""
     marks = distinct_anchors(anchors).selectExpr(
         "cid", "bigint(eventdate) AS day", f"1 AS {ANCHOR_MARK}"
     )
     return (
-        one_row_per_day(stack([timeline, marks]))
+        one_row_per_day(stack([timeline, marks]), tasks)
         .selectExpr(ANCHOR_MARK, "cid", "int(day) AS eventdate", *values)
         .where(f"{ANCHOR_MARK} = 1")
         .drop(ANCHOR_MARK)
