@@ -1,7 +1,8 @@
 """A stored table of activity per customer and day, into which late sessions are merged.
 
 Sums simply add up. Distinct counts do not, so the store also keeps which ids each day has had, and
-a late id counts only if it is not among them. The sessions are never read again.
+a late id counts only if it is not among them. The ids are shuffled and stored as lists, of which a
+day may have several, with no id in two of them. The sessions are never read again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from anchorline import schemas
 from anchorline.jobs.deliveries import apply_once
+from anchorline.operators.id_lists import pack_ids
+from anchorline.operators.skew import split_by_weight
 from anchorline.operators.timeline import stack
-from anchorline.sources.keyed import KeyedTable
+from anchorline.sources.keyed import GrowingTable, KeyedTable
 from anchorline.sources.store import Changes, TableStore
 from anchorline.sources.tables import as_table
 
@@ -26,7 +29,8 @@ def create_rollup(sessions: DataFrame, path: str) -> DataFrame:
         raise FileExistsError(f"{path} already holds a daily table")
     sessions = as_table(store.spark, sessions, schemas.SESSIONS).dropna(subset=_KEY)
     with store.commit() as changes:
-        amounts = _daily_amounts(sessions, ids.upsert(changes, _daily_ids(sessions)))
+        new_ids = ids.append(changes, _unknown_ids(sessions, known=sessions.limit(0)))
+        amounts = _daily_amounts(sessions, new_ids)
         days.upsert(changes, amounts.withColumn("merge_action", F.lit("kept")))
     return days.read()
 
@@ -44,7 +48,7 @@ def merge_deliveries(deliveries: DataFrame, path: str) -> DataFrame:
 
     def merge(changes: Changes, unseen: DataFrame) -> None:
         late = unseen.dropna(subset=_KEY)
-        gains = _daily_amounts(late, ids.upsert(changes, ids.unknown(_daily_ids(late))))
+        gains = _daily_amounts(late, ids.append(changes, _unknown_ids(late, ids.find(late))))
         both = gains.alias("gain").join(days.find(late).alias("old"), _KEY, "left")
         merged = both.selectExpr(
             *_KEY,
@@ -62,15 +66,33 @@ def read_rollup(spark: SparkSession, path: str) -> DataFrame:
     return days.read()
 
 
-def _tables(store: TableStore) -> tuple[KeyedTable, KeyedTable]:
-    return KeyedTable(store, "daily", _KEY), KeyedTable(store, "daily_ids", [*_KEY, "session_id"])
+def _tables(store: TableStore) -> tuple[KeyedTable, GrowingTable]:
+    return KeyedTable(store, "daily", _KEY), GrowingTable(store, "daily_id_lists", _KEY)
 
 
-def _daily_ids(sessions: DataFrame) -> DataFrame:
-    return sessions.selectExpr(*_KEY, "explode(sessionids) AS session_id").distinct()
+def _unknown_ids(sessions: DataFrame, known: DataFrame) -> DataFrame:
+    """Lists of each day's different `sessionids`, less those that are `known` for that day."""
+    lists = stack(
+        rows.select(*_KEY, "sessionids", F.lit(is_known).alias("known"))
+        for rows, is_known in ((sessions, False), (known, True))
+    )
+    split = split_by_weight(lists)
 
+    def in_lists(rows: DataFrame) -> DataFrame:
+        ids = "flatten(collect_list(sessionids) FILTER (WHERE {}))".format
+        unknown = F.expr(f"array_except({ids('NOT known')}, {ids('known')}) AS sessionids")
+        return rows.groupBy(_KEY).agg(unknown).where("size(sessionids) > 0")
 
-def _daily_amounts(sessions: DataFrame, ids: DataFrame) -> DataFrame:
+    def by_grouping(rows: DataFrame) -> DataFrame:
+        ids = rows.selectExpr(*_KEY, "known", "explode(sessionids) AS session_id")
+        different = ids.groupBy(*_KEY, "session_id").agg(F.expr("any(known) AS known"))
+        return pack_ids(different.where("NOT known"), _KEY, split.tasks)
+
+    return stack(by_grouping(rows) if heavy else in_lists(rows) for rows, heavy in split)
+
+
+def _daily_amounts(sessions: DataFrame, id_lists: DataFrame) -> DataFrame:
     counters = ["pagecount AS page_count", "viewcount AS view_count", "1 AS row_count"]
-    rows = stack([sessions.selectExpr(*_KEY, *counters), ids.selectExpr(*_KEY, "1 distinct_ids")])
+    ids = id_lists.selectExpr(*_KEY, "size(sessionids) AS distinct_ids")
+    rows = stack([sessions.selectExpr(*_KEY, *counters), ids])
     return rows.groupBy(_KEY).agg(*[F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in _AMOUNTS])

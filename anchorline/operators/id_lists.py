@@ -8,6 +8,8 @@ The `new_ids_by` functions take one row per `cid` and `day`, with the day's `ids
 They return these rows with the number of `new_ids` in place of the list.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +24,16 @@ _MARK_OF_DAY_ZERO = -(2**63) + 2**31
 _HIGHEST_MARK = -(2**63) + 2**32 - 1
 
 
+def pack_ids(ids: DataFrame, keys: Sequence[str], lists: int) -> DataFrame:
+    """Gather `session_id`, null too, into `sessionids`, in up to `lists` rows per key."""
+    nulls = "array_repeat(bigint(NULL), int(count_if(session_id IS NULL)))"
+    return (
+        ids.groupBy(*keys, F.expr(f"pmod(xxhash64(session_id), {lists}) AS list_no"))
+        .agg(F.expr(f"concat(collect_list(session_id), {nulls}) AS sessionids"))
+        .drop("list_no")
+    )
+
+
 def new_ids_by_marks(days: DataFrame) -> DataFrame:
     """Count by a single `array_distinct` over each history.
 

@@ -32,9 +32,16 @@ def in_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def rows_near(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose keys occur in `wanted`, and by chance a few others."""
     buckets = wanted.agg(F.collect_set(bucket_of(keys))).first()[0]
-    slot = F.pmod(F.hash(*keys), F.lit(_FILTER_SLOTS))
-    slots = F.broadcast(wanted.select(slot.alias("wanted_slot")).distinct())
-    return stored.where(among("bucket", buckets)).join(slots, slot == slots.wanted_slot, "semi")
+    return maybe_wanted(stored.where(among("bucket", buckets)), wanted, keys)
+
+
+def maybe_wanted(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], slots: int = _FILTER_SLOTS
+) -> DataFrame:
+    """The rows whose keys hash to one of the `slots` that `wanted` takes, without a shuffle."""
+    slot = F.pmod(F.hash(*keys), F.lit(slots))
+    taken = F.broadcast(wanted.select(slot.alias("wanted_slot")).distinct())
+    return rows.join(taken, slot == taken.wanted_slot, "semi")
 
 
 def among(column: str, values: Sequence[int]) -> str:
@@ -113,3 +120,20 @@ class KeyedTable:
         others = others.select([F.col(key).alias(f"other_{key}") for key in self._keys])
         same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in self._keys))
         return rows.join(others, same, "left_anti")
+
+
+class GrowingTable(KeyedTable):
+    """A `KeyedTable` with any number of rows per key: those that are written hide none."""
+
+    def read(self) -> DataFrame:
+        rows = self._store.read(self._base)
+        if self._updates in self._store:
+            rows = rows.unionByName(self._store.read(self._updates))
+        return rows.drop("bucket", "version")
+
+    def append(self, changes: Changes, rows: DataFrame) -> DataFrame:
+        """Add rows, once per commit. Returns them as stored."""
+        return self.upsert(changes, rows)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return versions

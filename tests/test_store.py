@@ -6,7 +6,7 @@ from urllib.parse import urlsplit
 import pytest
 
 from anchorline.sources import workspace
-from anchorline.sources.keyed import KeyedTable
+from anchorline.sources.keyed import GrowingTable, KeyedTable
 from anchorline.sources.partitions import PartitionedTable
 from anchorline.sources.store import TableStore
 from anchorline.sources.tables import small_table
@@ -53,6 +53,16 @@ def test_upserts_hide_older_rows_and_are_merged_in_time(spark, table, out):
     assert_same_rows(keyed.unknown(wanted), [(9, "")])
 
 
+def test_a_growing_table_keeps_every_row_through_its_merges(spark, table, out):
+    store, rows = TableStore(spark, out), [(1, "a"), (1, "b"), (1, "a")]
+    growing = GrowingTable(store, "t", ["part"], compact_after=1)
+    for row in rows:
+        with store.commit() as changes:
+            growing.append(changes, table(row))
+    assert_same_rows(growing.read(), rows)
+    assert_same_rows(growing.find(table((1, ""))), rows)
+
+
 def test_finding_keys_does_not_shuffle_the_stored_rows(spark, table, out, no_broadcasts, capsys):
     store = TableStore(spark, out)
     keyed = KeyedTable(store, "t", ["part"])

@@ -28,6 +28,10 @@ def assert_plain_table(result, path: str) -> None:
     assert pq.read_table(path, partitioning=None).num_rows == result.count()
 
 
+def stored_rows(path: str) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet"))
+
+
 def test_one_history_serves_any_ranges(spark, anchors, sessions, out):
     write_history(sessions, out)
     served = serve_features(anchors, spark.read.parquet(out), [-8, 1000])
@@ -180,3 +184,12 @@ def test_a_rollup_merge_writes_only_the_days_that_change(spark, out):
     changed = [(1, 10, 3, 11, 2, 2, "updated"), (1, 12, 0, 0, 3, 1, "inserted")]
     assert_same_rows(table, [*changed, (1, 11, 1, 1, 1, 1, "kept"), (2, 10, 1, 1, 1, 1, "kept")])
     assert_same_rows(TableStore(spark, out).read("daily_updates").select(table.columns), changed)
+
+
+def test_a_rollup_keeps_the_ids_of_ordinary_and_heavy_customers_in_lists(spark, skewed, out):
+    known = [(1, 10, [*range(4000), None], 1, 1), (2, 10, [*range(1000), 5], 1, 1)]
+    late = [(cid, 99, cid, 10, [5, None, -1, -1], 1, 1) for cid in (1, 2)]
+    rollup.create_rollup(as_table(spark, known, schemas.SESSIONS), out)
+    table = rollup.merge_deliveries(as_table(spark, late, schemas.DELIVERIES), out)
+    assert_same_rows(table, [(1, 10, 4002, 2, 2, 2, "updated"), (2, 10, 1002, 2, 2, 2, "updated")])
+    assert stored_rows(out) == 10
