@@ -1,16 +1,20 @@
 """Customers who share session ids, directly or through chains of any length."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anchorline.operators.components import connected_components
 from anchorline.operators.features import add_features
-from anchorline.operators.lanes import with_group_totals
+from anchorline.operators.lanes import fits_broadcast, spread_join, with_group_totals
 from anchorline.operators.measures import STANDARD_FEATURES, Feature, names_of
 from anchorline.operators.skew import salted_join
+from anchorline.operators.tasks import deal, task_count
 from anchorline.operators.timeline import distinct_anchors
+from anchorline.sources.keyed import maybe_wanted
 from anchorline.sources.workspace import materialize, temporary
 
 PLACEHOLDER_ID = 0
@@ -21,7 +25,9 @@ def linked_groups(sessions: DataFrame) -> DataFrame:
 
     Null ids and the placeholder id link nobody.
     """
-    return connected_groups(_links(sessions))
+    lists = sessions.select("cid", "sessionids").where("cid IS NOT NULL")
+    with temporary(_shared_ids(lists), "shared-ids") as shared:
+        return connected_groups(_links(lists, shared))
 
 
 def customer_groups(sessions: DataFrame) -> DataFrame:
@@ -36,10 +42,16 @@ def group_features(
     anchors: DataFrame, sessions: DataFrame, features: Sequence[Feature] = STANDARD_FEATURES
 ) -> DataFrame:
     """Each distinct anchor's features over the sessions of its customer's whole group."""
-    with temporary(linked_groups(sessions).select("cid", "group_id"), "groups") as groups:
+    followers = linked_groups(sessions).where("cid != group_id").select("cid", "group_id")
+    with temporary(followers, "groups") as groups:
+        few = fits_broadcast(groups)
 
         def regrouped(rows: DataFrame) -> DataFrame:
-            joined = salted_join(rows.where("cid IS NOT NULL"), groups, "left")
+            rows = rows.where("cid IS NOT NULL")
+            if few:
+                joined = rows.join(F.broadcast(groups), "cid", "left")
+            else:
+                joined = salted_join(rows, groups, "left")
             by_group = joined.withColumn("cid", F.coalesce("group_id", "cid")).drop("group_id")
             return materialize(by_group, "regrouped")
 
@@ -60,14 +72,41 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return members.selectExpr("node AS cid", "group_id", "group_size")
 
 
-def _links(sessions: DataFrame) -> DataFrame:
-    """An edge from each holder of a shared id to its smallest holder, instead of one per pair."""
-    holders = (
-        sessions.where("cid IS NOT NULL")
-        .selectExpr("explode(sessionids) AS session_id", "cid")
-        .where(F.col("session_id") != PLACEHOLDER_ID)
-        .distinct()
+def _shared_ids(lists: DataFrame) -> DataFrame:
+    """Each `session_id` that several customers hold, with its `smallest` holder.
+
+    An id is shared if its smallest and largest holder differ. Each batch of rows is reduced to
+    these two before the shuffle, which thins out a popular id like a partial aggregation does,
+    without holding all ids of a file at once.
+    """
+
+    def outer_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["sessionids"]
+            holders = batch["cid"].take(pc.list_parent_indices(ids))
+            pairs = pa.table({"session_id": pc.list_flatten(ids), "cid": holders})
+            by_id = pairs.group_by("session_id", use_threads=False)
+            yield from by_id.aggregate([("cid", "min"), ("cid", "max")]).to_batches()
+
+    (id_count,) = lists.selectExpr("sum(array_size(sessionids))").first()
+    tasks = task_count(lists.sparkSession, ids=id_count or 0)
+    shape = lists.selectExpr("sessionids[0] AS session_id", "cid AS cid_min", "cid AS cid_max")
+    held = lists.mapInArrow(outer_holders, shape.schema)
+    return (
+        deal(held.where(F.col("session_id") != PLACEHOLDER_ID), tasks, "session_id")
+        .groupBy("session_id")
+        .agg(F.min("cid_min").alias("smallest"), F.max("cid_max").alias("largest"))
+        .where("smallest < largest")
+        .drop("largest")
     )
-    totals = [F.min("cid").alias("smallest"), F.count("*").alias("holders")]
-    shared = with_group_totals(holders, ["session_id"], "cid", totals, having="holders > 1")
-    return shared.selectExpr("cid AS a", "smallest AS b")
+
+
+def _links(lists: DataFrame, shared: DataFrame) -> DataFrame:
+    """An edge from each holder of a shared id to its smallest holder, instead of one per pair."""
+    holders = lists.selectExpr("explode(sessionids) AS session_id", "cid")
+    if fits_broadcast(shared):
+        linked = holders.join(F.broadcast(shared), "session_id")
+    else:
+        candidates = maybe_wanted(holders, shared, ["session_id"]).distinct()
+        linked = spread_join(candidates, shared, ["session_id"], "cid")
+    return linked.selectExpr("cid AS a", "smallest AS b")

@@ -1,8 +1,10 @@
 import random
+from unittest import mock
 
 import pytest
 
-from anchorline import schemas
+from anchorline import feature_grid, schemas
+from anchorline.operators import linking
 from anchorline.operators.lanes import BROADCAST_BYTES_SETTING
 from anchorline.operators.linking import connected_groups, customer_groups
 from anchorline.sources.tables import as_table, small_table
@@ -32,3 +34,19 @@ def test_chains_stars_and_rings(spark, no_broadcasts, broadcast_bytes):
     with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
         found = connected_groups(small_table(spark, links, "a long, b long"))
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes, shuffled", [("0", True), ("1000000", False)])
+def test_sessions_are_shuffled_to_their_groups_only_if_these_are_many(
+    spark, no_broadcasts, broadcast_bytes, shuffled
+):
+    holders = [(1, [7, 0]), (2, [7, 8, 7]), (3, [7]), (4, [0, 9])]
+    sessions = as_table(spark, [(cid, 5, ids, 1, 1) for cid, ids in holders], schemas.SESSIONS)
+    anchors = as_table(spark, [(1, 5), (2, 5), (4, 5), (5, 5)], schemas.EVENTS)
+    with (
+        settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}),
+        mock.patch.object(linking, "salted_join", wraps=linking.salted_join) as join,
+    ):
+        found = linking.group_features(anchors, sessions, feature_grid([0], ["PRE_%_sessions"]))
+    assert_same_rows(found, [(1, 5, 1, 3), (2, 5, 1, 3), (4, 5, 4, 2), (5, 5, 5, 0)])
+    assert join.called == shuffled
