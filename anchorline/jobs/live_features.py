@@ -3,6 +3,7 @@
 The PRE features are sums over a timeline, so new sessions simply add to the stored values and old
 sessions are never read again. The one thing to remember is the day on which each id was first seen:
 when an earlier sighting arrives late, the id is added on that day and taken back on the old one.
+Sightings are stored as lists of ids per customer and day, and an id's earliest one holds.
 """
 
 from collections.abc import Sequence
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 from anchorline import schemas
 from anchorline.jobs.deliveries import apply_once
-from anchorline.operators.distinct_ids import first_sightings
-from anchorline.operators.features import daily_values, read_features, relevant_sessions
+from anchorline.operators.features import daily_values, dated, read_features, relevant_sessions
 from anchorline.operators.measures import DAY_RANGES, PAGES, ROWS, VIEWS, feature_grid, names_of
+from anchorline.operators.sightings import moved_sightings
+from anchorline.operators.skew import Split
 from anchorline.operators.timeline import distinct_anchors, stack
 from anchorline.schemas import ANCHOR_KEY
-from anchorline.sources.keyed import KeyedTable
+from anchorline.sources.keyed import GrowingTable, KeyedTable
 from anchorline.sources.store import Changes, TableStore
 from anchorline.sources.tables import as_table
 from anchorline.sources.workspace import scratch
@@ -43,8 +45,8 @@ class LiveFeatureTable:
             raise ValueError(f"{path} was created for the ranges {self.store.notes['ranges']}")
         self._features = feature_grid(ranges)
         self._table = KeyedTable(self.store, "features", ANCHOR_KEY, ["cid"], compact_after)
-        self._first_seen = KeyedTable(
-            self.store, "first_seen", ["cid", "session_id"], compact_after=compact_after
+        self._first_seen = GrowingTable(
+            self.store, "first_seen_lists", ["cid"], compact_after=compact_after
         )
 
     def exists(self) -> bool:
@@ -60,11 +62,12 @@ class LiveFeatureTable:
         spark = self.store.spark
         anchors = distinct_anchors(as_table(spark, anchors, schemas.EVENTS))
         sessions = as_table(spark, [] if sessions is None else sessions, schemas.SESSIONS)
-        totals, sightings = self._reduce(sessions, anchors)
+        split = self._within_reach(sessions, anchors, known=sessions.limit(0))
         with self.store.commit(ranges=self._ranges) as changes:
-            sightings = self._first_seen.upsert(changes, sightings)
-            new_ids = sightings.groupBy("cid", "day").agg(F.count("*").alias("new_ids"))
-            rows = read_features(stack([totals, new_ids]), anchors, self._features)
+            sightings = dated(self._remember(changes, moved_sightings(split)))
+            new_ids = sightings.groupBy("cid", "day").agg(F.expr("sum(size(sessionids)) new_ids"))
+            timeline = stack([_daily_totals(split), new_ids])
+            rows = read_features(timeline, anchors, self._features, split.tasks)
             self._table.upsert(changes, rows.withColumn("updated", F.lit(False)))
 
     def add_sessions(self, sessions: DataFrame, **notes) -> None:
@@ -76,44 +79,44 @@ class LiveFeatureTable:
         """Count each `delivery_id` that has not been counted before. Safe to repeat."""
         apply_once(self.store, deliveries, self._absorb)
 
-    def _reduce(self, sessions: DataFrame, anchors: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The daily totals and the first sightings of the sessions that reach an anchor."""
-        parts = [rows for rows, _ in relevant_sessions(sessions, self._features, anchors)]
-        totals = stack(daily_values(rows, [PAGES, VIEWS, ROWS]) for rows in parts)
-        return totals, stack(map(first_sightings, parts))
+    def _within_reach(self, sessions: DataFrame, anchors: DataFrame, known: DataFrame) -> Split:
+        """The sessions that reach an anchor, together with the `known` sightings."""
+        rows = stack(
+            [sessions.withColumn("known", F.lit(False)), known.withColumn("known", F.lit(True))]
+        )
+        return relevant_sessions(rows, self._features, anchors)
+
+    def _remember(self, changes: Changes, moves: DataFrame) -> DataFrame:
+        sightings = moves.selectExpr("cid", "int(day) AS sessiondate", "sessionids")
+        return self._first_seen.append(changes, sightings)
 
     def _absorb(self, changes: Changes, sessions: DataFrame) -> None:
         with scratch("feature-update") as stored:
             anchors = stored(self._table.find(sessions))
-            totals, sightings = self._reduce(sessions, anchors)
-            sightings = stored(sightings)
-            moves = stored(_earlier_than_known(sightings, self._first_seen.find(sightings)))
-            self._first_seen.upsert(changes, moves.drop("former_day"))
-            self._table.upsert(changes, self._raised(anchors, stack([totals, _id_changes(moves)])))
+            split = self._within_reach(sessions, anchors, self._first_seen.find(anchors))
+            moves = stored(moved_sightings(split))
+            self._remember(changes, moves)
+            timeline = stack([_daily_totals(split), _id_changes(moves)])
+            self._table.upsert(changes, self._raised(anchors, timeline, split.tasks))
 
-    def _raised(self, anchors: DataFrame, timeline: DataFrame) -> DataFrame:
+    def _raised(self, anchors: DataFrame, timeline: DataFrame, tasks: int) -> DataFrame:
         """The stored rows that the timeline reaches, with its amounts added."""
-        gains = read_features(timeline, anchors, self._features)
+        gains = read_features(timeline, anchors, self._features, tasks)
         gains = gains.where(f"`PRE_{max(self._ranges)}_ROW_COUNT` > 0")
         sums = [f"old.`{name}` + gain.`{name}` AS `{name}`" for name in names_of(self._features)]
         both = anchors.alias("old").join(gains.alias("gain"), ANCHOR_KEY)
         return both.selectExpr(*ANCHOR_KEY, *sums, "true AS updated")
 
 
-def _earlier_than_known(sightings: DataFrame, known: DataFrame) -> DataFrame:
-    """The sightings of unknown ids, and those that precede an id's `former_day`."""
-    return (
-        stack([sightings, known.withColumnRenamed("day", "former_day")])
-        .groupBy("cid", "session_id")
-        .agg(F.min("day").alias("day"), F.min("former_day").alias("former_day"))
-        .where("former_day IS NULL OR day < former_day")
-    )
+def _daily_totals(split: Split) -> DataFrame:
+    return stack(daily_values(rows.where("NOT known"), [PAGES, VIEWS, ROWS]) for rows, _ in split)
 
 
 def _id_changes(moves: DataFrame) -> DataFrame:
     """What these moves of first sightings do to each day's `new_ids`."""
     return (
-        moves.selectExpr("cid", "stack(2, day, 1, former_day, -1) AS (day, change)")
+        moves.withColumn("ids", F.size("sessionids"))
+        .selectExpr("cid", "stack(2, day, ids, former_day, -ids) AS (day, change)")
         .where("day IS NOT NULL")
         .groupBy("cid", "day")
         .agg(F.sum("change").alias("new_ids"))

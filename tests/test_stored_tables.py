@@ -157,6 +157,20 @@ def test_late_sessions_in_every_year_write_only_the_anchors_they_reach(spark, ou
     assert sum(pq.read_metadata(path).num_rows for path in added) == len(reached) + moved_sightings
 
 
+def test_first_sightings_are_kept_in_lists_and_can_move_twice(spark, skewed, out):
+    anchors = [(cid, day) for cid in (1, 2) for day in (0, 100, 200)]
+    known = [(1, 200, [*range(4000), None], 1, 1), (2, 200, [*range(1000), None], 1, 1)]
+    late = [(cid, 100, [5, None, -1, -1], 1, 1) for cid in (1, 2)]
+    later = [(cid, day, ids, 1, 1) for cid in (1, 2) for day, ids in ((0, [None, 6]), (150, [5]))]
+    table = LiveFeatureTable(spark, out, [7])
+    table.create(as_table(spark, anchors, schemas.EVENTS), as_table(spark, known, schemas.SESSIONS))
+    for rows in (late, later):
+        table.add_sessions(as_table(spark, rows, schemas.SESSIONS))
+    expected = brute_force.features(anchors, known + late + later, ranges=[7])
+    assert_same_rows(table.read().drop("updated"), expected)
+    assert stored_rows(out) < 30
+
+
 def test_rollup_merges_equal_a_rebuild(spark, odd_dir, sessions, deliveries, out):
     rollup.create_rollup(sessions, out)
     halfway = rollup.merge_deliveries(deliveries.where("delivery_id < 60"), out).collect()
