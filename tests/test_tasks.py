@@ -1,8 +1,10 @@
 """A larger input gets more tasks and not larger ones, with the same results."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from anchorline import feature_grid, features_at
+from anchorline.operators.customers import id_lifetimes
 from anchorline.operators.lanes import BROADCAST_BYTES_SETTING
 from anchorline.operators.tasks import TASK_IDS_SETTING
 from anchorline.sources.workspace import settings
@@ -41,3 +43,10 @@ def test_trailing_features(spark, capsys, customers, broadcast_bytes):
     assert sum("sessionids" in columns for columns, _ in shuffles(plan_of(found, capsys))) == 1
     assert_same_rows(found, [(cid, 4, 6, 2) for cid in range(customers)])
     assert found.rdd.getNumPartitions() == customers // 10
+
+
+@pytest.mark.parametrize("customers", [120, 480])
+def test_id_lifetimes(spark, customers):
+    spans = id_lifetimes(steady_sessions(spark, customers))
+    loads = [ids for _, ids in spans.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 12 * customers and max(loads) < 12 * 25
