@@ -43,8 +43,8 @@ def features_known_at(
     features = feature_grid(ranges, standard_templates("BACK"))
     totals = (PAGES, VIEWS, ROWS)
 
-    parts = []
-    for rows, heavy in relevant_sessions(sessions, features, anchors):
+    split, parts = relevant_sessions(sessions, features, anchors), []
+    for rows, heavy in split:
         rows = rows.withColumn("last_day", F.greatest("day", "arrivalday"))
         ids = id_spans(rows, heavy=heavy, known_day="last_day")
         sums = rows.groupBy("cid", F.col("day").alias("first_day"), "last_day").agg(
@@ -62,4 +62,5 @@ def features_known_at(
     values = [f"double({known(f.measure.name, f.window)}) AS `{f.name}`" for f in features]
     widest = lookback(max(ranges))
     missed = f"{window_total('happened', 'happened', widest)} - {known(ROWS.name, widest)}"
-    return read_at_anchors(stack(parts), anchors, [*values, f"{missed} AS missed_rows"])
+    values.append(f"{missed} AS missed_rows")
+    return read_at_anchors(stack(parts), anchors, values, split.tasks)

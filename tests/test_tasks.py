@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from anchorline import feature_grid, features_at
+from anchorline.operators.as_known import features_known_at
 from anchorline.operators.customers import id_lifetimes
 from anchorline.operators.lanes import BROADCAST_BYTES_SETTING
 from anchorline.operators.tasks import TASK_IDS_SETTING
@@ -50,3 +51,11 @@ def test_id_lifetimes(spark, customers):
     spans = id_lifetimes(steady_sessions(spark, customers))
     loads = [ids for _, ids in spans.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 12 * customers and max(loads) < 12 * 25
+
+
+def test_features_as_known(spark):
+    arrival = F.expr("if(sessiondate = 3, 9, NULL)")
+    sessions = steady_sessions(spark, 120).withColumn("arrivalday", arrival)
+    found = features_known_at(anchors_on(spark, 4, 120), sessions, [1])
+    assert_same_rows(found, [(cid, 4, 4, 1, 1, 1, 1) for cid in range(120)])
+    assert found.rdd.getNumPartitions() == 12
