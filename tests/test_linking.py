@@ -7,9 +7,11 @@ from anchorline import feature_grid, schemas
 from anchorline.operators import linking
 from anchorline.operators.lanes import BROADCAST_BYTES_SETTING
 from anchorline.operators.linking import connected_groups, customer_groups
+from anchorline.sources import workspace
 from anchorline.sources.tables import as_table, small_table
 from anchorline.sources.workspace import settings
 from tests.support import assert_same_rows
+from tests.test_skew import plan_of, shuffles
 
 
 def test_only_real_ids_of_real_customers_link(spark):
@@ -50,3 +52,12 @@ def test_sessions_are_shuffled_to_their_groups_only_if_these_are_many(
         found = linking.group_features(anchors, sessions, feature_grid([0], ["PRE_%_sessions"]))
     assert_same_rows(found, [(1, 5, 1, 3), (2, 5, 1, 3), (4, 5, 4, 2), (5, 5, 5, 0)])
     assert join.called == shuffled
+
+
+def test_ids_are_shuffled_once_to_find_the_links(spark, no_broadcasts, capsys):
+    rows = [(cid, 5, [7, 100 + cid], 1, 1) for cid in (1, 2, 3)]
+    with mock.patch.object(workspace, "write_table", wraps=workspace.write_table) as write:
+        groups = customer_groups(as_table(spark, rows, schemas.SESSIONS))
+    plans = "".join(plan_of(call.args[0], capsys) for call in write.call_args_list)
+    assert sum("session_id" in columns for columns, _ in shuffles(plans)) == 1
+    assert_same_rows(groups, [(1, 1, 3), (2, 1, 3), (3, 1, 3)])
