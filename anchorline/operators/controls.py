@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from anchorline.operators.features import dated
 from anchorline.operators.lanes import look_up
+from anchorline.operators.tasks import deal, task_count
 from anchorline.operators.timeline import stack
 from anchorline.sources.workspace import materialize
 
@@ -44,9 +45,9 @@ def _states(anchors: DataFrame, sessions: DataFrame, span: int) -> DataFrame:
                 AS (day, step_before, step_after)"""
     active = dated(sessions).select("cid", "day").distinct().selectExpr("cid", steps)
     marks = anchors.where("cid IS NOT NULL").selectExpr("cid", "bigint(eventdate) day", "1 mark")
+    tasks = task_count(sessions.sparkSession, rows=sessions.count() + anchors.count())
     return (
-        stack([active, marks.distinct()])
-        .repartition("cid")
+        deal(stack([active, marks.distinct()]), tasks, "cid")
         .groupBy("cid", "day")
         .agg(*[F.expr(f"coalesce(sum({n}), 0) {n}") for n in ("step_before", "step_after", "mark")])
         .selectExpr(

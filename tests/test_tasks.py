@@ -1,9 +1,12 @@
 """A larger input gets more tasks and not larger ones, with the same results."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from anchorline import feature_grid, features_at
+from anchorline.operators import controls
 from anchorline.operators.as_known import features_known_at
 from anchorline.operators.customers import id_lifetimes
 from anchorline.operators.lanes import BROADCAST_BYTES_SETTING
@@ -59,3 +62,12 @@ def test_features_as_known(spark):
     found = features_known_at(anchors_on(spark, 4, 120), sessions, [1])
     assert_same_rows(found, [(cid, 4, 4, 1, 1, 1, 1) for cid in range(120)])
     assert found.rdd.getNumPartitions() == 12
+
+
+def test_comparison_with_controls(spark):
+    anchors, sessions = anchors_on(spark, 2, 150), steady_sessions(spark, 240)
+    with mock.patch.object(controls, "materialize", wraps=controls.materialize) as store:
+        found = controls.compare_with_controls(anchors, sessions)
+    assert_same_rows(found, [(cid, 2, 2, 2, 90, 2.0, 0.0) for cid in range(150)])
+    states = store.call_args_list[0].args[0]
+    assert states.rdd.getNumPartitions() == 18
