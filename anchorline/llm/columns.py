@@ -1,5 +1,7 @@
 """Adding computed columns to a caller's table, whatever other columns it has."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -32,6 +34,16 @@ def keep_batches_small(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Give the system back what this process has freed, in Arrow's pool and in the C heap.
+
+    Python workers outlive their tasks, and would otherwise stay as large as they have ever been.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of rows whose sizes add up to at most `limit`. A larger row stands alone."""
     before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from anchorline.llm.columns import keep_batches_small, slices, text_slices, whole_text
+from anchorline.llm.columns import (
+    keep_batches_small,
+    release_memory,
+    slices,
+    text_slices,
+    whole_text,
+)
 
 ID_TYPE = np.dtype("<u4")
-ENCODING_BYTES = 6 << 20
+ENCODING_BYTES = 1 << 20
 
 _ID_LISTS = pa.list_(pa.uint32())
 _KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": _ID_LISTS})
@@ -63,6 +69,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of these texts in one array, and the offsets between the texts, from 0."""
+        release_memory()
         tokenizer = self._memo.value.tokenizer
         tokenizer.encode_special_tokens = self.encoding.special_as_text
         if self.encoding.by_word:

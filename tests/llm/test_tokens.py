@@ -1,4 +1,5 @@
 import json
+import mmap
 from pathlib import Path
 
 import numpy as np
@@ -35,6 +36,20 @@ def test_encoding_by_word_equals_encoding_whole_texts(spark, name, special_as_te
     check()
 
 
+def test_encoding_gives_back_the_memory_that_earlier_work_has_freed(spark):
+    def resident_bytes() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    encoder = Encoder(spark, Encoding(tokenizer_file("byte_bpe_50k.json"), 0))
+    encoder.encode(pa.array(["a word"]))
+    blocks = [b"x" * (60_000 + n) for n in range(3001)]
+    # The blocks that stay keep the C heap from shrinking by itself.
+    blocks[:] = blocks[::100]
+    before = resident_bytes()
+    encoder.encode(pa.array(["a word"]))
+    assert resident_bytes() < before - 100_000_000
+
+
 def test_files_hold_all_ids_in_id_order(spark, tmp_path, as_if_large):
     rows = [(n * 7 % 300, prose(n, n)) for n in range(300)] + ODD_ROWS
     encoding, path = Encoding(tokenizer_file("word_bpe_49k.json"), 2), tmp_path / "odd name é"
