@@ -30,6 +30,7 @@ from anchorline.sources.tables import table_path
 from anchorline.sources.workspace import materialize, new_folder
 
 SEQUENCE_LENGTH = 2048
+WORD_ENDS = '.,:;!?)"\n'
 NEIGHBOURS = 10
 MIX = {"weights": mixing.cyclic_weights((3, 1, 2)), "budget_share": 1.5, "max_epochs": 2}
 
@@ -61,7 +62,8 @@ def stored_token_ids(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the corpus as token files, and give each document's place and checksum as read back."""
-    encoding = Encoding(_tokenizer_file(tokenizer_dir, "word_bpe_49k.json"), end_id=2)
+    tokenizer_file = _tokenizer_file(tokenizer_dir, "word_bpe_49k.json")
+    encoding = Encoding(tokenizer_file, end_id=2, word_ends=WORD_ENDS)
     folder = new_folder(spark, "token-files")
     token_files.write_token_files(_texts(spark, data_dir), folder, encoding)
     stored = token_files.read_token_files(spark, folder)

@@ -1,6 +1,7 @@
 """Token ids of whole texts, by a tokenizer file of the `tokenizers` library."""
 
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,11 +27,14 @@ ID_TYPE = np.dtype("<u4")
 ENCODING_BYTES = 1 << 20
 
 _ID_LISTS = pa.list_(pa.uint32())
-_KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": _ID_LISTS})
+_KNOWN_WORDS = pa.schema({"word": pa.string(), "slot": pa.uint32(), "ids": _ID_LISTS})
 _MEMO_BYTES = 48 << 20
+_MEMO_SLOTS = 1 << 21
+_WORDS_PER_LINE = 64
 # First bytes of the characters that are surely no white space. C2 and E1 to E3 begin the UTF-8 of
 # U+0085, U+00A0, U+1680, U+2000 to U+205F and U+3000.
 _BEGINS_WORD = np.array([byte > 32 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _PROBE = "It's a  probe ,\n of 12 345 wide  Ünits \t 語 . e ́ "
 
 
@@ -40,12 +45,16 @@ class Encoding:
     `by_word` encodes each distinct word once, which is several times faster. It needs a tokenizer
     that starts afresh at the space before a word, as those with a splitting pattern do. With
     `special_as_text`, the string of a special token is ordinary text and not that token.
+
+    `word_ends` names ASCII characters at which the tokenizer also starts afresh when they follow an
+    ASCII letter. `by_word` then encodes a word once, and not once for each mark that follows it.
     """
 
     tokenizer_file: str
     end_id: int
     by_word: bool = True
     special_as_text: bool = False
+    word_ends: str = ""
 
 
 class Encoder:
@@ -57,12 +66,14 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         if encoding.by_word:
-            probe = pa.array([_PROBE])
-            whole, by_word = (_encode(tokenizer, parts) for parts in (probe, _cut_words(probe)[0]))
-            if whole.flatten() != by_word.flatten():
+            if not _survives_cuts(tokenizer, _PROBE):
                 raise ValueError(f"{encoding.tokenizer_file} needs by_word=False")
+            for end in encoding.word_ends:
+                if not _survives_cuts(tokenizer, f"It's{end} a{end}{end}probe{end}", end):
+                    raise ValueError(f"{encoding.tokenizer_file} does not end words at {end!r}")
         self.encoding = encoding
         self.largest_id = max(encoding.end_id, *tokenizer.get_vocab().values())
+        self._closing = _closing_ids(tokenizer)
         # A Python worker keeps a broadcast value between tasks, and with it the words it has seen.
         memo = SimpleNamespace(tokenizer=tokenizer, known=_KNOWN_WORDS.empty_table())
         self._memo = spark.sparkContext.broadcast(memo)
@@ -73,7 +84,7 @@ class Encoder:
         tokenizer = self._memo.value.tokenizer
         tokenizer.encode_special_tokens = self.encoding.special_as_text
         if self.encoding.by_word:
-            words, first_words = _cut_words(texts)
+            words, first_words = _cut_words(texts, self.encoding.word_ends)
             words = words.dictionary_encode()
             lists = self._encode_distinct(words.dictionary).take(words.indices)
             offsets = lists.offsets.to_numpy()[first_words]
@@ -85,17 +96,48 @@ class Encoder:
 
     def _encode_distinct(self, words: pa.Array) -> pa.Array:
         memo = self._memo.value
-        matches = pc.index_in(memo.known["word"], words)
+        # The memo is many times larger than a portion, so only words of equal hash are compared.
+        slots, asked = _slots(words), np.zeros(_MEMO_SLOTS, bool)
+        asked[slots] = True
+        candidates = memo.known.filter(pc.take(asked, memo.known["slot"]))
+        matches = pc.index_in(candidates["word"], words)
         remembered = matches.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), remembered)
         new_words = words.take(new)
-        learnt = pa.table({"word": new_words, "ids": _encode(memo.tokenizer, new_words)})
-        ids = memo.known["ids"].filter(matches.is_valid()).chunks + learnt["ids"].chunks
+        new_ids = self._encode_new(new_words)
+        ids = [*candidates["ids"].filter(matches.is_valid()).chunks, new_ids]
         if len(new) and memo.known.get_total_buffer_size() < _MEMO_BYTES:
+            learnt = pa.table([new_words, slots[new], new_ids], schema=_KNOWN_WORDS)
             memo.known = pa.concat_tables([memo.known, learnt])
-        places = np.empty(len(words), np.intp)
-        places[np.concatenate([remembered, new])] = np.arange(len(words))
-        return pa.chunked_array(ids, _ID_LISTS).combine_chunks().take(places)
+        return _in_order(ids, [remembered, new])
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Where tokens tell the end of a word, plain words are encoded in lines.
+
+        That takes half the time of encoding each alone. Every plain word has a closing token, so a
+        line with as many of these as words can be cut after them. Other words are encoded alone.
+        """
+        tokenizer = self._memo.value.tokenizer
+        if len(words) < _WORDS_PER_LINE or not self._closing.any():
+            return _encode(tokenizer, words)
+
+        def closings(lists: pa.Array) -> np.ndarray:
+            owners = pc.list_parent_indices(lists).to_numpy()
+            return np.bincount(owners[self._closing[lists.flatten()]], minlength=len(lists))
+
+        last_letters = pc.utf8_slice_codeunits(words, -1).dictionary_encode()
+        closed = (closings(_encode(tokenizer, last_letters.dictionary)) == 1)[last_letters.indices]
+        plain = np.flatnonzero(pc.and_(closed, pc.match_substring_regex(words, r"^ \pL+$")))
+        bounds = np.arange(0, len(plain) + 1, _WORDS_PER_LINE)
+        lines = pc.binary_join(pa.ListArray.from_arrays(bounds, words.take(plain)), "")
+        line_ids = _encode(tokenizer, lines)
+        regular = closings(line_ids) == _WORDS_PER_LINE
+
+        ids = line_ids.filter(regular).flatten()
+        cut = pa.ListArray.from_arrays(np.append(0, np.flatnonzero(self._closing[ids]) + 1), ids)
+        done = plain[: bounds[-1]][np.repeat(regular, _WORDS_PER_LINE)]
+        others = np.delete(np.arange(len(words)), done)
+        return _in_order([cut, _encode(tokenizer, words.take(others))], [done, others])
 
 
 def encode_documents(
@@ -135,8 +177,42 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.chunked_array(parts, _ID_LISTS).combine_chunks()
 
 
-def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut the texts before each space that leads a word. Also gives each text's first part."""
+def _closing_ids(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether its token closes a word. None does if words may hold added tokens."""
+    vocabulary = tokenizer.get_vocab()
+    closing = np.zeros(max(vocabulary.values()) + 1, bool)
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if suffix and all(set(content) & set(string.punctuation) for content in added):
+        closing[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return closing
+
+
+def _in_order(ids: list[pa.Array], places: list[np.ndarray]) -> pa.Array:
+    """The id lists in one array, each at its place."""
+    lists = pa.concat_arrays(ids)
+    order = np.empty(len(lists), np.intp)
+    order[np.concatenate(places)] = np.arange(len(lists))
+    return lists.take(order)
+
+
+def _slots(words: pa.Array) -> np.ndarray:
+    """Each word's hash, as a number below `_MEMO_SLOTS`."""
+    values = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh32_intdigest, values), np.uint32, len(words)) % _MEMO_SLOTS
+
+
+def _survives_cuts(tokenizer: Tokenizer, text: str, word_ends: str = "") -> bool:
+    whole = pa.array([text])
+    words, _ = _cut_words(whole, word_ends)
+    return _encode(tokenizer, whole).flatten() == _encode(tokenizer, words).flatten()
+
+
+def _cut_words(texts: pa.Array, word_ends: str) -> tuple[pa.Array, np.ndarray]:
+    """Cut the texts before each space that leads a word, and between a letter and `word_ends`.
+
+    Also gives each text's first part.
+    """
     texts = pa.concat_arrays([texts.cast(pa.string())])
     _, offset_buffer, data_buffer = texts.buffers()
     text_offsets = np.frombuffer(offset_buffer, np.int32, len(texts) + 1)
@@ -144,6 +220,9 @@ def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[_BEGINS_WORD[data[spaces + 1]]]] = True
+    for end in word_ends.encode("ascii"):
+        before = np.flatnonzero(data[1:] == end)
+        is_cut[before[_IS_LETTER[data[before]]] + 1] = True
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data_buffer)

@@ -1,17 +1,21 @@
 import json
 import mmap
+from itertools import product
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from anchorline.llm.queries import WORD_ENDS
 from anchorline.llm.storage import create_file
 from anchorline.llm.token_files import read_token_files, write_token_files
-from anchorline.llm.tokenizer import Encoder, Encoding
+from anchorline.llm.tokenizer import Encoder, Encoding, _encode
 from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer_file, with_clashes
 from tests.support import assert_same_rows
 
@@ -36,6 +40,79 @@ def test_encoding_by_word_equals_encoding_whole_texts(spark, name, special_as_te
     check()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_cutting_at_word_ends_equals_encoding_whole_texts(spark, name):
+    encoder = Encoder(spark, Encoding(tokenizer_file(name), 7, word_ends=WORD_ENDS))
+    plain = Tokenizer.from_file(tokenizer_file(name))
+    ended = [word + end for word in ("", "Word", "'s", "'l", "é") for end in WORD_ENDS]
+    marked_texts = st.lists(st.sampled_from(FRAGMENTS + ended), max_size=12).map("".join)
+
+    @settings(max_examples=300, deadline=None, database=None, derandomize=True)
+    @given(st.lists(marked_texts, min_size=1, max_size=6))
+    def check(texts):
+        ids, offsets = encoder.encode(pa.array(texts))
+        expected = [plain.encode(text, add_special_tokens=False).ids + [7] for text in texts]
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+    check()
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows_it(spark):
+    encoder = Encoder(spark, Encoding(tokenizer_file("word_bpe_49k.json"), 2, word_ends=".,"))
+    with mock.patch("anchorline.llm.tokenizer._encode", wraps=_encode) as encode:
+        encoder.encode(pa.array([" one, two. one. two, one"]))
+    assert encode.call_args.args[1].to_pylist() == [" one", ",", " two", "."]
+
+
+def test_word_ends_that_the_tokenizer_looks_across_are_refused(spark, tmp_path):
+    tokenizer = Tokenizer(models.WordLevel({"?": 0}, "?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(file := str(tmp_path / "words.json"))
+    with pytest.raises(ValueError, match="does not end words at ','"):
+        Encoder(spark, Encoding(file, 1, word_ends=","))
+
+
+def test_new_words_are_encoded_many_at_a_time(spark):
+    encoder = Encoder(spark, Encoding(tokenizer_file("word_bpe_49k.json"), 2))
+    words = [" " + "".join(letters) for letters in product("aBcéΣ語t", repeat=4)]
+    # These fall into several pieces, the first because its lower case has a combining dot.
+    words[100:100] = [" İz", " it's", " a1", " <|endoftext|>"]
+    with mock.patch("anchorline.llm.tokenizer._encode", wraps=_encode) as encode:
+        ids, _ = encoder.encode(pa.array(words))
+    assert sum(len(call.args[1]) for call in encode.call_args_list) < len(words) / 10
+    plain = Tokenizer.from_file(encoder.encoding.tokenizer_file)
+    assert ids.tolist() == [n for word in words for n in plain.encode(word).ids + [2]]
+
+    numbers = [f" {n}" for n in range(100)]
+    ids, _ = encoder.encode(pa.array(numbers))
+    assert ids.tolist() == [n for number in numbers for n in plain.encode(number).ids + [2]]
+
+
+@pytest.mark.parametrize("added", [[], ["ab"]])
+def test_words_without_a_closing_token_keep_their_own_ids(spark, tmp_path, added):
+    vocabulary = {"?": 0, "a": 1, "b": 2, "a</w>": 3, "b</w>": 4}
+    tokenizer = Tokenizer(models.BPE(vocabulary, [], unk_token="?", end_of_word_suffix="</w>"))
+    splits = [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Split("x", "removed")]
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence(splits)
+    tokenizer.add_tokens(added)
+    tokenizer.save(file := str(tmp_path / "letters.json"))
+    # A word without a closing token, and one with two that makes up for it.
+    words = [" bab" if added else " az", " axb", *(" " + "a" * n for n in range(1, 100))]
+    ids, _ = Encoder(spark, Encoding(file, 9)).encode(pa.array(words))
+    assert ids.tolist() == [n for word in words for n in tokenizer.encode(word).ids + [9]]
+
+
+def test_a_short_text_is_not_compared_with_all_remembered_words(spark):
+    encoder = Encoder(spark, Encoding(tokenizer_file("word_bpe_49k.json"), 2))
+    encoder.encode(pa.array([f" w{n}" for n in range(20_000)]))
+    text = " w7 unseen w19999"
+    with mock.patch.object(pc, "index_in", wraps=pc.index_in) as compare:
+        ids, _ = encoder.encode(pa.array([text]))
+    assert 2 <= len(compare.call_args.args[0]) < 10
+    plain = Tokenizer.from_file(encoder.encoding.tokenizer_file)
+    assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids + [2]
+
+
 def test_encoding_gives_back_the_memory_that_earlier_work_has_freed(spark):
     def resident_bytes() -> int:
         return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
