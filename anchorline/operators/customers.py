@@ -1,5 +1,9 @@
 """Per-customer reports that explain what lies behind the features."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +11,7 @@ from anchorline.operators.distinct_ids import count_ids
 from anchorline.operators.gaps import rows_per_day
 from anchorline.operators.measures import DAY_RANGES
 from anchorline.operators.skew import split_by_weight
+from anchorline.operators.tasks import deal
 from anchorline.operators.timeline import stack
 
 
@@ -55,7 +60,10 @@ def id_lifetimes(sessions: DataFrame) -> DataFrame:
             )
         )
 
-    return stack(summarize(rows) for rows, _ in split_by_weight(sessions))
+    split = split_by_weight(sessions)
+    return stack(
+        _spread_lifetimes(rows, split.tasks) if heavy else summarize(rows) for rows, heavy in split
+    )
 
 
 def coverage(anchors: DataFrame, sessions: DataFrame, max_gap: int = max(DAY_RANGES)) -> DataFrame:
@@ -114,3 +122,47 @@ def longest_histories(anchors: DataFrame, sessions: DataFrame, top: int = 100) -
             "anchor_rows",
         )
     )
+
+
+def _spread_lifetimes(sessions: DataFrame, tasks: int) -> DataFrame:
+    """`id_lifetimes` for customers who have more ids than a task can hold.
+
+    A plain aggregation would hold all their ids of a file before the shuffle, and a fixed share of
+    them after it. Here each batch of rows is summed up alone, which still thins out a popular id,
+    and the sums are dealt to so many `tasks`.
+    """
+    keys = ["cid", "session_id"]
+    lists = sessions.select("cid", "sessiondate", "sessionids")
+    shape = lists.selectExpr(
+        "cid",
+        "sessionids[0] AS session_id",
+        "sessiondate AS day_min",
+        "sessiondate AS day_max",
+        "0L AS row_count_distinct",
+        "0L AS row_count",
+    ).schema
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [("day", "min"), ("day", "max"), ("row", "count_distinct"), ("row", "count")]
+        for batch in batches:
+            rows = pc.list_parent_indices(batch["sessionids"])
+            ids = {
+                "cid": batch["cid"].take(rows),
+                "session_id": pc.list_flatten(batch["sessionids"]),
+                "day": batch["sessiondate"].take(rows),
+                "row": rows,
+            }
+            sums = pa.table(ids).group_by(keys, use_threads=False).aggregate(totals)
+            yield from sums.select(shape.names).to_batches()
+
+    batch_sums = lists.mapInArrow(sum_up, shape).where("session_id IS NOT NULL")
+    return (
+        deal(batch_sums, tasks, *keys)
+        .groupBy(*keys)
+        .agg(
+            F.min("day_min").alias("first_day"),
+            F.max("day_max").alias("last_day"),
+            F.expr("coalesce(sum(row_count_distinct), 0) AS row_count"),
+            F.expr("coalesce(sum(row_count), 0) AS occurrences"),
+        )
+    )

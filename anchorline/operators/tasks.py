@@ -27,8 +27,8 @@ def needs_more_tasks(spark: SparkSession, tasks: int) -> bool:
     return tasks > min(partitions, spark.sparkContext.defaultParallelism)
 
 
-def deal(rows: DataFrame, tasks: int, key: str) -> DataFrame:
-    """The rows partitioned by `key` over so many tasks. A small table is left to Spark to size."""
+def deal(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """The rows partitioned by `keys` over so many tasks. A small table is left to Spark to size."""
     if needs_more_tasks(rows.sparkSession, tasks):
-        return rows.repartition(tasks, key)
-    return rows.repartition(key)
+        return rows.repartition(tasks, *keys)
+    return rows.repartition(*keys)

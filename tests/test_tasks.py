@@ -56,6 +56,24 @@ def test_id_lifetimes(spark, customers):
     assert sum(loads) == 12 * customers and max(loads) < 12 * 25
 
 
+@pytest.mark.parametrize("weeks", [120, 480])
+def test_id_lifetimes_of_a_heavy_customer(spark, skewed, weeks):
+    ids = F.expr("concat(sessionids, array(-1L, NULL, -1L))")
+    sessions = steady_sessions(spark, weeks).withColumns({"cid": F.expr("1L"), "sessionids": ids})
+    spans = id_lifetimes(sessions)
+    loads = [ids for _, ids in spans.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 10 * weeks + 3 and max(loads) < 140
+    assert_same_rows(
+        spans.where("session_id IN (-1, 0, 4, 10)"),
+        [
+            (1, -1, 0, 4, 5 * weeks, 10 * weeks),
+            (1, 0, 0, 0, 1, 1),
+            (1, 4, 1, 2, 2, 2),
+            (1, 10, 0, 4, 2, 2),
+        ],
+    )
+
+
 def test_features_as_known(spark):
     arrival = F.expr("if(sessiondate = 3, 9, NULL)")
     sessions = steady_sessions(spark, 120).withColumn("arrivalday", arrival)
