@@ -2,8 +2,10 @@
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,16 @@ from anchorline.sources.workspace import materialize, temporary
 
 PLACEHOLDER_ID = 0
 
+# A batch of rows sends at most so many holders of an id to that id's task. The others are linked
+# by a join, so that an id which everybody holds does not bring all customers into one task.
+_LISTED_HOLDERS = 16
+
+# Ids that are close in value share a bucket, as they compress well side by side.
+_IDS_PER_STRETCH = 256
+
+# Enough buckets to hash evenly over the tasks; more only make the lists shorter.
+_BUCKETS_PER_TASK = 8
+
 
 def linked_groups(sessions: DataFrame) -> DataFrame:
     """`group_id`, the smallest cid, and `group_size` for each customer who is linked to another.
@@ -73,40 +85,82 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def _shared_ids(lists: DataFrame) -> DataFrame:
-    """Each `session_id` that several customers hold, with its `smallest` holder.
+    """Each `session_id` that several customers hold, with its `smallest` and each other `cid`.
 
-    An id is shared if its smallest and largest holder differ. Each batch of rows is reduced to
-    these two before the shuffle, which thins out a popular id like a partial aggregation does,
-    without holding all ids of a file at once.
+    A null `cid` stands for further holders of a popular id, which are still to be looked up. The
+    ids cross the shuffle in sorted lists, which take a fraction of the room of a row for each.
     """
+    spark = lists.sparkSession
+    (id_count,) = lists.selectExpr("sum(array_size(sessionids))").first()
+    tasks = max(task_count(spark, ids=id_count or 0), spark.sparkContext.defaultParallelism)
 
-    def outer_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["sessionids"]
-            holders = batch["cid"].take(pc.list_parent_indices(ids))
-            pairs = pa.table({"session_id": pc.list_flatten(ids), "cid": holders})
-            by_id = pairs.group_by("session_id", use_threads=False)
-            yield from by_id.aggregate([("cid", "min"), ("cid", "max")]).to_batches()
+            yield _holders_by_bucket(batch, tasks * _BUCKETS_PER_TASK)
 
-    (id_count,) = lists.selectExpr("sum(array_size(sessionids))").first()
-    tasks = task_count(lists.sparkSession, ids=id_count or 0)
-    shape = lists.selectExpr("sessionids[0] AS session_id", "cid AS cid_min", "cid AS cid_max")
-    held = lists.mapInArrow(outer_holders, shape.schema)
+    packed = lists.selectExpr("0 AS bucket", "sessionids AS session_id", "array(cid) AS cid")
+    shared = lists.selectExpr("sessionids[0] AS session_id", "cid", "cid AS smallest")
     return (
-        deal(held.where(F.col("session_id") != PLACEHOLDER_ID), tasks, "session_id")
-        .groupBy("session_id")
-        .agg(F.min("cid_min").alias("smallest"), F.max("cid_max").alias("largest"))
-        .where("smallest < largest")
-        .drop("largest")
+        deal(lists.mapInArrow(pack, packed.schema.toNullable()), tasks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(_shared_in_bucket, shared.schema.toNullable())
     )
 
 
+def _holders_by_bucket(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+    """Per `bucket` of ids, the different pairs of `session_id` and `cid`, as two lists in step.
+
+    The holders of an id beyond the first `_LISTED_HOLDERS` are replaced by a single null.
+    """
+    ids = batch["sessionids"]
+    holders = batch["cid"].take(pc.list_parent_indices(ids))
+    pairs = pa.table({"session_id": pc.list_flatten(ids), "cid": holders})
+    pairs = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
+    pairs = pairs.filter(pc.not_equal(pairs["session_id"].cast(pa.int64()), PLACEHOLDER_ID))
+
+    stretches = pairs["session_id"].cast(pa.int64()).to_numpy() // _IDS_PER_STRETCH
+    bucket = (hash_array(stretches) % buckets).astype(np.int32)
+    pairs = pairs.add_column(0, "bucket", [bucket])
+    pairs = pairs.sort_by([(name, "ascending") for name in pairs.column_names])
+
+    bounds = _run_bounds(pairs["session_id"])
+    rank = np.arange(len(pairs)) - np.repeat(bounds[:-1], np.diff(bounds))
+    listed = pc.if_else(rank < _LISTED_HOLDERS, pairs["cid"], None)
+    pairs = pairs.set_column(2, "cid", listed).filter(rank <= _LISTED_HOLDERS)
+
+    bounds = _run_bounds(pairs["bucket"])
+    bucket, ids, holders = (column.combine_chunks() for column in pairs.columns)
+    packed = [pa.ListArray.from_arrays(bounds, values) for values in (ids, holders)]
+    return pa.record_batch([bucket.take(bounds[:-1]), *packed], pairs.column_names)
+
+
+def _shared_in_bucket(lists: pa.Table) -> pa.Table:
+    pairs = pa.table({name: pc.list_flatten(lists[name]) for name in ("session_id", "cid")})
+    by_id = pairs.group_by("session_id", use_threads=False)
+    ids = by_id.aggregate([("cid", "min"), ("cid", "max")])
+    shared = ids.filter(pc.less(ids["cid_min"], ids["cid_max"]))
+    smallest = shared["cid_min"].take(pc.index_in(pairs["session_id"], shared["session_id"]))
+    others = pc.or_kleene(pairs["cid"].is_null(), pc.not_equal(pairs["cid"], smallest))
+    pairs = pairs.append_column("smallest", smallest).filter(others)
+    return pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
+
+
+def _run_bounds(column: pa.ChunkedArray) -> np.ndarray:
+    """0, and the end of each run of equal values."""
+    return np.append(0, pc.run_end_encode(column.combine_chunks()).run_ends)
+
+
 def _links(lists: DataFrame, shared: DataFrame) -> DataFrame:
     """An edge from each holder of a shared id to its smallest holder, instead of one per pair."""
-    holders = lists.selectExpr("explode(sessionids) AS session_id", "cid")
-    if fits_broadcast(shared):
-        linked = holders.join(F.broadcast(shared), "session_id")
-    else:
-        candidates = maybe_wanted(holders, shared, ["session_id"]).distinct()
-        linked = spread_join(candidates, shared, ["session_id"], "cid")
+    linked, popular = shared.where("cid IS NOT NULL"), shared.where("cid IS NULL").drop("cid")
+    if not popular.isEmpty():
+        linked = linked.unionByName(_with_holders(popular, lists))
     return linked.selectExpr("cid AS a", "smallest AS b")
+
+
+def _with_holders(ids: DataFrame, lists: DataFrame) -> DataFrame:
+    holders = lists.selectExpr("explode(sessionids) AS session_id", "cid")
+    if fits_broadcast(ids):
+        return holders.join(F.broadcast(ids), "session_id")
+    candidates = maybe_wanted(holders, ids, ["session_id"]).distinct()
+    return spread_join(candidates, ids, ["session_id"], "cid")

@@ -61,3 +61,36 @@ def test_ids_are_shuffled_once_to_find_the_links(spark, no_broadcasts, capsys):
     plans = "".join(plan_of(call.args[0], capsys) for call in write.call_args_list)
     assert sum("session_id" in columns for columns, _ in shuffles(plans)) == 1
     assert_same_rows(groups, [(1, 1, 3), (2, 1, 3), (3, 1, 3)])
+
+
+def test_ids_are_shuffled_in_lists_and_not_joined_back(spark):
+    rows = [(cid, 5, list(range(1000 * cid, 1000 * cid + 1001)), 1, 1) for cid in range(1, 9)]
+    with (
+        settings(spark, {BROADCAST_BYTES_SETTING: "0"}),
+        mock.patch.object(linking, "deal", wraps=linking.deal) as shuffle,
+        mock.patch.object(linking, "spread_join", wraps=linking.spread_join) as join,
+    ):
+        groups = customer_groups(as_table(spark, rows, schemas.SESSIONS))
+    assert_same_rows(groups, [(cid, 1, 8) for cid in range(1, 9)])
+    assert shuffle.call_args.args[0].count() <= 40
+    assert not join.called
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_a_popular_id_links_all_its_holders_without_gathering_them(spark, broadcast_bytes):
+    holders = {-(2**63): range(16), 2**63 - 1: range(100, 117), 7: range(1000, 1500)}
+    rows = [(cid, 5, [held, 0, held], 1, 1) for held, cids in holders.items() for cid in cids]
+    with (
+        settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}),
+        mock.patch.object(linking, "deal", wraps=linking.deal) as shuffle,
+    ):
+        groups = customer_groups(as_table(spark, rows, schemas.SESSIONS).coalesce(1))
+    expected = [(cid, cids[0], len(cids)) for cids in holders.values() for cid in cids]
+    assert_same_rows(groups, expected)
+    assert sum(len(row.cid) for row in shuffle.call_args.args[0].collect()) == 16 + 17 + 17
+
+
+def test_sessions_without_any_real_id(spark):
+    rows = [(cid, 5, ids, 1, 1) for cid, ids in enumerate([None, [], [None], [0], [0, None]])]
+    groups = customer_groups(as_table(spark, rows, schemas.SESSIONS))
+    assert_same_rows(groups, [(cid, cid, 1) for cid in range(5)])
