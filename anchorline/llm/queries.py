@@ -41,7 +41,8 @@ def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str)
 
 def sequence_encoding(tokenizer_dir: str | None = None) -> Encoding:
     """The encoding of packed training sequences."""
-    return Encoding(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"), end_id=0)
+    tokenizer_file = _tokenizer_file(tokenizer_dir, "byte_bpe_50k.json")
+    return Encoding(tokenizer_file, end_id=0, word_ends=WORD_ENDS)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
