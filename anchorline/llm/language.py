@@ -15,7 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anchorline.llm.columns import add_text_columns, keep_batches_small, text_slices, whole_text
+from anchorline.llm.columns import (
+    add_text_columns,
+    keep_batches_small,
+    release_memory,
+    text_slices,
+    whole_text,
+)
 from anchorline.llm.sampling import sample_per_class
 from anchorline.llm.words import SPACE, fold_letters
 
@@ -82,13 +88,10 @@ def fit_language_model(
     )
     idf = _inverse_document_frequencies(labelled)
     examples = sample_per_class(labelled, "lang", examples_per_language, seed)
-    found = _cluster(examples, idf, centroids_per_language, seed)
-    languages = np.array(found["lang"].to_pylist() or [UNDETERMINED], object)
-    centroids = np.zeros((len(languages), _BUCKETS), np.float32)
-    for row, centroid in zip(centroids, found["centroid"].to_pylist()):
-        row[:] = np.frombuffer(centroid, np.float32)
-    model = LanguageModel(idf, languages, centroids, np.zeros((len(languages), _LENGTH_CLASSES)))
-    return _calibrate(model, labelled, outlier_share, slack)
+    model = _without_floors(_cluster(examples, idf, centroids_per_language, seed), idf)
+    model = _calibrate(model, labelled, outlier_share, slack)
+    release_memory()
+    return model
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -203,6 +206,15 @@ def _spherical_kmeans(vectors: _Vectors, clusters: int) -> np.ndarray:
     return centroids
 
 
+def _without_floors(found: pa.Table, idf: np.ndarray) -> LanguageModel:
+    """A model of the centroids that `_cluster` found."""
+    languages = np.array(found["lang"].to_pylist() or [UNDETERMINED], object)
+    centroids = np.zeros((len(languages), _BUCKETS), np.float32)
+    for row, centroid in zip(centroids, found["centroid"]):
+        row[:] = np.frombuffer(centroid.as_buffer(), np.float32)
+    return LanguageModel(idf, languages, centroids, np.zeros((len(languages), _LENGTH_CLASSES)))
+
+
 def _calibrate(
     model: LanguageModel, labelled: DataFrame, outlier_share: float, slack: float
 ) -> LanguageModel:

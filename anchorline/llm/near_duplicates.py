@@ -111,16 +111,22 @@ def _links(
     similarity: Similarity,
     stored: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Verified links from `a` to `b`, enough to connect all linked variants that share a band."""
+    """Verified links from `a` to `b`, enough to connect all linked variants that share a band.
+
+    A join by lanes reads its rows twice, so each one starts from a stored table. Nested in one
+    plan, they would double its size and repeat its stages.
+    """
     collisions = stored(_collisions(variants))
     involved = variants.join(collisions.select("node").distinct(), "node")
     involved = stored(involved.select("fingerprint", "first_id", "node"))
     bags = stored(_bags(texts, involved, similarity.shingle_words))
-    followers = stored(_verify(_followers(collisions), bags, similarity.threshold))
-    prefixes = stored(_prefixes(followers, bags, similarity.threshold))
+    candidates = stored(_followers(collisions).join(bags, "node"))
+    followers = stored(_verify(candidates, bags, similarity.threshold))
+    unsettled = stored(_unsettled(followers).join(bags, "node"))
+    prefixes = stored(_prefixes(unsettled, similarity.threshold))
     pools = stored(_pools(prefixes, similarity.threshold))
     direct = followers.where("linked").selectExpr("leader AS a", "node AS b")
-    return direct.union(_links_in_pools(pools, bags, similarity))
+    return direct.union(_links_in_pools(pools, bags, similarity, stored))
 
 
 def _collisions(variants: DataFrame) -> DataFrame:
@@ -133,9 +139,10 @@ def _collisions(variants: DataFrame) -> DataFrame:
 
 
 def _followers(collisions: DataFrame) -> DataFrame:
+    """Each variant that follows others, with its `leaders`: at most one for each of its bands."""
     leader = F.max(F.struct("reach", "node")).getField("node").alias("leader")
     led = with_group_totals(collisions, ["band"], "node", [leader])
-    return led.where("node != leader").select("leader", "node").distinct()
+    return led.where("node != leader").groupBy("node").agg(F.collect_set("leader").alias("leaders"))
 
 
 def _bags(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
@@ -149,9 +156,10 @@ def _bags(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
     return add_text_columns(own_texts, "text", shingle, "bag array<long>").drop("text")
 
 
-def _verify(followers: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+def _verify(candidates: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    followers = candidates.select(F.explode("leaders").alias("leader"), "node", "bag")
     leaders = bags.selectExpr("node AS leader", "bag AS leader_bag")
-    pairs = spread_join(followers.join(bags, "node"), leaders, ["leader"], "node").selectExpr(
+    pairs = spread_join(followers, leaders, ["leader"], "node").selectExpr(
         "leader",
         "node",
         "size(bag) AS size",
@@ -162,21 +170,25 @@ def _verify(followers: DataFrame, bags: DataFrame, threshold: float) -> DataFram
     return pairs.select("leader", "node", "size", linked.alias("linked"))
 
 
-def _prefixes(followers: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+def _unsettled(followers: DataFrame) -> DataFrame:
+    """The followers of the circles in which an outsider has company."""
+    totals = [F.count("*").alias("members"), F.bool_and("linked").alias("settled")]
+    return with_group_totals(
+        followers, ["leader"], "node", totals, having="members > 1 AND NOT settled"
+    ).select(followers.columns)
+
+
+def _prefixes(unsettled: DataFrame, threshold: float) -> DataFrame:
     """In circles with an outsider, the shingles that could be the first that two followers share.
 
     Order a circle's shingles from rare to common. A follower's `loss` at one of them is the number
     of its shingles before it, over the number from it on. If it is the first that two followers
     share, their similarity is at most 1 / (1 + the sum of their losses).
     """
-    totals = [F.count("*").alias("members"), F.bool_and("linked").alias("settled")]
-    unsettled = with_group_totals(
-        followers, ["leader"], "node", totals, having="members > 1 AND NOT settled"
-    )
     postings = (
-        unsettled.join(bags, "node")
-        .select(*followers.columns, F.explode("bag").alias("shingle"))
+        unsettled.withColumn("shingle", F.explode("bag"))
         .withColumn("shingle", F.xxhash64("leader", "shingle"))
+        .drop("bag")
     )
     holders = F.count("*").alias("holders")
     shared = with_group_totals(postings, ["shingle"], "node", [holders], having="holders > 1")
@@ -210,7 +222,12 @@ def _affordable(loss: Column, threshold: float) -> Column:
     return loss <= 1 / threshold - 1 + 1e-9
 
 
-def _links_in_pools(pools: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_in_pools(
+    pools: DataFrame,
+    bags: DataFrame,
+    similarity: Similarity,
+    stored: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """Cut each pool into blocks, and let every block of outsiders meet every other block."""
 
     def blocks_of(members: str) -> Column:
@@ -233,7 +250,8 @@ def _links_in_pools(pools: DataFrame, bags: DataFrame, similarity: Similarity) -
         " pmod(xxhash64(node), outer_blocks)) AS block",
     )
     tiles = (
-        dealt.join(bags, "node")
+        stored(dealt)
+        .join(bags, "node")
         .selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
         .where("partner != block OR blocks = 1")
         .selectExpr("pool", "sort_array(array(block, partner)) AS tile", "node", "bag")

@@ -77,6 +77,8 @@ class Encoder:
         # A Python worker keeps a broadcast value between tasks, and with it the words it has seen.
         memo = SimpleNamespace(tokenizer=tokenizer, known=_KNOWN_WORDS.empty_table())
         self._memo = spark.sparkContext.broadcast(memo)
+        del tokenizer, memo  # From here on, only tasks need them.
+        release_memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of these texts in one array, and the offsets between the texts, from 0."""

@@ -9,6 +9,7 @@ import pytest
 from anchorline.llm import near_duplicates
 from anchorline.llm.bagminhash import Banding, shingle_bags, signatures
 from anchorline.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
+from anchorline.sources import workspace
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_ROWS,
@@ -137,5 +138,21 @@ def test_large_groups_need_no_tiles(spark, monkeypatch):
     assert pooled == [0]
 
 
+def test_every_step_has_a_small_plan(spark, no_broadcasts, monkeypatch, capsys):
+    """The largest step takes group totals of a plain join: three shuffles, and twice two."""
+    write_table, shuffles = workspace.write_table, []
+
+    def count_and_write(table, path):
+        table.explain()
+        shuffles.append(capsys.readouterr().out.count("Exchange"))
+        return write_table(table, path)
+
+    monkeypatch.setattr(workspace, "write_table", count_and_write)
+    rows = [(n, edited(prose(4, 120), n, 1 + n % 3)) for n in range(20)]
+    result = duplicate_classes(documents(spark, rows))
+    assert max(shuffles) <= 7
+    assert_same_rows(result.select("doc_id", "class_id", "class_size"), classes_by_all_pairs(rows))
+
+
 def test_an_empty_table(spark):
     assert duplicate_classes(documents(spark, [])).collect() == []

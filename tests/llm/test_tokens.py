@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from anchorline.llm.columns import release_memory
 from anchorline.llm.queries import WORD_ENDS
 from anchorline.llm.storage import create_file
 from anchorline.llm.token_files import read_token_files, write_token_files
@@ -127,6 +128,20 @@ def test_encoding_gives_back_the_memory_that_earlier_work_has_freed(spark):
     assert resident_bytes() < before - 100_000_000
 
 
+def test_the_creator_of_an_encoder_gives_back_the_memory_of_the_tokenizer(spark):
+    def private_bytes() -> int:
+        _, resident, shared, *_ = map(int, Path("/proc/self/statm").read_text().split())
+        return (resident - shared) * mmap.PAGESIZE
+
+    release_memory()
+    before = private_bytes()
+    encoder = Encoder(spark, Encoding(tokenizer_file("byte_bpe_50k.json"), 0))
+    assert private_bytes() < before + 15_000_000
+    plain = Tokenizer.from_file(encoder.encoding.tokenizer_file)
+    ids, _ = encoder.encode(pa.array(["a word"]))
+    assert ids.tolist() == plain.encode("a word", add_special_tokens=False).ids + [0]
+
+
 def test_files_hold_all_ids_in_id_order(spark, tmp_path, as_if_large):
     rows = [(n * 7 % 300, prose(n, n)) for n in range(300)] + ODD_ROWS
     encoding, path = Encoding(tokenizer_file("word_bpe_49k.json"), 2), tmp_path / "odd name é"
