stream_features_from_sessions: pass over each batch less often

Symptom: Streaming 1.5 million sessions into the feature table read 20.8 million rows.
Evidence: Each batch was scanned eight times with its id lists decoded, and its moved sightings were written twice.
Fix: Steps share their passes: one row per customer serves lookup and weighing, one scan gives all daily totals, and moves are read back from the store. Older stores still work.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1448 -> 1310 s, shuffle 3.70 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 13.11 -> 7.89 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 409 -> 409 MB; at 6 GB of input CPU 5601 -> 4425 s, shuffle 27.25 -> 27.80 GB, spill 0.08 -> 0.08 GB, read 78.94 -> 54.73 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1497 -> 1300 s, shuffle 4.74 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 13.62 -> 8.29 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 374 -> 374 MB.

@@ -16,7 +16,7 @@ from anchorline.jobs.deliveries import apply_once
 from anchorline.operators.features import daily_values, dated, read_features, relevant_sessions
 from anchorline.operators.measures import DAY_RANGES, PAGES, ROWS, VIEWS, feature_grid, names_of
 from anchorline.operators.sightings import moved_sightings
-from anchorline.operators.skew import Split
+from anchorline.operators.skew import Split, customer_sizes
 from anchorline.operators.timeline import distinct_anchors, stack
 from anchorline.schemas import ANCHOR_KEY
 from anchorline.sources.keyed import GrowingTable, KeyedTable
@@ -64,7 +64,7 @@ class LiveFeatureTable:
         sessions = as_table(spark, [] if sessions is None else sessions, schemas.SESSIONS)
         split = self._within_reach(sessions, anchors, known=sessions.limit(0))
         with self.store.commit(ranges=self._ranges) as changes:
-            sightings = dated(self._remember(changes, moved_sightings(split)))
+            sightings = self._remember(changes, moved_sightings(split))
             new_ids = sightings.groupBy("cid", "day").agg(F.expr("sum(size(sessionids)) new_ids"))
             timeline = stack([_daily_totals(split), new_ids])
             rows = read_features(timeline, anchors, self._features, split.tasks)
@@ -79,23 +79,38 @@ class LiveFeatureTable:
         """Count each `delivery_id` that has not been counted before. Safe to repeat."""
         apply_once(self.store, deliveries, self._absorb)
 
-    def _within_reach(self, sessions: DataFrame, anchors: DataFrame, known: DataFrame) -> Split:
+    def _within_reach(
+        self,
+        sessions: DataFrame,
+        anchors: DataFrame,
+        known: DataFrame,
+        sizes: DataFrame | None = None,
+    ) -> Split:
         """The sessions that reach an anchor, together with the `known` sightings."""
         rows = stack(
             [sessions.withColumn("known", F.lit(False)), known.withColumn("known", F.lit(True))]
         )
-        return relevant_sessions(rows, self._features, anchors)
+        return relevant_sessions(rows, self._features, anchors, sizes)
 
     def _remember(self, changes: Changes, moves: DataFrame) -> DataFrame:
-        sightings = moves.selectExpr("cid", "int(day) AS sessiondate", "sessionids")
-        return self._first_seen.append(changes, sightings)
+        """Store the moves as sightings, and return them as stored."""
+        sightings = moves.selectExpr("cid", "int(day) AS sessiondate", "* EXCEPT (cid, day)")
+        return dated(self._first_seen.append(changes, sightings))
 
     def _absorb(self, changes: Changes, sessions: DataFrame) -> None:
         with scratch("feature-update") as stored:
-            anchors = stored(self._table.find(sessions))
-            split = self._within_reach(sessions, anchors, self._first_seen.find(anchors))
-            moves = stored(moved_sightings(split))
-            self._remember(changes, moves)
+            # Every pass over a stream's batch decodes the id lists, even if it needs only `cid`.
+            customers = stored(customer_sizes(dated(sessions)))
+            anchors = stored(self._table.find(customers))
+            known = self._first_seen.find(anchors)
+            split = self._within_reach(sessions, anchors, known, _sizes_with(customers, known))
+            moves = moved_sightings(split)
+            if "former_day" in known.columns:
+                moves = self._remember(changes, moves)
+            else:
+                # A store that was created without this column cannot give the moves back.
+                moves = stored(moves)
+                self._remember(changes, moves.drop("former_day"))
             timeline = stack([_daily_totals(split), _id_changes(moves)])
             self._table.upsert(changes, self._raised(anchors, timeline, split.tasks))
 
@@ -108,8 +123,15 @@ class LiveFeatureTable:
         return both.selectExpr(*ANCHOR_KEY, *sums, "true AS updated")
 
 
+def _sizes_with(sizes: DataFrame, known: DataFrame) -> DataFrame:
+    """These `customer_sizes`, with those of the `known` sightings added."""
+    both = stack([sizes, known.selectExpr("cid", "1 AS rows", "size(sessionids) AS ids")])
+    return both.groupBy("cid").agg(F.sum("rows").alias("rows"), F.sum("ids").alias("ids"))
+
+
 def _daily_totals(split: Split) -> DataFrame:
-    return stack(daily_values(rows.where("NOT known"), [PAGES, VIEWS, ROWS]) for rows, _ in split)
+    tables = [rows for rows, _ in split] if split.whole is None else [split.whole]
+    return stack(daily_values(rows.where("NOT known"), [PAGES, VIEWS, ROWS]) for rows in tables)
 
 
 def _id_changes(moves: DataFrame) -> DataFrame:

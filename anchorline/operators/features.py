@@ -150,24 +150,31 @@ def dated(sessions: DataFrame) -> DataFrame:
 
 
 def relevant_sessions(
-    sessions: DataFrame, features: Sequence[Feature], anchors: DataFrame | None
+    sessions: DataFrame,
+    features: Sequence[Feature],
+    anchors: DataFrame | None,
+    sizes: DataFrame | None = None,
 ) -> Split:
-    """The dated sessions within reach of the anchors, split into ordinary and heavy customers."""
+    """The dated sessions within reach of the anchors, split into ordinary and heavy customers.
+
+    See `split_by_weight` for `sizes`.
+    """
     weigh_ids = any(feature.measure == SESSION_IDS for feature in features)
     if anchors is None:
-        return split_by_weight(dated(sessions), weigh_ids=weigh_ids)
+        return split_by_weight(dated(sessions), weigh_ids=weigh_ids, sizes=sizes)
     reach = anchors.groupBy("cid").agg(
         F.expr("min(eventdate) AS first_anchor"), F.expr("max(eventdate) AS last_anchor")
     )
     in_reach = f"day - last_anchor <= {max(f.window.last for f in features)}"
     if not any(map(_needs_all_history, features)):
         in_reach += f" AND day - first_anchor >= {min(f.window.first for f in features)}"
-    split = split_by_weight(dated(sessions), reach, weigh_ids)
-    parts = [
-        Part(rows.where(in_reach).drop("first_anchor", "last_anchor"), heavy)
-        for rows, heavy in split
-    ]
-    return Split(parts, split.tasks)
+
+    def reached(rows: DataFrame) -> DataFrame:
+        return rows.where(in_reach).drop("first_anchor", "last_anchor")
+
+    split = split_by_weight(dated(sessions), reach, weigh_ids, sizes)
+    parts = [Part(reached(rows), heavy) for rows, heavy in split]
+    return Split(parts, split.tasks, None if split.whole is None else reached(split.whole))
 
 
 def daily_values(sessions: DataFrame, measures: Sequence[Measure]) -> DataFrame:

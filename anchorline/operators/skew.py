@@ -44,10 +44,15 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Split:
-    """The parts of a table, to iterate over, and the number of `tasks` that can hold it all."""
+    """The parts of a table, to iterate over, and the number of `tasks` that can hold it all.
+
+    If two parts can be had from one scan without a shuffle, `whole` has the rows of both. That
+    suits sums, which combine where they are read however heavy a customer is.
+    """
 
     parts: list[Part]
     tasks: int
+    whole: DataFrame | None = None
 
     def __iter__(self) -> Iterator[Part]:
         return iter(self.parts)
@@ -55,11 +60,21 @@ class Split:
 
 def heavy_customers(rows: DataFrame) -> list[Row]:
     """`cid` and `load` of each customer with many rows, or many ids in any `sessionids`."""
-    return _heaviest(_loads(rows).select("cid", "load"))
+    return _heaviest(_loads(customer_sizes(rows)).select("cid", "load"))
+
+
+def customer_sizes(rows: DataFrame) -> DataFrame:
+    """The number of `rows` per `cid`, and of the `ids` in any `sessionids`."""
+    ids = "sum(array_size(sessionids))" if "sessionids" in rows.columns else "0L"
+    customers = rows.where("cid IS NOT NULL").groupBy("cid")
+    return customers.agg(F.expr("count(*) AS rows"), F.expr(f"{ids} AS ids"))
 
 
 def split_by_weight(
-    rows: DataFrame, customers: DataFrame | None = None, weigh_ids: bool = True
+    rows: DataFrame,
+    customers: DataFrame | None = None,
+    weigh_ids: bool = True,
+    sizes: DataFrame | None = None,
 ) -> Split:
     """Split the rows that have a `cid` into an ordinary part and, if there is one, a heavy part.
 
@@ -69,19 +84,25 @@ def split_by_weight(
 
     `customers`, with one row per `cid`, restricts both parts to these customers and adds its
     other columns to their rows. Work that leaves the id lists alone need not `weigh_ids`.
+    A caller who has the `customer_sizes` of the rows saves a scan by giving them as `sizes`.
     """
     rows = rows.where("cid IS NOT NULL")
-    heaviest, tasks = _weigh(rows if weigh_ids else rows.select("cid"))
+    if sizes is None:
+        sizes = customer_sizes(rows if weigh_ids else rows.select("cid"))
+    heaviest, tasks = _weigh(sizes)
+    is_large = needs_more_tasks(rows.sparkSession, tasks)
+    broadcast = customers is not None and is_large and fits_broadcast(customers)
 
     def ordinary(light_rows: DataFrame) -> Part:
-        return Part(_by_customer(light_rows, customers, tasks), heavy=False)
+        return Part(_by_customer(light_rows, customers, tasks, broadcast), heavy=False)
 
     if not heaviest:
         return Split([ordinary(rows)], tasks)
     heavy = F.broadcast(small_table(rows.sparkSession, [(c.cid,) for c in heaviest], "cid bigint"))
     wanted = heavy if customers is None else F.broadcast(customers.join(heavy, "cid"))
     heavy_part = Part(rows.join(wanted, "cid"), heavy=True)
-    return Split([ordinary(rows.join(heavy, "cid", "left_anti")), heavy_part], tasks)
+    whole = rows.join(F.broadcast(customers), "cid") if broadcast else None
+    return Split([ordinary(rows.join(heavy, "cid", "left_anti")), heavy_part], tasks, whole)
 
 
 def salted_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -128,23 +149,17 @@ def _task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
 
-def _loads(rows: DataFrame) -> DataFrame:
-    ids = "sum(array_size(sessionids))" if "sessionids" in rows.columns else "0L"
-    return (
-        rows.where("cid IS NOT NULL")
-        .groupBy("cid")
-        .agg(F.expr("count(*) AS rows"), F.expr(f"{ids} AS ids"))
-        .withColumn("load", F.expr(f"greatest(rows, ceil(ids / {IDS_PER_ROW}))"))
-    )
+def _loads(sizes: DataFrame) -> DataFrame:
+    return sizes.withColumn("load", F.expr(f"greatest(rows, ceil(ids / {IDS_PER_ROW}))"))
 
 
-def _weigh(rows: DataFrame) -> tuple[list[Row], int]:
+def _weigh(sizes: DataFrame) -> tuple[list[Row], int]:
     """The heavy customers and the number of tasks for all the rows, from one scan."""
-    loads = _loads(rows)
+    loads = _loads(sizes)
     whole = loads.selectExpr("NULL", "sum(rows)", "sum(ids)", "NULL")
     found = _heavy_only(loads).union(whole).collect()
     (total,) = (row for row in found if row.cid is None)
-    tasks = task_count(rows.sparkSession, total.rows or 0, total.ids or 0)
+    tasks = task_count(sizes.sparkSession, total.rows or 0, total.ids or 0)
     return _ranked([row for row in found if row.cid is not None]), tasks
 
 
@@ -164,13 +179,15 @@ def _ranked(heavy: list[Row]) -> list[Row]:
     return customers
 
 
-def _by_customer(rows: DataFrame, customers: DataFrame | None, tasks: int) -> DataFrame:
+def _by_customer(
+    rows: DataFrame, customers: DataFrame | None, tasks: int, broadcast: bool
+) -> DataFrame:
     """The rows, joined with any `customers`, after a single shuffle by `cid`."""
     if customers is None:
         return deal(rows, tasks, "cid")
     if not needs_more_tasks(rows.sparkSession, tasks):
         return rows.join(customers, "cid").repartition("cid")
-    if fits_broadcast(customers):
+    if broadcast:
         return deal(rows.join(F.broadcast(customers), "cid"), tasks, "cid")
     return deal(rows, tasks, "cid").join(deal(customers, tasks, "cid"), "cid")
 

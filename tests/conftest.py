@@ -3,6 +3,7 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from anchorline.operators.skew import HEAVY_ROWS_SETTING
+from anchorline.operators.tasks import TASK_IDS_SETTING
 from anchorline.sources.tables import read_table
 from anchorline.sources.workspace import CHECKPOINT_SETTING, settings
 from tests import odd_tables
@@ -34,6 +35,13 @@ def skewed(spark):
         yield
 
 
+@pytest.fixture
+def large(spark):
+    """Plans the odd tables as if they needed more tasks than there are partitions."""
+    with settings(spark, {TASK_IDS_SETTING: "300", "spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Plans joins as if no table were small."""

@@ -171,6 +171,31 @@ def test_first_sightings_are_kept_in_lists_and_can_move_twice(spark, skewed, out
     assert stored_rows(out) < 30
 
 
+def test_batches_may_lack_rows_keys_or_ids(spark, skewed, out):
+    anchors = [(1, 0), (1, 0), (1, 100), (2, 0), (3, 0), (None, 0), (4, None)]
+    keyless = [(None, 0, [1], 1, 1), (3, None, [1], 1, 1), (4, 0, [1], 1, 1)]
+    odd = [(1, 50, None, 2, None), (1, 0, [], None, 3)] * 20 + [(2, 7, [], 1, 1)] * 2 + keyless
+    table = LiveFeatureTable(spark, out, [7])
+    table.create(as_table(spark, anchors, schemas.EVENTS))
+    for rows in ([], odd):
+        table.add_sessions(as_table(spark, rows, schemas.SESSIONS))
+    reached = [(1, 0, 0, 0, 60, 20, True), (1, 100, 0, 40, 60, 40, True), (2, 0, 0, 2, 2, 2, True)]
+    assert_same_rows(table.read(), [*reached, (3, 0, 0, 0, 0, 0, False)])
+
+
+def test_sightings_stored_without_former_days_can_still_move(spark, out):
+    anchors, known, late = [(1, 0), (1, 100)], [(1, 100, [5, 6], 1, 1)], [(1, 0, [5, 7], 1, 1)]
+    table = LiveFeatureTable(spark, out, [7])
+    table.create(as_table(spark, anchors, schemas.EVENTS), as_table(spark, known, schemas.SESSIONS))
+    sightings = table.store.read("first_seen_lists").select("cid", "sessiondate", "sessionids")
+    with table.store.commit() as changes:
+        changes.replace("first_seen_lists", table.store.read("first_seen_lists").drop("former_day"))
+    table.add_sessions(as_table(spark, late, schemas.SESSIONS))
+    assert_same_rows(table.read(), [(1, 0, 2, 1, 1, 1, True), (1, 100, 3, 2, 2, 2, True)])
+    added = table.store.read("first_seen_lists_updates")
+    assert added.drop("bucket", "version").dtypes == sightings.dtypes
+
+
 def test_rollup_merges_equal_a_rebuild(spark, odd_dir, sessions, deliveries, out):
     rollup.create_rollup(sessions, out)
     halfway = rollup.merge_deliveries(deliveries.where("delivery_id < 60"), out).collect()

@@ -79,6 +79,19 @@ def test_features_follow_the_session_stream(spark, inbox, anchors, out):
     assert_same_rows(LiveFeatureTable(spark, out).read().drop("updated"), expected)
 
 
+def test_a_batch_with_heavy_customers_is_not_read_anew_by_every_step(
+    spark, inbox, anchors, skewed, large, out
+):
+    feed = inbox("customer_sessions")
+    for wave in (0, 1):
+        feed.land(wave)
+        query = features.update_from_sessions(feed.stream, anchors, out)
+        query.awaitTermination()
+        assert query.recentProgress[0]["numInputRows"] == 5 * len(SESSIONS[wave::2])
+    expected = brute_force.features(brute_force.distinct(ANCHORS), SESSIONS)
+    assert_same_rows(LiveFeatureTable(spark, out).read().drop("updated"), expected)
+
+
 def test_anchors_have_zeros_before_any_session_arrives(spark, inbox, anchors, out):
     feed = inbox("customer_sessions")
     features.update_from_sessions(feed.stream, anchors, out).awaitTermination()
