@@ -36,13 +36,18 @@ def moved_sightings(split: Split) -> DataFrame:
 
 def _by_grouping(lists: DataFrame, tasks: int) -> DataFrame:
     """For heavy customers, whose ids are spread over many tasks."""
-    unpacked = [*_MOVE_KEY, "explode(sessionids) AS session_id"]
-    arrived = lists.where("day IS NOT NULL").selectExpr(*unpacked)
+    arrived = lists.where("day IS NOT NULL").drop("former_day")
+    known = lists.where("former_day IS NOT NULL").drop("day")
     if needs_more_tasks(lists.sparkSession, tasks):
+        # The filter and the grouping share this shuffle. `origin` spreads lists that are all alike.
+        arrived = arrived.withColumn("origin", F.spark_partition_id())
+        arrived = arrived.repartition(tasks, *arrived.columns).drop("origin")
         # A customer's known lists are stored side by side, and so are read by few tasks.
-        lists = lists.repartition(tasks)
+        known = known.repartition(tasks)
+    unpacked = ["* EXCEPT (sessionids)", "explode(sessionids) AS session_id"]
+    arrived, known = arrived.selectExpr(*unpacked), known.selectExpr(*unpacked)
     moves = (
-        maybe_wanted(lists.selectExpr(*unpacked), arrived, ["cid", "session_id"], _FILTER_SLOTS)
+        stack([maybe_wanted(known, arrived, ["cid", "session_id"], _FILTER_SLOTS), arrived])
         .groupBy("cid", "session_id")
         .agg(F.min("day").alias("day"), F.min("former_day").alias("former_day"))
         .where("former_day IS NULL OR day < former_day")

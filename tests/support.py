@@ -3,18 +3,19 @@
 import math
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from anchorline.sources import files
 from anchorline.sources.tables import TABLE_SCHEMAS, table_path
+from anchorline.sources.workspace import settings
 
 
 def sample_dir(scale: str) -> str:
@@ -50,6 +51,25 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected)
 
 
+def scans_of(spark: SparkSession, table: str, action: Callable[[], object]) -> int:
+    """How often `action` scans the files of a table. A shuffle that is reused counts once."""
+    java, bus = spark._jvm.scala.jdk.javaapi.CollectionConverters, spark._jsc.sc().listenerBus()
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def queries() -> set[int]:
+        bus.waitUntilEmpty()
+        return {query.executionId() for query in java.asJava(history.executionsList())}
+
+    earlier = queries()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        action()
+    return sum(
+        node.name().startswith("Scan") and f"/{table}.parquet" in node.desc()
+        for query in queries() - earlier
+        for node in java.asJava(history.planGraph(query).allNodes())
+    )
+
+
 def file_states(folder: str | Path) -> dict[Path, tuple[int, int]]:
     """Size and modification time of every data or commit file below a folder."""
     paths = (path for path in Path(folder).rglob("*") if path.suffix in (".parquet", ".json"))

@@ -17,7 +17,13 @@ from anchorline.sources.store import TableStore
 from anchorline.sources.tables import as_table
 from tests import brute_force
 from tests.odd_tables import ANCHORS, DELIVERIES, SESSIONS
-from tests.support import assert_matches_sql, assert_same_rows, file_states, stopped_before_commit
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    file_states,
+    scans_of,
+    stopped_before_commit,
+)
 
 
 def assert_plain_table(result, path: str) -> None:
@@ -171,6 +177,15 @@ def test_first_sightings_are_kept_in_lists_and_can_move_twice(spark, skewed, out
     assert stored_rows(out) < 30
 
 
+def test_a_first_load_scans_once_for_the_ids_of_heavy_customers(
+    spark, odd_dir, anchors, sessions, deliveries, skewed, large, out
+):
+    table = LiveFeatureTable(spark, out)
+    assert scans_of(spark, "customer_sessions", lambda: table.create(anchors, sessions)) == 5
+    table.add_deliveries(deliveries)
+    assert_matches_sql(table.read(), UPDATED_FEATURES_SQL, odd_dir)
+
+
 def test_batches_may_lack_rows_keys_or_ids(spark, skewed, out):
     anchors = [(1, 0), (1, 0), (1, 100), (2, 0), (3, 0), (None, 0), (4, None)]
     keyless = [(None, 0, [1], 1, 1), (3, None, [1], 1, 1), (4, 0, [1], 1, 1)]

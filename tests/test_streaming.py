@@ -87,7 +87,7 @@ def test_a_batch_with_heavy_customers_is_not_read_anew_by_every_step(
         feed.land(wave)
         query = features.update_from_sessions(feed.stream, anchors, out)
         query.awaitTermination()
-        assert query.recentProgress[0]["numInputRows"] == 5 * len(SESSIONS[wave::2])
+        assert query.recentProgress[0]["numInputRows"] == 4 * len(SESSIONS[wave::2])
     expected = brute_force.features(brute_force.distinct(ANCHORS), SESSIONS)
     assert_same_rows(LiveFeatureTable(spark, out).read().drop("updated"), expected)
 
