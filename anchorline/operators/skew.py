@@ -155,21 +155,26 @@ def _loads(sizes: DataFrame) -> DataFrame:
 
 def _weigh(sizes: DataFrame) -> tuple[list[Row], int]:
     """The heavy customers and the number of tasks for all the rows, from one scan."""
-    loads = _loads(sizes)
-    whole = loads.selectExpr("NULL", "sum(rows)", "sum(ids)", "NULL")
-    found = _heavy_only(loads).union(whole).collect()
-    (total,) = (row for row in found if row.cid is None)
-    tasks = task_count(sizes.sparkSession, total.rows or 0, total.ids or 0)
-    return _ranked([row for row in found if row.cid is not None]), tasks
+    found = _heavy_only(_loads(sizes)).collect()
+    rows, ids = sum(row.rows for row in found), sum(row.ids or 0 for row in found)
+    return _ranked([row for row in found if row.heavy]), task_count(sizes.sparkSession, rows, ids)
 
 
 def _heaviest(loads: DataFrame) -> list[Row]:
-    return _ranked(_heavy_only(loads).collect())
+    return _ranked(_heavy_only(loads).where("heavy").drop("heavy").collect())
 
 
 def _heavy_only(loads: DataFrame) -> DataFrame:
-    by_share = loads.agg(F.sum("load") * SMALLEST_HEAVY_SHARE).scalar()
-    return loads.where(F.col("load") > F.greatest(F.lit(_task_rows(loads.sparkSession)), by_share))
+    """A row for each `heavy` customer, and one in which all the others are added up."""
+    sums = [F.sum(name).alias(name) for name in loads.columns if name != "cid"]
+
+    def pool_others(rows: DataFrame, is_heavy: str) -> DataFrame:
+        marked = rows.withColumn("heavy", F.expr(is_heavy))
+        return marked.groupBy("heavy", F.expr("if(heavy, cid, NULL) AS cid")).agg(*sums)
+
+    # Pooling keeps the total, so a window over the few rows left finds it without a second scan.
+    large = pool_others(loads, f"load > {_task_rows(loads.sparkSession)}")
+    return pool_others(large, f"heavy AND load > sum(load) OVER () * {SMALLEST_HEAVY_SHARE}D")
 
 
 def _ranked(heavy: list[Row]) -> list[Row]:

@@ -17,7 +17,7 @@ from anchorline.sources.tables import as_table
 from anchorline.sources.workspace import settings
 from tests import brute_force
 from tests.odd_tables import ANCHORS, SESSIONS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, scans_of
 
 
 def plan_of(table, capsys) -> str:
@@ -37,6 +37,18 @@ def test_the_parts_hold_every_row_once(sessions, skewed):
     assert_same_rows(ordinary.rows, [row for row in SESSIONS if row[0] not in (1, 2, None)])
 
 
+def test_customers_are_weighed_in_one_scan(spark, sessions, skewed):
+    assert scans_of(spark, "customer_sessions", lambda: skew.split_by_weight(dated(sessions))) == 1
+
+
+def test_weighing_counts_repeats_and_skips_null_customers(spark, skewed):
+    rows = [(1, 0, None, 1, 1)] * 31 + [(2, 0, [], 1, 1)] * 30 + [(None, 0, [1], 1, 1)] * 40
+    sessions = as_table(spark, [*rows, (3, None, [None] * 3001, 1, 1)], schemas.SESSIONS)
+    assert_same_rows(skew.heavy_customers(sessions), [(1, 31), (3, 31)])
+    nothing = skew.split_by_weight(sessions.limit(0))
+    assert [part.heavy for part in nothing] == [False] and nothing.tasks == 1
+
+
 def test_the_heavy_list_is_bounded_by_share_and_not_by_rank(anchors, sessions, skewed, monkeypatch):
     monkeypatch.setattr(skew, "SMALLEST_HEAVY_SHARE", 0.2)
     assert [customer.cid for customer in skew.heavy_customers(sessions)] == [1]

@@ -181,7 +181,7 @@ def test_a_first_load_scans_once_for_the_ids_of_heavy_customers(
     spark, odd_dir, anchors, sessions, deliveries, skewed, large, out
 ):
     table = LiveFeatureTable(spark, out)
-    assert scans_of(spark, "customer_sessions", lambda: table.create(anchors, sessions)) == 5
+    assert scans_of(spark, "customer_sessions", lambda: table.create(anchors, sessions)) == 4
     table.add_deliveries(deliveries)
     assert_matches_sql(table.read(), UPDATED_FEATURES_SQL, odd_dir)
 
